@@ -49,7 +49,7 @@ def month_from_index(c) -> Column:
 
 def parse_month(c) -> Column:
     """``YYYY-MM`` text to its month-end date; unreadable text gives null."""
-    return F.last_day(F.try_to_date(F.concat(F.trim(_col(c)), F.lit("-01")), F.lit("yyyy-MM-dd")))
+    return F.last_day(F.try_to_date(F.concat(F.trim(_col(c)), F.lit("-01")), "yyyy-MM-dd"))
 
 
 def as_date(value) -> _dt.date:

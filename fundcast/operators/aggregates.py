@@ -206,17 +206,19 @@ def opening_size_mix(snapshot: DataFrame, month, window: int = 6, segments=(0, 1
     return j.select("segment_code", "option_code", "size_bucket", share.alias("share"))
 
 
-def withdrawal_share(cohorts: DataFrame, by=("segment_code", "open_month", "close_month")) -> DataFrame:
+def withdrawal_share(cohorts: DataFrame, by=("segment_code", "open_month", "close_month"), first_month=None) -> DataFrame:
     """|sum of run-off| over the group's balance exactly one month earlier.
 
-    Null when that balance is 0 or absent; the table's first month is
-    dropped."""
+    Null when that balance is 0 or absent.  Rows of ``first_month`` (the
+    table's first month, which has no earlier month) are dropped.
+    """
     g = cohorts.groupBy("report_dt", *by).agg(
         F.abs(F.sum("runoff")).alias("withdrawn"), F.sum("balance").alias("_bal")
     )
     w = Window.partitionBy(*by).orderBy(month_index("report_dt")).rangeBetween(-1, -1)
-    first_month = cohorts.select(F.min("report_dt")).scalar()
-    out = g.withColumn("prior", F.first("_bal").over(w)).where(F.col("report_dt") != first_month)
+    out = g.withColumn("prior", F.first("_bal").over(w))
+    if first_month is not None:
+        out = out.where(F.col("report_dt") != F.lit(as_date(first_month)))
     return out.select(
         "report_dt", *by, "withdrawn", "prior",
         F.when(F.col("prior") != 0, F.col("withdrawn") / F.col("prior")).alias("share"),

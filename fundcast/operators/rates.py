@@ -111,25 +111,20 @@ def rate_grid_detailed(long: DataFrame, cell_terms: DataFrame, mode: str = "mont
     """Offered rates from cell-level margins and spreads.
 
     ``cell_terms`` has (segment, option_code, tenor_days, margin,
-    segment_spread, option_spread) - optionally also keyed by scenario and
-    currency.  Margins and spreads are subtracted from the reserve-adjusted
-    ftp, and mass has no segment spread.  ``monthly``: r0s1 copies r0s0 and
-    the floor is 0.  ``flat``: the first month's rates are used for every
-    month, r0s1 is 0.01 and the floor is 0.01.
+    segment_spread, option_spread), keyed further by any of scenario_id,
+    currency and report_dt that it carries.  Margins and spreads are
+    subtracted from the reserve-adjusted ftp, and mass has no segment
+    spread.  ``monthly``: r0s1 copies r0s0 and the floor is 0.  ``flat``:
+    the first month's rates hold for every month, r0s1 is 0.01 and the floor
+    is 0.01.
     """
     if mode not in ("monthly", "flat"):
         raise ValueError("mode must be 'monthly' or 'flat'")
-    curve = scenario_curve(long)
+    curve = scenario_curve(long).drop("margin")
     drivers = scenario_wide(long).select(*SCN_KEYS, "reserve", "insurance")
     base = curve.join(drivers, list(SCN_KEYS))
-    if mode == "flat":
-        w = Window.partitionBy("scenario_id", "currency", "tenor_days").orderBy("report_dt")
-        first = base.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "report_dt")
-        months = base.select("scenario_id", "currency", "report_dt").distinct()
-        base = months.join(first, ["scenario_id", "currency"])
-    join_keys = [c for c in ("scenario_id", "currency") if c in cell_terms.columns] + ["tenor_days"]
-    terms = F.broadcast(cell_terms.withColumnRenamed("margin", "cell_margin"))
-    df = base.join(terms, join_keys)
+    join_keys = [c for c in SCN_KEYS if c in cell_terms.columns] + ["tenor_days"]
+    df = base.join(cell_terms.withColumnRenamed("margin", "cell_margin"), join_keys)
     opt_spread = F.col("option_spread")
     if reserve_on_option_spread:
         opt_spread = opt_spread * (F.lit(1.0) - F.col("reserve") / 100.0)
@@ -141,6 +136,10 @@ def rate_grid_detailed(long: DataFrame, cell_terms: DataFrame, mode: str = "mont
     floor = 0.0 if mode == "monthly" else 0.01
     rate = F.when(raw.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(F.lit(floor), raw))
     grid = df.select(*SCN_KEYS, "segment", "option_code", "tenor_days", rate.alias("rate"))
+    if mode == "flat":
+        cell = Window.partitionBy("scenario_id", "currency", "segment", "option_code", "tenor_days")
+        first_rate = F.min_by("rate", "report_dt").over(cell)
+        grid = grid.withColumn("rate", first_rate)
     w0 = Window.partitionBy(*SCN_KEYS, "segment", "tenor_days")
     r0s0 = F.max(F.when(F.col("option_code") == 0, F.col("rate"))).over(w0)
     if mode == "monthly":
@@ -150,6 +149,24 @@ def rate_grid_detailed(long: DataFrame, cell_terms: DataFrame, mode: str = "mont
     return grid
 
 
+def cell_terms_from_scenario(long: DataFrame) -> DataFrame:
+    """Cell-level margins and spreads taken from a scenario's own parameters:
+    the tenor's margin, the segment's spread (priv, vip) and the option's
+    spread, per scenario, currency and month."""
+    wide = scenario_wide(long)
+    cells = F.array(*[
+        F.struct(F.lit(s).alias("segment"), F.lit(o).alias("option_code"))
+        for s in SEGMENTS for o in OPTIONS
+    ])
+    tenors = F.array(*[F.struct(F.lit(t).alias("tenor_days"), F.col(f"margin_{t}d").alias("margin")) for t in TENOR_DAYS])
+    df = wide.select("*", F.inline(cells)).select("*", F.inline(tenors))
+    seg = F.when(F.col("segment") == "priv", F.col("spread_priv")).when(F.col("segment") == "vip", F.col("spread_vip")).otherwise(F.lit(0.0))
+    return df.select(
+        *SCN_KEYS, "segment", "option_code", "tenor_days", "margin",
+        seg.alias("segment_spread"), _option_spread(F.col("option_code")).alias("option_spread"),
+    )
+
+
 def extend_scenario(history: DataFrame, keys, origin, horizon: int, value_col: str = "ftp",
                     default: float = 0.01) -> DataFrame:
     """Extend a monthly history over a horizon.
@@ -320,10 +337,11 @@ def best_rates(grid: DataFrame) -> DataFrame:
     keys = list(SCN_KEYS)
     sets = [keys + ["segment", "option_code"], keys + ["segment"], keys]
     r = grid.groupingSets(sets, *keys, "segment", "option_code").agg(
-        F.max("rate").alias("max_rate"), F.grouping_id("segment", "option_code").alias("_g")
+        F.max("rate").alias("max_rate"),
+        F.grouping("segment").alias("_gs"),
+        F.grouping("option_code").alias("_go"),
     )
-    # _g: 0 = (segment, option), 1 = (segment), 3 = ()
-    level = F.when(F.col("_g") == 0, "option").when(F.col("_g") == 1, "segment").otherwise("all")
+    level = F.when(F.col("_go") == 0, "option").when(F.col("_gs") == 0, "segment").otherwise("all")
     r = r.withColumn("level", level)
     w = Window.partitionBy(*SCN_KEYS, "level").orderBy(_segment_rank(F.col("segment"))).rowsBetween(
         Window.unboundedPreceding, 0

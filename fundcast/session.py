@@ -1,8 +1,9 @@
-"""Spark session settings used by the jobs, and checkpoint handling."""
+"""Spark session settings used by the jobs, checkpoint and result folders."""
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Setting that names where published tables (scenario parameters, forecast
+# runs, the model store) are written.  When it is unset they go under the
+# checkpoint folder.
+RESULTS_DIR_CONF = "spark.fundcast.results.dir"
+
 
 def build_session(
     master: str = "local[*]",
@@ -36,22 +42,28 @@ def build_session(
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    Jobs that cut lineage (the month loop of the projection) write there.
-    The folder must be set in ``spark.checkpoint.dir`` (or on the context);
-    it is never invented here, so a cluster run cannot fall back to a
-    machine-local folder by accident.
+    Jobs that cut lineage (the month loops of the projections) write there.
+    On a cluster the folder must be set in ``spark.checkpoint.dir``; it is
+    never invented, so a cluster run cannot fall back to a machine-local
+    folder.  A local-mode session with no folder set gets a fresh private
+    folder, which is what a single-machine run needs.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared, reliable folder "
-            "(for example on the cluster file system) before running this job"
-        )
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared, reliable folder "
+                "(for example on the cluster file system) before running this job"
+            )
+        path = tempfile.mkdtemp(prefix="fundcast-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -68,7 +80,20 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     return path
 
 
+def results_dir(spark: SparkSession) -> str:
+    """Folder for published tables: ``spark.fundcast.results.dir`` if set,
+    else ``results`` under the checkpoint folder."""
+    path = spark.conf.get(RESULTS_DIR_CONF, None)
+    if path:
+        return path.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/") + "/results"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its plan."""
+    """Materialise ``df`` in the reliable checkpoint folder and cut its plan.
+
+    A reliable checkpoint survives the loss of executors, unlike a local
+    one, so a long month loop does not recompute from the start.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
