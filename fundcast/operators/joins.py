@@ -18,6 +18,22 @@ from fundcast.functions.codes import TENOR_DAYS
 from fundcast.functions.dates import as_date, month_index
 
 
+def join_keys_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key.
+
+    Series keys such as a client segment may be null for a whole series; a
+    plain equi-join would drop that series' matches.  The right side's key
+    columns are dropped from the result.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def asof_lags(df: DataFrame, keys, date_col: str, col: str, offsets, unit: str = "month") -> DataFrame:
     """Backward as-of self-join per series, written as range frames.
 

@@ -119,9 +119,11 @@ def rebuild_levels(last_level: DataFrame, growth: DataFrame, keys, date_col: str
     null levels.
     """
     w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    from fundcast.operators.joins import join_keys_null_safe
+
     base = last_level.select(*keys, F.when(F.col(level_col) > 0, F.log(level_col)).alias("_ln0"))
     return (
-        growth.join(base, list(keys), "left")
+        join_keys_null_safe(growth, base, keys, "left")
         .withColumn("_cum", F.sum(growth_col).over(w))
         .withColumn("level", F.exp(F.col("_ln0") + F.col("_cum")))
         .drop("_ln0", "_cum")

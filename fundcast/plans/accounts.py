@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundcast.functions.dates import as_date
 from fundcast.operators.aggregates import calendar_features as calendar_flags
 from fundcast.operators.joins import future_grid as grid_after
+from fundcast.operators.joins import join_keys_null_safe
 from fundcast.operators.series import log_growth, period_end_volumes as end_volumes
 from fundcast.operators.series import rebuild_levels as rebuild
 from fundcast.operators.series import seasonal_profile as seasonal
@@ -53,7 +54,7 @@ def rebuild_levels(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, ho
         F.avg("dln").alias("growth")
     )
     last = hist.where(F.col("report_dt") == F.lit(origin)).select(*PANEL_KEYS, F.col("balance").alias("level"))
-    future = future_grid(spark, data_dir, origin, horizon).join(g, PANEL_KEYS, "left")
+    future = join_keys_null_safe(future_grid(spark, data_dir, origin, horizon), g, PANEL_KEYS, "left")
     out = rebuild(last, future, PANEL_KEYS, "report_dt", "level", "growth")
     return out.select(*PANEL_KEYS, "report_dt", "growth", "level")
 
@@ -84,4 +85,4 @@ def trailing_mean_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_OR
     )
     keys = hist.select(*PANEL_KEYS).distinct()
     grid = grid_after(keys, origin, horizon)
-    return grid.join(level, PANEL_KEYS, "left").select(*PANEL_KEYS, "report_dt", "forecast")
+    return join_keys_null_safe(grid, level, PANEL_KEYS, "left").select(*PANEL_KEYS, "report_dt", "forecast")
