@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.dates import month_index
+from fundcast.session import cut_lineage
 from fundcast.operators.regression import (
     centre,
     complete_rows,
@@ -58,7 +59,7 @@ def elapsed_share() -> F.Column:
     )
 
 
-def cohort_features(cohorts: DataFrame, group=GROUP) -> DataFrame:
+def cohort_features(cohorts: DataFrame, group=GROUP, cohort_key=COHORT) -> DataFrame:
     """Run-off features per cohort and month.
 
     incentive, its value on the cohort's row one month earlier
@@ -76,7 +77,7 @@ def cohort_features(cohorts: DataFrame, group=GROUP) -> DataFrame:
     ).withColumn("elapsed_share", elapsed_share()).withColumn(
         "curve_slope", F.when(F.col("period") > 6, F.col("market_rate_12m") - F.col("market_rate_3m"))
     )
-    w = Window.partitionBy(*COHORT).orderBy(month_index("report_dt")).rangeBetween(-1, -1)
+    w = Window.partitionBy(*cohort_key).orderBy(month_index("report_dt")).rangeBetween(-1, -1)
     df = df.withColumn("incentive_lag", F.first("incentive").over(w))
     monthly = df.groupBy("report_dt", *g).agg(
         F.percentile_approx("rate", 0.9, 10000).alias("_p90"), F.sum("balance").alias("_month_balance")
@@ -87,7 +88,7 @@ def cohort_features(cohorts: DataFrame, group=GROUP) -> DataFrame:
 
 
 def trim_outliers(features: DataFrame, group=GROUP, spreads=("incentive", "rate_spread_p90"),
-                  min_contracts: int = 10, accuracy: int = 10000) -> DataFrame:
+                  min_contracts: int = 10, accuracy: int = 10000, cohort_key=COHORT) -> DataFrame:
     """Drop outlier rows, then cohorts that still hold an outlier.
 
     A row is an outlier if a spread is at or below its group's 1st or at or
@@ -109,7 +110,7 @@ def trim_outliers(features: DataFrame, group=GROUP, spreads=("incentive", "rate_
     runoff_cap = F.when(F.col("option_code").isin(0, 1), F.lit(0.0)).otherwise(F.lit(10.0))
     cond = cond | F.coalesce(F.col("runoff_rate") > runoff_cap, F.lit(False))
     kept = j.where(F.col("contracts") > min_contracts).withColumn("_outlier", cond)
-    dirty = F.max(F.col("_outlier").cast("int")).over(Window.partitionBy(*COHORT))
+    dirty = F.max(F.col("_outlier").cast("int")).over(Window.partitionBy(*cohort_key))
     return kept.withColumn("_dirty", dirty).where(F.col("_dirty") == 0).drop(
         "_outlier", "_dirty", *[f"_q_{s}" for s in spreads]
     )
@@ -236,13 +237,14 @@ def fit_thresholds(features: DataFrame, group=GROUP, y: str = "runoff_rate", wei
     cuts = rows.groupBy(*g).agg(*[
         F.array_sort(F.array_distinct(F.percentile_approx(c, list(CUT_PERCENTILES), accuracy).cast("array<double>"))).alias(f"cuts_{c}")
         for c in CUT_COLUMNS
-    ]).cache()
+    ])
+    cuts = cut_lineage(cuts)
     # regressors and y are centred; the cut columns keep their raw values
     centred, means = centre(
         rows.select(*g, weight, *CUT_COLUMNS, *[F.col(c).alias(f"x_{c}") for c in REGRESSORS], F.col(y).alias("_y")),
         g, ["_y", *[f"x_{c}" for c in REGRESSORS]], weight,
     )
-    means = means.cache()
+    means = cut_lineage(means)
     binned = centred.join(F.broadcast(cuts), g).select(
         *g, weight, "_y", *[f"x_{c}" for c in REGRESSORS], *CUT_COLUMNS,
         *[F.size(F.filter(f"cuts_{c}", _at_or_below(c))).alias(f"bin_{c}") for c in CUT_COLUMNS],
@@ -271,7 +273,7 @@ def fit_thresholds(features: DataFrame, group=GROUP, y: str = "runoff_rate", wei
             state = state.withColumn(f"cut{i}_col", F.when(go_on, F.col("_c"))).withColumn(
                 f"cut{i}_value", F.when(go_on, F.col("_v"))
             ).withColumn(f"r2_{i}", F.when(go_on, F.col("_r"))).drop("_c", "_v", "_r")
-        state = state.cache()
+        state = cut_lineage(state)
     for i in range(2, max_cuts + 1):
         if f"cut{i}_col" not in state.columns:
             state = state.withColumn(f"cut{i}_col", F.lit(None).cast("string")).withColumn(
@@ -308,6 +310,9 @@ def fit_thresholds(features: DataFrame, group=GROUP, y: str = "runoff_rate", wei
         F.col("r2_base").alias("r2_without_cuts"),
         F.coalesce(*r2_cols).alias("r2"),
     )
+    out = cut_lineage(out)
+    rows.unpersist()
+    binned.unpersist()
     return out
 
 
@@ -369,6 +374,6 @@ def brute_force_cut(y: np.ndarray, X: np.ndarray, w: np.ndarray, col: np.ndarray
                 ok = False
                 break
             total += sse
-        if ok and total < best[1] - 1e-12 * max(1.0, abs(best[1])):
+        if ok and (best[0] is None or total < best[1] - 1e-12 * max(1.0, abs(best[1]))):
             best = (c, total)
     return best
