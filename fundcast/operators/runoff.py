@@ -274,7 +274,9 @@ def fit_thresholds(features: DataFrame, group=GROUP, y: str = "runoff_rate", wei
                 f"cut{i}_value", F.when(go_on, F.col("_v"))
             ).withColumn(f"r2_{i}", F.when(go_on, F.col("_r"))).drop("_c", "_v", "_r")
         state = cut_lineage(state)
-    for i in range(2, max_cuts + 1):
+    # the parameter table always carries two cut slots, null when unused
+    slots = max(2, max_cuts)
+    for i in range(2, slots + 1):
         if f"cut{i}_col" not in state.columns:
             state = state.withColumn(f"cut{i}_col", F.lit(None).cast("string")).withColumn(
                 f"cut{i}_value", F.lit(None).cast("double")
@@ -302,8 +304,8 @@ def fit_thresholds(features: DataFrame, group=GROUP, y: str = "runoff_rate", wei
     r2_cols = [F.col(f"r2_{i}") for i in range(max_cuts, 0, -1) if f"r2_{i}" in state.columns]
     out = coefs.join(F.broadcast(means), g).join(F.broadcast(state), g).select(
         *g, "region",
-        *[F.col(f"cut{i}_col") for i in range(1, max_cuts + 1)],
-        *[F.col(f"cut{i}_value") for i in range(1, max_cuts + 1)],
+        *[F.col(f"cut{i}_col") for i in range(1, slots + 1)],
+        *[F.col(f"cut{i}_value") for i in range(1, slots + 1)],
         (F.col("a") + shift).alias("intercept"),
         *[F.col(f"b_{c}").alias(f"b_{c}") for c in REGRESSORS],
         F.col("rows").cast("long").alias("rows"),

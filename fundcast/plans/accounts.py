@@ -86,3 +86,94 @@ def trailing_mean_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_OR
     keys = hist.select(*PANEL_KEYS).distinct()
     grid = grid_after(keys, origin, horizon)
     return join_keys_null_safe(grid, level, PANEL_KEYS, "left").select(*PANEL_KEYS, "report_dt", "forecast")
+
+
+# Inputs of the pooled account model: lagged log growth, cumulative growth,
+# changes of the 90-day transfer price, a yearly wave and regime flags.
+GROWTH_LAGS = (1, 2, 3)
+CUMULATIVE_SPANS = (3, 6, 12)
+SERIES_KEYS = ["branch_code", "salary_flag", "pensioner_flag", "segment_code"]
+
+
+def branch_panel(spark: SparkSession, data_dir: str, product: str = "CURRENT", currency: str = "RUB") -> DataFrame:
+    """Monthly balance per branch and client-flag series."""
+    from fundcast.functions.codes import normalise_currency
+
+    funds = read_table(spark, data_dir, "account_funds").where(
+        (F.upper(F.trim("product")) == product) & (normalise_currency("currency") == currency)
+    )
+    return funds.groupBy("report_dt", *SERIES_KEYS).agg(F.sum("balance").cast("double").alias("balance"))
+
+
+def account_features(panel_rows: DataFrame, curve: DataFrame) -> DataFrame:
+    """Model inputs per series and month, all known at that month."""
+    from fundcast.functions.dates import month_index
+
+    df = panel_rows.withColumn("ln", F.when(F.col("balance") > 0, F.log("balance")))
+    df = df.withColumn("_m", month_index("report_dt"))
+    exact = Window.partitionBy(*SERIES_KEYS).orderBy("_m")
+    for k in GROWTH_LAGS:
+        prev = F.first("ln").over(exact.rangeBetween(-k, -k))
+        prev2 = F.first("ln").over(exact.rangeBetween(-k - 1, -k - 1))
+        df = df.withColumn(f"dln_{k}", prev - prev2)
+    for k in CUMULATIVE_SPANS:
+        df = df.withColumn(f"cum_{k}", F.col("ln") - F.first("ln").over(exact.rangeBetween(-k, -k)))
+    df = df.join(F.broadcast(curve), ["report_dt"], "left")
+    angle = F.col("_m") * (2.0 * 3.141592653589793 / 12.0)
+    df = df.withColumn("sin1", F.sin(angle)).withColumn("cos1", F.cos(angle))
+    return calendar_flags(df, "report_dt", DEFAULT_SINGLE_MONTHS, DEFAULT_RANGES, DEFAULT_STEPS)
+
+
+def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12,
+                             alpha: float = 0.04) -> DataFrame:
+    """Current-account balance forecast per branch series.
+
+    One pooled lasso per month ahead h (direct strategy): the log growth
+    from a month to h months later is regressed on inputs known at that
+    month (lagged growth, cumulative growth, ftp changes, a yearly wave,
+    regime flags), standardised with the population deviation.  Training
+    pairs end at the origin, so nothing after it is seen.  The forecast is
+    the origin balance times exp(predicted growth).
+    """
+    from fundcast.operators.regression import fit_lasso_groups
+    from fundcast.plans.common import ftp_curve
+
+    origin = as_date(origin)
+    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").where(F.col("tenor_days") == 90).select(
+        "tenor_days", "report_dt", F.col("value").alias("ftp_90d")
+    )
+    cw = Window.partitionBy("tenor_days").orderBy("report_dt")
+    curve = curve.withColumn("ftp_d1", F.col("ftp_90d") - F.lag("ftp_90d", 1).over(cw)).withColumn(
+        "ftp_d3", F.col("ftp_90d") - F.lag("ftp_90d", 3).over(cw)
+    ).drop("ftp_90d", "tenor_days")
+    rows = branch_panel(spark, data_dir).where(F.col("report_dt") <= F.lit(origin))
+    feats = account_features(rows, curve)
+    flags = [c for c in feats.columns if c.startswith(("m_", "r_", "s_"))]
+    scaled = [f"dln_{k}" for k in GROWTH_LAGS] + [f"cum_{k}" for k in CUMULATIVE_SPANS] + ["ftp_d1", "ftp_d3"]
+    inputs = scaled + ["sin1", "cos1"] + flags
+    pairs = feats.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h"))
+    # the outcome h months later is an equi-join on (series, month + h)
+    future = feats.select(*[F.col(k).alias(f"_f_{k}") for k in SERIES_KEYS], F.col("_m").alias("_tm"), F.col("ln").alias("_ln_t"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in SERIES_KEYS] + [(F.col("_m") + F.col("h")) == F.col("_tm")]
+    pairs = pairs.join(future, cond).withColumn("growth", F.col("_ln_t") - F.col("ln"))
+    stats = pairs.groupBy("h").agg(*[F.avg(c).alias(f"mu_{c}") for c in scaled], *[F.stddev_pop(c).alias(f"sd_{c}") for c in scaled])
+    std = pairs.join(F.broadcast(stats), ["h"])
+    for c in scaled:
+        std = std.withColumn(c, F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")))
+    model = fit_lasso_groups(std.select("h", "growth", *inputs), ["h"], "growth", inputs, alpha)
+    last = feats.withColumn("_last", F.max("_m").over(Window.partitionBy(*SERIES_KEYS))).where(F.col("_m") == F.col("_last"))
+    score = last.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")).join(F.broadcast(stats), ["h"])
+    for c in scaled:
+        score = score.withColumn(c, F.coalesce(F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")), F.lit(0.0)))
+    score = score.join(F.broadcast(model), ["h"])
+    pred = F.col("intercept")
+    for c in inputs:
+        pred = pred + F.col(f"b_{c}") * F.coalesce(F.col(c), F.lit(0.0))
+    return score.select(
+        *SERIES_KEYS,
+        F.last_day(F.add_months(F.lit(origin), F.col("h"))).alias("report_dt"),
+        F.col("h").cast("int").alias("months_ahead"),
+        F.col("balance").alias("origin_balance"),
+        pred.alias("growth"),
+        (F.col("balance") * F.exp(pred)).alias("forecast"),
+    )

@@ -139,3 +139,104 @@ def recursive_mean_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORI
         shift_month_end(F.lit(origin), F.col("months_ahead")).alias("report_dt"),
         "share",
     )
+
+
+# Multiplier of the highest offered rate in the tenor-share model, per
+# segment and option (rows: mass, priv, vip; columns: options 0..3).
+TENOR_RATE_MULTIPLIER = {
+    "mass": (1.0304, 1.1, 1.05, 1.0042),
+    "priv": (1.037, 1.1, 1.05, 1.0122),
+    "vip": (1.0425, 1.1, 1.05, 1.0465),
+}
+TENORS = (90, 180, 365, 548, 730, 1095)
+# Fills for a tenor with no offered rate or no share in a month.
+MISSING_RATE = 0.01
+MISSING_SHARE = 0.0001
+
+
+def _multiplier() -> F.Column:
+    m = F.create_map(*[
+        x for seg, vals in TENOR_RATE_MULTIPLIER.items() for o, v in enumerate(vals)
+        for x in (F.lit(f"{seg}|{o}"), F.lit(v))
+    ])
+    return F.try_element_at(m, F.concat_ws("|", F.col("segment"), F.col("option_code").cast("string")))
+
+
+def _advantage(df: DataFrame, keys, weight: str) -> F.Column:
+    """x = (M - sum of weight x rate) / (M - own rate), M = multiplier x the
+    highest rate of the cell's tenors."""
+    w = Window.partitionBy(*keys)
+    top = _multiplier() * F.max("rate").over(w)
+    blended = F.sum(F.col(weight) * F.col("rate")).over(w)
+    return F.try_divide(top - blended, top - F.col("rate"))
+
+
+def tenor_share_history(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
+    """Monthly tenor shares and inflow-weighted rates per rate segment and
+    option up to the origin, on all six tenors (gaps filled)."""
+    seg = F.create_map(*[x for k, v in {"mass": "mass", "priv": "priv", "svip": "vip", "bvip": "vip"}.items() for x in (F.lit(k), F.lit(v))])
+    cells = inflow_cells(spark, data_dir).where(F.col("report_dt") <= F.lit(as_date(origin))).withColumn(
+        "segment", F.try_element_at(seg, F.col("segment"))
+    ).where(F.col("segment").isNotNull())
+    per = cells.groupBy("report_dt", "segment", "option_code", "tenor_days").agg(
+        F.sum("inflow").alias("inflow"),
+        safe_div(F.sum(F.when(F.col("rate").isNotNull(), F.col("inflow") * F.col("rate"))),
+                 F.sum(F.when(F.col("rate").isNotNull(), F.col("inflow")))).alias("rate"),
+    )
+    months = per.select("report_dt", "segment", "option_code").distinct().select(
+        "*", F.explode(F.array(*[F.lit(t) for t in TENORS])).alias("tenor_days")
+    )
+    full = months.join(per, ["report_dt", "segment", "option_code", "tenor_days"], "left")
+    total = F.sum("inflow").over(Window.partitionBy("report_dt", "segment", "option_code"))
+    return full.select(
+        "report_dt", "segment", "option_code", "tenor_days",
+        F.coalesce(safe_div(F.col("inflow"), total), F.lit(MISSING_SHARE)).alias("share"),
+        F.coalesce(F.col("rate"), F.lit(MISSING_RATE)).alias("rate"),
+    )
+
+
+def fit_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, n: int = 6) -> DataFrame:
+    """Per segment, option and tenor, the slope of the tenor's share on its
+    rate advantage over the cell's other tenors (a line through the origin),
+    and the mean of its last ``n`` shares, which weights the advantage when
+    the model is scored."""
+    hist = tenor_share_history(spark, data_dir, origin)
+    series = ["segment", "option_code", "tenor_days"]
+    w = trailing_mean_of(hist, series, "report_dt", "share", n, out="w")
+    x = w.withColumn("x", _advantage(w, ["report_dt", "segment", "option_code"], "w"))
+    slopes = x.where(F.col("x").isNotNull()).groupBy(*series).agg(
+        safe_div(F.sum(F.col("x") * F.col("share")), F.sum(F.col("x") * F.col("x"))).alias("slope"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    recent = Window.partitionBy(*series).orderBy(F.col("report_dt").desc())
+    weights = hist.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= n).groupBy(*series).agg(
+        F.avg("share").alias("weight")
+    )
+    return slopes.join(weights, series, "left").select(
+        *series, "slope", "weight", _multiplier().alias("multiplier"), F.col("rows").cast("long")
+    )
+
+
+def score_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
+    """Predicted tenor shares of each scenario's offered rates.
+
+    share = max(0, slope x advantage) with the stored weights, 0 where the
+    rate is missing, normalised over the cell's tenors; a cell whose tenors
+    all score 0 keeps zeros.
+    """
+    from fundcast.plans.scenarios import rate_grid
+
+    params = fit_tenor_shares(spark, data_dir, origin)
+    grid = rate_grid(spark, data_dir).join(F.broadcast(params.drop("rows", "multiplier")),
+                                           ["segment", "option_code", "tenor_days"], "left")
+    cell = ["scenario_id", "currency", "report_dt", "segment", "option_code"]
+    x = grid.withColumn("weight", F.coalesce("weight", F.lit(0.0))).withColumn("x", _advantage(grid, cell, "weight"))
+    raw = F.when(F.col("rate").isNull(), F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), F.coalesce(F.col("slope") * F.col("x"), F.lit(0.0)))
+    )
+    scored = x.withColumn("_raw", raw)
+    total = F.sum("_raw").over(Window.partitionBy(*cell))
+    return scored.select(
+        *cell, "tenor_days", "rate",
+        F.when(total > 0, F.col("_raw") / total).otherwise(F.lit(0.0)).alias("share"),
+    )
