@@ -338,7 +338,8 @@ def score_runoff(cohorts: DataFrame, params: DataFrame, group=GROUP, irregular_c
         F.col("intercept") + F.col("b_incentive") * F.col("incentive")
         + F.col("b_incentive_lag") * F.col("_lag0") + F.col("b_elapsed_share") * F.col("elapsed_share")
     )
-    clipped = F.greatest(raw, F.lit(-1.0))
+    # greatest() skips nulls, so a missing line must stay null explicitly
+    clipped = F.when(raw.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(raw, F.lit(-1.0)))
     clipped = F.when(F.col("option_code").isin(0, 1), F.least(clipped, F.lit(0.0))).otherwise(clipped)
     irregular = F.coalesce(F.col(irregular_col), F.lit(False)) if irregular_col in cohorts.columns else F.lit(False)
     pred = F.when(irregular, F.lit(0.0)).otherwise(F.coalesce(clipped, F.lit(0.0)))

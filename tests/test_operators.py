@@ -174,7 +174,8 @@ def test_threshold_search_matches_brute_force(spark):
         rows.append((0, 0, y, float(rng.uniform(1, 10)), inc, lag, el, ml))
     df = spark.createDataFrame(rows, "segment_code int, option_code int, runoff_rate double, prev_principal double, "
                                      "incentive double, incentive_lag double, elapsed_share double, months_left int")
-    params = RO.fit_thresholds(df, max_cuts=1).collect()
+    fitted = RO.fit_thresholds(df, max_cuts=1)
+    params = fitted.collect()
     assert {p.cut1_col for p in params} == {"incentive"}
     cut = params[0].cut1_value
     assert -1.3 < cut < -0.7
@@ -187,7 +188,7 @@ def test_threshold_search_matches_brute_force(spark):
                                      X[:, 1], candidates)
     assert cut == pytest.approx(best_cut)
     # scoring puts each row in its side of the cut and clips at zero for option 0
-    scored = RO.score_runoff(df.withColumn("irregular", F.lit(False)), spark.createDataFrame(params))
+    scored = RO.score_runoff(df.withColumn("irregular", F.lit(False)), fitted)
     assert scored.where(F.col("runoff_pred") > 0).count() == 0
 
 
