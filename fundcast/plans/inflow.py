@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.dates import as_date, shift_month_end
+from fundcast.functions.dates import add_months_py, as_date, shift_month_end
 from fundcast.functions.maths import safe_div
 from fundcast.operators.aggregates import tenor_mix as tenor_mix_of
 from fundcast.operators.series import top_periods
@@ -240,3 +240,130 @@ def score_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN
         *cell, "tenor_days", "rate",
         F.when(total > 0, F.col("_raw") / total).otherwise(F.lit(0.0)).alias("share"),
     )
+
+
+INFLOW_SEGMENTS = ("mass", "priv", "svip", "bvip")
+# Rate segment whose offers each inflow segment takes.
+RATE_SEGMENT = {"mass": "mass", "priv": "priv", "svip": "vip", "bvip": "vip"}
+SEGMENT_CODE = {"mass": 0, "priv": 1, "svip": 2, "bvip": 2}
+INFLOW_INPUTS = ("option_spread", "ftp_spread", "rate_change", "closures_rate", "december")
+
+
+def _map(d) -> F.Column:
+    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
+
+
+def _feature_columns(df: DataFrame) -> DataFrame:
+    """Inflow-model inputs from per-segment monthly rates and closures:
+    top-up over plain offer spread, blended rate over the one-year ftp, the
+    monthly change of the blended rate, maturing balance times the best rate
+    (in billions), and the December flag."""
+    w = Window.partitionBy("segment").orderBy("report_dt")
+    return df.withColumn("option_spread", F.col("best_r1s1") - F.col("best_r0s0")).withColumn(
+        "ftp_spread", F.col("blended") - F.col("ftp_365d")
+    ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
+        "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
+    ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
+
+
+def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
+    """Monthly inflow per segment with the inputs of the inflow models, up
+    to the origin: realised offered rates (blended, best, by option), the
+    one-year transfer price, and the balance maturing that month."""
+    from fundcast.plans.common import cohorts, ftp_curve
+    from fundcast.functions.dates import month_index
+
+    origin = as_date(origin)
+    cells = inflow_cells(spark, data_dir).where(F.col("report_dt") <= F.lit(origin))
+    with_rate = F.col("rate").isNotNull()
+    per_seg = cells.groupBy("report_dt", "segment").agg(
+        F.sum("inflow").alias("inflow"),
+        safe_div(F.sum(F.when(with_rate, F.col("inflow") * F.col("rate"))), F.sum(F.when(with_rate, F.col("inflow")))).alias("blended"),
+        F.max("rate").alias("best"),
+        F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
+        F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
+    )
+    ftp = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").where(F.col("tenor_days") == 365).select(
+        "report_dt", F.col("value").alias("ftp_365d")
+    )
+    # balance maturing in month t: last month's rows whose close month is t
+    c = cohorts(spark, data_dir).where(F.col("currency") == "RUB")
+    closures = c.where(month_index("close_month") == month_index("report_dt") + 1).groupBy(
+        F.last_day(F.add_months("report_dt", 1)).alias("report_dt"), "segment_code"
+    ).agg(F.sum("balance").alias("closures"))
+    df = per_seg.withColumn("segment_code", F.try_element_at(_map(SEGMENT_CODE), F.col("segment"))).join(
+        F.broadcast(ftp), ["report_dt"], "left"
+    ).join(closures, ["report_dt", "segment_code"], "left")
+    return _feature_columns(df).select(
+        "report_dt", "segment", "inflow", "blended", "best", "best_r0s0", "best_r1s1", "ftp_365d", "closures",
+        *INFLOW_INPUTS,
+    )
+
+
+def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
+                        floors=None) -> DataFrame:
+    """Monthly new-business inflow per segment under each scenario.
+
+    Per segment, ordinary least squares of inflow on the model inputs over
+    the history up to the origin (one Gram aggregate, solved per segment);
+    scored on each scenario's offered rates, rounded to 2 places, floored
+    (``floors`` per segment, 0 by default) and scaled by the response to the
+    competitor rate.
+    """
+    from fundcast.operators import rates as R
+    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.plans.common import live_portfolio, scenario_heads, scenario_params
+    from fundcast.plans.scenarios import competitor_factor
+    from fundcast.operators.aggregates import planned_closures
+
+    origin = as_date(origin)
+    floors = floors or {}
+    hist = inflow_features(spark, data_dir, origin)
+    train = hist.where(F.col("segment").isin(*INFLOW_SEGMENTS)).dropna(subset=["inflow", *INFLOW_INPUTS])
+    names = ["intercept", *[f"b_{c}" for c in INFLOW_INPUTS]]
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", list(INFLOW_INPUTS), "_w"),
+                         ["segment"], len(names), names)
+    # scenario inputs, on the rate segment each inflow segment takes
+    heads = scenario_heads(spark, data_dir).where((F.col("currency") == currency) & (F.col("origin_dt") == F.lit(origin)))
+    long = scenario_params(spark, data_dir).join(heads.select("scenario_id", "currency"), ["scenario_id", "currency"], "left_semi")
+    grid = R.rate_grid(long)
+    cells = inflow_cells(spark, data_dir).groupBy("report_dt", "segment", "option_code", "tenor_days").agg(F.sum("inflow").alias("inflow"))
+    blended = R.blend_rates(R.attach_shares(grid, heads, R.inflow_shares(cells))).where(F.col("level") == "option").select(
+        "scenario_id", "report_dt", F.col("segment").alias("rate_segment"), F.col("rate").alias("blended")
+    )
+    best = grid.groupBy("scenario_id", "report_dt", F.col("segment").alias("rate_segment")).agg(
+        F.max("rate").alias("best"),
+        F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
+        F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
+    )
+    wide = R.scenario_wide(long).select("scenario_id", "report_dt", "ftp_365d", "competitor_rate")
+    months = wide.select("scenario_id", "report_dt").distinct()
+    closures = planned_closures(live_portfolio(spark, data_dir, origin, currency), add_months_py(origin, 1),
+                                add_months_py(origin, 12))
+    segs = months.select("*", F.explode(F.array(*[F.lit(s) for s in INFLOW_SEGMENTS])).alias("segment")).withColumn(
+        "rate_segment", F.try_element_at(_map(RATE_SEGMENT), F.col("segment"))
+    ).withColumn("segment_code", F.try_element_at(_map(SEGMENT_CODE), F.col("segment")))
+    df = segs.join(blended, ["scenario_id", "report_dt", "rate_segment"], "left").join(
+        best, ["scenario_id", "report_dt", "rate_segment"], "left"
+    ).join(wide, ["scenario_id", "report_dt"], "left").join(F.broadcast(closures), ["report_dt", "segment_code"], "left")
+    w = Window.partitionBy("scenario_id", "segment").orderBy("report_dt")
+    feats = df.withColumn("option_spread", F.col("best_r1s1") - F.col("best_r0s0")).withColumn(
+        "ftp_spread", F.col("blended") - F.col("ftp_365d")
+    ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
+        "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
+    ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
+    scored = feats.join(F.broadcast(coefs), ["segment"], "left")
+    pred = F.col("intercept")
+    for c in INFLOW_INPUTS:
+        pred = pred + F.col(f"b_{c}") * F.col(c)
+    floor = F.lit(0.0)
+    if floors:
+        floor = F.coalesce(F.try_element_at(_map({k: float(v) for k, v in floors.items()}), F.col("segment")), floor)
+    base = F.greatest(floor, F.round(pred, 2))
+    x = F.col("blended") - F.col("competitor_rate")
+    factor = competitor_factor(F.col("rate_segment"), x)
+    return scored.select(
+        "scenario_id", "report_dt", "segment",
+        pred.alias("inflow_ols"), base.alias("inflow_floored"), factor.alias("factor"),
+        (base * F.coalesce(factor, F.lit(1.0))).alias("inflow"),
+    )
