@@ -67,34 +67,38 @@ def balance_bridge(cohorts: DataFrame, by=CELL, renewing_col: str = "renewed_amo
     * ``interest``: balance - previous balance - run-off where the previous
       balance is positive.
 
-    Missing flows are 0.  The closing rows are last month's rows moved one
-    month on and unioned with this month's rows, so one conditional aggregate
-    over one shuffle computes every measure.
+    Missing flows are 0.  Each cohort row emits its own month's measures
+    and, when it closes next month, a closing row dated next month, through
+    one generator; so the table is scanned once and one conditional
+    aggregate over one shuffle computes every measure.
     """
-    keys = ["report_dt", *by]
     opened = month_index("open_month") == month_index("report_dt")
-    cur = cohorts.select(
-        *keys,
+    none = F.lit(None).cast("double")
+    current = F.struct(
+        F.col("report_dt").alias("report_dt"),
         F.col("balance").alias("_bal"),
         F.when(opened & (F.col("renewal_count") < 1), F.col("balance")).alias("_new"),
         F.when(opened & (F.col("renewal_count") >= 1), F.col("balance")).alias("_ren"),
         F.when(F.col("option_code") == 0, F.col("runoff")).alias("_ew"),
         F.when(F.col("option_code") != 0, F.col("runoff")).alias("_ops"),
         F.when(F.col("prev_balance") > 0, F.col("balance") - F.col("prev_balance") - F.col("runoff")).alias("_int"),
-        F.lit(None).cast("double").alias("_closed"),
+        none.alias("_closed"),
     )
-    closing = cohorts.where(month_index("close_month") == month_index("report_dt") + 1).select(
-        F.last_day(F.add_months("report_dt", 1)).alias("report_dt"),
-        *by,
-        *[F.lit(None).cast("double").alias(c) for c in ("_bal", "_new", "_ren", "_ew", "_ops", "_int")],
-        (-(F.col("balance") - F.coalesce(F.col(renewing_col), F.lit(0.0)))).alias("_closed"),
+    closing = F.when(
+        month_index("close_month") == month_index("report_dt") + 1,
+        F.struct(
+            F.last_day(F.add_months("report_dt", 1)).alias("report_dt"),
+            none.alias("_bal"), none.alias("_new"), none.alias("_ren"), none.alias("_ew"), none.alias("_ops"),
+            none.alias("_int"),
+            (-(F.col("balance") - F.coalesce(F.col(renewing_col), F.lit(0.0)))).alias("_closed"),
+        ),
     )
-    both = cur.unionByName(closing)
+    both = cohorts.select(*by, F.inline(F.filter(F.array(current, closing), lambda r: r.isNotNull())))
 
     def z(c):
         return F.coalesce(F.sum(c), F.lit(0.0))
 
-    return both.groupBy(*keys).agg(
+    return both.groupBy("report_dt", *by).agg(
         z("_bal").alias("balance"),
         z("_new").alias("new"),
         z("_ren").alias("renewal"),
