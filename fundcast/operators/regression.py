@@ -138,11 +138,12 @@ def weighted_mean_over(col: str, weight: str, *keys) -> Column:
     return F.sum(F.col(weight) * F.col(col)).over(w) / F.sum(weight).over(w)
 
 
-def solve_groups(stats: DataFrame, group, k: int, names) -> DataFrame:
+def solve_groups(stats: DataFrame, group, k: int, names, ridge: float = 0.0) -> DataFrame:
     """Solve each group's system from its ``gram_sums`` row with NumPy.
 
-    Returns one row per group with a coefficient column per name, the
-    residual sum of squares and ``ok`` (false when rank deficient).
+    ``ridge`` adds that penalty to every diagonal entry but the first (the
+    constant).  Returns one row per group with a coefficient column per
+    name, the residual sum of squares and ``ok`` (false when rank deficient).
     """
     group = list(group)
     out_fields = ", ".join([f"{c} {t}" for c, t in zip(group, [_spark_type(stats, c) for c in group])])
@@ -152,6 +153,8 @@ def solve_groups(stats: DataFrame, group, k: int, names) -> DataFrame:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         row = pdf.iloc[0]
         g, h, yy, _ = unpack(row, k)
+        if ridge:
+            g = g + np.diag([0.0] + [ridge] * (k - 1))
         beta, sse = solve(g, h, yy)
         rec = {c: row[c] for c in group}
         for i, n in enumerate(names):

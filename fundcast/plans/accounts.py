@@ -177,3 +177,66 @@ def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_
         pred.alias("growth"),
         (F.col("balance") * F.exp(pred)).alias("forecast"),
     )
+
+
+# Trend change points of the total current-account balance, and the yearly
+# Fourier order of its seasonality.
+DEFAULT_CHANGE_POINTS = ("2022-03-31", "2023-07-31")
+FOURIER_ORDER = 3
+
+
+def forecast_current_total(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12,
+                           change_points=DEFAULT_CHANGE_POINTS, ridge: float = 1.0) -> DataFrame:
+    """Total current-account balance forecast from an additive model.
+
+    Inputs: a linear trend with hinges at the change points inside the
+    training range, a yearly Fourier wave, the 90-day transfer price and
+    the regime flags that start within the training range.  Fitted by ridge
+    regression on Gram sums of the monthly history up to the origin; the
+    transfer price is held at its last value over the horizon.
+    """
+    from fundcast.functions.dates import month_index
+    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.plans.common import ftp_curve
+
+    origin = as_date(origin)
+    total = panel(spark, data_dir).where(F.col("report_dt") <= F.lit(origin)).groupBy("report_dt").agg(
+        F.sum("balance").alias("balance")
+    )
+    # the first month and the last transfer price: two values
+    first = total.agg(F.min("report_dt")).first()[0]
+    ftp = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").where(
+        (F.col("tenor_days") == 90) & (F.col("report_dt") <= F.lit(origin))
+    ).select("report_dt", F.col("value").alias("ftp_90d"))
+    last_ftp = ftp.orderBy(F.col("report_dt").desc()).select("ftp_90d").first()[0]
+    points = [as_date(c) for c in change_points if first is not None and first < as_date(c) <= origin]
+    single = [m for m in DEFAULT_SINGLE_MONTHS if first <= as_date(m) <= origin]
+    ranges = [r for r in DEFAULT_RANGES if first <= as_date(r[0]) <= origin]
+    steps = [m for m in DEFAULT_STEPS if first <= as_date(m) <= origin]
+    t0 = first.year * 12 + first.month - 1
+
+    def design(df):
+        t = (month_index("report_dt") - t0).cast("double")
+        out = df.withColumn("trend", t)
+        for c in points:
+            out = out.withColumn(f"hinge_{c:%Y_%m}", F.greatest(F.lit(0.0), t - float(c.year * 12 + c.month - 1 - t0)))
+        angle = month_index("report_dt") * (2.0 * 3.141592653589793 / 12.0)
+        for k in range(1, FOURIER_ORDER + 1):
+            out = out.withColumn(f"sin{k}", F.sin(angle * k)).withColumn(f"cos{k}", F.cos(angle * k))
+        return calendar_flags(out, "report_dt", single, ranges, steps).drop("month", "december")
+
+    hist = design(total.join(ftp, ["report_dt"], "left").withColumn("ftp_90d", F.coalesce("ftp_90d", F.lit(last_ftp))))
+    inputs = [c for c in hist.columns if c not in ("report_dt", "balance")]
+    stats = gram_sums(hist.withColumn("_w", F.lit(1.0)).withColumn("_g", F.lit(0)), ["_g"], "balance", inputs, "_w")
+    names = ["intercept", *[f"b_{c}" for c in inputs]]
+    coefs = solve_groups(stats, ["_g"], len(names), names, ridge=ridge)
+    future = spark.range(1, int(horizon) + 1).select(
+        F.col("id").cast("int").alias("months_ahead"),
+        F.last_day(F.add_months(F.lit(origin), F.col("id").cast("int"))).alias("report_dt"),
+        F.lit(float(last_ftp)).alias("ftp_90d"),
+    )
+    scored = design(future).withColumn("_g", F.lit(0)).join(F.broadcast(coefs), ["_g"])
+    pred = F.col("intercept")
+    for c in inputs:
+        pred = pred + F.col(f"b_{c}") * F.col(c)
+    return scored.select("report_dt", "months_ahead", pred.alias("forecast"))
