@@ -367,3 +367,79 @@ def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
         pred.alias("inflow_ols"), base.alias("inflow_floored"), factor.alias("factor"),
         (base * F.coalesce(factor, F.lit(1.0))).alias("inflow"),
     )
+
+
+OPTION_RATE_COLUMNS = ("rate_o0", "rate_o1", "rate_o2", "rate_o3")
+FOREST_INPUTS = ("option_code", *OPTION_RATE_COLUMNS, "spread", "d_o0", "d_o3", "december")
+# Options priced below this rate get no share; shares smaller than this in
+# training mean the option was not really offered.
+MIN_PRICED_RATE = 0.1
+NOT_OFFERED_SHARE = 1e-5
+
+
+def _option_rate_features(df: DataFrame, keys) -> DataFrame:
+    """Per month: the best rate of each option, the top-up spread, the
+    monthly changes of the plain and full-option rates, and December."""
+    wide = df.groupBy(*keys, "report_dt").agg(*[
+        F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)
+    ])
+    w = Window.partitionBy(*keys).orderBy("report_dt")
+    return wide.withColumn("spread", F.col("rate_o3") - F.col("rate_o0")).withColumn(
+        "d_o0", F.coalesce(F.col("rate_o0") - F.lag("rate_o0").over(w), F.lit(0.0))
+    ).withColumn("d_o3", F.coalesce(F.col("rate_o3") - F.lag("rate_o3").over(w), F.lit(0.0))).withColumn(
+        "december", (F.month("report_dt") == 12).cast("double")
+    )
+
+
+def forest_option_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, segment: str = "priv",
+                         trees: int = 100, seed: int = 42) -> DataFrame:
+    """Option shares of a segment's inflow forecast under each scenario by a
+    random forest (MLlib) on the option rates, the top-up spread, rate
+    changes and December.
+
+    One forest is fitted on all options pooled (the option is an input).
+    In training, r0s1 and r1s0 rates are zeroed where their share is under
+    1e-5.  Predictions are rounded to 4 places, options priced under 0.1
+    get 0, and the rest are normalised to sum to 1.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+    from fundcast.plans.scenarios import rate_grid
+
+    origin = as_date(origin)
+    cells = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & (F.col("report_dt") <= F.lit(origin)))
+    rates = cells.where(F.col("rate").isNotNull()).groupBy("report_dt", "option_code").agg(F.max("rate").alias("rate"))
+    feats = _option_rate_features(rates.withColumn("_k", F.lit(segment)), ["_k"]).drop("_k")
+    shares = option_share_history(spark, data_dir, segment, origin)
+    train = shares.join(feats, ["report_dt"])
+    for o in (1, 2):
+        train = train.withColumn(
+            f"rate_o{o}",
+            F.when(F.max(F.when(F.col("option_code") == o, F.col("share"))).over(Window.partitionBy("report_dt")) < NOT_OFFERED_SHARE,
+                   F.lit(0.0)).otherwise(F.col(f"rate_o{o}")),
+        )
+    for c in FOREST_INPUTS:
+        train = train.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+    assembler = VectorAssembler(inputCols=list(FOREST_INPUTS), outputCol="features")
+    model = RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed).fit(
+        assembler.transform(train.where(F.col("share").isNotNull()))
+    )
+    grid = rate_grid(spark, data_dir).where(F.col("segment") == segment).groupBy(
+        "scenario_id", "currency", "report_dt", "option_code"
+    ).agg(F.max("rate").alias("rate"))
+    future = _option_rate_features(grid, ["scenario_id", "currency"]).select(
+        "*", F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")
+    )
+    for c in FOREST_INPUTS:
+        future = future.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+    pred = model.transform(assembler.transform(future))
+    own_rate = F.when(F.col("option_code") == 0, F.col("rate_o0")).when(F.col("option_code") == 1, F.col("rate_o1")).when(
+        F.col("option_code") == 2, F.col("rate_o2")).otherwise(F.col("rate_o3"))
+    raw = F.when(own_rate < MIN_PRICED_RATE, F.lit(0.0)).otherwise(F.round(F.col("prediction"), 4))
+    cell = Window.partitionBy("scenario_id", "currency", "report_dt")
+    out = pred.withColumn("_raw", raw).withColumn("_tot", F.sum("_raw").over(cell))
+    return out.select(
+        "scenario_id", "currency", "report_dt", F.lit(segment).alias("segment"),
+        F.col("option_code").cast("int").alias("option_code"),
+        F.when(F.col("_tot") > 0, F.col("_raw") / F.col("_tot")).otherwise(F.lit(0.0)).alias("share"),
+    )
