@@ -141,8 +141,9 @@ def weighted_mean_over(col: str, weight: str, *keys) -> Column:
 def solve_groups(stats: DataFrame, group, k: int, names, ridge: float = 0.0) -> DataFrame:
     """Solve each group's system from its ``gram_sums`` row with NumPy.
 
-    ``ridge`` adds that penalty to every diagonal entry but the first (the
-    constant).  Returns one row per group with a coefficient column per
+    ``ridge`` adds that share of the mean diagonal entry to every diagonal
+    entry but the first (the constant), which also makes a system with an
+    all-zero input solvable.  Returns one row per group with a coefficient column per
     name, the residual sum of squares and ``ok`` (false when rank deficient).
     """
     group = list(group)
@@ -153,9 +154,13 @@ def solve_groups(stats: DataFrame, group, k: int, names, ridge: float = 0.0) ->
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         row = pdf.iloc[0]
         g, h, yy, _ = unpack(row, k)
-        if ridge:
-            g = g + np.diag([0.0] + [ridge] * (k - 1))
-        beta, sse = solve(g, h, yy)
+        if ridge and k > 1:
+            scale = float(np.mean(np.diag(g)[1:])) or 1.0
+            g = g + np.diag([0.0] + [ridge * scale] * (k - 1))
+            beta = np.linalg.lstsq(g, h, rcond=None)[0]
+            sse = max(yy - float(beta @ h), 0.0)
+        else:
+            beta, sse = solve(g, h, yy)
         rec = {c: row[c] for c in group}
         for i, n in enumerate(names):
             rec[n] = float(beta[i]) if beta is not None else None

@@ -247,6 +247,9 @@ INFLOW_SEGMENTS = ("mass", "priv", "svip", "bvip")
 RATE_SEGMENT = {"mass": "mass", "priv": "priv", "svip": "vip", "bvip": "vip"}
 SEGMENT_CODE = {"mass": 0, "priv": 1, "svip": 2, "bvip": 2}
 INFLOW_INPUTS = ("option_spread", "ftp_spread", "rate_change", "closures_rate", "december")
+# A negligible ridge (relative to the inputs' scale) so that an input that
+# never varies in a segment's history does not void its fit.
+INFLOW_RIDGE = 1e-9
 
 
 def _map(d) -> F.Column:
@@ -259,7 +262,7 @@ def _feature_columns(df: DataFrame) -> DataFrame:
     monthly change of the blended rate, maturing balance times the best rate
     (in billions), and the December flag."""
     w = Window.partitionBy("segment").orderBy("report_dt")
-    return df.withColumn("option_spread", F.col("best_r1s1") - F.col("best_r0s0")).withColumn(
+    return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
         "ftp_spread", F.col("blended") - F.col("ftp_365d")
     ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
         "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
@@ -300,30 +303,14 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
     )
 
 
-def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
-                        floors=None) -> DataFrame:
-    """Monthly new-business inflow per segment under each scenario.
-
-    Per segment, ordinary least squares of inflow on the model inputs over
-    the history up to the origin (one Gram aggregate, solved per segment);
-    scored on each scenario's offered rates, rounded to 2 places, floored
-    (``floors`` per segment, 0 by default) and scaled by the response to the
-    competitor rate.
-    """
+def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, origin, currency: str) -> DataFrame:
+    """Inflow-model inputs per scenario month and inflow segment, from the
+    scenario's offered rates, its one-year ftp and the live portfolio's
+    planned closures; with the competitor rate for the response curve."""
     from fundcast.operators import rates as R
-    from fundcast.operators.regression import gram_sums, solve_groups
-    from fundcast.plans.common import live_portfolio, scenario_heads, scenario_params
-    from fundcast.plans.scenarios import competitor_factor
     from fundcast.operators.aggregates import planned_closures
+    from fundcast.plans.common import live_portfolio, scenario_heads, scenario_params
 
-    origin = as_date(origin)
-    floors = floors or {}
-    hist = inflow_features(spark, data_dir, origin)
-    train = hist.where(F.col("segment").isin(*INFLOW_SEGMENTS)).dropna(subset=["inflow", *INFLOW_INPUTS])
-    names = ["intercept", *[f"b_{c}" for c in INFLOW_INPUTS]]
-    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", list(INFLOW_INPUTS), "_w"),
-                         ["segment"], len(names), names)
-    # scenario inputs, on the rate segment each inflow segment takes
     heads = scenario_heads(spark, data_dir).where((F.col("currency") == currency) & (F.col("origin_dt") == F.lit(origin)))
     long = scenario_params(spark, data_dir).join(heads.select("scenario_id", "currency"), ["scenario_id", "currency"], "left_semi")
     grid = R.rate_grid(long)
@@ -347,11 +334,34 @@ def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
         best, ["scenario_id", "report_dt", "rate_segment"], "left"
     ).join(wide, ["scenario_id", "report_dt"], "left").join(F.broadcast(closures), ["report_dt", "segment_code"], "left")
     w = Window.partitionBy("scenario_id", "segment").orderBy("report_dt")
-    feats = df.withColumn("option_spread", F.col("best_r1s1") - F.col("best_r0s0")).withColumn(
+    return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
         "ftp_spread", F.col("blended") - F.col("ftp_365d")
     ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
         "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
     ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
+
+
+def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
+                        floors=None) -> DataFrame:
+    """Monthly new-business inflow per segment under each scenario.
+
+    Per segment, ordinary least squares of inflow on the model inputs over
+    the history up to the origin (one Gram aggregate, solved per segment);
+    scored on each scenario's offered rates, rounded to 2 places, floored
+    (``floors`` per segment, 0 by default) and scaled by the response to the
+    competitor rate.
+    """
+    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.plans.scenarios import competitor_factor
+
+    origin = as_date(origin)
+    floors = floors or {}
+    hist = inflow_features(spark, data_dir, origin)
+    train = hist.where(F.col("segment").isin(*INFLOW_SEGMENTS)).dropna(subset=["inflow", *INFLOW_INPUTS])
+    names = ["intercept", *[f"b_{c}" for c in INFLOW_INPUTS]]
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", list(INFLOW_INPUTS), "_w"),
+                         ["segment"], len(names), names, ridge=INFLOW_RIDGE)
+    feats = _scenario_inflow_inputs(spark, data_dir, origin, currency)
     scored = feats.join(F.broadcast(coefs), ["segment"], "left")
     pred = F.col("intercept")
     for c in INFLOW_INPUTS:
@@ -359,7 +369,7 @@ def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
     floor = F.lit(0.0)
     if floors:
         floor = F.coalesce(F.try_element_at(_map({k: float(v) for k, v in floors.items()}), F.col("segment")), floor)
-    base = F.greatest(floor, F.round(pred, 2))
+    base = F.when(pred.isNotNull(), F.greatest(floor, F.round(pred, 2)))
     x = F.col("blended") - F.col("competitor_rate")
     factor = competitor_factor(F.col("rate_segment"), x)
     return scored.select(
@@ -443,3 +453,49 @@ def forest_option_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIG
         F.col("option_code").cast("int").alias("option_code"),
         F.when(F.col("_tot") > 0, F.col("_raw") / F.col("_tot")).otherwise(F.lit(0.0)).alias("share"),
     )
+
+
+def forecast_inflow_arx(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
+                        segment: str = "svip", floor: float = 0.0) -> DataFrame:
+    """svip inflow forecast with last month's adjusted inflow as an input.
+
+    The least-squares model adds the previous month's inflow to the inputs.
+    Forecasting feeds back the value after rounding, the floor and the
+    competitor response: per scenario the months are folded in order with
+    ``aggregate`` over the sorted month array, inside the JVM.
+    """
+    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.plans.scenarios import competitor_factor
+
+    origin = as_date(origin)
+    hist = inflow_features(spark, data_dir, origin).where(F.col("segment") == segment)
+    w = Window.partitionBy("segment").orderBy("report_dt")
+    hist = hist.withColumn("lag_inflow", F.lag("inflow").over(w))
+    inputs = [*INFLOW_INPUTS, "lag_inflow"]
+    train = hist.dropna(subset=["inflow", *inputs])
+    names = ["intercept", *[f"b_{c}" for c in inputs]]
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", inputs, "_w"),
+                         ["segment"], len(names), names, ridge=INFLOW_RIDGE)
+    last = hist.groupBy("segment").agg(F.max_by("inflow", "report_dt").alias("start_inflow"))
+    feats = _scenario_inflow_inputs(spark, data_dir, origin, currency).where(F.col("segment") == segment)
+    feats = feats.withColumn("factor", competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate")))
+    j = feats.join(F.broadcast(coefs), ["segment"]).join(F.broadcast(last), ["segment"])
+    base = F.col("intercept")
+    for c in INFLOW_INPUTS:
+        base = base + F.col(f"b_{c}") * F.coalesce(F.col(c), F.lit(0.0))
+    months = j.groupBy("scenario_id", "segment").agg(
+        F.sort_array(F.collect_list(F.struct("report_dt", base.alias("base"), F.coalesce("factor", F.lit(1.0)).alias("factor")))).alias("_m"),
+        F.first("b_lag_inflow").alias("_c"), F.first("start_inflow").alias("_start"),
+    )
+    init = F.struct(F.col("_start").alias("prev"), F.array().cast(
+        "array<struct<report_dt:date,pred:double,inflow:double>>").alias("out"))
+
+    def fold(acc, m):
+        pred = m["base"] + F.col("_c") * acc["prev"]
+        adjusted = F.greatest(F.lit(float(floor)), F.round(pred, 2)) * m["factor"]
+        row = F.struct(m["report_dt"].alias("report_dt"), pred.alias("pred"), adjusted.alias("inflow"))
+        return F.struct(adjusted.alias("prev"), F.concat(acc["out"], F.array(row)).alias("out"))
+
+    return months.select("scenario_id", "segment", F.inline(F.aggregate("_m", init, fold)["out"])).select(
+        "scenario_id", "report_dt", "segment", F.col("pred").alias("inflow_arx"), "inflow"
+    )
