@@ -247,16 +247,17 @@ def maturity_ladder(cohorts: DataFrame, by=("report_dt",), bounds=LADDER_BOUNDS)
 
 
 def flow_totals(bridge: DataFrame, levels=("segment_code",), unit: float = 1e9, measures=None) -> DataFrame:
-    """Flows by month, and by month x each level, scaled to a unit, in one
+    """Flows by month, and by month x the levels, scaled to a unit, in one
     rollup pass (``grouping_level`` names the level, ``all`` for month totals)."""
     measures = measures or ["balance", *BRIDGE_FLOWS]
     r = bridge.rollup("report_dt", *levels).agg(
-        *[(F.sum(m) / unit).alias(m) for m in measures], F.grouping_id(*levels).alias("_g")
+        *[(F.sum(m) / unit).alias(m) for m in measures], *[F.grouping(l).alias(f"_g_{l}") for l in levels]
     ).where(F.col("report_dt").isNotNull())
-    full = (1 << len(levels)) - 1
-    return r.where(F.col("_g").isin(0, full)).withColumn(
-        "grouping_level", F.when(F.col("_g") == full, "all").otherwise(",".join(levels))
-    ).drop("_g")
+    grouped = sum((F.col(f"_g_{l}") for l in levels), F.lit(0))
+    # keep the month totals (every level rolled up) and the full breakdown
+    return r.where(grouped.isin(0, len(levels))).withColumn(
+        "grouping_level", F.when(grouped == len(levels), "all").otherwise(",".join(levels))
+    ).drop(*[f"_g_{l}" for l in levels])
 
 
 def calendar_features(dates: DataFrame, date_col: str = "report_dt", single_months=(), ranges=(), steps=()) -> DataFrame:

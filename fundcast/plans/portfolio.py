@@ -231,3 +231,17 @@ def margin_from_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     j = bridge.join(client, keys, "left").join(curve, ["report_dt", "currency", "tenor_days"], "left")
     ratio = F.when(F.col("client_rate") != 0, F.col("funding_rate") / F.col("client_rate"))
     return j.select(*keys, "interest", (F.col("interest") * F.abs(ratio - 1.0)).alias("margin"))
+
+
+def maturity_ladder(spark: SparkSession, data_dir: str, currency: str = "RUB") -> DataFrame:
+    """Balance per month by months left to maturity, in buckets with
+    exclusive upper bounds 2, 4, 7, 10, 12, 13, 19, 25, 31, 37, 43, 61 and a
+    last bucket beyond five years."""
+    c = cohorts(spark, data_dir).where(F.col("currency") == currency)
+    return A.maturity_ladder(c, by=("report_dt",))
+
+
+def flow_totals(spark: SparkSession, data_dir: str, unit: float = 1e9) -> DataFrame:
+    """Bridge flows by month and by month and segment, in billions, from one
+    rollup over the bridge."""
+    return A.flow_totals(balance_bridge_report(spark, data_dir), levels=("segment_code",), unit=unit)
