@@ -499,3 +499,90 @@ def forecast_inflow_arx(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
     return months.select("scenario_id", "segment", F.inline(F.aggregate("_m", init, fold)["out"])).select(
         "scenario_id", "report_dt", "segment", F.col("pred").alias("inflow_arx"), "inflow"
     )
+
+
+RECURSIVE_INPUTS = ("option_code", "spread_topup", "spread_withdrawal", "rate_ratio", "lag1", "mean3", "lag3")
+
+
+def _recursive_rate_inputs(df: DataFrame) -> DataFrame:
+    """Two spreads and a rate ratio from the best rate of each option."""
+    return df.withColumn("spread_topup", F.col("rate_o3") - F.col("rate_o0")).withColumn(
+        "spread_withdrawal", F.col("rate_o1") - F.col("rate_o0")
+    ).withColumn("rate_ratio", F.try_divide(F.col("rate_o2"), F.col("rate_o0")))
+
+
+def _lag_at(k: int) -> F.Column:
+    """The share ``k`` months back from the end of the ``lags`` array, 0 if
+    the history is shorter."""
+    return F.coalesce(F.try_element_at("lags", F.lit(-k)), F.lit(0.0))
+
+
+def recursive_forest_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, segment: str = "svip",
+                            trees: int = 50, seed: int = 42) -> DataFrame:
+    """Option shares of svip inflow forecast month by month by a random
+    forest (MLlib) on two rate spreads, a rate ratio and the option's own
+    lagged shares (last month, the mean of the last three, three months
+    back).  Each month's normalised predictions become the next month's
+    lags, so the scenarios are stepped month by month (one small
+    checkpointed table per month, all scenarios together).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+    from fundcast.plans.scenarios import rate_grid
+    from fundcast.session import cut_lineage
+
+    origin = as_date(origin)
+    cells = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & (F.col("report_dt") <= F.lit(origin)))
+    rates = cells.where(F.col("rate").isNotNull()).groupBy("report_dt", "option_code").agg(F.max("rate").alias("rate"))
+    wide = rates.groupBy("report_dt").agg(*[F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)])
+    shares = option_share_history(spark, data_dir, segment, origin)
+    w = Window.partitionBy("option_code").orderBy("report_dt")
+    hist = shares.withColumn("lag1", F.lag("share", 1).over(w)).withColumn("lag3", F.lag("share", 3).over(w)).withColumn(
+        "mean3", (F.lag("share", 1).over(w) + F.lag("share", 2).over(w) + F.lag("share", 3).over(w)) / 3.0
+    )
+    train = _recursive_rate_inputs(hist.join(wide, ["report_dt"], "left"))
+    for c in RECURSIVE_INPUTS:
+        train = train.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+    assembler = VectorAssembler(inputCols=list(RECURSIVE_INPUTS), outputCol="features")
+    model = RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed).fit(
+        assembler.transform(train.where(F.col("share").isNotNull()))
+    )
+    from fundcast.plans.common import scenario_heads
+
+    starting = scenario_heads(spark, data_dir).where(F.col("origin_dt") == F.lit(origin)).select("scenario_id", "currency")
+    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).join(
+        starting, ["scenario_id", "currency"], "left_semi"
+    ).groupBy("scenario_id", "currency", "report_dt").agg(
+        *[F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)]
+    )
+    future = _recursive_rate_inputs(grid).withColumn("months_ahead", F.months_between("report_dt", F.lit(origin)).cast("int"))
+    future = cut_lineage(future.where(F.col("months_ahead") >= 1))
+    # the last three observed shares of each option seed every scenario
+    recent = Window.partitionBy("option_code").orderBy(F.col("report_dt").desc())
+    seed_lags = shares.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= 3).groupBy("option_code").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("report_dt", F.coalesce("share", F.lit(0.0)).alias("s")))), lambda x: x["s"]).alias("lags")
+    )
+    runs = future.select("scenario_id", "currency").distinct()
+    state = cut_lineage(runs.select("*", F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")).join(
+        F.broadcast(seed_lags), ["option_code"], "left"))
+    horizon = future.agg(F.max("months_ahead")).first()[0] or 0
+    outputs = []
+    for h in range(1, int(horizon) + 1):
+        month = future.where(F.col("months_ahead") == h).join(state, ["scenario_id", "currency"])
+        month = month.withColumn("lag1", _lag_at(1)).withColumn("lag3", _lag_at(3)).withColumn(
+            "mean3", (_lag_at(1) + _lag_at(2) + _lag_at(3)) / 3.0
+        )
+        for c in RECURSIVE_INPUTS:
+            month = month.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+        pred = model.transform(assembler.transform(month)).withColumn("_p", F.greatest(F.col("prediction"), F.lit(0.0)))
+        total = F.sum("_p").over(Window.partitionBy("scenario_id", "currency"))
+        step = cut_lineage(pred.select(
+            "scenario_id", "currency", "report_dt", "months_ahead", F.col("option_code").cast("int"), "lags",
+            F.when(total > 0, F.col("_p") / total).otherwise(F.lit(0.25)).alias("share"),
+        ))
+        outputs.append(step.select("scenario_id", "currency", "report_dt", "option_code", "share"))
+        state = step.select("scenario_id", "currency", "option_code", F.concat("lags", F.array("share")).alias("lags"))
+    out = outputs[0]
+    for o in outputs[1:]:
+        out = out.unionByName(o)
+    return out.withColumn("segment", F.lit(segment)).select("scenario_id", "currency", "report_dt", "segment", "option_code", "share")
