@@ -586,3 +586,64 @@ def recursive_forest_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_O
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out.withColumn("segment", F.lit(segment)).select("scenario_id", "currency", "report_dt", "segment", "option_code", "share")
+
+
+# Robust inflow fit: penalty weight C and insensitive band (in billions).
+ROBUST_C = 5.0
+ROBUST_EPSILON = 5.0
+ROBUST_PASSES = 10
+
+
+def forecast_inflow_robust(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
+                           segment: str = "priv", c: float = ROBUST_C, epsilon: float = ROBUST_EPSILON,
+                           passes: int = ROBUST_PASSES) -> DataFrame:
+    """priv inflow forecast from a robust linear fit on standardised inputs.
+
+    The loss on inflow in billions is flat inside the band ``epsilon`` and
+    linear outside it, with a ridge term 1/(2C); it is minimised by
+    iteratively reweighted least squares, each pass one weighted Gram
+    aggregate over the history rows (weights: C inside the band, C x
+    epsilon / |residual| outside).  Predictions are rounded, floored at 0
+    and scaled by the competitor response.
+    """
+    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.plans.scenarios import competitor_factor
+    from fundcast.session import cut_lineage
+
+    origin = as_date(origin)
+    hist = inflow_features(spark, data_dir, origin).where(F.col("segment") == segment).dropna(subset=["inflow", *INFLOW_INPUTS])
+    stats = hist.groupBy("segment").agg(*[F.avg(x).alias(f"mu_{x}") for x in INFLOW_INPUTS],
+                                        *[F.stddev_pop(x).alias(f"sd_{x}") for x in INFLOW_INPUTS])
+    stats = cut_lineage(stats)
+
+    def standardise(df):
+        out = df.join(F.broadcast(stats), ["segment"])
+        for x in INFLOW_INPUTS:
+            out = out.withColumn(x, F.coalesce(F.try_divide(F.col(x) - F.col(f"mu_{x}"), F.col(f"sd_{x}")), F.lit(0.0)))
+        return out
+
+    rows = cut_lineage(standardise(hist).withColumn("y", F.col("inflow") / 1e9).select("segment", "y", *INFLOW_INPUTS))
+    names = ["intercept", *[f"b_{x}" for x in INFLOW_INPUTS]]
+    weights = rows.withColumn("_w", F.lit(c))
+    coefs = None
+    for _ in range(int(passes)):
+        sums = gram_sums(weights, ["segment"], "y", list(INFLOW_INPUTS), "_w")
+        coefs = cut_lineage(solve_groups(sums, ["segment"], len(names), names, ridge=1.0 / (2.0 * c)))
+        fitted = F.col("intercept")
+        for x in INFLOW_INPUTS:
+            fitted = fitted + F.col(f"b_{x}") * F.col(x)
+        resid = F.abs(F.col("y") - fitted)
+        weights = rows.join(F.broadcast(coefs), ["segment"]).withColumn(
+            "_w", F.when(resid <= epsilon, F.lit(c)).otherwise(F.lit(c * epsilon) / resid)
+        ).select("segment", "y", *INFLOW_INPUTS, "_w")
+    feats = standardise(_scenario_inflow_inputs(spark, data_dir, origin, currency).where(F.col("segment") == segment))
+    scored = feats.join(F.broadcast(coefs), ["segment"])
+    pred = F.col("intercept")
+    for x in INFLOW_INPUTS:
+        pred = pred + F.col(f"b_{x}") * F.col(x)
+    base = F.greatest(F.lit(0.0), F.round(pred * 1e9, 2))
+    factor = competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate"))
+    return scored.select(
+        "scenario_id", "report_dt", "segment", (pred * 1e9).alias("inflow_robust"), factor.alias("factor"),
+        (base * F.coalesce(factor, F.lit(1.0))).alias("inflow"),
+    )
