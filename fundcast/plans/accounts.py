@@ -240,3 +240,26 @@ def forecast_current_total(spark: SparkSession, data_dir: str, origin=DEFAULT_OR
     for c in inputs:
         pred = pred + F.col(f"b_{c}") * F.col(c)
     return scored.select("report_dt", "months_ahead", pred.alias("forecast"))
+
+
+def split_by_segment(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12, n: int = 3) -> DataFrame:
+    """The total current-account forecast split by segment: priv and vip
+    keep the mean of their last ``n`` monthly shares of the total, mass
+    takes the remainder."""
+    origin = as_date(origin)
+    hist = panel(spark, data_dir).where(F.col("report_dt") <= F.lit(origin)).groupBy("report_dt", "segment_code").agg(
+        F.sum("balance").alias("balance")
+    )
+    share = hist.withColumn("share", F.try_divide(F.col("balance"), F.sum("balance").over(Window.partitionBy("report_dt"))))
+    recent = Window.partitionBy("segment_code").orderBy(F.col("report_dt").desc())
+    kept = share.where(F.col("segment_code").isin(1, 2)).withColumn("_rn", F.row_number().over(recent)).where(
+        F.col("_rn") <= n
+    ).groupBy("segment_code").agg(F.avg("share").alias("share"))
+    # the mass share is what priv and vip leave (a two-row aggregate)
+    mass = kept.agg((F.lit(1.0) - F.coalesce(F.sum("share"), F.lit(0.0))).alias("share")).select(
+        F.lit(0).alias("segment_code"), "share"
+    )
+    shares = kept.unionByName(mass)
+    total = forecast_current_total(spark, data_dir, origin, horizon)
+    per_segment = total.select("*", F.explode(F.array(*[F.lit(s) for s in (0, 1, 2)])).alias("segment_code"))
+    return per_segment.join(F.broadcast(shares), ["segment_code"], "left").select("report_dt", "months_ahead", F.col("segment_code").cast("int"), "share", (F.col("forecast") * F.col("share")).alias("forecast"))

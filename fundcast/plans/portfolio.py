@@ -245,3 +245,86 @@ def flow_totals(spark: SparkSession, data_dir: str, unit: float = 1e9) -> DataFr
     """Bridge flows by month and by month and segment, in billions, from one
     rollup over the bridge."""
     return A.flow_totals(balance_bridge_report(spark, data_dir), levels=("segment_code",), unit=unit)
+
+
+def vintage_profile(spark: SparkSession, data_dir: str, currency: str = "RUB") -> DataFrame:
+    """By report month and open month: balance, cohort rows, the
+    balance-weighted transfer price of the open month, and each tenor's
+    share of the vintage's balance."""
+    c = decoded_cohorts(spark, data_dir).where(F.col("currency") == currency)
+    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP", currency).select(
+        F.col("report_dt").alias("open_month"), "tenor_days", F.col("value").alias("ftp")
+    )
+    priced = c.join(F.broadcast(curve), ["open_month", "tenor_days"], "left")
+    per = priced.groupBy("report_dt", "open_month").agg(
+        F.sum("balance").alias("balance"),
+        F.count(F.lit(1)).alias("rows"),
+        F.try_divide(F.sum(F.col("balance") * F.col("ftp")), F.sum(F.when(F.col("ftp").isNotNull(), F.col("balance")))).alias("ftp"),
+        *[F.try_divide(F.sum(F.when(F.col("tenor_days") == t, F.col("balance"))), F.sum("balance")).alias(f"share_{t}d")
+          for t in (90, 180, 365, 548, 730, 1095)],
+    )
+    return per
+
+
+def portfolio_report(spark: SparkSession, data_dir: str, origin="2024-06-30", currency: str = "RUB") -> DataFrame:
+    """Decoded cohort rows from the origin on, ordered by month, segment,
+    top-up and withdrawal flags, then balance descending (cohort id breaks
+    ties), as a report."""
+    c = decoded_cohorts(spark, data_dir).where(
+        (F.col("currency") == currency) & (F.col("report_dt") >= F.lit(as_date(origin)))
+    )
+    return c.select(
+        "report_dt", "segment_code", "topup", "withdrawal", "book_id", "cohort_name", "option_code", "tenor_days",
+        "term_months", "renewals", "runoff_kind", "rate", "balance",
+    ).orderBy("report_dt", "segment_code", "topup", "withdrawal", F.col("balance").desc(), "book_id", "cohort_name")
+
+
+def nest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per month and segment: the month, the segment and
+    the list of its bridge rows (one per currency, option and tenor, in
+    that order).  A document holds one month-segment's cells, a bounded
+    list."""
+    b = balance_bridge_report(spark, data_dir)
+    cells = b.groupBy("report_dt", "segment_code").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "currency", "option_code", "tenor_days", "balance", *A.BRIDGE_FLOWS
+        ))).alias("cells")
+    )
+    return cells.select(
+        "report_dt", "segment_code",
+        F.to_json(F.struct(F.date_format("report_dt", "yyyy-MM-dd").alias("month"), "segment_code", "cells")).alias("document"),
+    )
+
+
+def bridge_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly bridge for tables without renewal labels, per currency
+    and cell: closed = -(last month's maturing balance - this month's
+    renewals in the cell); no interest term; the first month is dropped."""
+    c = decoded_cohorts(spark, data_dir)
+    cell = ["currency", "segment_code", "option_code", "tenor_days"]
+    opened = month_index("open_month") == month_index("report_dt")
+    none = F.lit(None).cast("double")
+    current = F.struct(
+        F.col("report_dt").alias("report_dt"), F.col("balance").alias("_bal"),
+        F.when(opened & (F.col("renewal_count") < 1), F.col("balance")).alias("_new"),
+        F.when(opened & (F.col("renewal_count") >= 1), F.col("balance")).alias("_ren"),
+        F.when(F.col("option_code") == 0, F.col("runoff")).alias("_ew"),
+        F.when(F.col("option_code") != 0, F.col("runoff")).alias("_ops"),
+        none.alias("_mat"),
+    )
+    maturing = F.when(month_index("close_month") == month_index("report_dt") + 1, F.struct(
+        F.last_day(F.add_months("report_dt", 1)).alias("report_dt"), none.alias("_bal"), none.alias("_new"),
+        none.alias("_ren"), none.alias("_ew"), none.alias("_ops"), F.col("balance").alias("_mat"),
+    ))
+    rows = c.select(*cell, F.inline(F.filter(F.array(current, maturing), lambda r: r.isNotNull())))
+
+    def z(col):
+        return F.coalesce(F.sum(col), F.lit(0.0))
+
+    agg = rows.groupBy("report_dt", *cell).agg(
+        z("_bal").alias("balance"), z("_new").alias("new"), z("_ren").alias("renewal"),
+        (-(z("_mat") - z("_ren"))).alias("closed"), z("_ew").alias("early_withdrawal"), z("_ops").alias("operations"),
+    )
+    # one value: the table's first month, which has no previous month
+    first = c.agg(F.min("report_dt")).first()[0]
+    return agg.where(F.col("report_dt") != F.lit(first))
