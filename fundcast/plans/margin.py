@@ -139,3 +139,61 @@ def savings_minimum_balance(spark: SparkSession, data_dir: str, start="2024-01-0
         "report_dt", F.last_day("day")
     ).withColumn("day_balance", F.coalesce("day_balance", F.lit(0.0)))
     return minimum_balance(daily, by=("report_dt",))
+
+
+def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", start="2023-01-01",
+                   end="2024-12-31", current_rate: float = 0.0) -> DataFrame:
+    """Monthly margin on current and savings accounts at the current
+    transfer price.
+
+    margin = ftp x (1 - reserve/100) - insurance - client rate.  Current
+    accounts: month-end balances of the account extract, the one-month
+    FTP_CUR rate and a client rate of ``current_rate``; income is simple,
+    balance x margin/100 x days/365.  Savings accounts: the month's average
+    daily balance from the balance versions, the three-month FTP_DEP rate,
+    and the client rate implied by the month's savings interest postings;
+    income compounds daily, balance x ((1 + margin/100)^(days/365) - 1).
+    """
+    from fundcast.functions.codes import normalise_currency
+    from fundcast.plans.ledger import savings_interest_by_product
+
+    start, end = as_date(start), as_date(end)
+    days = F.dayofmonth(F.last_day("report_dt")).cast("double")
+    reserve = 1 - RESERVE_PERCENT / 100.0
+    ftp_cur = ftp_curve(spark, data_dir, "mean", "FTP_CUR", currency).where(F.col("tenor_days") == 30).select(
+        "report_dt", F.col("value").alias("ftp")
+    )
+    funds = read_table(spark, data_dir, "account_funds").where(
+        (F.upper(F.trim("product")) == "CURRENT") & (normalise_currency("currency") == currency)
+        & F.col("report_dt").between(F.lit(start), F.lit(end))
+    ).groupBy("report_dt").agg(F.sum("balance").cast("double").alias("balance"))
+    current = funds.join(F.broadcast(ftp_cur), ["report_dt"], "left").select(
+        "report_dt", F.lit("current_accounts").alias("product"), "balance", "ftp",
+        F.lit(float(current_rate)).alias("client_rate"),
+    )
+    current = current.withColumn("margin", F.col("ftp") * reserve - INSURANCE_POINTS - F.col("client_rate")).withColumn(
+        "income", F.col("balance") * F.col("margin") / 100.0 * days / 365.0
+    )
+    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
+    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
+    )
+    daily = daily_balances(accounts, versions, start, end).withColumn("report_dt", F.last_day("day"))
+    avg_balance = daily.groupBy("report_dt", "account_id").agg(
+        F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b")
+    ).groupBy("report_dt").agg(F.sum("b").alias("balance"))
+    paid = savings_interest_by_product(spark, data_dir).where(
+        (F.col("product") == "SAVINGS") & (F.col("currency") == currency)
+    ).groupBy("report_dt").agg(F.sum("interest").alias("paid"))
+    ftp_dep = ftp_curve(spark, data_dir, "mean", "FTP_DEP", currency).where(F.col("tenor_days") == 90).select(
+        "report_dt", F.col("value").alias("ftp")
+    )
+    savings = avg_balance.join(paid, ["report_dt"], "left").join(F.broadcast(ftp_dep), ["report_dt"], "left").select(
+        "report_dt", F.lit("savings").alias("product"), "balance", "ftp",
+        # the paid interest as a yearly rate in percent of the average balance
+        (F.try_divide(F.abs(F.col("paid")), F.col("balance")) * 365.0 / days * 100.0).alias("client_rate"),
+    )
+    savings = savings.withColumn("margin", F.col("ftp") * reserve - INSURANCE_POINTS - F.col("client_rate")).withColumn(
+        "income", F.col("balance") * (F.pow(F.lit(1.0) + F.col("margin") / 100.0, days / 365.0) - 1.0)
+    )
+    return current.unionByName(savings)
