@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.functions.codes import TENOR_DAYS
-from fundcast.functions.dates import add_months_py, as_date, month_from_index, month_index
+from fundcast.functions.dates import as_date, month_from_index
 from fundcast.operators.rates import extend_scenario as extend_history
 from fundcast.operators.series import changes, fill_gaps
 from fundcast.operators.series import freeze_from as freeze_series
