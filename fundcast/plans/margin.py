@@ -10,11 +10,13 @@ bounded by days x tenors and months x options x tenors, are broadcast.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.functions.codes import floor_tenor
-from fundcast.functions.dates import as_date
+from fundcast.functions.dates import add_months_py, as_date
 from fundcast.operators.aggregates import curve_coverage, minimum_balance
 from fundcast.operators.joins import daily_balances, match_tenor_band
 from fundcast.plans.common import cohorts, contracts, ftp_curve
@@ -197,3 +199,55 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
         "income", F.col("balance") * (F.pow(F.lit(1.0) + F.col("margin") / 100.0, days / 365.0) - 1.0)
     )
     return current.unionByName(savings)
+
+
+# Response of the first savings product's share to the rate gap:
+# share = base + scale x sigmoid(slope x gap).
+PRODUCT_SHARE_BASE = 0.1
+PRODUCT_SHARE_SCALE = 0.78
+PRODUCT_SHARE_SLOPE = 3.73
+
+
+def split_by_product(spark: SparkSession, data_dir: str, origin="2024-06-30", currency: str = "RUB", n: int = 3) -> DataFrame:
+    """Savings balance per scenario month split between two products.
+
+    The total is flat at the mean average daily savings balance of the last
+    ``n`` months to the origin; the first product's share is 0.1 + 0.78 x
+    sigmoid(3.73 x gap), gap = the scenario's savings rate less the best
+    plain (option 0) mass deposit rate; the second product takes the rest.
+    """
+    from fundcast.functions.codes import normalise_currency
+    from fundcast.functions.maths import sigmoid
+    from fundcast.operators import rates as R
+    from fundcast.plans.common import scenario_heads, scenario_params
+
+    origin = as_date(origin)
+    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
+    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
+    )
+    start = add_months_py(origin, -n) + datetime.timedelta(days=1)
+    daily = daily_balances(accounts, versions, start, origin).withColumn("report_dt", F.last_day("day"))
+    monthly = daily.groupBy("report_dt", "account_id").agg(F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b")).groupBy(
+        "report_dt").agg(F.sum("b").alias("total"))
+    level = monthly.agg(F.avg("total").alias("total"))
+    heads = scenario_heads(spark, data_dir).where((F.col("origin_dt") == F.lit(origin)) & (F.col("currency") == currency))
+    long = scenario_params(spark, data_dir).join(heads.select("scenario_id", "currency"), ["scenario_id", "currency"], "left_semi")
+    grid = R.rate_grid(long)
+    deposit = grid.where((F.col("segment") == "mass") & (F.col("option_code") == 0)).groupBy(
+        "scenario_id", "currency", "report_dt").agg(F.max("rate").alias("deposit_rate"))
+    savings = R.scenario_wide(long).select("scenario_id", "currency", "report_dt", "savings_rate")
+    gap = savings.join(deposit, ["scenario_id", "currency", "report_dt"], "left").withColumn(
+        "gap", F.col("savings_rate") - F.col("deposit_rate"))
+    share = F.lit(PRODUCT_SHARE_BASE) + F.lit(PRODUCT_SHARE_SCALE) * sigmoid(F.lit(PRODUCT_SHARE_SLOPE) * F.col("gap"))
+    # the flat total is one number
+    total = level.first()[0]
+    out = gap.withColumn("share_1", share).withColumn("total", F.lit(total).cast("double"))
+    return out.select(
+        "scenario_id", "currency", "report_dt", "gap",
+        F.explode(F.array(
+            F.struct(F.lit(1).alias("product_no"), F.col("share_1").alias("share")),
+            F.struct(F.lit(2).alias("product_no"), (F.lit(1.0) - F.col("share_1")).alias("share")),
+        )).alias("_p"), "total",
+    ).select("scenario_id", "currency", "report_dt", "gap", "_p.product_no", "_p.share", (F.col("total") * F.col("_p.share")).alias("balance"))
+
