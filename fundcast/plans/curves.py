@@ -124,3 +124,14 @@ def extend_scenario(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, h
     ).select("tenor_days", "report_dt", F.col("value").alias("ftp"))
     out = extend_history(curve, ["tenor_days"], origin, horizon, value_col="ftp")
     return out.select(F.col("tenor_days").cast("int").alias("tenor_days"), "report_dt", "ftp", "carried")
+
+
+def asof_rate_lags(spark: SparkSession, data_dir: str, code: str = "FTP_DEP", offsets=(1, 3, 12)) -> DataFrame:
+    """The monthly curve with, for each offset k, the value of the latest
+    month at or before k months back (a backward as-of lag: a missing month
+    takes the month before it, unlike a row lag)."""
+    from fundcast.operators.joins import asof_lags
+
+    curve = ftp_curve(spark, data_dir, "mean", code).select("currency", "tenor_days", "report_dt", "value")
+    out = asof_lags(curve, ["currency", "tenor_days"], "report_dt", "value", offsets, unit="month")
+    return out.select("currency", "tenor_days", "report_dt", "value", *[f"value_lag{k}" for k in offsets])
