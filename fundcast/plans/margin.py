@@ -251,3 +251,72 @@ def split_by_product(spark: SparkSession, data_dir: str, origin="2024-06-30", cu
         )).alias("_p"), "total",
     ).select("scenario_id", "currency", "report_dt", "gap", "_p.product_no", "_p.share", (F.col("total") * F.col("_p.share")).alias("balance"))
 
+
+
+SAVINGS_CHANGE_POINTS = ("2023-07-31",)
+
+
+def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", horizon: int = 12,
+                     currency: str = "RUB", ridge: float = 1.0) -> DataFrame:
+    """Savings balance forecast per customer segment.
+
+    Accounts take the segment of the customer their interest postings name
+    (the latest live customer version; 0 when unknown).  The monthly
+    average daily balance per segment is modelled on the log scale with a
+    linear trend, hinges at the change points inside the history and a
+    yearly wave (so the seasonality is multiplicative), fitted per segment
+    by ridge regression on Gram sums; the forecast is exp of the fitted
+    line over the horizon.
+    """
+    import math
+
+    from fundcast.functions.codes import normalise_currency
+    from fundcast.functions.dates import month_index
+    from fundcast.operators.regression import gram_sums, solve_groups
+
+    origin = as_date(origin)
+    ledger = read_table(spark, data_dir, "ledger_entries").where(F.col("customer_id").isNotNull())
+    owner = ledger.groupBy("account_id").agg(F.min("customer_id").alias("customer_id"))
+    parties = read_table(spark, data_dir, "party_versions").where(~F.col("deleted")).groupBy("customer_id").agg(
+        F.max_by("segment_code", "valid_from").alias("segment_code")
+    )
+    segment = owner.join(parties, ["customer_id"], "left").select(
+        "account_id", F.coalesce("segment_code", F.lit(0)).alias("segment_code")
+    )
+    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
+    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
+    )
+    first = versions.agg(F.min("valid_from")).first()[0]
+    start = max(as_date(first), add_months_py(origin, -24) + datetime.timedelta(days=1)) if first else origin
+    daily = daily_balances(accounts, versions, start, origin).withColumn("report_dt", F.last_day("day"))
+    per_account = daily.groupBy("report_dt", "account_id").agg(F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b"))
+    hist = per_account.join(segment, ["account_id"], "left").withColumn(
+        "segment_code", F.coalesce("segment_code", F.lit(0))
+    ).groupBy("segment_code", "report_dt").agg(F.sum("b").alias("balance")).where(F.col("balance") > 0)
+    t0 = start.year * 12 + start.month - 1
+    points = [as_date(p) for p in SAVINGS_CHANGE_POINTS if start < as_date(p) <= origin]
+
+    def design(df):
+        t = (month_index("report_dt") - t0).cast("double")
+        out = df.withColumn("trend", t)
+        for p in points:
+            out = out.withColumn(f"hinge_{p:%Y_%m}", F.greatest(F.lit(0.0), t - float(p.year * 12 + p.month - 1 - t0)))
+        angle = month_index("report_dt") * (2.0 * math.pi / 12.0)
+        for k in (1, 2):
+            out = out.withColumn(f"sin{k}", F.sin(angle * k)).withColumn(f"cos{k}", F.cos(angle * k))
+        return out
+
+    train = design(hist.withColumn("ln", F.log("balance")))
+    inputs = [c for c in train.columns if c not in ("segment_code", "report_dt", "balance", "ln")]
+    names = ["intercept", *[f"b_{c}" for c in inputs]]
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment_code"], "ln", inputs, "_w"),
+                         ["segment_code"], len(names), names, ridge=ridge)
+    future = coefs.select("segment_code", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("months_ahead")).withColumn(
+        "report_dt", F.last_day(F.add_months(F.lit(origin), F.col("months_ahead")))
+    )
+    scored = design(future).join(F.broadcast(coefs), ["segment_code"])
+    pred = F.col("intercept")
+    for c in inputs:
+        pred = pred + F.col(f"b_{c}") * F.col(c)
+    return scored.select("segment_code", "report_dt", F.col("months_ahead").cast("int"), F.exp(pred).alias("forecast"))
