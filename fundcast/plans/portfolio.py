@@ -328,3 +328,28 @@ def bridge_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     # one value: the table's first month, which has no previous month
     first = c.agg(F.min("report_dt")).first()[0]
     return agg.where(F.col("report_dt") != F.lit(first))
+
+
+CLIENT_SHARES = ("share_unknown", "share_pensioner", "share_salary", "share_standard")
+
+
+def cohort_mix(spark: SparkSession, data_dir: str, origin="2024-06-30", currency: str = "RUB") -> DataFrame:
+    """Live cohorts at the origin with their segment's balance-tier shares
+    (from the origin's packed strings, as a tier -> share map) and the four
+    client-type shares, each the segment's maximum at the origin (missing
+    is 0).  Both tables are per segment, so they are small and broadcast."""
+    from fundcast.operators.shares import unpack_tier_shares
+
+    origin = as_date(origin)
+    snap = cohorts(spark, data_dir).where(F.col("report_dt") == F.lit(origin))
+    tiers = unpack_tier_shares(snap).groupBy("segment_code").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("tier", "share")))).alias("tier_shares_map")
+    )
+    clients = snap.groupBy("segment_code").agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in CLIENT_SHARES])
+    live = live_portfolio(spark, data_dir, origin, currency).select(
+        "book_id", "cohort_name", "report_dt", "segment_code", "option_code", "balance"
+    )
+    return live.join(F.broadcast(tiers), ["segment_code"], "left").join(F.broadcast(clients), ["segment_code"], "left").select(
+        "book_id", "cohort_name", "report_dt", "segment_code", "option_code", "balance", "tier_shares_map",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CLIENT_SHARES],
+    )
