@@ -225,3 +225,35 @@ def fit_lasso_groups(df: DataFrame, group, y: str, xs, alpha: float) -> DataFram
         return pd.DataFrame([rec])
 
     return sums.groupBy(*group).applyInPandas(fit, schema)
+
+
+def absorb_two_way(df: DataFrame, group, unit, time, cols, weight: str, passes: int = 20) -> DataFrame:
+    """Remove unit and time fixed effects by alternating weighted demeaning.
+
+    Each pass subtracts the weighted mean per unit (a window over one
+    unit's rows) and then per (group, time) (an aggregate joined back),
+    which converges to the two-way within transform; the group's grand
+    weighted mean is added back at the end.  A pass joins the table to an
+    aggregate of itself, so the table is checkpointed after every pass;
+    otherwise the plan would double with each pass.
+    """
+    from pyspark.sql import Window
+
+    from fundcast.session import cut_lineage
+
+    group, unit, time, cols = list(group), list(unit), list(time), list(cols)
+    w = F.col(weight)
+    grand = df.groupBy(*group).agg(*[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"_gm_{c}") for c in cols])
+    out = df
+    unit_w = Window.partitionBy(*unit)
+    for _ in range(int(passes)):
+        for c in cols:
+            out = out.withColumn(c, F.col(c) - F.sum(w * F.col(c)).over(unit_w) / F.sum(w).over(unit_w))
+        tm = out.groupBy(*group, *time).agg(*[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"_tm_{c}") for c in cols])
+        out = out.join(F.broadcast(tm), [*group, *time]).select(
+            *[F.col(x) for x in out.columns if x not in cols], *[(F.col(c) - F.col(f"_tm_{c}")).alias(c) for c in cols]
+        )
+        out = cut_lineage(out)
+    return out.join(F.broadcast(grand), group).select(
+        *[F.col(x) for x in out.columns if x not in cols], *[(F.col(c) + F.col(f"_gm_{c}")).alias(c) for c in cols]
+    )

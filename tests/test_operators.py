@@ -222,3 +222,17 @@ def test_rolling_origins_drop_origins_without_actuals(spark):
     origins = sorted({r.origin for r in cal})
     assert origins == [dt.date(2024, 6, 30), dt.date(2024, 7, 31), dt.date(2024, 8, 31), dt.date(2024, 9, 30)]
     assert math.isclose(len(cal), 12)
+
+
+def test_two_way_demeaning_matches_closed_form_on_a_balanced_panel(spark):
+    from fundcast.operators.regression import absorb_two_way
+
+    rng = np.random.default_rng(5)
+    rows = [(0, f"c{u}", t, float(rng.normal() + u + 0.5 * t), 1.0) for u in range(4) for t in range(5)]
+    df = spark.createDataFrame(rows, "g int, unit string, t int, v double, w double")
+    got = {(r.unit, r.t): r.v for r in absorb_two_way(df, ["g"], ["unit"], ["t"], ["v"], "w", passes=3).collect()}
+    v = np.array([[r[3] for r in rows if r[1] == f"c{u}"] for u in range(4)])
+    want = v - v.mean(axis=1, keepdims=True) - v.mean(axis=0, keepdims=True) + 2 * v.mean()
+    for u in range(4):
+        for t in range(5):
+            assert got[(f"c{u}", t)] == pytest.approx(want[u, t], abs=1e-9)
