@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,23 +81,51 @@ class Templates:
                 bands = (hashes[:, None] * self.multipliers).min(0)
                 self.groups.setdefault(len(words) - SHINGLE + 1, []).append((name, bands, _shingles(words)))
 
-    def find(self, text: str | None) -> list[dict]:
-        """For each template in the text: the best window's share and its words."""
-        words = words_of(text)
+    def find(self, texts: list[str | None]) -> list[list[dict]]:
+        """For each text and template found: the best window's share and place.
+
+        The texts are laid out in one row, an empty word between them, so that
+        no shingle reaches from one into the next.
+        """
+        words: list[bytes] = []
+        begins = []
+        for text in texts:
+            begins.append(len(words))
+            words += words_of(text)
+            words.append(b"")
         hashes = shingle_hashes(words)
-        best: dict[str, dict] = {}
+        best: dict[tuple[int, str], dict] = {}
+        for step, found in self._meetings(hashes):
+            for at, (name, _, wanted) in found:
+                stop = min(at + 2 * step + SHINGLE - 1, len(words))
+                doc = bisect_right(begins, at) - 1
+                while doc < len(begins) and begins[doc] < stop:
+                    end = begins[doc + 1] - 1 if doc + 1 < len(begins) else len(words) - 1
+                    first = max(at, begins[doc])
+                    part = words[first : min(end, stop)]
+                    share = len(wanted & _shingles(part)) / len(wanted)
+                    if share >= self.contained and share > best.get((doc, name), {"share": 0})["share"]:
+                        best[doc, name] = {
+                            "license": name, "share": share, "first_word": first - begins[doc], "n_words": len(part)
+                        }
+                    doc += 1
+        rows: list[list[dict]] = [[] for _ in texts]
+        for (doc, _), hit in sorted(best.items()):
+            rows[doc].append(hit)
+        return rows
+
+    def _meetings(self, hashes: np.ndarray) -> Iterator[tuple[int, list]]:
+        """Windows and templates with an equal band, for each window size."""
         for step, templates in self.groups.items() if len(hashes) else ():
             starts = np.arange(0, len(hashes), step)
-            least = np.stack([np.minimum.reduceat(hashes * m, starts) for m in self.multipliers], 1)
-            windows = np.minimum(least, np.vstack([least[1:], least[-1:]]))
-            for name, bands, wanted in templates:
-                for i in np.flatnonzero((windows == bands).any(1)).tolist():
-                    first = i * step
-                    part = words[first : first + 2 * step + SHINGLE - 1]
-                    share = len(wanted & _shingles(part)) / len(wanted)
-                    if share >= self.contained and share > best.get(name, {"share": 0})["share"]:
-                        best[name] = {"license": name, "share": share, "first_word": first, "n_words": len(part)}
-        return list(best.values())
+            met = [np.zeros(len(starts), bool) for _ in templates]
+            for band, multiplier in enumerate(self.multipliers):
+                least = hashes * multiplier
+                least = np.minimum.reduceat(least, starts) if step > 1 else least
+                least[:-1] = np.minimum(least[:-1], least[1:])
+                for hit, (_, bands, _) in zip(met, templates):
+                    hit |= least == bands[band]
+            yield step, [(i * step, t) for hit, t in zip(met, templates) for i in np.flatnonzero(hit).tolist()]
 
 
 def _shingles(words: list[bytes]) -> set:
@@ -115,7 +145,8 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "
 
     @F.pandas_udf("array<struct<license: string, share: double, first_word: long, n_words: long>>")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([known.find(t) for t in texts], dtype="object")
+        parts = (texts.iloc[i : i + 256].tolist() for i in range(0, len(texts), 256))
+        return pd.Series([hits for part in parts for hits in known.find(part)], dtype="object")
 
     kept = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row")
     hits = docs.select(kept, found(F.col(f"`{text}`").cast("string")).alias("found"))
