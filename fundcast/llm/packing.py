@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ K1, B = 1.2, 0.75
 COMMON_SHARE = 0.1
 # A shard ends at so many documents or tokens, whichever comes first.
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+# Marks that never belong to the letters before them.
+MARKS = ".,;:!?)#$%&*"
 
 SCHEMA = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -46,24 +49,48 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        # A word of ASCII letters is one run of tokens up to a word end.
-        plain = [w for w in texts if w.isascii() and w.isalpha()]
-        for start in range(0, len(plain), 200):
-            part = plain[start : start + 200]
+    def _learn_runs(self, letters: list[str]) -> None:
+        """Ids of words made of letters only: each is one run up to a word end."""
+        for start in range(0, len(letters), 200):
+            part = letters[start : start + 200]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-            for word, run in zip(part, np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1), strict=True):
-                self.known[word.encode()] = run.tobytes()
-        rest = [(w, t) for w, t in zip(words, texts) if w not in self.known]
-        for (word, _), found in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                data, begins = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.runs.update(zip(part, (data[i:j] for i, j in zip(begins, begins[1:]))))
+            else:
+                self._learn_others(part, self.runs)
+
+    def _learn_others(self, words: list, into: dict) -> None:
+        texts = [w if isinstance(w, str) else w.decode("utf-8", "replace") for w in words]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            into[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Ids of new words; letters and the marks that follow them are apart in the vocabulary."""
+        split, others = [], []
+        for word in words:
+            written = word.decode("utf-8", "replace")
+            text = written.lower()
+            letters = text.rstrip(MARKS)
+            # Python gives a capital sigma another small letter at a word's end.
+            if letters.isalpha() and is_normalized("NFC", letters) and "\u03a3" not in written:
+                split.append((word, letters, text[len(letters) :]))
+            else:
+                others.append(word)
+        self._learn_runs([w for w in {letters for _, letters, _ in split} if w not in self.runs])
+        self._learn_others([m for m in {marks for _, _, marks in split} if m not in self.runs], self.runs)
+        self.known.update((word, self.runs[letters] + self.runs[marks]) for word, letters, marks in split)
+        self._learn_others(others, self.known)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+        if len(self.runs) > CACHED_WORDS:
+            self.runs.clear()
         self._learn([w for w in set().union(*split) if w not in self.known])
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4") for words in split]

@@ -44,6 +44,7 @@ def docs(spark):
     rows += [(100, None, None, None, None), (101, "", "en", None, "x"), (102, " \n\t ", "en", "host1", "x")]
     rows += [(103, rows[5][1], "en", "host0", "x"), rows[7], (None, rows[9][1], "en", "host1", "x")]
     rows += [(104, "spam ham " * 60, "en", "host2", "x"), (105, _text(rng, 20_000), "en", "host2", "x")]
+    rows += [(108, "ΣΑΣ. ΑΣ naïve, e\u0301x don't WE'LL it's, A.B. x² <|endoftext|>b (a) ab12!! İ", "en", "host2", "x")]
     rows += [(106, "one two\none two\none three\n" * 9, "en", "host2", "x"), (107, "### $$$ é ß 字 𝔘", "en", "host2", "x")]
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
