@@ -56,7 +56,7 @@ def decode_cohorts(df: DataFrame) -> DataFrame:
     )
 
 
-def balance_bridge(cohorts: DataFrame, by=CELL, renewing_col: str = "renewed_amount") -> DataFrame:
+def balance_bridge(cohorts: DataFrame, last_month, by=CELL, renewing_col: str = "renewed_amount") -> DataFrame:
     """Per month and cell: balance and the flows that explain its change.
 
     * ``new``: balance of cohorts opened this month with renewal count < 1;
@@ -65,9 +65,11 @@ def balance_bridge(cohorts: DataFrame, by=CELL, renewing_col: str = "renewed_amo
       close month is this month;
     * ``early_withdrawal`` / ``operations``: run-off of option 0 / others;
     * ``interest``: balance - previous balance - run-off where the previous
-      balance is positive.
+      balance is positive; a cohort in its close month earns none, as what
+      it held is in ``closed``.
 
-    Missing flows are 0.  Each cohort row emits its own month's measures
+    ``last_month`` is the date of the last snapshot: what closes later is not
+    yet a flow.  Missing flows are 0.  Each cohort row emits its own month's measures
     and, when it closes next month, a closing row dated next month, through
     one generator; so the table is scanned once and one conditional
     aggregate over one shuffle computes every measure.
@@ -81,11 +83,14 @@ def balance_bridge(cohorts: DataFrame, by=CELL, renewing_col: str = "renewed_amo
         F.when(opened & (F.col("renewal_count") >= 1), F.col("balance")).alias("_ren"),
         F.when(F.col("option_code") == 0, F.col("runoff")).alias("_ew"),
         F.when(F.col("option_code") != 0, F.col("runoff")).alias("_ops"),
-        F.when(F.col("prev_balance") > 0, F.col("balance") - F.col("prev_balance") - F.col("runoff")).alias("_int"),
+        F.when(
+            (F.col("prev_balance") > 0) & ~month_index("close_month").eqNullSafe(month_index("report_dt")),
+            F.col("balance") - F.col("prev_balance") - F.col("runoff"),
+        ).alias("_int"),
         none.alias("_closed"),
     )
     closing = F.when(
-        month_index("close_month") == month_index("report_dt") + 1,
+        (month_index("close_month") == month_index("report_dt") + 1) & (F.col("report_dt") < F.lit(last_month)),
         F.struct(
             F.last_day(F.add_months("report_dt", 1)).alias("report_dt"),
             none.alias("_bal"), none.alias("_new"), none.alias("_ren"), none.alias("_ew"), none.alias("_ops"),
@@ -124,11 +129,12 @@ def with_opening_balance(bridge: DataFrame, by=CELL, origin=None) -> DataFrame:
     return out
 
 
-def reconcile(bridge: DataFrame, by=(), tol: float = 1e9) -> DataFrame:
-    """Opening total + running sum of gains against the reported balance.
+def reconcile(bridge: DataFrame, by=(), tol: float = 0.01) -> DataFrame:
+    """First balance + running sum of later gains against the reported balance.
 
-    Per month (and ``by``): ``expected`` = first month's opening + running
-    gains; ``residual`` = balance - expected; ``ok`` = |residual| <= tol.
+    Per month (and ``by``): ``expected`` = the first month's balance + the
+    gains of the months after it; ``residual`` = balance - expected; ``ok`` =
+    |residual| is at most the share ``tol`` of the balance.
     """
     monthly = bridge.groupBy(*by, "report_dt").agg(
         F.sum(F.coalesce("opening", F.lit(0.0))).alias("opening"),
@@ -137,11 +143,11 @@ def reconcile(bridge: DataFrame, by=(), tol: float = 1e9) -> DataFrame:
     )
     w = Window.partitionBy(*by).orderBy("report_dt")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    expected = F.first("opening").over(w) + F.sum("gain").over(run)
+    expected = F.first("balance").over(w) + F.sum("gain").over(run) - F.first("gain").over(w)
     return (
         monthly.withColumn("expected", expected)
         .withColumn("residual", F.col("balance") - F.col("expected"))
-        .withColumn("ok", F.abs("residual") <= tol)
+        .withColumn("ok", F.abs("residual") <= tol * F.abs("balance"))
     )
 
 

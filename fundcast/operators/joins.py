@@ -95,12 +95,14 @@ def future_grid(series_keys: DataFrame, origin, horizon: int) -> DataFrame:
 
 def daily_balances(accounts: DataFrame, balances: DataFrame, start, end, min_balance: float = 1.0) -> DataFrame:
     """One row per account and day inside both its validity range and
-    [start, end], with the balance version valid that day (balances over
-    ``min_balance`` only).  Days come from ``explode(sequence)`` per account,
+    [start, end], with the balance version valid at the end of that day
+    (balances over ``min_balance`` only), so a version that changes within a
+    day gives one row.  Days come from ``explode(sequence)`` per account,
     not from a calendar nested-loop join."""
     start, end = as_date(start), as_date(end)
     lo = F.greatest(F.to_date("valid_from"), F.lit(start))
-    hi = F.least(F.to_date("valid_to"), F.lit(end))
+    # The last day whose end the range still covers.
+    hi = F.least(F.date_sub(F.to_date(F.col("valid_to") + F.expr("INTERVAL 1 SECOND")), 1), F.lit(end))
     days = accounts.where(lo <= hi).select("*", F.explode(F.sequence(lo, hi)).alias("day"))
     bal = balances.where(~F.col("deleted") & (F.col("balance") > min_balance)).select(
         "account_id", F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"),
@@ -109,7 +111,7 @@ def daily_balances(accounts: DataFrame, balances: DataFrame, start, end, min_bal
     cond = (
         (days["account_id"] == bal["account_id"])
         & (F.col("day") >= F.to_date("b_from"))
-        & (F.col("day") <= F.to_date("b_to"))
+        & (F.col("day") < F.to_date(F.col("b_to") + F.expr("INTERVAL 1 SECOND")))
     )
     return days.join(bal, cond, "left").drop(bal["account_id"]).drop("b_from", "b_to")
 

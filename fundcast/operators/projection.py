@@ -117,10 +117,11 @@ def renewal_ratios(history: DataFrame, origins) -> DataFrame:
 
 
 def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: int = 3, window: int = 6) -> DataFrame:
-    """Monthly new business per origin, cell and size bucket.
+    """Monthly new business per origin, currency, cell and size bucket.
 
-    The cell inflow is the mean of the ``months`` months up to the origin
-    (a missing month counts 0); it is split over size buckets by the shares
+    The level is what the book's own cohorts opened a month in each currency,
+    over the ``months`` months up to the origin.  It is divided among cells
+    as the inflow of those months was, and over size buckets by the shares
     of initial balance among cohorts opened in the ``window`` months before
     the origin, equal shares where there were none.
     """
@@ -152,9 +153,13 @@ def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: i
             F.coalesce(F.col("_b"), F.lit(0.0)) / F.col("_t")
         ).alias("size_share"),
     )
-    return inflow.join(mix, ["origin_dt", "segment_code", "option_code"]).select(
-        "origin_dt", "segment_code", "option_code", "tenor_days", "size_bucket",
-        (F.col("inflow") * F.col("size_share")).alias("amount"),
+    level = snapshots.where(F.col("report_dt").isin(*origins)).where(
+        month_index("open_month") > month_index("report_dt") - months
+    ).groupBy(F.col("report_dt").alias("origin_dt"), "currency").agg((F.sum("initial_balance") / float(months)).alias("_level"))
+    total = inflow.groupBy("origin_dt").agg(F.sum("inflow").alias("_inflow"))
+    return inflow.join(mix, ["origin_dt", "segment_code", "option_code"]).join(total, "origin_dt").join(level, "origin_dt").select(
+        "origin_dt", "currency", "segment_code", "option_code", "tenor_days", "size_bucket",
+        (F.col("_level") * F.try_divide("inflow", "_inflow") * F.col("size_share")).alias("amount"),
     ).where(F.col("amount") > 0)
 
 
@@ -179,7 +184,7 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
     ``grid``: (scenario_id, currency, report_dt, segment, option_code,
     tenor_days, rate).  ``params``: run-off lines keyed by origin, segment
     and option.  ``ratios``: renewal ratios.  ``plan``: new business per
-    origin, cell and size bucket.  ``targets``: optional (scenario_id,
+    origin, currency, cell and size bucket.  ``targets``: optional (scenario_id,
     currency, target_balance) for the first month.  The result carries
     ``kind`` (old, renewed, new, closing) and the month's flow columns.
     """
@@ -188,7 +193,9 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
         "months_ahead", F.lit(m)
     ).withColumn("segment", _segment_name(F.col("segment_code")))
     keys = [*RUN, "report_dt", "segment", "option_code"]
-    market = grid.where(F.col("tenor_days") < 1095).groupBy(*keys).agg(F.max("rate").alias("market_best"))
+    market = grid.where(F.col("tenor_days") < 1095).groupBy(*keys).agg(
+        F.max("rate").alias("market_best"), F.avg("rate").alias("market_mean")
+    )
     rates = grid.select(*keys, "tenor_days", F.col("rate").alias("offered"))
     closing_now = month_index("close_month") == month_index("report_dt")
 
@@ -221,7 +228,9 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
 
     # the others age by a month: run-off, interest, new balance
     live = s.where(~closing_now).join(F.broadcast(market), keys, "left").withColumn(
-        "incentive", F.col("rate") - F.col("market_best")
+        # as fitted: options with withdrawal compete with the blended rate
+        "incentive",
+        F.col("rate") - F.when(F.col("option_code").isin(1, 3), F.col("market_mean")).otherwise(F.col("market_best")),
     ).withColumn("age", F.col("age") + 1).withColumn(
         "months_left", (F.col("period") + 2 - F.col("age")).cast("double")
     ).withColumn("elapsed_share", RO.elapsed_share())
@@ -245,7 +254,7 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
 
     # new business: the origin's plan at this month's offered rates
     runs = s.select(*RUN, "origin_dt", "horizon_months", "report_dt", "months_ahead").distinct()
-    new = runs.join(F.broadcast(plan), ["origin_dt"]).withColumn("segment", _segment_name(F.col("segment_code"))).join(
+    new = runs.join(F.broadcast(plan), ["origin_dt", "currency"]).withColumn("segment", _segment_name(F.col("segment_code"))).join(
         F.broadcast(rates), [*keys, "tenor_days"], "left"
     ).withColumn("_term", tenor_days_to_months(F.col("tenor_days"))).select(
         *RUN, "origin_dt", "horizon_months",

@@ -152,7 +152,8 @@ def rate_grid_detailed(long: DataFrame, cell_terms: DataFrame, mode: str = "mont
 def cell_terms_from_scenario(long: DataFrame) -> DataFrame:
     """Cell-level margins and spreads taken from a scenario's own parameters:
     the tenor's margin, the segment's spread (priv, vip) and the option's
-    spread, per scenario, currency and month."""
+    spread, per scenario, currency and month.  A scenario's spreads are
+    added to the rate and cell terms are taken off it, so their sign turns."""
     wide = scenario_wide(long)
     cells = F.array(*[
         F.struct(F.lit(s).alias("segment"), F.lit(o).alias("option_code"))
@@ -163,7 +164,7 @@ def cell_terms_from_scenario(long: DataFrame) -> DataFrame:
     seg = F.when(F.col("segment") == "priv", F.col("spread_priv")).when(F.col("segment") == "vip", F.col("spread_vip")).otherwise(F.lit(0.0))
     return df.select(
         *SCN_KEYS, "segment", "option_code", "tenor_days", "margin",
-        seg.alias("segment_spread"), _option_spread(F.col("option_code")).alias("option_spread"),
+        (-seg).alias("segment_spread"), (-_option_spread(F.col("option_code"))).alias("option_spread"),
     )
 
 

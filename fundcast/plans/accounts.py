@@ -76,14 +76,16 @@ def period_end_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_mean_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12,
                            n: int = 3, product: str = "ESCROW") -> DataFrame:
-    """Flat forecast of each series at the mean of its last ``n`` months."""
+    """Flat forecast of each series at the mean of its last ``n`` months, null
+    for a series with no month up to the origin."""
     origin = as_date(origin)
-    hist = panel(spark, data_dir, product=product).where(F.col("report_dt") <= F.lit(origin))
+    series = panel(spark, data_dir, product=product)
+    hist = series.where(F.col("report_dt") <= F.lit(origin))
     recent = Window.partitionBy(*PANEL_KEYS).orderBy(F.col("report_dt").desc())
     level = hist.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= n).groupBy(*PANEL_KEYS).agg(
         F.avg("balance").alias("forecast")
     )
-    keys = hist.select(*PANEL_KEYS).distinct()
+    keys = series.select(*PANEL_KEYS).distinct()
     grid = grid_after(keys, origin, horizon)
     return join_keys_null_safe(grid, level, PANEL_KEYS, "left").select(*PANEL_KEYS, "report_dt", "forecast")
 

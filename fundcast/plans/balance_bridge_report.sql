@@ -33,13 +33,14 @@ WITH raw AS (
            CASE WHEN open_month = report_dt AND renewal_count >= 1 THEN balance END AS ren,
            CASE WHEN option_code = 0 THEN runoff END AS ew,
            CASE WHEN option_code <> 0 THEN runoff END AS ops,
-           CASE WHEN prev_balance > 0 THEN balance - prev_balance - runoff END AS intr,
+           CASE WHEN prev_balance > 0 AND close_month IS DISTINCT FROM report_dt THEN balance - prev_balance - runoff END AS intr,
            CAST(NULL AS DOUBLE) AS closed
     FROM dec
     UNION ALL
     SELECT CAST(last_day(report_dt + INTERVAL 1 MONTH) AS DATE), currency, segment_code, option_code, tenor_days,
            NULL, NULL, NULL, NULL, NULL, NULL, -(balance - coalesce(renewed_amount, 0))
     FROM dec WHERE close_month = CAST(last_day(report_dt + INTERVAL 1 MONTH) AS DATE)
+      AND report_dt < (SELECT max(report_dt) FROM deposit_cohorts)
 ), bridge AS (
     SELECT report_dt, currency, segment_code, option_code, tenor_days,
            coalesce(sum(bal), 0) AS balance, coalesce(sum(new_b), 0) AS new, coalesce(sum(ren), 0) AS renewal,

@@ -4,8 +4,9 @@ WITH nb AS (
 ), cells AS (
     SELECT report_dt, book_id, lower(trim(segment)) AS segment, option_code, tenor_days,
            sum(inflow) AS inflow, CAST(sum(contracts) AS BIGINT) AS contracts,
-           sum(CASE WHEN rate IS NOT NULL AND NOT isnan(rate) THEN inflow * rate END)
-             / nullif(sum(CASE WHEN rate IS NOT NULL AND NOT isnan(rate) THEN inflow END), 0) AS rate
+           coalesce(sum(CASE WHEN rate IS NOT NULL AND NOT isnan(rate) THEN inflow * rate END)
+             / nullif(sum(CASE WHEN rate IS NOT NULL AND NOT isnan(rate) THEN inflow END), 0),
+             avg(CASE WHEN rate IS NOT NULL AND NOT isnan(rate) THEN rate END)) AS rate
     FROM nb GROUP BY ALL
 ), shares AS (
     SELECT *, inflow / nullif(sum(inflow) OVER (PARTITION BY report_dt, book_id, segment, option_code), 0) AS share

@@ -2,10 +2,9 @@
 margin of deposit cohorts against the transfer price at origination, and
 savings balances from versioned account data.
 
-The contract job runs on contract x day rows, the finest grain of the
-book: days come from a generator over each contract's live range (no
-calendar join), and the daily curve and monthly option spreads, which are
-bounded by days x tenors and months x options x tenors, are broadcast.
+The contract job prices each contract once and keeps two rows of it, one
+where it enters the book and one where it leaves; days are running sums.  The
+monthly option spreads, bounded by months x options x tenors, are broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundcast.functions.codes import floor_tenor
 from fundcast.functions.dates import add_months_py, as_date
@@ -40,46 +40,61 @@ def _option_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_transfer_rate(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024-12-31",
+def daily_transfer_rate(spark: SparkSession, data_dir: str, start=None, end=None,
                         renewal_gap_days: int = 10) -> DataFrame:
     """Balance-weighted transfer rate less option spread of the live
     contract book, per day and currency.
 
-    Each contract is live from opening to its close (or planned close) date.
-    It is priced at its repricing date (close minus term for renewed
-    contracts closing before 2030, else opening) at the feed tenor within
-    25 days of its term: the FTP_DEP rate of that day, filled forward, and
-    the option spread of that month; a missing rate or spread counts 0.
+    By default from the first opening to the last day of the feed.  Each
+    contract is live from opening to its close (or planned close) date.  It
+    is priced at its repricing date (close minus term for renewed contracts
+    closing before 2030, else opening) at the feed tenor within 25 days of
+    its term: the FTP_DEP rate of that day, filled forward, and the option
+    spread of that month; a missing rate or spread counts 0.
+
+    A contract adds to the book on its first day and leaves after its last,
+    so it is two rows whatever its length, and days are running sums.
     """
-    start, end = as_date(start), as_date(end)
     c = contracts(spark, data_dir)
+    curve = fill_curve_gaps(spark, data_dir).where(F.col("rate_code") == "FTP_DEP").select(
+        "currency", "tenor_days", F.col("value_date").alias("repriced_dt"), F.col("value").alias("ftp")
+    )
+    # one value each: the span of the tables
+    start = as_date(start or c.agg(F.min("open_dt")).first()[0])
+    end = as_date(end or read_table(spark, data_dir, "ftp_feed").agg(F.max("value_date")).first()[0])
     renewed = F.coalesce(F.datediff("last_renewal_dt", "open_dt") > renewal_gap_days, F.lit(False))
     repriced = F.when(
         renewed & (F.col("plan_close_dt") < F.lit(REPRICING_CLOSE_LIMIT).cast("date")),
         F.date_sub("plan_close_dt", F.col("term_days")),
     ).otherwise(F.col("open_dt"))
     c = match_tenor_band(c.withColumn("repriced_dt", repriced), "term_days")
-    last = F.least(F.coalesce(F.col("close_dt"), F.col("plan_close_dt")), F.lit(end))
-    first = F.greatest(F.col("open_dt"), F.lit(start))
-    days = c.where(first <= last).select(
-        "contract_id", "currency", "option_code", "tenor_days", "repriced_dt", "balance",
-        F.explode(F.sequence(first, last)).alias("day"),
-    )
-    curve = fill_curve_gaps(spark, data_dir).where(F.col("rate_code") == "FTP_DEP").select(
-        "currency", "tenor_days", F.col("value_date").alias("repriced_dt"), F.col("value").alias("ftp")
-    )
     spreads = _option_spreads(spark, data_dir)
-    priced = days.join(curve, ["currency", "tenor_days", "repriced_dt"], "left").join(
+    priced = c.join(curve, ["currency", "tenor_days", "repriced_dt"], "left").join(
         F.broadcast(spreads),
-        (days["option_code"] == spreads["option_code"]) & (days["tenor_days"] == spreads["tenor_days"])
-        & (F.trunc(days["repriced_dt"], "month") == spreads["spread_month"]),
+        (c["option_code"] == spreads["option_code"]) & (c["tenor_days"] == spreads["tenor_days"])
+        & (F.trunc(c["repriced_dt"], "month") == spreads["spread_month"]),
         "left",
     )
     net = F.coalesce(F.col("ftp"), F.lit(0.0)) - F.coalesce(F.col("option_spread"), F.lit(0.0))
-    return priced.groupBy("day", "currency").agg(
-        F.sum("balance").alias("balance"),
-        F.try_divide(F.sum(F.col("balance") * net), F.sum("balance")).alias("transfer_rate"),
-        F.count(F.lit(1)).alias("contracts"),
+    last = F.least(F.coalesce(F.col("close_dt"), F.col("plan_close_dt")), F.lit(end))
+    first = F.greatest(F.col("open_dt"), F.lit(start))
+
+    def change(day, sign):
+        return F.struct(
+            day.alias("day"), (F.col("balance") * sign).alias("balance"),
+            (F.col("balance") * net * sign).alias("weighted"), F.lit(sign).alias("contracts"),
+        )
+
+    changes = priced.where(first <= last).select(
+        "currency", F.inline(F.array(change(first, 1), change(F.date_add(last, 1), -1)))
+    ).groupBy("currency", "day").agg(*[F.sum(x).alias(x) for x in ("balance", "weighted", "contracts")])
+    days = changes.groupBy("currency").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    until = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    book = days.join(changes, ["currency", "day"], "left").select(
+        "currency", "day", *[F.sum(x).over(until).alias(x) for x in ("balance", "weighted", "contracts")]
+    )
+    return book.where(F.col("contracts") > 0).select(
+        "day", "currency", "balance", F.try_divide("weighted", "balance").alias("transfer_rate"), "contracts"
     )
 
 
@@ -125,15 +140,22 @@ def deposit_margin(spark: SparkSession, data_dir: str, currency: str = "RUB") ->
     return out.join(unpriced, ["report_dt", "segment_code", "option_code", "tenor_days"], "left")
 
 
-def savings_minimum_balance(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
+def _versions_span(versions: DataFrame, start, end) -> tuple:
+    """The given dates, by default from the first version to the month-end after the last change."""
+    first, last = versions.agg(F.to_date(F.min("valid_from")), F.last_day(F.max("valid_from"))).first()
+    return as_date(start or first), as_date(end or last)
+
+
+def savings_minimum_balance(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per month, the sum over savings accounts of each account's lowest
-    daily balance.
+    daily balance, by default over the whole span of the versions.
 
     Accounts come from the live balance versions; each account-day inside
     both its validity range and [start, end] takes the balance version
     valid that day (balances over 1 only).
     """
     versions = read_table(spark, data_dir, "balance_versions")
+    start, end = _versions_span(versions, start, end)
     accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
         F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
     )
@@ -143,8 +165,8 @@ def savings_minimum_balance(spark: SparkSession, data_dir: str, start="2024-01-0
     return minimum_balance(daily, by=("report_dt",))
 
 
-def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", start="2023-01-01",
-                   end="2024-12-31", current_rate: float = 0.0) -> DataFrame:
+def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", start=None,
+                   end=None, current_rate: float = 0.0) -> DataFrame:
     """Monthly margin on current and savings accounts at the current
     transfer price.
 
@@ -159,7 +181,6 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
     from fundcast.functions.codes import normalise_currency
     from fundcast.plans.ledger import savings_interest_by_product
 
-    start, end = as_date(start), as_date(end)
     days = F.dayofmonth(F.last_day("report_dt")).cast("double")
     reserve = 1 - RESERVE_PERCENT / 100.0
     ftp_cur = ftp_curve(spark, data_dir, "mean", "FTP_CUR", currency).where(F.col("tenor_days") == 30).select(
@@ -167,7 +188,8 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
     )
     funds = read_table(spark, data_dir, "account_funds").where(
         (F.upper(F.trim("product")) == "CURRENT") & (normalise_currency("currency") == currency)
-        & F.col("report_dt").between(F.lit(start), F.lit(end))
+        & (F.lit(start is None) | (F.col("report_dt") >= F.lit(start).cast("date")))
+        & (F.lit(end is None) | (F.col("report_dt") <= F.lit(end).cast("date")))
     ).groupBy("report_dt").agg(F.sum("balance").cast("double").alias("balance"))
     current = funds.join(F.broadcast(ftp_cur), ["report_dt"], "left").select(
         "report_dt", F.lit("current_accounts").alias("product"), "balance", "ftp",
@@ -180,7 +202,9 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
     accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
         F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
     )
-    daily = daily_balances(accounts, versions, start, end).withColumn("report_dt", F.last_day("day"))
+    daily = daily_balances(accounts, versions, *_versions_span(versions, start, end)).withColumn(
+        "report_dt", F.last_day("day")
+    )
     avg_balance = daily.groupBy("report_dt", "account_id").agg(
         F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b")
     ).groupBy("report_dt").agg(F.sum("b").alias("balance"))
@@ -288,7 +312,7 @@ def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", ho
         F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
     )
     first = versions.agg(F.min("valid_from")).first()[0]
-    start = max(as_date(first), add_months_py(origin, -24) + datetime.timedelta(days=1)) if first else origin
+    start = as_date(first) if first else origin
     daily = daily_balances(accounts, versions, start, origin).withColumn("report_dt", F.last_day("day"))
     per_account = daily.groupBy("report_dt", "account_id").agg(F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b"))
     hist = per_account.join(segment, ["account_id"], "left").withColumn(

@@ -31,6 +31,11 @@ def decoded_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.decode_cohorts(c)
 
 
+def last_snapshot(spark: SparkSession, data_dir: str):
+    """Date of the last cohort snapshot, from the raw column alone."""
+    return read_table(spark, data_dir, "deposit_cohorts").agg(F.max("report_dt")).first()[0]
+
+
 def balance_bridge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deposit book moved each month, by currency and cell.
 
@@ -41,14 +46,14 @@ def balance_bridge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     moved one month on, so one conditional aggregate over one shuffle
     computes every measure.
     """
-    bridge = A.balance_bridge(decoded_cohorts(spark, data_dir), BRIDGE_CELL)
+    bridge = A.balance_bridge(decoded_cohorts(spark, data_dir), last_snapshot(spark, data_dir), BRIDGE_CELL)
     out = A.with_opening_balance(bridge, BRIDGE_CELL)
     return out.select("report_dt", *BRIDGE_CELL, "balance", *A.BRIDGE_FLOWS, "opening", "gain")
 
 
-def bridge_reconciliation(spark: SparkSession, data_dir: str, tol: float = 1e9) -> DataFrame:
-    """Opening balance plus running gains against the reported balance, per
-    currency and month; ``ok`` flags an absolute residual within ``tol``."""
+def bridge_reconciliation(spark: SparkSession, data_dir: str, tol: float = 0.01) -> DataFrame:
+    """First balance plus running gains against the reported balance, per
+    currency and month; ``ok`` flags a residual within the share ``tol`` of the balance."""
     return A.reconcile(balance_bridge_report(spark, data_dir), by=("currency",), tol=tol)
 
 
@@ -127,7 +132,6 @@ def input_violations(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
     checks.append(dates)
     no_opt = raw.where(
         (F.col("report_dt") == F.lit(origin)) & F.col("option_code").isNull()
-        & (normalise_currency("currency") == F.lit(currency))
     ).agg(F.sum("balance").alias("_b"), F.count(F.lit(1)).alias("rows")).where(F.col("_b") > NO_OPTION_LIMIT).select(
         F.lit("no_option").alias("check_name"), F.lit(None).cast("string").alias("detail"), "rows"
     )
@@ -312,7 +316,8 @@ def bridge_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("option_code") != 0, F.col("runoff")).alias("_ops"),
         none.alias("_mat"),
     )
-    maturing = F.when(month_index("close_month") == month_index("report_dt") + 1, F.struct(
+    known = F.col("report_dt") < F.lit(last_snapshot(spark, data_dir))
+    maturing = F.when(known & (month_index("close_month") == month_index("report_dt") + 1), F.struct(
         F.last_day(F.add_months("report_dt", 1)).alias("report_dt"), none.alias("_bal"), none.alias("_new"),
         none.alias("_ren"), none.alias("_ew"), none.alias("_ops"), F.col("balance").alias("_mat"),
     ))

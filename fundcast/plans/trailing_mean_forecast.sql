@@ -13,6 +13,10 @@ WITH panel AS (
 ), level AS (
     SELECT salary_flag, pensioner_flag, segment_code, avg(balance) AS forecast FROM hist WHERE rn <= 3 GROUP BY ALL
 )
-SELECT salary_flag, pensioner_flag, segment_code, CAST(last_day(DATE '2024-06-01' + h * INTERVAL 1 MONTH) AS DATE) AS report_dt,
+SELECT k.salary_flag, k.pensioner_flag, k.segment_code, CAST(last_day(DATE '2024-06-01' + h * INTERVAL 1 MONTH) AS DATE) AS report_dt,
        forecast
-FROM level, range(1, 13) AS r(h)
+FROM (SELECT DISTINCT salary_flag, pensioner_flag, segment_code FROM panel) k
+CROSS JOIN range(1, 13) AS r(h)
+LEFT JOIN level l ON l.salary_flag IS NOT DISTINCT FROM k.salary_flag
+                 AND l.pensioner_flag IS NOT DISTINCT FROM k.pensioner_flag
+                 AND l.segment_code IS NOT DISTINCT FROM k.segment_code

@@ -33,14 +33,15 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    In local mode the driver JVM also runs the tasks, so its heap is sized
-    here; on a cluster executor sizes come from the submission.
+    In local mode the driver JVM also runs the tasks, so its heap and the
+    number of shuffle partitions are set here; on a cluster both come from the
+    submission.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if master.startswith("local"):
         conf["spark.driver.memory"] = driver_memory
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

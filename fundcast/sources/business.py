@@ -16,7 +16,7 @@ def inflow_tenor_shares(new_business: DataFrame) -> DataFrame:
 
     Exact repeats count once and segment spellings merge (trimmed,
     lower-case); inflow and contracts are summed and the rate is the
-    inflow-weighted rate of rows that have one.  ``share`` is the tenor's part
+    inflow-weighted rate of rows that have one (their mean where the inflow is 0).  ``share`` is the tenor's part
     of the (month, book, segment, option) inflow, null when that is 0.
     """
     df = new_business.dropDuplicates().withColumn("segment", F.lower(F.trim("segment")))
@@ -24,9 +24,12 @@ def inflow_tenor_shares(new_business: DataFrame) -> DataFrame:
     cells = df.groupBy("report_dt", "book_id", "segment", "option_code", "tenor_days").agg(
         F.sum("inflow").alias("inflow"),
         F.sum("contracts").cast("long").alias("contracts"),
-        safe_div(
-            F.sum(F.when(with_rate, F.col("inflow") * F.col("rate"))),
-            F.sum(F.when(with_rate, F.col("inflow"))),
+        F.coalesce(
+            safe_div(
+                F.sum(F.when(with_rate, F.col("inflow") * F.col("rate"))),
+                F.sum(F.when(with_rate, F.col("inflow"))),
+            ),
+            F.avg(F.when(with_rate, F.col("rate"))),
         ).alias("rate"),
     )
     w = Window.partitionBy("report_dt", "book_id", "segment", "option_code")
