@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 SEQUENCE = 2048
 END_ID = 1
@@ -29,7 +29,7 @@ K1, B = 1.2, 0.75
 COMMON_SHARE = 0.1
 # A shard ends at so many documents or tokens, whichever comes first.
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # Marks that never belong to the letters before them.
 MARKS = ".,;:!?)#$%&*"
 
@@ -48,6 +48,12 @@ class WordTokens:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Runs of lower-case letters need no further splitting.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.known: dict[bytes, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
@@ -55,7 +61,7 @@ class WordTokens:
         """Ids of words made of letters only: each is one run up to a word end."""
         for start in range(0, len(letters), 200):
             part = letters[start : start + 200]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.letters.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(part):
                 data, begins = ids.tobytes(), [0, *(4 * ends).tolist()]
