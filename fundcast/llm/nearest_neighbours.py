@@ -15,6 +15,7 @@ that meet pairwise, so a leaf that holds a third of all rows is many tasks.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +30,6 @@ from fundcast.session import cut_lineage
 BRANCHES = 16
 SAMPLE_ROWS = 50_000
 MAX_LEAVES = 16_384
-LEAF_ROWS = 256
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 2048
 CALIBRATION_QUERIES = 128
 
@@ -110,27 +110,34 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=np.float64)
 
 
-def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
+def best_in_block(query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest rows of one block for each query, ties to smaller ids.
 
-    A matrix product selects; the scores kept are sums of the products in one
-    fixed order, so equal vectors have equal scores.
+    Only rows that reach the query's bound count.  A matrix product selects;
+    the scores kept are sums of the products in one fixed order, so equal
+    vectors have equal scores.
     """
     order = np.argsort(ids)
     ids, rows = ids[order], rows[order]
+    longest = (rows**2).sum(1).max()
     found = []
     for start in range(0, len(queries), 256):
         part, names = queries[start : start + 256], query_ids[start : start + 256]
         rough = part @ rows.T
         rough[names[:, None] == ids] = -np.inf
-        least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
-        slack = 1e-12 * np.sqrt((part**2).sum(1) * (rows**2).sum(1).max())
-        for name, query, near, bound in zip(names, part, rough, np.maximum(least - slack, -np.finfo(float).max)):
-            chosen = np.flatnonzero(near >= bound)
-            exact = (rows[chosen] * query).sum(1)
-            top = np.lexsort((ids[chosen], -exact))[:k]
-            found.append(pd.DataFrame({"query_id": name, "id": ids[chosen][top], "score": exact[top]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+        least = bounds[start : start + 256]
+        if len(ids) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+        least = np.maximum(least - 1e-12 * np.sqrt((part**2).sum(1) * longest), -np.finfo(float).max)
+        asked, near = np.nonzero(rough >= least[:, None])
+        exact = np.concatenate([np.empty(0)] + [
+            (part[asked[i : i + 65536]] * rows[near[i : i + 65536]]).sum(1) for i in range(0, len(asked), 65536)
+        ])
+        order = np.lexsort((ids[near], -exact, asked))
+        place = np.arange(len(order)) - np.searchsorted(asked[order], asked[order])
+        best = order[place < k]
+        found.append(pd.DataFrame({"query_id": names[asked[best]], "id": ids[near[best]], "score": exact[best]}))
+    return pd.concat(found)
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -176,7 +183,7 @@ def _meet(placed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     def nearest(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        return best_in_block(queries["query_id"].to_numpy(), _matrix(queries["vector"]), rows["id"].to_numpy(), _matrix(rows["vector"]), k)
+        return best_in_block(queries["query_id"].to_numpy(), _matrix(queries["vector"]), queries["bound"].to_numpy(), rows["id"].to_numpy(), _matrix(rows["vector"]), k)
 
     left = dealt(visits, "query_id", "m", "n").groupBy("leaf", "n", "m")
     right = dealt(placed, "id", "n", "m").groupBy("leaf", "n", "m")
@@ -196,7 +203,7 @@ def search(table: DataFrame, queries: Column, id_col: str = "vec_id", vector_col
     vectors = cut_lineage(usable_vectors(table, id_col, vector_col))
     n_rows = vectors.count()
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()
-    tree = KMeansTree.fit(_matrix(sample["vector"]), min(MAX_LEAVES, -(-n_rows // LEAF_ROWS))) if n_rows else KMeansTree()
+    tree = KMeansTree.fit(_matrix(sample["vector"]), min(MAX_LEAVES, math.ceil(math.sqrt(n_rows) / 2))) if n_rows else KMeansTree()
     # At most MAX_LEAVES centres and their parents.
     shared = spark.sparkContext.broadcast(tree)
     kind = vectors.schema["vector"].dataType.simpleString()
@@ -210,7 +217,8 @@ def search(table: DataFrame, queries: Column, id_col: str = "vec_id", vector_col
 
     trial = asked.orderBy(F.xxhash64("query_id", F.lit(1)), "query_id").limit(CALIBRATION_QUERIES)
     leaves = placed.select("leaf").distinct()
-    everywhere = cut_lineage(trial.withColumn("leaf", F.explode(F.lit([r["leaf"] for r in leaves.collect()]).cast("array<long>"))))
+    unbounded = F.lit(float("-inf")).alias("bound")
+    everywhere = cut_lineage(trial.select("*", unbounded).withColumn("leaf", F.explode(F.lit([r["leaf"] for r in leaves.collect()]).cast("array<long>"))))
     true = _top(_meet(placed, everywhere, k), k).join(placed.select("id", "leaf"), "id").select("query_id", "leaf").toPandas()
     places = []
     vector_of = dict(trial.select("query_id", "vector").toPandas().itertuples(index=False, name=None))
@@ -224,7 +232,16 @@ def search(table: DataFrame, queries: Column, id_col: str = "vec_id", vector_col
             for start in range(0, len(batch), 1024):
                 part = batch.iloc[start : start + 1024]
                 order = [[leaf for leaf, _ in zip(shared.value.visit(q), range(visits))] for q in _matrix(part["vector"])]
-                yield part.assign(leaf=order).explode("leaf").astype({"leaf": "int64"})
-
-    visited = cut_lineage(asked.mapInPandas(visit, f"query_id long, vector {kind}, leaf long"))
-    return _top(_meet(placed, visited, k), k).select("query_id", "rank", "id", "score")
+                turns = [range(len(leaves)) for leaves in order]
+                yield part.assign(leaf=order, turn=turns).explode(["leaf", "turn"]).astype({"leaf": "int64", "turn": "int64"})
+
+    # What the first leaves give bounds what the others may return; with the
+    # root of all visits both parts return about equally much.
+    opening = math.ceil(math.sqrt(visits))
+    visited = cut_lineage(asked.mapInPandas(visit, f"query_id long, vector {kind}, leaf long, turn long"))
+    first = cut_lineage(_top(_meet(placed, visited.where(F.col("turn") < opening).select("*", unbounded), k), k))
+    bounds = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("reached"))
+    later = visited.where(F.col("turn") >= opening).join(bounds, "query_id", "left")
+    later = later.withColumn("bound", F.coalesce("reached", F.lit(float("-inf"))))
+    found = first.select("query_id", "id", "score").union(_meet(placed, later, k))
+    return _top(found, k).select("query_id", "rank", "id", "score")
