@@ -141,9 +141,9 @@ def weighted_mean_over(col: str, weight: str, *keys) -> Column:
 def solve_groups(stats: DataFrame, group, k: int, names, ridge: float = 0.0) -> DataFrame:
     """Solve each group's system from its ``gram_sums`` row with NumPy.
 
-    ``ridge`` adds that share of the mean diagonal entry to every diagonal
-    entry but the first (the constant), which also makes a system with an
-    all-zero input solvable.  Returns one row per group with a coefficient column per
+    ``ridge`` penalises the coefficients of standardised inputs, so it does not
+    depend on their units; the constant, which comes first, is free.  An input
+    that never varies gets no weight of its own.  Returns one row per group with a coefficient column per
     name, the residual sum of squares and ``ok`` (false when rank deficient).
     """
     group = list(group)
@@ -155,9 +155,11 @@ def solve_groups(stats: DataFrame, group, k: int, names, ridge: float = 0.0) ->
         row = pdf.iloc[0]
         g, h, yy, _ = unpack(row, k)
         if ridge and k > 1:
-            scale = float(np.mean(np.diag(g)[1:])) or 1.0
-            g = g + np.diag([0.0] + [ridge * scale] * (k - 1))
-            beta = np.linalg.lstsq(g, h, rcond=None)[0]
+            spread = np.maximum(np.diag(g) - g[0] ** 2 / g[0, 0], 0.0)
+            size = np.sqrt(np.diag(g))
+            size[size == 0] = 1.0
+            g = g + np.diag(ridge * spread / g[0, 0])
+            beta = np.linalg.lstsq(g / np.outer(size, size), h / size, rcond=None)[0] / size
             sse = max(yy - float(beta @ h), 0.0)
         else:
             beta, sse = solve(g, h, yy)
@@ -197,6 +199,32 @@ def lasso_gram(g: np.ndarray, c: np.ndarray, alpha: float, iters: int = 10000, t
     return b
 
 
+def insensitive_line(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, sweeps: int = 2000) -> np.ndarray:
+    """Intercept and slopes minimising |b|^2 / 2 + c sum(max(0, |y - fit| - epsilon)).
+
+    Coordinate descent on the dual: every row has a multiplier within
+    [-c, c], and the coefficients are the rows' sum by multiplier.
+    """
+    # a large constant leaves the intercept almost free of the penalty
+    constant = 100.0
+    rows = np.column_stack([np.full(len(x), constant), x])
+    norms = (rows**2).sum(1)
+    multipliers, b = np.zeros(len(x)), np.zeros(rows.shape[1])
+    for _ in range(sweeps):
+        moved = 0.0
+        for i, row in enumerate(rows):
+            # the multiplier that fits this row, drawn towards 0 by the band
+            exact = multipliers[i] + (y[i] - row @ b) / norms[i]
+            new = np.sign(exact) * min(max(abs(exact) - epsilon / norms[i], 0.0), c)
+            b += (new - multipliers[i]) * row
+            moved = max(moved, abs(new - multipliers[i]) * norms[i])
+            multipliers[i] = new
+        if moved < 1e-8:
+            break
+    b[0] *= constant
+    return b
+
+
 def fit_lasso_groups(df: DataFrame, group, y: str, xs, alpha: float) -> DataFrame:
     """Pooled lasso per group on centred data, from Gram sums.
 

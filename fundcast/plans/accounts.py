@@ -3,10 +3,12 @@ future grids, level rebuilding and simple forecasts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.dates import as_date
+from fundcast.functions.dates import add_months_py, as_date
 from fundcast.operators.aggregates import calendar_features as calendar_flags
 from fundcast.operators.joins import future_grid as grid_after
 from fundcast.operators.joins import join_keys_null_safe
@@ -135,7 +137,8 @@ def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_
     month (lagged growth, cumulative growth, ftp changes, a yearly wave,
     regime flags), standardised with the population deviation.  Training
     pairs end at the origin, so nothing after it is seen.  The forecast is
-    the origin balance times exp(predicted growth).
+    the origin balance times exp(predicted growth), for the series that have
+    a balance at the origin.
     """
     from fundcast.operators.regression import fit_lasso_groups
     from fundcast.plans.common import ftp_curve
@@ -163,7 +166,7 @@ def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_
     for c in scaled:
         std = std.withColumn(c, F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")))
     model = fit_lasso_groups(std.select("h", "growth", *inputs), ["h"], "growth", inputs, alpha)
-    last = feats.withColumn("_last", F.max("_m").over(Window.partitionBy(*SERIES_KEYS))).where(F.col("_m") == F.col("_last"))
+    last = feats.where((F.col("report_dt") == F.lit(origin)) & (F.col("balance") > 0))
     score = last.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")).join(F.broadcast(stats), ["h"])
     for c in scaled:
         score = score.withColumn(c, F.coalesce(F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")), F.lit(0.0)))
@@ -181,6 +184,31 @@ def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_
     )
 
 
+BACKTEST_START = "2023-06-30"
+
+
+def backtest_current_accounts(spark: SparkSession, data_dir: str, start=BACKTEST_START, steps: int = 5,
+                              horizon: int = 12) -> DataFrame:
+    """Current-account forecasts from past month-ends beside what followed.
+
+    The models are fitted anew at ``start`` and each of the ``steps``
+    month-ends after it, on the months up to it.  ``naive`` holds the
+    balance of the origin; months without a balance give no row.
+    """
+    actual = branch_panel(spark, data_dir).select(
+        "report_dt", *SERIES_KEYS, F.col("balance").alias("truth")
+    ).where("truth IS NOT NULL")
+    runs = [
+        current_account_forecast(spark, data_dir, origin, horizon).withColumn("origin", F.lit(origin))
+        for origin in (add_months_py(start, k) for k in range(steps + 1))
+    ]
+    forecasts = reduce(DataFrame.unionByName, runs)
+    return join_keys_null_safe(forecasts, actual, ["report_dt", *SERIES_KEYS], "inner").select(
+        "origin", "report_dt", "months_ahead", *SERIES_KEYS,
+        F.col("forecast").alias("predicted"), "truth", F.col("origin_balance").alias("naive"),
+    )
+
+
 # Trend change points of the total current-account balance, and the yearly
 # Fourier order of its seasonality.
 DEFAULT_CHANGE_POINTS = ("2022-03-31", "2023-07-31")

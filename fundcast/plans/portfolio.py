@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.functions.codes import floor_tenor, normalise_currency
+from fundcast.functions.codes import floor_tenor, nan_to_null, normalise_currency
 from fundcast.functions.dates import add_months_py, as_date, month_index
 from fundcast.operators import aggregates as A
 from fundcast.plans.common import (
@@ -107,6 +107,47 @@ def date_coverage(spark: SparkSession, data_dir: str, floor="2021-01-31") -> Dat
     return out.select("source", "first_dt", "last_dt", F.col("rows").cast("long").alias("rows"))
 
 
+def funding_gap(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """New deposits each book must attract next month to reach its planned total.
+
+    needed = planned total - opening balance + the balance that matures in
+    the month without renewing; ``usual`` is what the book opened a month over
+    the ``months`` months before, and ``factor`` how many times that is needed.
+    The plan set last counts.  A planned month whose opening month-end is in
+    no snapshot is left out.
+    """
+    plan = read_table(spark, data_dir, "book_targets").groupBy("book_id", "currency", "target_dt").agg(
+        F.max(F.struct("set_at", nan_to_null("target_balance").alias("target"))).alias("_last")
+    ).select("book_id", "currency", "target_dt", F.col("_last.target").alias("target")).where("target IS NOT NULL")
+    coh = cohorts(spark, data_dir)
+    live = coh.where((month_index("close_month") > month_index("report_dt")) & (F.col("balance") > 0))
+    closing = month_index("close_month") == month_index("report_dt") + 1
+    opened = (F.col("open_month") == F.last_day("report_dt")) & (F.coalesce("renewal_count", F.lit(0.0)) < 1)
+    leaves = F.col("balance") - F.coalesce("renewed_amount", F.lit(0.0))
+    monthly = live.groupBy("book_id", "currency", "report_dt").agg(
+        F.sum("balance").alias("opening"),
+        F.sum(F.when(closing, leaves)).alias("maturing"),
+        F.sum(F.when(opened, F.col("balance"))).alias("opened"),
+    )
+    # a month counts for the plans of the months after it
+    ahead = monthly.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(months)))).alias("_k"))
+    before = ahead.groupBy("book_id", "currency", F.last_day(F.add_months("report_dt", F.col("_k"))).alias("target_dt")).agg(
+        F.sum(F.when(F.col("_k") == 1, F.col("opening"))).alias("opening"),
+        F.sum(F.when(F.col("_k") == 1, F.col("maturing"))).alias("maturing"),
+        (F.sum("opened") / float(months)).alias("usual"),
+    )
+    known = read_table(spark, data_dir, "deposit_cohorts").select(
+        F.last_day(F.add_months("report_dt", 1)).alias("target_dt")
+    ).distinct()
+    rows = plan.join(known, ["target_dt"], "left_semi").join(before, ["book_id", "currency", "target_dt"], "left").fillna(
+        0.0, ["opening", "maturing", "usual"]
+    ).withColumn("needed", F.col("target") - F.col("opening") + F.col("maturing"))
+    return rows.select(
+        "book_id", "currency", "target_dt", "target", "opening", "maturing", "needed", "usual",
+        F.when(F.col("usual") != 0, F.col("needed") / F.col("usual")).alias("factor"),
+    )
+
+
 # Balance without an option code that stops a forecast.
 NO_OPTION_LIMIT = 3e9
 # Days allowed between the last snapshot and the scenario origin.
@@ -118,11 +159,16 @@ def input_violations(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
                      scenario_id: str = "SC0002") -> DataFrame:
     """Guard checks before a forecast, one row per failed check.
 
-    ``rows`` counts what failed: snapshot dates, raw rows without an option,
-    1 per missing scenario month, 1 for the start gap, null cells per column.
+    ``rows`` counts what failed: snapshot dates in the origin's month, raw
+    rows without an option, 1 per missing scenario month, 1 for the start
+    gap, null cells per column of the snapshot as exported.
     """
     origin = as_date(origin)
-    snap = live_portfolio(spark, data_dir, origin, currency)
+    snap = cohorts(spark, data_dir).where(
+        F.col("report_dt").between(F.trunc(F.lit(origin), "month"), F.last_day(F.lit(origin)))
+        & (F.col("currency") == currency) & (F.col("balance") > 0)
+        & (month_index("close_month") > month_index("report_dt"))
+    )
     raw = read_table(spark, data_dir, "deposit_cohorts")
 
     checks = []
@@ -132,7 +178,7 @@ def input_violations(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
     checks.append(dates)
     no_opt = raw.where(
         (F.col("report_dt") == F.lit(origin)) & F.col("option_code").isNull()
-    ).agg(F.sum("balance").alias("_b"), F.count(F.lit(1)).alias("rows")).where(F.col("_b") > NO_OPTION_LIMIT).select(
+    ).agg(F.sum(nan_to_null("balance")).alias("_b"), F.count(F.lit(1)).alias("rows")).where(F.col("_b") > NO_OPTION_LIMIT).select(
         F.lit("no_option").alias("check_name"), F.lit(None).cast("string").alias("detail"), "rows"
     )
     checks.append(no_opt)
@@ -152,13 +198,11 @@ def input_violations(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
         F.lit(1).cast("long").alias("rows"),
     )
     checks.append(missing)
-    # one value: the last month-end in the table
-    last = raw.agg(F.max("report_dt")).first()[0]
+    # one value: the last month-end up to the origin
+    last = raw.where(F.col("report_dt") <= F.lit(origin)).agg(F.max("report_dt")).first()[0]
     lo, hi = START_GAP_DAYS
-    days = F.datediff("origin_dt", F.lit(last))
-    checks.append(heads.where((days < lo) | (days > hi)).select(
-        F.lit("start_gap").alias("check_name"), F.lit(None).cast("string").alias("detail"), F.lit(1).cast("long").alias("rows")
-    ))
+    if last is None or not lo <= (add_months_py(origin, 1) - last).days <= hi:
+        checks.append(spark.createDataFrame([("start_gap", None, 1)], "check_name string, detail string, rows long"))
     nulls = snap.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NULL_CHECKED])
     stacked = nulls.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("detail"), F.col(c).alias("rows")) for c in NULL_CHECKED

@@ -6,6 +6,8 @@ with a hundred times the rows, not a hundred jobs.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +33,14 @@ def ingest_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Parse submitted scenarios into long monthly parameter rows.
 
     The parameter table (partitioned by scenario) and the quarantine of
-    unreadable payloads are written to ``out_dir`` (by default the session's
-    results folder), and the parameter table is read back from there, so
+    unreadable payloads are written to ``out_dir`` (by default a new folder
+    among the session's results), and the parameter table is read back from there, so
     every later job starts from the published table.
     """
     long, rejected = parse_scenarios(read_table(spark, data_dir, "scenario_inputs"))
-    out = (out_dir or results_dir(spark) + "/scenarios").rstrip("/")
+    out = (out_dir or f"{results_dir(spark)}/scenarios-{uuid4()}").rstrip("/")
     write_scenarios(long, rejected, out)
-    return spark.read.parquet(f"{out}/scenario_params").select(
+    return spark.read.schema(long.schema).parquet(f"{out}/scenario_params").select(
         "scenario_id", "currency", "param", "report_dt", "value"
     )
 

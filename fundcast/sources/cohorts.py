@@ -76,6 +76,47 @@ def ingest_cohort_snapshots(raw: DataFrame) -> DataFrame:
     return latest.select(*cols)
 
 
+# Close months beyond this one are placeholders for perpetual deposits.
+CLOSE_MONTH_CAP = "2050-01-31"
+# Names under which the stored snapshots hold the amounts of the exports.
+STORED_NAMES = {"balance": "amount", "prev_balance": "prev_amount", "initial_balance": "initial_amount"}
+
+
+def snapshot_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exported rows in the form they are stored in, and those that cannot be read.
+
+    Months become month-end dates, perpetual deposits close in 2050-01,
+    ``RUR`` is ``RUB`` and NaN is null; every other value stays.  A row whose
+    open or close month is no month cannot be read.
+    """
+    readable = parse_month("open_month").isNotNull() & parse_month("close_month").isNotNull()
+    cols = []
+    for name, kind in raw.dtypes:
+        value = F.col(name)
+        if name == "open_month":
+            value = parse_month(name)
+        elif name == "close_month":
+            value = F.least(parse_month(name), F.lit(CLOSE_MONTH_CAP).cast("date"))
+        elif name == "currency":
+            value = normalise_currency(name)
+        elif kind in ("double", "float"):
+            value = nan_to_null(value)
+        cols.append(value.alias(STORED_NAMES.get(name, name)))
+    return raw.where(readable).select(*cols), raw.where(~readable)
+
+
+def latest_load(rows: DataFrame) -> DataFrame:
+    """The row loaded last per book, cohort and month.
+
+    Of different rows loaded at the same time a hash picks one, so the
+    choice does not depend on the order in which they arrive.
+    """
+    w = Window.partitionBy(*COHORT_KEY, "report_dt").orderBy(
+        F.col("loaded_at").desc_nulls_last(), F.xxhash64(*sorted(rows.columns))
+    )
+    return rows.withColumn("_load_rank", F.row_number().over(w)).where(F.col("_load_rank") == 1).drop("_load_rank")
+
+
 def cohort_peaks(df: DataFrame, key=COHORT_KEY) -> DataFrame:
     """Add the cohort's peak balance and peak growth to every row.
 
@@ -88,10 +129,6 @@ def cohort_peaks(df: DataFrame, key=COHORT_KEY) -> DataFrame:
     )
 
 
-# Close months beyond this one are placeholders for perpetual deposits.
-CLOSE_MONTH_CAP = "2050-01-31"
-
-
 def fill_period(df: DataFrame) -> DataFrame:
     """A null period becomes days(close - open) div 30 + 1, on first-of-month dates."""
     days = F.datediff(F.trunc("close_month", "month"), F.trunc("open_month", "month"))
@@ -162,8 +199,3 @@ def cohort_training_history(cohorts: DataFrame, start=None, end=None) -> DataFra
     df = cohort_peaks(df).where(F.col("quality_flag") == 0)
     df = flag_irregular(df)
     return df.where(~F.col("irregular")).drop("irregular")
-
-
-def cohort_id(df: DataFrame) -> DataFrame:
-    """A stable id for a (book, cohort) pair."""
-    return df.withColumn("cohort_id", F.concat_ws("|", F.col("book_id"), F.col("cohort_name")))

@@ -1,48 +1,80 @@
 """Incremental intake of monthly cohort exports.
 
-New month-end exports land as Parquet files in a folder.  ``snapshot_intake``
-reads only the files not seen before (Structured Streaming file source with
-an available-now trigger and a checkpoint of its own), cleans each batch
-like the batch reader, and writes it into the snapshot table partitioned by
-report month with dynamic partition overwrite, so a restated month replaces
-that month only and a rerun after a failure does not duplicate anything.
+New month-end exports land as Parquet files.  ``snapshot_intake`` reads only
+the files not seen before (Structured Streaming file source with an
+available-now trigger and a checkpoint of its own) and merges each batch into
+the snapshot table, which is partitioned by report month.  Of a cohort and
+month the row loaded last stays, so late and restated rows replace their own
+key only, and a batch that is delivered again changes nothing.  Rows whose
+open or close month cannot be read are set aside.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundcast.sources.cohorts import ingest_cohort_snapshots
+from fundcast.session import cut_lineage, results_dir
+from fundcast.sources.cohorts import latest_load, snapshot_rows
+from fundcast.sources.storage import path_exists, write_snapshots
+from fundcast.sources.tables import table_path
 
 
-def _write_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        clean = ingest_cohort_snapshots(batch)
-        (
-            clean.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_dt")
-            .parquet(target)
-        )
+def _merge_batch(target: str, quarantine: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows, rejected = snapshot_rows(batch)
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        rows = latest_load(rows)
+        if path_exists(spark, target):
+            # the months of one batch: a short list
+            months = [r[0] for r in rows.select("report_dt").distinct().collect()]
+            touched = F.col("report_dt").isin([m for m in months if m is not None])
+            if None in months:
+                touched = touched | F.col("report_dt").isNull()
+            stored = spark.read.schema(rows.schema).parquet(target).where(touched)
+            # written before the months it was read from are replaced
+            rows = cut_lineage(latest_load(rows.unionByName(stored)))
+        write_snapshots(rows, target)
 
-    return write
+    return merge
 
 
 def snapshot_intake(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                    schema_from: str | None = None):
-    """Move newly landed cohort exports into the partitioned snapshot table.
+                    schema_from: str | None = None, quarantine_dir: str | None = None):
+    """Merge newly landed cohort exports into the partitioned snapshot table.
 
     ``schema_from`` names a Parquet path whose schema the landing files
     share (a streaming file source needs a declared schema); by default the
-    landing folder itself is read once for it.  Returns the finished query.
+    landing folder itself is read once for it.  Unreadable rows go to
+    ``quarantine_dir``, by default beside the table.  Returns the finished
+    query.
     """
     schema = spark.read.parquet(schema_from or landing_dir).schema
     stream = spark.readStream.schema(schema).parquet(landing_dir)
+    quarantine = quarantine_dir or target_dir.rstrip("/") + "_quarantine"
     query = (
-        stream.writeStream.foreachBatch(_write_batch(target_dir))
+        stream.writeStream.foreachBatch(_merge_batch(target_dir, quarantine))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def ingest_cohort_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored snapshot table after all cohort exports have been taken in.
+
+    ``out_dir`` keeps the table, the quarantine and the stream's progress
+    between calls; by default every call starts in a folder of its own.
+    """
+    out = (out_dir or f"{results_dir(spark)}/snapshots-{uuid4()}").rstrip("/")
+    exports = table_path(data_dir, "deposit_cohorts")
+    # A pattern may name a single file, which a streaming source refuses by its plain name.
+    folder, name = exports.rsplit("/", 1)
+    snapshot_intake(spark, f"{folder}/{{{name}}}", f"{out}/cohorts", f"{out}/progress", schema_from=exports)
+    rows, _ = snapshot_rows(spark.read.parquet(exports))
+    return spark.read.schema(rows.schema).parquet(f"{out}/cohorts").select(*rows.columns)

@@ -11,6 +11,7 @@ import pandas as pd
 RAW_TABLES = (
     "deposit_cohorts", "deposit_contracts", "new_business", "account_funds", "party_versions",
     "balance_versions", "ledger_entries", "ftp_feed", "option_spreads", "scenario_inputs",
+    "book_targets", "market_rates",
 )
 
 
