@@ -205,8 +205,8 @@ def insensitive_line(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, swe
     Coordinate descent on the dual: every row has a multiplier within
     [-c, c], and the coefficients are the rows' sum by multiplier.
     """
-    # a large constant leaves the intercept almost free of the penalty
-    constant = 100.0
+    # the penalty meets only the intercept's distance from the median, and little of it
+    constant, middle = 3.0, np.median(y)
     rows = np.column_stack([np.full(len(x), constant), x])
     norms = (rows**2).sum(1)
     multipliers, b = np.zeros(len(x)), np.zeros(rows.shape[1])
@@ -214,14 +214,14 @@ def insensitive_line(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, swe
         moved = 0.0
         for i, row in enumerate(rows):
             # the multiplier that fits this row, drawn towards 0 by the band
-            exact = multipliers[i] + (y[i] - row @ b) / norms[i]
+            exact = multipliers[i] + (y[i] - middle - row @ b) / norms[i]
             new = np.sign(exact) * min(max(abs(exact) - epsilon / norms[i], 0.0), c)
             b += (new - multipliers[i]) * row
             moved = max(moved, abs(new - multipliers[i]) * norms[i])
             multipliers[i] = new
         if moved < 1e-8:
             break
-    b[0] *= constant
+    b[0] = b[0] * constant + middle
     return b
 
 

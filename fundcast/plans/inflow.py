@@ -3,10 +3,11 @@ the allocation of segment inflow to cells."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.dates import add_months_py, as_date, shift_month_end
+from fundcast.functions.dates import as_date, shift_month_end
 from fundcast.functions.maths import safe_div
 from fundcast.operators.aggregates import tenor_mix as tenor_mix_of
 from fundcast.operators.series import top_periods
@@ -303,66 +304,107 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
     )
 
 
-def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, origin, currency: str) -> DataFrame:
-    """Inflow-model inputs per scenario month and inflow segment, from the
-    scenario's offered rates, its one-year ftp and the live portfolio's
-    planned closures; with the competitor rate for the response curve."""
+def _history_by_origin(spark: SparkSession, data_dir: str, origins) -> DataFrame:
+    """Inflow-model rows up to each scenario origin, with the origin as a key."""
+    hist = inflow_features(spark, data_dir, max(origins)).where(F.col("segment").isin(*INFLOW_SEGMENTS))
+    until = F.filter(F.array(*[F.lit(o) for o in origins]), lambda o: o >= F.col("report_dt"))
+    return hist.select(F.explode(until).alias("origin_dt"), "*")
+
+
+def _scenario_origins(spark: SparkSession, data_dir: str) -> list:
+    """Distinct origins of the submitted scenarios (a handful of dates)."""
+    from fundcast.operators.projection import origins_of
+    from fundcast.plans.common import scenario_heads
+
+    return origins_of(scenario_heads(spark, data_dir))
+
+
+def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFrame) -> DataFrame:
+    """Inflow-model inputs per scenario, currency, month and inflow segment.
+
+    They come from the scenario's offered rates, its one-year ftp and the
+    balance that matures of the book at its origin; the first month's rate
+    change is taken from the last month of ``history``.  The competitor rate
+    is there for the response curve.  As inflow has no currency, the models
+    are those of roubles, and ``currency_share`` scales their result: what
+    the currency's cohorts opened in the year to the origin, to roubles.
+    """
+    from fundcast.functions.dates import month_index
     from fundcast.operators import rates as R
-    from fundcast.operators.aggregates import planned_closures
-    from fundcast.plans.common import live_portfolio, scenario_heads, scenario_params
+    from fundcast.plans.common import cohorts, scenario_heads, scenario_params
 
-    heads = scenario_heads(spark, data_dir).where((F.col("currency") == currency) & (F.col("origin_dt") == F.lit(origin)))
-    long = scenario_params(spark, data_dir).join(heads.select("scenario_id", "currency"), ["scenario_id", "currency"], "left_semi")
+    run = ["scenario_id", "currency"]
+    heads = scenario_heads(spark, data_dir)
+    long = scenario_params(spark, data_dir)
     grid = R.rate_grid(long)
     cells = inflow_cells(spark, data_dir).groupBy("report_dt", "segment", "option_code", "tenor_days").agg(F.sum("inflow").alias("inflow"))
     blended = R.blend_rates(R.attach_shares(grid, heads, R.inflow_shares(cells))).where(F.col("level") == "option").select(
-        "scenario_id", "report_dt", F.col("segment").alias("rate_segment"), F.col("rate").alias("blended")
+        *run, "report_dt", F.col("segment").alias("rate_segment"), F.col("rate").alias("blended")
     )
-    best = grid.groupBy("scenario_id", "report_dt", F.col("segment").alias("rate_segment")).agg(
+    best = grid.groupBy(*run, "report_dt", F.col("segment").alias("rate_segment")).agg(
         F.max("rate").alias("best"),
         F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
         F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
     )
-    wide = R.scenario_wide(long).select("scenario_id", "report_dt", "ftp_365d", "competitor_rate")
-    months = wide.select("scenario_id", "report_dt").distinct()
-    closures = planned_closures(live_portfolio(spark, data_dir, origin, currency), add_months_py(origin, 1),
-                                add_months_py(origin, 12))
-    segs = months.select("*", F.explode(F.array(*[F.lit(s) for s in INFLOW_SEGMENTS])).alias("segment")).withColumn(
-        "rate_segment", F.try_element_at(_map(RATE_SEGMENT), F.col("segment"))
-    ).withColumn("segment_code", F.try_element_at(_map(SEGMENT_CODE), F.col("segment")))
-    df = segs.join(blended, ["scenario_id", "report_dt", "rate_segment"], "left").join(
-        best, ["scenario_id", "report_dt", "rate_segment"], "left"
-    ).join(wide, ["scenario_id", "report_dt"], "left").join(F.broadcast(closures), ["report_dt", "segment_code"], "left")
-    w = Window.partitionBy("scenario_id", "segment").orderBy("report_dt")
+    wide = R.scenario_wide(long).select(*run, "report_dt", "ftp_365d", "competitor_rate")
+    book = cohorts(spark, data_dir).where(F.col("balance") > 0)
+    closures = book.where((F.col("currency") == "RUB") & (F.col("close_month") > F.col("report_dt"))).groupBy(
+        F.col("report_dt").alias("origin_dt"), F.col("close_month").alias("report_dt"), "segment_code"
+    ).agg(F.sum("balance").alias("closures"))
+    opened = book.where(F.col("open_month") == F.last_day("report_dt")).groupBy("report_dt", "currency").agg(
+        F.sum("balance").alias("opened")
+    )
+    near = (month_index("report_dt") <= month_index("origin_dt")) & (month_index("report_dt") > month_index("origin_dt") - 12)
+    year = heads.select("origin_dt").distinct().join(opened, near).groupBy("origin_dt").agg(
+        F.sum(F.when(F.col("currency") == "RUB", F.col("opened"))).alias("_rub"),
+        *[F.sum(F.when(F.col("currency") == c, F.col("opened"))).alias(f"_{c}") for c in ("USD", "EUR")],
+    )
+    scale = F.when(F.col("currency") == "RUB", F.lit(1.0)).otherwise(F.coalesce(
+        F.try_divide(F.when(F.col("currency") == "USD", F.col("_USD")).otherwise(F.col("_EUR")), F.col("_rub")), F.lit(0.0)
+    ))
+    last = history.groupBy("origin_dt", "segment").agg(F.max_by("blended", "report_dt").alias("last_blended"))
+    segs = wide.join(heads.select(*run, "origin_dt"), run).select(
+        "*", F.explode(F.array(*[F.lit(s) for s in INFLOW_SEGMENTS])).alias("segment")
+    ).withColumn("rate_segment", F.try_element_at(_map(RATE_SEGMENT), F.col("segment"))).withColumn(
+        "segment_code", F.try_element_at(_map(SEGMENT_CODE), F.col("segment"))
+    )
+    df = segs.join(blended, [*run, "report_dt", "rate_segment"], "left").join(
+        best, [*run, "report_dt", "rate_segment"], "left"
+    ).join(closures, ["origin_dt", "report_dt", "segment_code"], "left").join(
+        last, ["origin_dt", "segment"], "left"
+    ).join(year, ["origin_dt"], "left").withColumn("currency_share", scale)
+    w = Window.partitionBy(*run, "segment").orderBy("report_dt")
+    # a month without offered rates keeps those of the month before
+    for rate in ("blended", "best", "best_r0s0", "best_r1s1"):
+        df = df.withColumn(rate, F.coalesce(F.last(rate, ignorenulls=True).over(w), F.col("last_blended")))
+    before = F.coalesce(F.lag("blended").over(w), F.col("last_blended"))
     return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
         "ftp_spread", F.col("blended") - F.col("ftp_365d")
-    ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
+    ).withColumn("rate_change", F.coalesce(F.col("blended") - before, F.lit(0.0))).withColumn(
         "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
     ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
 
 
-def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
-                        floors=None) -> DataFrame:
-    """Monthly new-business inflow per segment under each scenario.
+def forecast_inflow_ols(spark: SparkSession, data_dir: str, floors=None) -> DataFrame:
+    """Monthly new-business inflow per segment under every scenario.
 
-    Per segment, ordinary least squares of inflow on the model inputs over
-    the history up to the origin (one Gram aggregate, solved per segment);
+    Per scenario origin and segment, ordinary least squares of inflow on the
+    model inputs over the history up to the origin (one Gram aggregate);
     scored on each scenario's offered rates, rounded to 2 places, floored
     (``floors`` per segment, 0 by default) and scaled by the response to the
-    competitor rate.
+    competitor rate and to the run's currency.
     """
     from fundcast.operators.regression import gram_sums, solve_groups
     from fundcast.plans.scenarios import competitor_factor
 
-    origin = as_date(origin)
     floors = floors or {}
-    hist = inflow_features(spark, data_dir, origin)
-    train = hist.where(F.col("segment").isin(*INFLOW_SEGMENTS)).dropna(subset=["inflow", *INFLOW_INPUTS])
+    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir))
+    train = hist.dropna(subset=["inflow", *INFLOW_INPUTS])
     names = ["intercept", *[f"b_{c}" for c in INFLOW_INPUTS]]
-    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", list(INFLOW_INPUTS), "_w"),
-                         ["segment"], len(names), names, ridge=INFLOW_RIDGE)
-    feats = _scenario_inflow_inputs(spark, data_dir, origin, currency)
-    scored = feats.join(F.broadcast(coefs), ["segment"], "left")
+    fit = ["origin_dt", "segment"]
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), fit, "inflow", list(INFLOW_INPUTS), "_w"),
+                         fit, len(names), names, ridge=INFLOW_RIDGE)
+    scored = _scenario_inflow_inputs(spark, data_dir, hist).join(coefs, fit, "left")
     pred = F.col("intercept")
     for c in INFLOW_INPUTS:
         pred = pred + F.col(f"b_{c}") * F.col(c)
@@ -370,12 +412,11 @@ def forecast_inflow_ols(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
     if floors:
         floor = F.coalesce(F.try_element_at(_map({k: float(v) for k, v in floors.items()}), F.col("segment")), floor)
     base = F.when(pred.isNotNull(), F.greatest(floor, F.round(pred, 2)))
-    x = F.col("blended") - F.col("competitor_rate")
-    factor = competitor_factor(F.col("rate_segment"), x)
+    factor = competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate"))
     return scored.select(
-        "scenario_id", "report_dt", "segment",
+        "scenario_id", "currency", "report_dt", "segment",
         pred.alias("inflow_ols"), base.alias("inflow_floored"), factor.alias("factor"),
-        (base * F.coalesce(factor, F.lit(1.0))).alias("inflow"),
+        (base * F.coalesce(factor, F.lit(1.0)) * F.col("currency_share")).alias("inflow"),
     )
 
 
@@ -455,35 +496,34 @@ def forest_option_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIG
     )
 
 
-def forecast_inflow_arx(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
-                        segment: str = "svip", floor: float = 0.0) -> DataFrame:
+def forecast_inflow_arx(spark: SparkSession, data_dir: str, segment: str = "svip", floor: float = 0.0) -> DataFrame:
     """svip inflow forecast with last month's adjusted inflow as an input.
 
-    The least-squares model adds the previous month's inflow to the inputs.
-    Forecasting feeds back the value after rounding, the floor and the
-    competitor response: per scenario the months are folded in order with
-    ``aggregate`` over the sorted month array, inside the JVM.
+    The least-squares model of each scenario origin adds the previous
+    month's inflow to the inputs.  Forecasting feeds back the value after
+    rounding, the floor and the competitor response: per scenario and
+    currency the months are folded in order with ``aggregate`` over the
+    sorted month array, inside the JVM.
     """
     from fundcast.operators.regression import gram_sums, solve_groups
     from fundcast.plans.scenarios import competitor_factor
 
-    origin = as_date(origin)
-    hist = inflow_features(spark, data_dir, origin).where(F.col("segment") == segment)
-    w = Window.partitionBy("segment").orderBy("report_dt")
-    hist = hist.withColumn("lag_inflow", F.lag("inflow").over(w))
+    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir)).where(F.col("segment") == segment)
+    fit = ["origin_dt", "segment"]
+    hist = hist.withColumn("lag_inflow", F.lag("inflow").over(Window.partitionBy(*fit).orderBy("report_dt")))
     inputs = [*INFLOW_INPUTS, "lag_inflow"]
     train = hist.dropna(subset=["inflow", *inputs])
     names = ["intercept", *[f"b_{c}" for c in inputs]]
-    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment"], "inflow", inputs, "_w"),
-                         ["segment"], len(names), names, ridge=INFLOW_RIDGE)
-    last = hist.groupBy("segment").agg(F.max_by("inflow", "report_dt").alias("start_inflow"))
-    feats = _scenario_inflow_inputs(spark, data_dir, origin, currency).where(F.col("segment") == segment)
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), fit, "inflow", inputs, "_w"),
+                         fit, len(names), names, ridge=INFLOW_RIDGE)
+    last = hist.groupBy(*fit).agg(F.max_by("inflow", "report_dt").alias("start_inflow"))
+    feats = _scenario_inflow_inputs(spark, data_dir, hist).where(F.col("segment") == segment)
     feats = feats.withColumn("factor", competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate")))
-    j = feats.join(F.broadcast(coefs), ["segment"]).join(F.broadcast(last), ["segment"])
+    j = feats.join(coefs, fit).join(last, fit)
     base = F.col("intercept")
     for c in INFLOW_INPUTS:
         base = base + F.col(f"b_{c}") * F.coalesce(F.col(c), F.lit(0.0))
-    months = j.groupBy("scenario_id", "segment").agg(
+    months = j.groupBy("scenario_id", "currency", "segment", "currency_share").agg(
         F.sort_array(F.collect_list(F.struct("report_dt", base.alias("base"), F.coalesce("factor", F.lit(1.0)).alias("factor")))).alias("_m"),
         F.first("b_lag_inflow").alias("_c"), F.first("start_inflow").alias("_start"),
     )
@@ -496,8 +536,11 @@ def forecast_inflow_arx(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
         row = F.struct(m["report_dt"].alias("report_dt"), pred.alias("pred"), adjusted.alias("inflow"))
         return F.struct(adjusted.alias("prev"), F.concat(acc["out"], F.array(row)).alias("out"))
 
-    return months.select("scenario_id", "segment", F.inline(F.aggregate("_m", init, fold)["out"])).select(
-        "scenario_id", "report_dt", "segment", F.col("pred").alias("inflow_arx"), "inflow"
+    return months.select(
+        "scenario_id", "currency", "segment", "currency_share", F.inline(F.aggregate("_m", init, fold)["out"])
+    ).select(
+        "scenario_id", "currency", "report_dt", "segment", F.col("pred").alias("inflow_arx"),
+        (F.col("inflow") * F.col("currency_share")).alias("inflow"),
     )
 
 
@@ -591,59 +634,42 @@ def recursive_forest_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_O
 # Robust inflow fit: penalty weight C and insensitive band (in billions).
 ROBUST_C = 5.0
 ROBUST_EPSILON = 5.0
-ROBUST_PASSES = 10
 
 
-def forecast_inflow_robust(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, currency: str = "RUB",
-                           segment: str = "priv", c: float = ROBUST_C, epsilon: float = ROBUST_EPSILON,
-                           passes: int = ROBUST_PASSES) -> DataFrame:
-    """priv inflow forecast from a robust linear fit on standardised inputs.
+def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "priv", c: float = ROBUST_C,
+                           epsilon: float = ROBUST_EPSILON) -> DataFrame:
+    """priv inflow forecast from an epsilon-insensitive line on standardised inputs.
 
     The loss on inflow in billions is flat inside the band ``epsilon`` and
-    linear outside it, with a ridge term 1/(2C); it is minimised by
-    iteratively reweighted least squares, each pass one weighted Gram
-    aggregate over the history rows (weights: C inside the band, C x
-    epsilon / |residual| outside).  Predictions are rounded, floored at 0
-    and scaled by the competitor response.
+    linear outside it.  A fit sees one row per month up to its origin, so
+    each is solved in one task.  Predictions are rounded, floored at 0 and
+    scaled by the responses to the competitor rate and the run's currency.
     """
-    from fundcast.operators.regression import gram_sums, solve_groups
+    from fundcast.operators.regression import insensitive_line
     from fundcast.plans.scenarios import competitor_factor
-    from fundcast.session import cut_lineage
 
-    origin = as_date(origin)
-    hist = inflow_features(spark, data_dir, origin).where(F.col("segment") == segment).dropna(subset=["inflow", *INFLOW_INPUTS])
-    stats = hist.groupBy("segment").agg(*[F.avg(x).alias(f"mu_{x}") for x in INFLOW_INPUTS],
-                                        *[F.stddev_pop(x).alias(f"sd_{x}") for x in INFLOW_INPUTS])
-    stats = cut_lineage(stats)
-
-    def standardise(df):
-        out = df.join(F.broadcast(stats), ["segment"])
-        for x in INFLOW_INPUTS:
-            out = out.withColumn(x, F.coalesce(F.try_divide(F.col(x) - F.col(f"mu_{x}"), F.col(f"sd_{x}")), F.lit(0.0)))
-        return out
-
-    rows = cut_lineage(standardise(hist).withColumn("y", F.col("inflow") / 1e9).select("segment", "y", *INFLOW_INPUTS))
-    names = ["intercept", *[f"b_{x}" for x in INFLOW_INPUTS]]
-    weights = rows.withColumn("_w", F.lit(c))
-    coefs = None
-    for _ in range(int(passes)):
-        sums = gram_sums(weights, ["segment"], "y", list(INFLOW_INPUTS), "_w")
-        coefs = cut_lineage(solve_groups(sums, ["segment"], len(names), names, ridge=1.0 / (2.0 * c)))
-        fitted = F.col("intercept")
-        for x in INFLOW_INPUTS:
-            fitted = fitted + F.col(f"b_{x}") * F.col(x)
-        resid = F.abs(F.col("y") - fitted)
-        weights = rows.join(F.broadcast(coefs), ["segment"]).withColumn(
-            "_w", F.when(resid <= epsilon, F.lit(c)).otherwise(F.lit(c * epsilon) / resid)
-        ).select("segment", "y", *INFLOW_INPUTS, "_w")
-    feats = standardise(_scenario_inflow_inputs(spark, data_dir, origin, currency).where(F.col("segment") == segment))
-    scored = feats.join(F.broadcast(coefs), ["segment"])
+    inputs = list(INFLOW_INPUTS)
+    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir)).where(F.col("segment") == segment)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows[inputs].to_numpy(float)
+        mean, spread = x.mean(0), x.std(0)
+        spread[spread == 0] = 1.0
+        line = insensitive_line((x - mean) / spread, rows["inflow"].to_numpy(float) / 1e9, c, epsilon)
+        slopes = line[1:] / spread
+        return pd.DataFrame([[rows["origin_dt"].iloc[0], line[0] - slopes @ mean, *slopes]])
+
+    coefs = hist.dropna(subset=["inflow", *inputs]).select("origin_dt", "inflow", *inputs).groupBy("origin_dt").applyInPandas(
+        fit, "origin_dt date, intercept double, " + ", ".join(f"b_{x} double" for x in inputs)
+    )
+    feats = _scenario_inflow_inputs(spark, data_dir, hist).where(F.col("segment") == segment)
+    scored = feats.join(coefs, ["origin_dt"])
     pred = F.col("intercept")
-    for x in INFLOW_INPUTS:
-        pred = pred + F.col(f"b_{x}") * F.col(x)
+    for x in inputs:
+        pred = pred + F.col(f"b_{x}") * F.coalesce(F.col(x), F.lit(0.0))
     base = F.greatest(F.lit(0.0), F.round(pred * 1e9, 2))
     factor = competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate"))
     return scored.select(
-        "scenario_id", "report_dt", "segment", (pred * 1e9).alias("inflow_robust"), factor.alias("factor"),
-        (base * F.coalesce(factor, F.lit(1.0))).alias("inflow"),
+        "scenario_id", "currency", "report_dt", "segment", (pred * 1e9).alias("inflow_robust"), factor.alias("factor"),
+        (base * F.coalesce(factor, F.lit(1.0)) * F.col("currency_share")).alias("inflow"),
     )
