@@ -27,11 +27,11 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.codes import bucket_tenor, floor_tenor, tenor_days_to_months
-from fundcast.functions.dates import month_index
+from fundcast.functions.dates import add_months_py, month_index
 from fundcast.operators import runoff as RO
 from fundcast.session import cut_lineage
 
@@ -116,6 +116,51 @@ def renewal_ratios(history: DataFrame, origins) -> DataFrame:
     )
 
 
+def size_mix(snapshots: DataFrame, origins, window: int = 6) -> DataFrame:
+    """Share of each size bucket in what a segment and option opened in the
+    ``window`` months before an origin; equal shares where that was nothing."""
+    cell = ["origin_dt", "segment_code", "option_code"]
+    opened = snapshots.where(F.col("report_dt").isin(*origins)).where(
+        month_index("open_month") >= month_index("report_dt") - window
+    ).groupBy(F.col("report_dt").alias("origin_dt"), "segment_code", "option_code", "size_bucket").agg(
+        F.sum("initial_balance").alias("_b")
+    )
+    cells = snapshots.sparkSession.range(1).select(F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin_dt"))
+    for name, values in (("segment_code", SEGMENT_NAME), ("option_code", range(4)), ("size_bucket", range(1, 6))):
+        cells = cells.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
+    amount = F.coalesce(F.col("_b"), F.lit(0.0))
+    total = F.sum(amount).over(Window.partitionBy(*cell))
+    return cells.join(opened, [*cell, "size_bucket"], "left").select(
+        *cell, "size_bucket", F.when(total > 0, amount / total).otherwise(F.lit(0.2)).alias("size_share")
+    )
+
+
+def reacting_plan(forecast: DataFrame, cells: DataFrame, snapshots: DataFrame, runs: DataFrame, origins,
+                  months: int = 12) -> DataFrame:
+    """New business per run, month, cell and size bucket from an inflow forecast.
+
+    ``forecast``: (scenario_id, currency, report_dt, segment, option_code,
+    tenor_days, inflow).  The book holds a part of the business that the
+    inflow describes: what its rouble cohorts opened over all inflow in the
+    ``months`` months up to the origin.
+    """
+    def in_time(origin: str) -> F.Column:
+        return month_index("report_dt").between(month_index(origin) - months + 1, month_index(origin))
+
+    ends = F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin_dt")
+    inflow = cells.select("report_dt", "inflow", ends).where(in_time("origin_dt")).groupBy("origin_dt").agg(F.sum("inflow").alias("_inflow"))
+    new = snapshots.where((F.col("currency") == "RUB") & (F.col("balance") > 0) & (F.col("open_month") == F.last_day("report_dt")))
+    opened = new.select("report_dt", "balance", ends).where(in_time("origin_dt")).groupBy("origin_dt").agg(F.sum("balance").alias("_opened"))
+    part = inflow.join(opened, ["origin_dt"]).select("origin_dt", F.try_divide("_opened", "_inflow").alias("_part"))
+    code = F.create_map(*[x for k, v in SEGMENT_NAME.items() for x in (F.lit(v), F.lit(k))])
+    return forecast.where(F.col("inflow") > 0).withColumn("segment_code", F.try_element_at(code, F.col("segment"))).join(
+        runs.select(*RUN, "origin_dt"), list(RUN)
+    ).join(part, ["origin_dt"]).join(size_mix(snapshots, origins), ["origin_dt", "segment_code", "option_code"]).select(
+        *RUN, "report_dt", "segment_code", "option_code", "tenor_days", "size_bucket",
+        (F.col("inflow") * F.col("_part") * F.col("size_share")).alias("amount"),
+    ).where(F.col("amount") > 0)
+
+
 def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: int = 3, window: int = 6) -> DataFrame:
     """Monthly new business per origin, currency, cell and size bucket.
 
@@ -136,27 +181,11 @@ def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: i
     inflow = c.groupBy("origin_dt", "segment_code", "option_code", "tenor_days").agg(
         (F.sum("inflow") / float(months)).alias("inflow")
     )
-    opened = snapshots.where(F.col("report_dt").isin(*origins)).where(
-        month_index("open_month") >= month_index("report_dt") - window
-    ).groupBy(F.col("report_dt").alias("origin_dt"), "segment_code", "option_code", "size_bucket").agg(
-        F.sum("initial_balance").alias("_b")
-    )
-    totals = opened.groupBy("origin_dt", "segment_code", "option_code").agg(F.sum("_b").alias("_t"))
-    buckets = F.array(*[F.lit(b) for b in range(1, 6)])
-    mix = inflow.select("origin_dt", "segment_code", "option_code").distinct().select(
-        "*", F.explode(buckets).alias("size_bucket")
-    ).join(opened, ["origin_dt", "segment_code", "option_code", "size_bucket"], "left").join(
-        totals, ["origin_dt", "segment_code", "option_code"], "left"
-    ).select(
-        "origin_dt", "segment_code", "option_code", "size_bucket",
-        F.when(F.coalesce(F.col("_t"), F.lit(0.0)) == 0, F.lit(0.2)).otherwise(
-            F.coalesce(F.col("_b"), F.lit(0.0)) / F.col("_t")
-        ).alias("size_share"),
-    )
     level = snapshots.where(F.col("report_dt").isin(*origins)).where(
         month_index("open_month") > month_index("report_dt") - months
     ).groupBy(F.col("report_dt").alias("origin_dt"), "currency").agg((F.sum("initial_balance") / float(months)).alias("_level"))
     total = inflow.groupBy("origin_dt").agg(F.sum("inflow").alias("_inflow"))
+    mix = size_mix(snapshots, origins, window)
     return inflow.join(mix, ["origin_dt", "segment_code", "option_code"]).join(total, "origin_dt").join(level, "origin_dt").select(
         "origin_dt", "currency", "segment_code", "option_code", "tenor_days", "size_bucket",
         (F.col("_level") * F.try_divide("inflow", "_inflow") * F.col("size_share")).alias("amount"),
@@ -184,7 +213,7 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
     ``grid``: (scenario_id, currency, report_dt, segment, option_code,
     tenor_days, rate).  ``params``: run-off lines keyed by origin, segment
     and option.  ``ratios``: renewal ratios.  ``plan``: new business per
-    origin, currency, cell and size bucket.  ``targets``: optional (scenario_id,
+    cell and size bucket, by origin and currency or by run and month.  ``targets``: optional (scenario_id,
     currency, target_balance) for the first month.  The result carries
     ``kind`` (old, renewed, new, closing) and the month's flow columns.
     """
@@ -252,9 +281,10 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
         "report_dt", "months_ahead", F.lit(None).cast("double").alias("closed"), "runoff", "interest",
     )
 
-    # new business: the origin's plan at this month's offered rates
+    # new business: the plan at this month's offered rates
+    known = [c for c in (*RUN, "origin_dt", "report_dt") if c in plan.columns]
     runs = s.select(*RUN, "origin_dt", "horizon_months", "report_dt", "months_ahead").distinct()
-    new = runs.join(F.broadcast(plan), ["origin_dt", "currency"]).withColumn("segment", _segment_name(F.col("segment_code"))).join(
+    new = runs.join(plan, known).withColumn("segment", _segment_name(F.col("segment_code"))).join(
         F.broadcast(rates), [*keys, "tenor_days"], "left"
     ).withColumn("_term", tenor_days_to_months(F.col("tenor_days"))).select(
         *RUN, "origin_dt", "horizon_months",
@@ -316,9 +346,13 @@ def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, rati
     flows = [origin_rows(state).groupBy(*RUN, "origin_dt", "report_dt", "months_ahead", *FLOW_CELL).agg(
         *[F.sum(c).alias(c) for c in ("balance", "new", "renewal", "closed", "early_withdrawal", "operations", "interest")]
     )]
+    origins = origins_of(state)
     for m in range(1, int(horizon) + 1):
         started = time.time()
-        rows = cut_lineage(step(state, m, grid, params, ratios, plan, targets).withColumn(
+        # only this month's rates and plan take part
+        due = F.col("report_dt").isin([add_months_py(o, m) for o in origins])
+        month_plan = plan.where(due) if "report_dt" in plan.columns else plan
+        rows = cut_lineage(step(state, m, grid.where(due), params, ratios, month_plan, targets).withColumn(
             "tenor_days", bucket_tenor(F.col("period") - 1)
         ).coalesce(parts))
         if LOG.isEnabledFor(logging.DEBUG):

@@ -406,30 +406,23 @@ def savings_drivers(grid: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
-def allocate_inflow(totals: DataFrame, option_shares: DataFrame, tenor_shares: DataFrame,
-                    merge_into: dict | None = None) -> DataFrame:
+# Inflow sub-segments that are one rate segment.
+MERGED_SEGMENTS = {"svip": "vip", "bvip": "vip"}
+
+
+def allocate_inflow(option_shares: DataFrame, tenor_shares: DataFrame, keys) -> DataFrame:
     """Split segment inflow into cells.
 
-    amount(option) = total x option share; sub-segments named in
-    ``merge_into`` (svip and bvip into vip) are added together; then
-    amount(cell) = that x tenor share of the merged segment.  Inputs:
-    totals (report_dt, segment, total); option_shares (report_dt, segment,
-    option_code, option_share); tenor_shares (report_dt, segment,
-    option_code, tenor_days, tenor_share) already on merged segments.
+    ``option_shares``: (keys..., segment, option_code, total, share), the
+    segment's inflow beside each option's share of it; svip and bvip are added
+    into vip.  ``tenor_shares``: (keys..., segment, option_code, tenor_days,
+    share) on the merged segments.
     """
-    merge_into = merge_into or {"svip": "vip", "bvip": "vip"}
-    m = F.create_map(*[x for k, v in merge_into.items() for x in (F.lit(k), F.lit(v))])
-    opt = totals.join(option_shares, ["report_dt", "segment"]).select(
-        "report_dt",
-        F.coalesce(F.try_element_at(m, F.col("segment")), F.col("segment")).alias("segment"),
-        "option_code",
-        (F.col("total") * F.coalesce(F.col("option_share"), F.lit(0.0))).alias("amount"),
-    ).groupBy("report_dt", "segment", "option_code").agg(F.sum("amount").alias("amount"))
-    cells = opt.join(tenor_shares, ["report_dt", "segment", "option_code"])
-    return cells.select(
-        "report_dt",
-        "segment",
-        "option_code",
-        "tenor_days",
-        (F.col("amount") * F.coalesce(F.col("tenor_share"), F.lit(0.0))).alias("inflow"),
+    m = F.create_map(*[x for k, v in MERGED_SEGMENTS.items() for x in (F.lit(k), F.lit(v))])
+    cell = [*keys, "segment", "option_code"]
+    amounts = option_shares.withColumn("segment", F.coalesce(F.try_element_at(m, F.col("segment")), F.col("segment"))).groupBy(
+        *cell
+    ).agg(F.sum(F.col("total") * F.col("share")).alias("amount"))
+    return amounts.join(tenor_shares.select(*cell, "tenor_days", "share"), cell).select(
+        *cell, "tenor_days", (F.col("amount") * F.col("share")).alias("inflow")
     )

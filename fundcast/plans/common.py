@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundcast.functions.codes import normalise_currency
 from fundcast.sources.accounts import account_panel
 from fundcast.sources.business import dedupe_contracts, inflow_tenor_shares
 from fundcast.sources.cohorts import ingest_cohort_snapshots, select_live_portfolio
@@ -52,6 +53,12 @@ def ftp_curve(spark: SparkSession, data_dir: str, how: str = "mean", code: str |
     return curve
 
 
+def observed_rate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Observed monthly market rate ``name`` per month and currency."""
+    rates = read_table(spark, data_dir, "market_rates").where((F.col("rate_name") == name) & (F.col("scenario_id") == "ACTUAL"))
+    return rates.groupBy("report_dt", normalise_currency("currency").alias("currency")).agg(F.max("value").alias(name))
+
+
 def scenario_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed scenario parameters as long rows (unreadable payloads left out)."""
     long, _ = ingest_scenarios(read_table(spark, data_dir, "scenario_inputs"))

@@ -3,6 +3,8 @@ the allocation of segment inflow to cells."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 from fundcast.functions.dates import as_date, shift_month_end
 from fundcast.functions.maths import safe_div
 from fundcast.operators.aggregates import tenor_mix as tenor_mix_of
+from fundcast.operators.rates import MERGED_SEGMENTS
+from fundcast.operators.rates import allocate_inflow as allocate
 from fundcast.operators.series import top_periods
 from fundcast.operators.series import trailing_mean as trailing_mean_of
 from fundcast.operators.shares import recursive_mean
 from fundcast.plans.common import DEFAULT_ORIGIN, inflow_cells
+from fundcast.session import cut_lineage
 
 SERIES = ["book_id", "segment", "option_code"]
 
@@ -65,10 +70,6 @@ def top_inflow_months(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return out.select("segment", F.col("rank_no").cast("int").alias("rank_no"), "report_dt", "inflow")
 
 
-# Inflow sub-segments that are one rate segment.
-MERGED_SEGMENTS = {"svip": "vip", "bvip": "vip"}
-
-
 def allocate_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each segment's monthly inflow into cells.
 
@@ -196,15 +197,18 @@ def tenor_share_history(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGI
     )
 
 
-def fit_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, n: int = 6) -> DataFrame:
-    """Per segment, option and tenor, the slope of the tenor's share on its
-    rate advantage over the cell's other tenors (a line through the origin),
-    and the mean of its last ``n`` shares, which weights the advantage when
-    the model is scored."""
-    hist = tenor_share_history(spark, data_dir, origin)
-    series = ["segment", "option_code", "tenor_days"]
+def _until_origins(df: DataFrame, origins) -> DataFrame:
+    """Rows repeated for each origin (a handful of dates) not before their month."""
+    until = F.filter(F.array(*[F.lit(as_date(o)) for o in origins]), lambda o: o >= F.col("report_dt"))
+    return df.select(F.explode(until).alias("origin_dt"), "*")
+
+
+def _tenor_lines(spark: SparkSession, data_dir: str, origins, n: int = 6) -> DataFrame:
+    """Tenor-share slopes and weights per origin, segment, option and tenor."""
+    hist = _until_origins(tenor_share_history(spark, data_dir, max(origins)), origins)
+    series = ["origin_dt", "segment", "option_code", "tenor_days"]
     w = trailing_mean_of(hist, series, "report_dt", "share", n, out="w")
-    x = w.withColumn("x", _advantage(w, ["report_dt", "segment", "option_code"], "w"))
+    x = w.withColumn("x", _advantage(w, ["origin_dt", "report_dt", "segment", "option_code"], "w"))
     slopes = x.where(F.col("x").isNotNull()).groupBy(*series).agg(
         safe_div(F.sum(F.col("x") * F.col("share")), F.sum(F.col("x") * F.col("x"))).alias("slope"),
         F.count(F.lit(1)).alias("rows"),
@@ -218,36 +222,51 @@ def fit_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
     )
 
 
-def score_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
-    """Predicted tenor shares of each scenario's offered rates.
+def fit_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, n: int = 6) -> DataFrame:
+    """Per segment, option and tenor, the slope of the tenor's share on its
+    rate advantage over the cell's other tenors (a line through the origin),
+    and the mean of its last ``n`` shares, which weights the advantage when
+    the model is scored."""
+    return _tenor_lines(spark, data_dir, [as_date(origin)], n).drop("origin_dt")
 
-    share = max(0, slope x advantage) with the stored weights, 0 where the
-    rate is missing, normalised over the cell's tenors; a cell whose tenors
-    all score 0 keeps zeros.
-    """
+
+def _tenor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offered rate with its predicted tenor share and recent weight."""
+    from fundcast.plans.common import scenario_heads
     from fundcast.plans.scenarios import rate_grid
 
-    params = fit_tenor_shares(spark, data_dir, origin)
-    grid = rate_grid(spark, data_dir).join(F.broadcast(params.drop("rows", "multiplier")),
-                                           ["segment", "option_code", "tenor_days"], "left")
+    lines = _tenor_lines(spark, data_dir, _scenario_origins(spark, data_dir)).drop("rows", "multiplier")
+    heads = scenario_heads(spark, data_dir).select("scenario_id", "currency", "origin_dt")
+    grid = rate_grid(spark, data_dir).join(heads, ["scenario_id", "currency"]).join(
+        lines, ["origin_dt", "segment", "option_code", "tenor_days"], "left"
+    ).withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     cell = ["scenario_id", "currency", "report_dt", "segment", "option_code"]
-    x = grid.withColumn("weight", F.coalesce("weight", F.lit(0.0))).withColumn("x", _advantage(grid, cell, "weight"))
     raw = F.when(F.col("rate").isNull(), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), F.coalesce(F.col("slope") * F.col("x"), F.lit(0.0)))
     )
-    scored = x.withColumn("_raw", raw)
+    scored = grid.withColumn("x", _advantage(grid, cell, "weight")).withColumn("_raw", raw)
     total = F.sum("_raw").over(Window.partitionBy(*cell))
     return scored.select(
-        *cell, "tenor_days", "rate",
+        *cell, "tenor_days", "rate", "weight",
         F.when(total > 0, F.col("_raw") / total).otherwise(F.lit(0.0)).alias("share"),
     )
 
 
+def score_tenor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted tenor shares of each scenario's offered rates.
+
+    share = max(0, slope x advantage) with the slopes and weights known at
+    the scenario's origin, 0 where the rate is missing, normalised over the
+    cell's tenors; a cell whose tenors all score 0 keeps zeros.
+    """
+    return _tenor_scores(spark, data_dir).drop("weight")
+
+
 INFLOW_SEGMENTS = ("mass", "priv", "svip", "bvip")
 # Rate segment whose offers each inflow segment takes.
 RATE_SEGMENT = {"mass": "mass", "priv": "priv", "svip": "vip", "bvip": "vip"}
 SEGMENT_CODE = {"mass": 0, "priv": 1, "svip": 2, "bvip": 2}
-INFLOW_INPUTS = ("option_spread", "ftp_spread", "rate_change", "closures_rate", "december")
+INFLOW_INPUTS = ("option_spread", "ftp_spread", "savings_spread", "rate_change", "closures_rate", "december")
 # A negligible ridge (relative to the inputs' scale) so that an input that
 # never varies in a segment's history does not void its fit.
 INFLOW_RIDGE = 1e-9
@@ -259,12 +278,15 @@ def _map(d) -> F.Column:
 
 def _feature_columns(df: DataFrame) -> DataFrame:
     """Inflow-model inputs from per-segment monthly rates and closures:
-    top-up over plain offer spread, blended rate over the one-year ftp, the
-    monthly change of the blended rate, maturing balance times the best rate
-    (in billions), and the December flag."""
+    top-up over plain offer spread, blended rate over the one-year ftp,
+    savings-account rate over the blended rate, the monthly change of the
+    blended rate, maturing balance times the best rate (in billions), and the
+    December flag."""
     w = Window.partitionBy("segment").orderBy("report_dt")
     return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
         "ftp_spread", F.col("blended") - F.col("ftp_365d")
+    ).withColumn(
+        "savings_spread", F.coalesce(F.last("savings_rate", ignorenulls=True).over(w) - F.col("blended"), F.lit(0.0))
     ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
         "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
     ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
@@ -273,8 +295,9 @@ def _feature_columns(df: DataFrame) -> DataFrame:
 def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
     """Monthly inflow per segment with the inputs of the inflow models, up
     to the origin: realised offered rates (blended, best, by option), the
-    one-year transfer price, and the balance maturing that month."""
-    from fundcast.plans.common import cohorts, ftp_curve
+    one-year transfer price, the rate of savings accounts (the last one known
+    where a month has none), and the balance maturing that month."""
+    from fundcast.plans.common import cohorts, ftp_curve, observed_rate
     from fundcast.functions.dates import month_index
 
     origin = as_date(origin)
@@ -297,9 +320,11 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
     ).agg(F.sum("balance").alias("closures"))
     df = per_seg.withColumn("segment_code", F.try_element_at(_map(SEGMENT_CODE), F.col("segment"))).join(
         F.broadcast(ftp), ["report_dt"], "left"
+    ).join(
+        F.broadcast(observed_rate(spark, data_dir, "savings_rate").where("currency = 'RUB'").drop("currency")), ["report_dt"], "left"
     ).join(closures, ["report_dt", "segment_code"], "left")
     return _feature_columns(df).select(
-        "report_dt", "segment", "inflow", "blended", "best", "best_r0s0", "best_r1s1", "ftp_365d", "closures",
+        "report_dt", "segment", "inflow", "blended", "best", "best_r0s0", "best_r1s1", "ftp_365d", "savings_rate", "closures",
         *INFLOW_INPUTS,
     )
 
@@ -307,8 +332,7 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
 def _history_by_origin(spark: SparkSession, data_dir: str, origins) -> DataFrame:
     """Inflow-model rows up to each scenario origin, with the origin as a key."""
     hist = inflow_features(spark, data_dir, max(origins)).where(F.col("segment").isin(*INFLOW_SEGMENTS))
-    until = F.filter(F.array(*[F.lit(o) for o in origins]), lambda o: o >= F.col("report_dt"))
-    return hist.select(F.explode(until).alias("origin_dt"), "*")
+    return _until_origins(hist, origins)
 
 
 def _scenario_origins(spark: SparkSession, data_dir: str) -> list:
@@ -346,7 +370,7 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
         F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
         F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
     )
-    wide = R.scenario_wide(long).select(*run, "report_dt", "ftp_365d", "competitor_rate")
+    wide = R.scenario_wide(long).select(*run, "report_dt", "ftp_365d", "competitor_rate", "savings_rate")
     book = cohorts(spark, data_dir).where(F.col("balance") > 0)
     closures = book.where((F.col("currency") == "RUB") & (F.col("close_month") > F.col("report_dt"))).groupBy(
         F.col("report_dt").alias("origin_dt"), F.col("close_month").alias("report_dt"), "segment_code"
@@ -377,34 +401,44 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     # a month without offered rates keeps those of the month before
     for rate in ("blended", "best", "best_r0s0", "best_r1s1"):
         df = df.withColumn(rate, F.coalesce(F.last(rate, ignorenulls=True).over(w), F.col("last_blended")))
+    for rate in ("ftp_365d", "competitor_rate", "savings_rate"):
+        df = df.withColumn(rate, F.last(rate, ignorenulls=True).over(w))
     before = F.coalesce(F.lag("blended").over(w), F.col("last_blended"))
     return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
-        "ftp_spread", F.col("blended") - F.col("ftp_365d")
-    ).withColumn("rate_change", F.coalesce(F.col("blended") - before, F.lit(0.0))).withColumn(
+        "ftp_spread", F.coalesce(F.col("blended") - F.col("ftp_365d"), F.lit(0.0))
+    ).withColumn("savings_spread", F.coalesce(F.col("savings_rate") - F.col("blended"), F.lit(0.0))).withColumn(
+        "rate_change", F.coalesce(F.col("blended") - before, F.lit(0.0))).withColumn(
         "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
     ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
 
 
-def forecast_inflow_ols(spark: SparkSession, data_dir: str, floors=None) -> DataFrame:
+def _inflow_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows per origin, and the inputs of every scenario month."""
+    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir))
+    return hist, _scenario_inflow_inputs(spark, data_dir, hist)
+
+
+def forecast_inflow_ols(spark: SparkSession, data_dir: str, floors=None, tables=None) -> DataFrame:
     """Monthly new-business inflow per segment under every scenario.
 
     Per scenario origin and segment, ordinary least squares of inflow on the
     model inputs over the history up to the origin (one Gram aggregate);
     scored on each scenario's offered rates, rounded to 2 places, floored
     (``floors`` per segment, 0 by default) and scaled by the response to the
-    competitor rate and to the run's currency.
+    competitor rate and to the run's currency.  ``tables`` spares several
+    models preparing the same inputs.
     """
     from fundcast.operators.regression import gram_sums, solve_groups
     from fundcast.plans.scenarios import competitor_factor
 
     floors = floors or {}
-    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir))
+    hist, inputs = tables or _inflow_tables(spark, data_dir)
     train = hist.dropna(subset=["inflow", *INFLOW_INPUTS])
     names = ["intercept", *[f"b_{c}" for c in INFLOW_INPUTS]]
     fit = ["origin_dt", "segment"]
     coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), fit, "inflow", list(INFLOW_INPUTS), "_w"),
                          fit, len(names), names, ridge=INFLOW_RIDGE)
-    scored = _scenario_inflow_inputs(spark, data_dir, hist).join(coefs, fit, "left")
+    scored = inputs.join(coefs, fit, "left")
     pred = F.col("intercept")
     for c in INFLOW_INPUTS:
         pred = pred + F.col(f"b_{c}") * F.col(c)
@@ -442,53 +476,71 @@ def _option_rate_features(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def forest_option_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, segment: str = "priv",
-                         trees: int = 100, seed: int = 42) -> DataFrame:
+def _fit_forests(train: DataFrame, inputs, origins, trees: int, seed: int) -> dict:
+    """A forest of option shares for each origin (a handful), on the months up to it."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    train = cut_lineage(_without_nulls(train.where(F.col("share").isNotNull()), inputs))
+    known = {r[0] for r in train.select("origin_dt").distinct().collect()}
+    forest = Pipeline(stages=[
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed),
+    ])
+    return {o: forest.fit(train.where(F.col("origin_dt") == F.lit(o))) for o in origins if o in known}
+
+
+def _without_nulls(df: DataFrame, inputs) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in inputs})
+
+
+def _predict(forests: dict, df: DataFrame, inputs) -> DataFrame:
+    """Rows with the ``prediction`` of their origin's forest."""
+    df = _without_nulls(df, inputs)
+    parts = [f.transform(df.where(F.col("origin_dt") == F.lit(o))) for o, f in forests.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def forest_option_shares(spark: SparkSession, data_dir: str, segment: str = "priv", trees: int = 100,
+                         seed: int = 42) -> DataFrame:
     """Option shares of a segment's inflow forecast under each scenario by a
     random forest (MLlib) on the option rates, the top-up spread, rate
     changes and December.
 
-    One forest is fitted on all options pooled (the option is an input).
-    In training, r0s1 and r1s0 rates are zeroed where their share is under
-    1e-5.  Predictions are rounded to 4 places, options priced under 0.1
-    get 0, and the rest are normalised to sum to 1.
+    Each scenario origin has a forest fitted on the months up to it, all
+    options pooled (the option is an input).  In training, r0s1 and r1s0
+    rates are zeroed where their share is under 1e-5.  Predictions are
+    rounded to 4 places, options priced under 0.1 get 0, and the rest are
+    normalised to sum to 1.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
+    from fundcast.plans.common import scenario_heads
     from fundcast.plans.scenarios import rate_grid
 
-    origin = as_date(origin)
-    cells = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & (F.col("report_dt") <= F.lit(origin)))
-    rates = cells.where(F.col("rate").isNotNull()).groupBy("report_dt", "option_code").agg(F.max("rate").alias("rate"))
+    origins = _scenario_origins(spark, data_dir)
+    rates = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & F.col("rate").isNotNull()).groupBy(
+        "report_dt", "option_code"
+    ).agg(F.max("rate").alias("rate"))
     feats = _option_rate_features(rates.withColumn("_k", F.lit(segment)), ["_k"]).drop("_k")
-    shares = option_share_history(spark, data_dir, segment, origin)
-    train = shares.join(feats, ["report_dt"])
+    train = option_share_history(spark, data_dir, segment, max(origins)).join(feats, ["report_dt"])
     for o in (1, 2):
         train = train.withColumn(
             f"rate_o{o}",
             F.when(F.max(F.when(F.col("option_code") == o, F.col("share"))).over(Window.partitionBy("report_dt")) < NOT_OFFERED_SHARE,
                    F.lit(0.0)).otherwise(F.col(f"rate_o{o}")),
         )
-    for c in FOREST_INPUTS:
-        train = train.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    assembler = VectorAssembler(inputCols=list(FOREST_INPUTS), outputCol="features")
-    model = RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed).fit(
-        assembler.transform(train.where(F.col("share").isNotNull()))
-    )
-    grid = rate_grid(spark, data_dir).where(F.col("segment") == segment).groupBy(
+    forests = _fit_forests(_until_origins(train, origins), FOREST_INPUTS, origins, trees, seed)
+    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(
         "scenario_id", "currency", "report_dt", "option_code"
     ).agg(F.max("rate").alias("rate"))
-    future = _option_rate_features(grid, ["scenario_id", "currency"]).select(
+    heads = scenario_heads(spark, data_dir).select("scenario_id", "currency", "origin_dt")
+    future = _option_rate_features(grid, ["scenario_id", "currency"]).join(heads, ["scenario_id", "currency"]).select(
         "*", F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")
     )
-    for c in FOREST_INPUTS:
-        future = future.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    pred = model.transform(assembler.transform(future))
-    own_rate = F.when(F.col("option_code") == 0, F.col("rate_o0")).when(F.col("option_code") == 1, F.col("rate_o1")).when(
-        F.col("option_code") == 2, F.col("rate_o2")).otherwise(F.col("rate_o3"))
+    own_rate = F.get(F.array(*OPTION_RATE_COLUMNS), F.col("option_code").cast("int"))
     raw = F.when(own_rate < MIN_PRICED_RATE, F.lit(0.0)).otherwise(F.round(F.col("prediction"), 4))
     cell = Window.partitionBy("scenario_id", "currency", "report_dt")
-    out = pred.withColumn("_raw", raw).withColumn("_tot", F.sum("_raw").over(cell))
+    out = _predict(forests, future, FOREST_INPUTS).withColumn("_raw", raw).withColumn("_tot", F.sum("_raw").over(cell))
     return out.select(
         "scenario_id", "currency", "report_dt", F.lit(segment).alias("segment"),
         F.col("option_code").cast("int").alias("option_code"),
@@ -496,7 +548,7 @@ def forest_option_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIG
     )
 
 
-def forecast_inflow_arx(spark: SparkSession, data_dir: str, segment: str = "svip", floor: float = 0.0) -> DataFrame:
+def forecast_inflow_arx(spark: SparkSession, data_dir: str, segment: str = "svip", floor: float = 0.0, tables=None) -> DataFrame:
     """svip inflow forecast with last month's adjusted inflow as an input.
 
     The least-squares model of each scenario origin adds the previous
@@ -508,7 +560,7 @@ def forecast_inflow_arx(spark: SparkSession, data_dir: str, segment: str = "svip
     from fundcast.operators.regression import gram_sums, solve_groups
     from fundcast.plans.scenarios import competitor_factor
 
-    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir)).where(F.col("segment") == segment)
+    hist, feats = (t.where(F.col("segment") == segment) for t in tables or _inflow_tables(spark, data_dir))
     fit = ["origin_dt", "segment"]
     hist = hist.withColumn("lag_inflow", F.lag("inflow").over(Window.partitionBy(*fit).orderBy("report_dt")))
     inputs = [*INFLOW_INPUTS, "lag_inflow"]
@@ -517,7 +569,6 @@ def forecast_inflow_arx(spark: SparkSession, data_dir: str, segment: str = "svip
     coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), fit, "inflow", inputs, "_w"),
                          fit, len(names), names, ridge=INFLOW_RIDGE)
     last = hist.groupBy(*fit).agg(F.max_by("inflow", "report_dt").alias("start_inflow"))
-    feats = _scenario_inflow_inputs(spark, data_dir, hist).where(F.col("segment") == segment)
     feats = feats.withColumn("factor", competitor_factor(F.col("rate_segment"), F.col("blended") - F.col("competitor_rate")))
     j = feats.join(coefs, fit).join(last, fit)
     base = F.col("intercept")
@@ -560,75 +611,55 @@ def _lag_at(k: int) -> F.Column:
     return F.coalesce(F.try_element_at("lags", F.lit(-k)), F.lit(0.0))
 
 
-def recursive_forest_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, segment: str = "svip",
-                            trees: int = 50, seed: int = 42) -> DataFrame:
+def recursive_forest_shares(spark: SparkSession, data_dir: str, segment: str = "svip", trees: int = 50,
+                            seed: int = 42) -> DataFrame:
     """Option shares of svip inflow forecast month by month by a random
     forest (MLlib) on two rate spreads, a rate ratio and the option's own
     lagged shares (last month, the mean of the last three, three months
-    back).  Each month's normalised predictions become the next month's
-    lags, so the scenarios are stepped month by month (one small
-    checkpointed table per month, all scenarios together).
+    back).  Each scenario origin has a forest fitted on the months up to it.
+    A month's normalised predictions become the next month's lags, so all
+    scenarios are stepped together, one small checkpointed table per month.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
+    from fundcast.plans.common import scenario_heads
     from fundcast.plans.scenarios import rate_grid
-    from fundcast.session import cut_lineage
 
-    origin = as_date(origin)
-    cells = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & (F.col("report_dt") <= F.lit(origin)))
-    rates = cells.where(F.col("rate").isNotNull()).groupBy("report_dt", "option_code").agg(F.max("rate").alias("rate"))
-    wide = rates.groupBy("report_dt").agg(*[F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)])
-    shares = option_share_history(spark, data_dir, segment, origin)
+    run = ["scenario_id", "currency"]
+    origins = _scenario_origins(spark, data_dir)
+    best = [F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)]
+    wide = inflow_cells(spark, data_dir).where(F.col("segment") == segment).groupBy("report_dt").agg(*best)
+    shares = option_share_history(spark, data_dir, segment, max(origins))
     w = Window.partitionBy("option_code").orderBy("report_dt")
     hist = shares.withColumn("lag1", F.lag("share", 1).over(w)).withColumn("lag3", F.lag("share", 3).over(w)).withColumn(
         "mean3", (F.lag("share", 1).over(w) + F.lag("share", 2).over(w) + F.lag("share", 3).over(w)) / 3.0
     )
-    train = _recursive_rate_inputs(hist.join(wide, ["report_dt"], "left"))
-    for c in RECURSIVE_INPUTS:
-        train = train.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    assembler = VectorAssembler(inputCols=list(RECURSIVE_INPUTS), outputCol="features")
-    model = RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed).fit(
-        assembler.transform(train.where(F.col("share").isNotNull()))
-    )
-    from fundcast.plans.common import scenario_heads
-
-    starting = scenario_heads(spark, data_dir).where(F.col("origin_dt") == F.lit(origin)).select("scenario_id", "currency")
-    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).join(
-        starting, ["scenario_id", "currency"], "left_semi"
-    ).groupBy("scenario_id", "currency", "report_dt").agg(
-        *[F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)]
-    )
-    future = _recursive_rate_inputs(grid).withColumn("months_ahead", F.months_between("report_dt", F.lit(origin)).cast("int"))
-    future = cut_lineage(future.where(F.col("months_ahead") >= 1))
-    # the last three observed shares of each option seed every scenario
-    recent = Window.partitionBy("option_code").orderBy(F.col("report_dt").desc())
-    seed_lags = shares.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= 3).groupBy("option_code").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("report_dt", F.coalesce("share", F.lit(0.0)).alias("s")))), lambda x: x["s"]).alias("lags")
-    )
-    runs = future.select("scenario_id", "currency").distinct()
-    state = cut_lineage(runs.select("*", F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")).join(
-        F.broadcast(seed_lags), ["option_code"], "left"))
-    horizon = future.agg(F.max("months_ahead")).first()[0] or 0
+    train = _until_origins(_recursive_rate_inputs(hist.join(wide, ["report_dt"], "left")), origins)
+    forests = _fit_forests(train, RECURSIVE_INPUTS, origins, trees, seed)
+    heads = scenario_heads(spark, data_dir).select(*run, "origin_dt")
+    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(*run, "report_dt").agg(*best)
+    ahead = F.months_between("report_dt", "origin_dt").cast("int")
+    future = cut_lineage(_recursive_rate_inputs(grid).join(heads, run).withColumn("months_ahead", ahead).where("months_ahead >= 1"))
+    # the last three observed shares of each option seed the scenarios of an origin
+    recent = Window.partitionBy("origin_dt", "option_code").orderBy(F.col("report_dt").desc())
+    seed_lags = _until_origins(shares, origins).withColumn("_rn", F.row_number().over(recent)).where("_rn <= 3").groupBy(
+        "origin_dt", "option_code"
+    ).agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("report_dt", F.coalesce("share", F.lit(0.0)).alias("s")))), lambda x: x["s"]
+    ).alias("lags"))
+    state = cut_lineage(future.select(*run, "origin_dt").distinct().join(seed_lags, ["origin_dt"]).drop("origin_dt"))
     outputs = []
-    for h in range(1, int(horizon) + 1):
-        month = future.where(F.col("months_ahead") == h).join(state, ["scenario_id", "currency"])
-        month = month.withColumn("lag1", _lag_at(1)).withColumn("lag3", _lag_at(3)).withColumn(
-            "mean3", (_lag_at(1) + _lag_at(2) + _lag_at(3)) / 3.0
-        )
-        for c in RECURSIVE_INPUTS:
-            month = month.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-        pred = model.transform(assembler.transform(month)).withColumn("_p", F.greatest(F.col("prediction"), F.lit(0.0)))
-        total = F.sum("_p").over(Window.partitionBy("scenario_id", "currency"))
+    for h in range(1, int(future.agg(F.max("months_ahead")).first()[0] or 0) + 1):
+        month = future.where(F.col("months_ahead") == h).join(state, run).withColumn("lag1", _lag_at(1)).withColumn(
+            "lag3", _lag_at(3)
+        ).withColumn("mean3", (_lag_at(1) + _lag_at(2) + _lag_at(3)) / 3.0)
+        pred = _predict(forests, month, RECURSIVE_INPUTS).withColumn("_p", F.greatest(F.col("prediction"), F.lit(0.0)))
+        total = F.sum("_p").over(Window.partitionBy(*run))
         step = cut_lineage(pred.select(
-            "scenario_id", "currency", "report_dt", "months_ahead", F.col("option_code").cast("int"), "lags",
+            *run, "report_dt", F.col("option_code").cast("int"), "lags",
             F.when(total > 0, F.col("_p") / total).otherwise(F.lit(0.25)).alias("share"),
         ))
-        outputs.append(step.select("scenario_id", "currency", "report_dt", "option_code", "share"))
-        state = step.select("scenario_id", "currency", "option_code", F.concat("lags", F.array("share")).alias("lags"))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out.withColumn("segment", F.lit(segment)).select("scenario_id", "currency", "report_dt", "segment", "option_code", "share")
+        outputs.append(step.select(*run, "report_dt", F.lit(segment).alias("segment"), "option_code", "share"))
+        state = step.select(*run, "option_code", F.concat("lags", F.array("share")).alias("lags"))
+    return reduce(DataFrame.unionByName, outputs)
 
 
 # Robust inflow fit: penalty weight C and insensitive band (in billions).
@@ -637,7 +668,7 @@ ROBUST_EPSILON = 5.0
 
 
 def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "priv", c: float = ROBUST_C,
-                           epsilon: float = ROBUST_EPSILON) -> DataFrame:
+                           epsilon: float = ROBUST_EPSILON, tables=None) -> DataFrame:
     """priv inflow forecast from an epsilon-insensitive line on standardised inputs.
 
     The loss on inflow in billions is flat inside the band ``epsilon`` and
@@ -649,7 +680,7 @@ def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "p
     from fundcast.plans.scenarios import competitor_factor
 
     inputs = list(INFLOW_INPUTS)
-    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir)).where(F.col("segment") == segment)
+    hist, feats = (t.where(F.col("segment") == segment) for t in tables or _inflow_tables(spark, data_dir))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         x = rows[inputs].to_numpy(float)
@@ -662,7 +693,6 @@ def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "p
     coefs = hist.dropna(subset=["inflow", *inputs]).select("origin_dt", "inflow", *inputs).groupBy("origin_dt").applyInPandas(
         fit, "origin_dt date, intercept double, " + ", ".join(f"b_{x} double" for x in inputs)
     )
-    feats = _scenario_inflow_inputs(spark, data_dir, hist).where(F.col("segment") == segment)
     scored = feats.join(coefs, ["origin_dt"])
     pred = F.col("intercept")
     for x in inputs:
@@ -673,3 +703,59 @@ def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "p
         "scenario_id", "currency", "report_dt", "segment", (pred * 1e9).alias("inflow_robust"), factor.alias("factor"),
         (base * F.coalesce(factor, F.lit(1.0)) * F.col("currency_share")).alias("inflow"),
     )
+
+
+def _option_shares(spark: SparkSession, data_dir: str, heads: DataFrame, origins) -> DataFrame:
+    """Option shares of every inflow segment, each by its own model."""
+    horizon = heads.agg(F.max("horizon_months")).first()[0]
+    hist = _until_origins(option_share_history(spark, data_dir, "mass", max(origins)), origins)
+    mass = recursive_mean(hist, ["origin_dt", "option_code"], "share", horizon).select(
+        "origin_dt", shift_month_end("origin_dt", F.col("months_ahead")).alias("report_dt"),
+        F.lit("mass").alias("segment"), "option_code", "share",
+    )
+    months = mass.select("origin_dt", "report_dt").distinct()
+    bvip = months.select("*", F.lit("bvip").alias("segment"), F.posexplode(F.array(*map(F.lit, BVIP_OPTION_SHARES))).alias("option_code", "share"))
+    fixed = mass.unionByName(bvip).join(heads.select("scenario_id", "currency", "origin_dt"), ["origin_dt"]).drop("origin_dt")
+    return fixed.unionByName(forest_option_shares(spark, data_dir)).unionByName(recursive_forest_shares(spark, data_dir))
+
+
+def new_business_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly deposit inflow per cell under every scenario.
+
+    Each inflow segment has its own model of the amount (least squares for
+    mass and bvip, a robust line for priv, a fed-back one for svip) and of
+    the option shares; svip and bvip are then added into vip and every
+    option amount is divided by predicted tenor shares.  All models know only
+    the months up to the scenario's origin.  Offered, competitor and savings
+    rates move the amounts, offered rates the shares.  Where every option or
+    tenor scores 0, recent or else equal shares are taken, so the cells of a
+    segment always add up to its inflow.  Every scenario month has all 72
+    cells, zeros included.
+    """
+    from fundcast.plans.common import scenario_heads
+
+    month = ["scenario_id", "currency", "report_dt"]
+    heads, origins = scenario_heads(spark, data_dir), _scenario_origins(spark, data_dir)
+    tables = tuple(map(cut_lineage, _inflow_tables(spark, data_dir)))
+    totals = forecast_inflow_ols(spark, data_dir, tables=tables).where(F.col("segment").isin("mass", "bvip")).select(*month, "segment", "inflow")
+    for job in (forecast_inflow_robust, forecast_inflow_arx):
+        totals = totals.unionByName(job(spark, data_dir, tables=tables).select(*month, "segment", "inflow"))
+    options = totals.select(
+        *month, "segment", F.coalesce("inflow", F.lit(0.0)).alias("total"), F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")
+    ).join(_option_shares(spark, data_dir, heads, origins), [*month, "segment", "option_code"], "left")
+    shares = _whole_shares(options, [*month, "segment"], ["share"], 4)
+    tenors = _whole_shares(_tenor_scores(spark, data_dir), [*month, "segment", "option_code"], ["share", "weight"], len(TENORS))
+    cells = allocate(shares, tenors, month)
+    return tenors.select(*month, "segment", "option_code", "tenor_days", "rate").join(
+        cells, [*month, "segment", "option_code", "tenor_days"], "left"
+    ).withColumn("inflow", F.coalesce("inflow", F.lit(0.0)))
+
+
+def _whole_shares(df: DataFrame, keys, candidates, parts: int) -> DataFrame:
+    """``share`` made to sum to 1 over ``keys``: the first of the candidate
+    columns with a positive sum, else equal ``parts``."""
+    w = Window.partitionBy(*keys)
+    share = F.lit(1.0 / parts)
+    for c in reversed(candidates):
+        share = F.when(F.sum(c).over(w) > 0, F.coalesce(F.col(c), F.lit(0.0)) / F.sum(c).over(w)).otherwise(share)
+    return df.withColumn("share", share)
