@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.functions.codes import normalise_currency
+from fundcast.functions.codes import nan_to_null, normalise_currency
 from fundcast.sources.accounts import account_panel
 from fundcast.sources.business import dedupe_contracts, inflow_tenor_shares
 from fundcast.sources.cohorts import ingest_cohort_snapshots, select_live_portfolio
@@ -59,6 +59,13 @@ def observed_rate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rates.groupBy("report_dt", normalise_currency("currency").alias("currency")).agg(F.max("value").alias(name))
 
 
+def planned_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned deposit total per book, currency and month-end; the plan set last counts."""
+    return read_table(spark, data_dir, "book_targets").groupBy("book_id", "currency", "target_dt").agg(
+        F.max(F.struct("set_at", nan_to_null("target_balance").alias("target"))).alias("_last")
+    ).select("book_id", "currency", "target_dt", F.col("_last.target").alias("target")).where("target IS NOT NULL")
+
+
 def scenario_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed scenario parameters as long rows (unreadable payloads left out)."""
     long, _ = ingest_scenarios(read_table(spark, data_dir, "scenario_inputs"))

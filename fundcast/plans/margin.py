@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fundcast.functions.codes import floor_tenor
+from fundcast.functions.codes import floor_tenor, normalise_currency
 from fundcast.functions.dates import add_months_py, as_date
 from fundcast.operators.aggregates import curve_coverage, minimum_balance
 from fundcast.operators.joins import daily_balances, match_tenor_band
@@ -178,7 +178,6 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
     and the client rate implied by the month's savings interest postings;
     income compounds daily, balance x ((1 + margin/100)^(days/365) - 1).
     """
-    from fundcast.functions.codes import normalise_currency
     from fundcast.plans.ledger import savings_interest_by_product
 
     days = F.dayofmonth(F.last_day("report_dt")).cast("double")
@@ -232,49 +231,57 @@ PRODUCT_SHARE_SCALE = 0.78
 PRODUCT_SHARE_SLOPE = 3.73
 
 
-def split_by_product(spark: SparkSession, data_dir: str, origin="2024-06-30", currency: str = "RUB", n: int = 3) -> DataFrame:
+def mean_savings_balance(versions: DataFrame, since, until) -> DataFrame:
+    """Mean day-end savings balance per currency and month from ``since`` to
+    ``until`` (month-ends): each version counts with the days of the month at
+    whose end it was valid, so no account is spread over days."""
+    day_after = F.to_date(F.col("valid_to") + F.expr("INTERVAL 1 SECOND"))
+    first = F.greatest(F.to_date("valid_from"), F.trunc(F.lit(since), "month"))
+    last = F.least(F.date_sub(day_after, 1), F.lit(until))
+    spans = versions.where(~F.col("deleted")).select(
+        normalise_currency("currency").alias("currency"), "balance", first.alias("_a"), last.alias("_b")
+    ).where("_a <= _b")
+    start = F.explode(F.sequence(F.trunc("_a", "month"), F.trunc("_b", "month"), F.expr("INTERVAL 1 MONTH")))
+    end = F.last_day("_m")
+    days = F.datediff(F.least("_b", end), F.greatest("_a", "_m")) + 1
+    return spans.select("*", start.alias("_m")).groupBy("currency", end.alias("report_dt")).agg(
+        F.sum(F.col("balance") * days / F.dayofmonth(end)).alias("total")
+    )
+
+
+def split_by_product(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Savings balance per scenario month split between two products.
 
-    The total is flat at the mean average daily savings balance of the last
-    ``n`` months to the origin; the first product's share is 0.1 + 0.78 x
-    sigmoid(3.73 x gap), gap = the scenario's savings rate less the best
+    The total of a currency is flat at its mean daily savings balance of the
+    ``n`` months to the scenario's origin; the first product's share is 0.1 +
+    0.78 x sigmoid(3.73 x gap), gap = the scenario's savings rate less the best
     plain (option 0) mass deposit rate; the second product takes the rest.
     """
-    from fundcast.functions.codes import normalise_currency
     from fundcast.functions.maths import sigmoid
     from fundcast.operators import rates as R
+    from fundcast.operators.projection import origins_of
     from fundcast.plans.common import scenario_heads, scenario_params
 
-    origin = as_date(origin)
-    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
-    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
-        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
-    )
-    start = add_months_py(origin, -n) + datetime.timedelta(days=1)
-    daily = daily_balances(accounts, versions, start, origin).withColumn("report_dt", F.last_day("day"))
-    monthly = daily.groupBy("report_dt", "account_id").agg(F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b")).groupBy(
-        "report_dt").agg(F.sum("b").alias("total"))
-    level = monthly.agg(F.avg("total").alias("total"))
-    heads = scenario_heads(spark, data_dir).where((F.col("origin_dt") == F.lit(origin)) & (F.col("currency") == currency))
-    long = scenario_params(spark, data_dir).join(heads.select("scenario_id", "currency"), ["scenario_id", "currency"], "left_semi")
-    grid = R.rate_grid(long)
-    deposit = grid.where((F.col("segment") == "mass") & (F.col("option_code") == 0)).groupBy(
-        "scenario_id", "currency", "report_dt").agg(F.max("rate").alias("deposit_rate"))
-    savings = R.scenario_wide(long).select("scenario_id", "currency", "report_dt", "savings_rate")
-    gap = savings.join(deposit, ["scenario_id", "currency", "report_dt"], "left").withColumn(
-        "gap", F.col("savings_rate") - F.col("deposit_rate"))
+    run = ["scenario_id", "currency"]
+    heads = scenario_heads(spark, data_dir)
+    origins = origins_of(heads)
+    monthly = mean_savings_balance(read_table(spark, data_dir, "balance_versions"), add_months_py(min(origins), 1 - n), max(origins))
+    used = F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: F.last_day(F.add_months("report_dt", k)))).alias("origin_dt")
+    level = monthly.select("currency", "total", used).groupBy("currency", "origin_dt").agg((F.sum("total") / n).alias("total"))
+    long = scenario_params(spark, data_dir)
+    deposit = R.rate_grid(long).where((F.col("segment") == "mass") & (F.col("option_code") == 0)).groupBy(
+        *run, "report_dt").agg(F.max("rate").alias("deposit_rate"))
+    savings = R.scenario_wide(long).select(*run, "report_dt", "savings_rate")
+    gap = savings.join(deposit, [*run, "report_dt"], "left").withColumn("gap", F.col("savings_rate") - F.col("deposit_rate"))
     share = F.lit(PRODUCT_SHARE_BASE) + F.lit(PRODUCT_SHARE_SCALE) * sigmoid(F.lit(PRODUCT_SHARE_SLOPE) * F.col("gap"))
-    # the flat total is one number
-    total = level.first()[0]
-    out = gap.withColumn("share_1", share).withColumn("total", F.lit(total).cast("double"))
-    return out.select(
-        "scenario_id", "currency", "report_dt", "gap",
+    out = gap.join(heads.select(*run, "origin_dt"), run).join(level, ["currency", "origin_dt"], "left").fillna(0.0, ["total"])
+    return out.withColumn("share_1", share).select(
+        *run, "report_dt", "gap",
         F.explode(F.array(
             F.struct(F.lit(1).alias("product_no"), F.col("share_1").alias("share")),
             F.struct(F.lit(2).alias("product_no"), (F.lit(1.0) - F.col("share_1")).alias("share")),
         )).alias("_p"), "total",
-    ).select("scenario_id", "currency", "report_dt", "gap", "_p.product_no", "_p.share", (F.col("total") * F.col("_p.share")).alias("balance"))
-
+    ).select(*run, "report_dt", "gap", "_p.product_no", "_p.share", (F.col("total") * F.col("_p.share")).alias("balance"))
 
 
 SAVINGS_CHANGE_POINTS = ("2023-07-31",)
@@ -294,7 +301,6 @@ def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", ho
     """
     import math
 
-    from fundcast.functions.codes import normalise_currency
     from fundcast.functions.dates import month_index
     from fundcast.operators.regression import gram_sums, solve_groups
 

@@ -15,6 +15,7 @@ from fundcast.plans.common import (
     ftp_curve,
     inflow_cells,
     live_portfolio,
+    planned_totals,
     scenario_heads,
     scenario_params,
 )
@@ -116,9 +117,7 @@ def funding_gap(spark: SparkSession, data_dir: str, months: int = 3) -> DataFram
     The plan set last counts.  A planned month whose opening month-end is in
     no snapshot is left out.
     """
-    plan = read_table(spark, data_dir, "book_targets").groupBy("book_id", "currency", "target_dt").agg(
-        F.max(F.struct("set_at", nan_to_null("target_balance").alias("target"))).alias("_last")
-    ).select("book_id", "currency", "target_dt", F.col("_last.target").alias("target")).where("target IS NOT NULL")
+    plan = planned_totals(spark, data_dir)
     coh = cohorts(spark, data_dir)
     live = coh.where((month_index("close_month") > month_index("report_dt")) & (F.col("balance") > 0))
     closing = month_index("close_month") == month_index("report_dt") + 1

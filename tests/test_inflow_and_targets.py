@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fundcast.operators.projection import reacting_plan
 from fundcast.operators.regression import gram_sums, insensitive_line, solve_groups
 from fundcast.plans import accounts, inflow
 from fundcast.plans.common import scenario_heads, scenario_params
+from fundcast.plans.margin import mean_savings_balance
+from fundcast.plans.scenarios import competitor_factor
 from fundcast.sources.tables import conform_table, read_table
 from fundcast.streaming import snapshot_intake
 
@@ -25,6 +29,49 @@ def test_inflow_forecasts_cover_every_scenario_month(spark, sf0001, job):
     assert rows["inflow"].notna().all() and (rows["inflow"] >= 0).all()
 
 
+def test_new_business_has_every_cell_and_keeps_segment_totals(spark, sf0001):
+    month = ["scenario_id", "currency", "report_dt"]
+    cells = inflow.new_business_forecast(spark, sf0001).toPandas()
+    heads = scenario_heads(spark, sf0001).toPandas()
+    assert len(cells) == 72 * heads["horizon_months"].sum() and not cells.duplicated([*month, "segment", "option_code", "tenor_days"]).any()
+    assert cells["inflow"].notna().all() and (cells["inflow"] >= 0).all()
+    mass = inflow.forecast_inflow_ols(spark, sf0001).where("segment = 'mass'").toPandas().set_index(month)["inflow"].sort_index()
+    parts = cells[cells["segment"] == "mass"].groupby(month)["inflow"].sum().sort_index()
+    assert np.allclose(parts, mass, rtol=1e-6, atol=1)
+
+
+def test_inflow_never_gains_from_a_better_competitor(spark):
+    gaps = spark.range(-100, 101).select((F.col("id") / 10).alias("x"))
+    for segment in ("mass", "priv", "vip"):
+        found = gaps.select("x", competitor_factor(F.lit(segment), F.col("x")).alias("f")).orderBy("x").toPandas()["f"]
+        assert (found.diff().dropna() >= -1e-4).all()
+
+
+def test_new_business_of_the_book_follows_the_forecast(spark):
+    origin, month = date(2024, 6, 30), date(2024, 7, 31)
+    runs = spark.createDataFrame([("low", "RUB", origin), ("high", "RUB", origin)], "scenario_id string, currency string, origin_dt date")
+    rows = [(s, "RUB", month, "priv", 3, 365, x) for s, x in (("low", 100.0), ("high", 300.0))]
+    forecast = spark.createDataFrame(rows, "scenario_id string, currency string, report_dt date, segment string, option_code int, tenor_days int, inflow double")
+    cells = spark.createDataFrame([(origin, 1000.0), (date(2023, 6, 30), 9000.0)], "report_dt date, inflow double")
+    book = spark.createDataFrame(
+        [(origin, "RUB", 50.0, 50.0, origin, 1, 3, 2)],
+        "report_dt date, currency string, balance double, initial_balance double, open_month date, segment_code int, option_code int, size_bucket int",
+    )
+    plan = reacting_plan(forecast, cells, book, runs, [origin]).toPandas()
+    # the book opened 50 of the year's inflow of 1000, all of it in one size bucket
+    assert dict(zip(plan["scenario_id"], plan["amount"])) == {"low": 5.0, "high": 15.0} and set(plan["size_bucket"]) == {2}
+
+
+def test_mean_savings_balance_counts_day_ends(spark):
+    versions = spark.sql("""SELECT * FROM VALUES
+        ('RUR', 300.0D, false, timestamp'2024-06-11 09:00:00', timestamp'2024-06-20 11:59:59'),
+        ('RUB', 600.0D, false, timestamp'2024-06-20 12:00:00', timestamp'5999-12-31 23:59:59'),
+        ('RUB', 999.0D, true, timestamp'2024-06-01 00:00:00', timestamp'5999-12-31 23:59:59')
+        AS t(currency, balance, deleted, valid_from, valid_to)""")
+    found = {r["report_dt"]: r["total"] for r in mean_savings_balance(versions, date(2024, 5, 31), date(2024, 7, 31)).collect()}
+    assert found == {date(2024, 6, 30): pytest.approx((9 * 300 + 11 * 600) / 30), date(2024, 7, 31): pytest.approx(600)}
+
+
 def test_insensitive_line_recovers_a_plane_and_ignores_the_band():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 2))
