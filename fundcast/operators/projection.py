@@ -46,7 +46,8 @@ STATE = (
 FLOW_CELL = ("segment_code", "option_code", "tenor_days")
 LOG = logging.getLogger(__name__)
 # Outflow recapture: when a run's monthly run-off is below the limit, this
-# share of it comes back as new business.
+# share of it comes back as new business.  The limit suits a bank's whole book;
+# pass one for smaller books.
 RECAPTURE_LIMIT = -2e10
 RECAPTURE_SHARE = 0.95
 # Rate given to a renewal when the renewable share is negligible.
@@ -207,7 +208,7 @@ def _flows(rows: DataFrame) -> DataFrame:
 
 
 def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: DataFrame,
-         plan: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+         plan: DataFrame, targets: DataFrame | None = None, recapture_limit: float = RECAPTURE_LIMIT) -> DataFrame:
     """All rows of forecast month ``m`` (1-based) for every run.
 
     ``grid``: (scenario_id, currency, report_dt, segment, option_code,
@@ -299,19 +300,19 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
         "report_dt", "months_ahead", F.lit(None).cast("double").alias("closed"), F.lit(0.0).alias("runoff"),
         F.lit(0.0).alias("interest"),
     )
-    new = _recapture(new, aged)
+    new = _recapture(new, aged, recapture_limit)
     if targets is not None and m == 1:
         new = _calibrate(new, aged.unionByName(renewed), targets)
     return aged.unionByName(renewed).unionByName(new).unionByName(closing)
 
 
-def _recapture(new: DataFrame, aged: DataFrame) -> DataFrame:
-    """Add back a share of a large monthly outflow to new business, in
+def _recapture(new: DataFrame, aged: DataFrame, limit: float) -> DataFrame:
+    """Add back a share of a monthly outflow beyond ``limit`` to new business, in
     proportion to each new cohort's balance.  Balance changes, principal
     does not."""
     out = aged.groupBy(*RUN).agg(F.sum("runoff").alias("_out"))
     tot = new.groupBy(*RUN).agg(F.sum("balance").alias("_new"))
-    extra = F.when(F.col("_out") < RECAPTURE_LIMIT, -F.col("_out") * RECAPTURE_SHARE * F.try_divide(F.col("balance"), F.col("_new")))
+    extra = F.when(F.col("_out") < limit, -F.col("_out") * RECAPTURE_SHARE * F.try_divide(F.col("balance"), F.col("_new")))
     return new.join(F.broadcast(out), list(RUN), "left").join(F.broadcast(tot), list(RUN), "left").withColumn(
         "balance", F.col("balance") + F.coalesce(extra, F.lit(0.0))
     ).drop("_out", "_new")
@@ -332,7 +333,7 @@ def _calibrate(new: DataFrame, others: DataFrame, targets: DataFrame) -> DataFra
 
 
 def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, ratios: DataFrame, plan: DataFrame,
-                      horizon: int, targets: DataFrame | None = None) -> DataFrame:
+                      horizon: int, targets: DataFrame | None = None, recapture_limit: float = RECAPTURE_LIMIT) -> DataFrame:
     """Roll the state forward ``horizon`` months; flows per run, month and cell.
 
     One checkpoint per month: the month's rows are materialised in the
@@ -352,7 +353,7 @@ def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, rati
         # only this month's rates and plan take part
         due = F.col("report_dt").isin([add_months_py(o, m) for o in origins])
         month_plan = plan.where(due) if "report_dt" in plan.columns else plan
-        rows = cut_lineage(step(state, m, grid.where(due), params, ratios, month_plan, targets).withColumn(
+        rows = cut_lineage(step(state, m, grid.where(due), params, ratios, month_plan, targets, recapture_limit).withColumn(
             "tenor_days", bucket_tenor(F.col("period") - 1)
         ).coalesce(parts))
         if LOG.isEnabledFor(logging.DEBUG):

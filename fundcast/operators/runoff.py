@@ -357,26 +357,3 @@ def _region_scoring() -> F.Column:
             x = F.when(F.col(f"cut{i}_col") == c, src.cast("double")).otherwise(x)
         region = region + F.coalesce(x >= F.col(f"cut{i}_value"), F.lit(False)).cast("int") * (1 << (i - 1))
     return region
-
-
-def brute_force_cut(y: np.ndarray, X: np.ndarray, w: np.ndarray, col: np.ndarray, candidates) -> tuple[float, float]:
-    """Best single cut by refitting on every candidate (for checking the
-    binned search on small inputs): returns (cut, total SSE)."""
-    best = (None, np.inf)
-    for c in candidates:
-        total = 0.0
-        ok = True
-        for mask in (col < c, col >= c):
-            if mask.sum() == 0:
-                continue
-            Xm, ym, wm = X[mask], y[mask], w[mask]
-            g = Xm.T @ (Xm * wm[:, None])
-            h = Xm.T @ (wm * ym)
-            beta, sse = solve(g, h, float(ym @ (wm * ym)))
-            if beta is None:
-                ok = False
-                break
-            total += sse
-        if ok and (best[0] is None or total < best[1] - 1e-12 * max(1.0, abs(best[1]))):
-            best = (c, total)
-    return best

@@ -178,12 +178,6 @@ def seasonal_profile(df: DataFrame, keys, date_col: str, col: str, period: int =
     )
 
 
-def dedupe(df: DataFrame, keys, order: list[Column]) -> DataFrame:
-    """One row per key: the first by the given order (an order is required)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def period_end_volumes(df: DataFrame, keys, date_col: str, avg_col: str) -> DataFrame:
     """End value = average + half the change from the previous row; the first
     row borrows the second row's change, a single row keeps its average."""
@@ -220,13 +214,3 @@ def top_periods(df: DataFrame, keys, value_col: str, k: int, date_col: str = "re
     """The ``k`` rows with the largest value per series (ties to the later date)."""
     w = Window.partitionBy(*keys).orderBy(F.col(value_col).desc(), F.col(date_col).desc())
     return df.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
-
-
-def lag_exact_month(df: DataFrame, keys, date_col: str, col: str, months: int = 1, out: str | None = None) -> DataFrame:
-    """Value of ``col`` exactly ``months`` calendar months earlier, else null.
-
-    Uses a range frame on the month index, so a missing month gives null
-    instead of the row before the gap (plain ``lag`` would).
-    """
-    w = Window.partitionBy(*keys).orderBy(month_index(date_col)).rangeBetween(-months, -months)
-    return df.withColumn(out or f"{col}_prev", F.first(col).over(w))

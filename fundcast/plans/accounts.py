@@ -275,7 +275,7 @@ def forecast_current_total(spark: SparkSession, data_dir: str, origin=DEFAULT_OR
 def split_by_segment(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12, n: int = 3) -> DataFrame:
     """The total current-account forecast split by segment: priv and vip
     keep the mean of their last ``n`` monthly shares of the total, mass
-    takes the remainder."""
+    takes the remainder; a segment without history has share 0."""
     origin = as_date(origin)
     hist = panel(spark, data_dir).where(F.col("report_dt") <= F.lit(origin)).groupBy("report_dt", "segment_code").agg(
         F.sum("balance").alias("balance")
@@ -292,4 +292,5 @@ def split_by_segment(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
     shares = kept.unionByName(mass)
     total = forecast_current_total(spark, data_dir, origin, horizon)
     per_segment = total.select("*", F.explode(F.array(*[F.lit(s) for s in (0, 1, 2)])).alias("segment_code"))
-    return per_segment.join(F.broadcast(shares), ["segment_code"], "left").select("report_dt", "months_ahead", F.col("segment_code").cast("int"), "share", (F.col("forecast") * F.col("share")).alias("forecast"))
+    return per_segment.join(F.broadcast(shares), ["segment_code"], "left").fillna(0.0, ["share"]).select(
+        "report_dt", "months_ahead", F.col("segment_code").cast("int"), "share", (F.col("forecast") * F.col("share")).alias("forecast"))

@@ -98,46 +98,49 @@ def daily_transfer_rate(spark: SparkSession, data_dir: str, start=None, end=None
     )
 
 
-def deposit_margin(spark: SparkSession, data_dir: str, currency: str = "RUB") -> DataFrame:
-    """Monthly margin of the deposit cohorts against the price of funds at
-    their origination.
-
-    Each cohort takes the FTP_DEP curve of its open month (capped at the
-    curve's last month) at the largest tenor not longer than its term, and
-    the option spread of that month (missing counts 0).  margin = ftp x
-    (1 - reserve/100) - insurance - option spread - cohort rate; income =
-    balance x margin/100 x days in month / 365.  Balance without a transfer
-    price is reported separately.
+def last_priced() -> F.Column:
+    """Month in which a cohort's rate was last set: a renewed cohort's term
+    before its close month, else the open month."""
+    renewal = F.last_day(F.add_months("close_month", 1 - F.col("period")))
+    renewed = (F.col("quality_flag") % 2 == 1) & (renewal <= F.col("report_dt"))
+    return F.when(renewed, F.greatest(renewal, F.col("open_month"))).otherwise(F.col("open_month"))
+
+
+def deposit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly margin of the deposit cohorts against the price of funds when
+    their rate was set.
+
+    Each cohort takes its currency's FTP_DEP curve of the month it was last
+    priced (capped at the curve's last month) at the largest tenor not longer
+    than its term, and the option spread of that month (missing counts 0).
+    margin = ftp x (1 - reserve/100) - insurance - option spread - cohort rate;
+    income = balance x margin/100 x days in month / 365.  Balance without a
+    transfer price is reported separately.
     """
-    c = fill_period(cohorts(spark, data_dir)).where(F.col("currency") == currency).withColumn(
-        "option_code", F.coalesce("option_code", F.lit(0))
-    ).withColumn("tenor_days", F.coalesce(floor_tenor(F.col("period") - 1), F.lit(90)))
-    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP", currency).select(
-        F.col("report_dt").alias("price_month"), "tenor_days", F.col("value").alias("ftp")
+    cell = ["report_dt", "currency", "segment_code", "option_code", "tenor_days"]
+    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP").select(
+        "currency", F.col("report_dt").alias("price_month"), "tenor_days", F.col("value").alias("ftp")
     )
-    # one value: the curve's last month, where later openings are priced
+    # one value: the curve's last month, where later prices are taken from
     curve_end = curve.agg(F.max("price_month")).first()[0]
-    c = c.withColumn("price_month", F.least(F.col("open_month"), F.lit(curve_end)))
-    spreads = _option_spreads(spark, data_dir)
-    priced = c.join(F.broadcast(curve), ["price_month", "tenor_days"], "left").join(
-        F.broadcast(spreads),
-        (c["option_code"] == spreads["option_code"]) & (c["tenor_days"] == spreads["tenor_days"])
-        & (F.trunc(c["open_month"], "month") == spreads["spread_month"]),
-        "left",
-    ).drop(spreads["option_code"]).drop(spreads["tenor_days"])
+    c = fill_period(cohorts(spark, data_dir)).withColumn("option_code", F.coalesce("option_code", F.lit(0))).withColumn(
+        "tenor_days", F.coalesce(floor_tenor(F.col("period") - 1), F.lit(90))
+    ).withColumn("spread_month", F.trunc(last_priced(), "month")).withColumn("price_month", F.least(last_priced(), F.lit(curve_end)))
+    priced = c.join(F.broadcast(curve), ["currency", "price_month", "tenor_days"], "left").join(
+        F.broadcast(_option_spreads(spark, data_dir)), ["spread_month", "option_code", "tenor_days"], "left"
+    )
     margin = (
         F.col("ftp") * (1 - RESERVE_PERCENT / 100.0) - INSURANCE_POINTS
         - F.coalesce(F.col("option_spread"), F.lit(0.0)) - F.col("rate")
     )
     income = F.col("balance") * margin / 100.0 * F.dayofmonth("report_dt") / 365.0
     rows = priced.withColumn("margin", margin).withColumn("income", income)
-    out = rows.groupBy("report_dt", "segment_code", "option_code", "tenor_days").agg(
+    out = rows.groupBy(*cell).agg(
         F.sum("balance").alias("balance"),
         F.try_divide(F.sum(F.col("balance") * F.col("margin")), F.sum(F.when(F.col("margin").isNotNull(), F.col("balance")))).alias("margin"),
         F.sum("income").alias("income"),
     )
-    unpriced = curve_coverage(rows, by=("report_dt", "segment_code", "option_code", "tenor_days"))
-    return out.join(unpriced, ["report_dt", "segment_code", "option_code", "tenor_days"], "left")
+    return out.join(curve_coverage(rows, by=cell), cell, "left")
 
 
 def _versions_span(versions: DataFrame, start, end) -> tuple:

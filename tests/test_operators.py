@@ -161,6 +161,16 @@ def test_simple_wls_matches_numpy(spark):
         assert fit[g].rows == 200
 
 
+def brute_force_cut(y, X, w, col, candidates) -> float:
+    """The candidate with the least squared error when both sides are fitted anew."""
+    def error(mask):
+        root = np.sqrt(w[mask])
+        beta = np.linalg.lstsq(X[mask] * root[:, None], y[mask] * root, rcond=None)[0]
+        return (((y[mask] - X[mask] @ beta) * root) ** 2).sum()
+
+    return min(candidates, key=lambda c: error(col < c) + error(col >= c))
+
+
 def test_threshold_search_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     rows = []
@@ -184,8 +194,7 @@ def test_threshold_search_matches_brute_force(spark):
     y = np.array([r[2] for r in rows])
     w = np.array([r[3] for r in rows])
     X = np.column_stack([np.ones(len(rows)), [r[4] for r in rows], [r[5] for r in rows], [r[6] for r in rows]])
-    best_cut, _ = RO.brute_force_cut(y - np.average(y, weights=w), X - np.r_[0, np.average(X[:, 1:], axis=0, weights=w)], w,
-                                     X[:, 1], candidates)
+    best_cut = brute_force_cut(y, X, w, X[:, 1], candidates)
     assert cut == pytest.approx(best_cut)
     # scoring puts each row in its side of the cut and clips at zero for option 0
     scored = RO.score_runoff(df.withColumn("irregular", F.lit(False)), fitted)
