@@ -25,8 +25,6 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 SEQUENCE = 2048
 END_ID = 1
 K1, B = 1.2, 0.75
-# Terms found in a larger share of a shard say nothing about closeness.
-COMMON_SHARE = 0.1
 # A shard ends at so many documents or tokens, whichever comes first.
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
 CACHED_WORDS = 1_000_000
@@ -108,31 +106,39 @@ def _word_tokens(definition: str) -> WordTokens:
 
 
 class Bm25Index:
-    """Inverted index of token arrays, with the BM25 weight of each posting."""
+    """Inverted index of whole documents, given as token arrays, with the BM25 weight of each posting.
+
+    Terms that many documents share are kept as rows of a table, which are
+    quicker to add up than long lists of postings.
+    """
 
     def __init__(self, docs: list[np.ndarray]) -> None:
         self.size = len(docs)
         lengths = np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(self.size), lengths)
-        keys, counts = np.unique(np.concatenate(docs).astype(np.int64) * self.size + owner, return_counts=True)
-        terms, self.owners = np.divmod(keys, self.size)
+        counted = [np.unique(d, return_counts=True) for d in docs]
+        self.terms = [terms for terms, _ in counted]
+        terms = np.concatenate(self.terms)
+        order = np.argsort(terms, kind="stable")
+        self.owners = np.repeat(np.arange(self.size), [len(t) for t in self.terms])[order]
+        terms, counts = terms[order], np.concatenate([c for _, c in counted])[order]
         found = np.bincount(terms)
-        useful = found <= max(COMMON_SHARE * self.size, 2)
-        kept = useful[terms]
-        terms, self.owners, counts = terms[kept], self.owners[kept], counts[kept]
-        idf = np.log1p((self.size - found + 0.5) / (found + 0.5))[terms]
-        self.weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owners] / lengths.mean()))
-        self.starts = np.searchsorted(terms, np.arange(len(found) + 1))
-        order = np.argsort(self.owners.astype(np.uint16), kind="stable")
-        self.terms_by_doc = terms[order]
-        self.doc_starts = np.searchsorted(self.owners[order], np.arange(self.size + 1))
+        idf = np.log1p((self.size - found + 0.5) / (found + 0.5))
+        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owners] / lengths.mean()))
+        self.weights = weights
+        self.starts = np.cumsum(found) - found
+        common = found * 4 > self.size
+        self.sizes = np.where(common, 0, found)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.table = np.zeros((int(common.sum()), self.size))
+        held = common[terms]
+        self.table[self.row[terms[held]], self.owners[held]] = weights[held]
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 score of every document for the terms of one of them."""
-        terms = self.terms_by_doc[self.doc_starts[doc] : self.doc_starts[doc + 1]]
-        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        terms = self.terms[doc]
+        starts, sizes, rows = self.starts[terms], self.sizes[terms], self.row[terms]
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.owners[at], self.weights[at], minlength=self.size)
+        return np.bincount(self.owners[at], self.weights[at], minlength=self.size) + self.table[rows[rows >= 0]].sum(0)
 
 
 def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE) -> Iterator[tuple[int, int, int, bool]]:
@@ -140,7 +146,7 @@ def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE) -> Itera
 
     ``room`` is what the sequence left open by the previous shard still takes.
     """
-    index = Bm25Index([ids[-size:] for ids in docs])
+    index = Bm25Index(docs)
     waiting = np.array([len(ids) for ids in docs])
     left, doc = int(waiting.sum()), 0
     while left:

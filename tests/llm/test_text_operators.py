@@ -209,12 +209,22 @@ def test_index_scores_equal_the_formula():
             score = 0.0
             for term in set(docs[seed].tolist()):
                 found, count = sum(term in d for d in docs), int((doc == term).sum())
-                if found <= 4:
-                    weight = count + packing.K1 * (1 - packing.B + packing.B * len(doc) / mean)
-                    score += np.log1p((40 - found + 0.5) / (found + 0.5)) * count * (packing.K1 + 1) / weight
+                weight = count + packing.K1 * (1 - packing.B + packing.B * len(doc) / mean)
+                score += np.log1p((40 - found + 0.5) / (found + 0.5)) * count * (packing.K1 + 1) / weight
             assert index.scores(seed)[i] == pytest.approx(score)
 
 
+def test_copies_and_early_matches_are_neighbours():
+    rng = np.random.default_rng(1)
+    topic, others = np.arange(1000, 1100), [rng.integers(0, 900, 100) for _ in range(30)]
+    # Half of the documents are copies; one long document has the topic only at its start.
+    copies = packing.Bm25Index([*others, *[topic] * 30])
+    assert (copies.scores(59)[30:] > copies.scores(59)[:30].max()).all()
+    long = np.concatenate([topic, rng.integers(0, 900, 3000)])
+    pieces = list(packing.pack_shard([topic, *others, long], 0, 2048))
+    assert [doc for doc, *_ in pieces[:2]] == [0, 31]
+
+
 def test_licences_are_found_whole_and_with_small_changes(spark):
     rng = random.Random(6)
     notice = license_scan.TEMPLATES["mit-notice"]
