@@ -1,17 +1,23 @@
 """Packing of documents into training sequences with lexically close neighbours.
 
-Every partition is packed in shards of bounded size.  A shard's documents are
-tokenised and put into an inverted index with BM25 weights; each sequence
-starts with a seed document and is filled, greedily, with the unused
+Documents are tokenised and sorted by a lexical key, so that close ones come
+to stand side by side wherever they were stored; the sorted row is packed in
+shards of bounded size.  A shard's documents are put into an inverted index
+with BM25 weights, whose term frequencies are those of all documents.  Each
+sequence starts with a seed document and is filled, greedily, with the unused
 documents that the index ranks closest to it.  The last one is cut where the
-sequence ends and its rest is the next seed.  No text moves between tasks, so
-documents stay near those they were stored with.
+sequence ends and its rest is the next seed.
+
+The key is made of MinHash values, rare terms being likelier to be chosen than
+common ones.  Documents that share the first value are told apart by the next
+ones and at last by their place, so a large group spreads over many tasks.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -22,11 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from fundcast.session import cut_lineage
+
 SEQUENCE = 2048
 END_ID = 1
 K1, B = 1.2, 0.75
 # A shard ends at so many documents or tokens, whichever comes first.
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
+# Three values of a vocabulary of up to two million fit in one number.
+KEY_VALUES = 3
 CACHED_WORDS = 1_000_000
 # Marks that never belong to the letters before them.
 MARKS = ".,;:!?)#$%&*"
@@ -105,14 +115,52 @@ def _word_tokens(definition: str) -> WordTokens:
     return WordTokens(definition)
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """What is known of all documents: the weight of each term and the mean length."""
+
+    idf: np.ndarray
+    mean_length: float
+    # Order of the terms for each value of the lexical key.
+    ranks: np.ndarray
+
+    @classmethod
+    def of(cls, found: np.ndarray, size: int, mean_length: float) -> Corpus:
+        """``found``: in how many of the ``size`` documents each term is."""
+        idf = np.log1p((size - found + 0.5) / (found + 0.5))
+        # A term of one document brings it near no other.
+        chance = np.where(found > 1, idf, 1e-9)
+        drawn = np.random.default_rng(0).exponential(size=(KEY_VALUES, len(found))) / chance
+        return cls(idf, mean_length, drawn.argsort(1).argsort(1))
+
+    def keys(self, docs: list[np.ndarray]) -> np.ndarray:
+        """Lexical key of each document; none may be without tokens."""
+        ids = np.concatenate(docs)
+        starts = np.cumsum([0, *map(len, docs[:-1])])
+        key = np.zeros(len(docs), np.int64)
+        for ranks in self.ranks:
+            key = key * len(ranks) + np.minimum.reduceat(ranks[ids], starts)
+        return key
+
+
+def document_counts(docs: Iterator[np.ndarray], size: int) -> np.ndarray:
+    """In how many documents each of ``size`` terms is."""
+    found, last = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for ids in docs:
+        at = np.arange(len(ids))
+        last[ids] = at
+        found[ids[last[ids] == at]] += 1
+    return found
+
+
 class Bm25Index:
     """Inverted index of whole documents, given as token arrays, with the BM25 weight of each posting.
 
-    Terms that many documents share are kept as rows of a table, which are
+    Without a ``corpus`` the documents are all there are.  Terms that many documents share are kept as rows of a table, which are
     quicker to add up than long lists of postings.
     """
 
-    def __init__(self, docs: list[np.ndarray]) -> None:
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None) -> None:
         self.size = len(docs)
         lengths = np.array([len(d) for d in docs])
         counted = [np.unique(d, return_counts=True) for d in docs]
@@ -122,16 +170,16 @@ class Bm25Index:
         self.owners = np.repeat(np.arange(self.size), [len(t) for t in self.terms])[order]
         terms, counts = terms[order], np.concatenate([c for _, c in counted])[order]
         found = np.bincount(terms)
-        idf = np.log1p((self.size - found + 0.5) / (found + 0.5))
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.owners] / lengths.mean()))
-        self.weights = weights
+        corpus = corpus or Corpus.of(found, self.size, lengths.mean())
+        relative = lengths[self.owners] / corpus.mean_length
+        self.weights = corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))
         self.starts = np.cumsum(found) - found
         common = found * 4 > self.size
         self.sizes = np.where(common, 0, found)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.table = np.zeros((int(common.sum()), self.size))
         held = common[terms]
-        self.table[self.row[terms[held]], self.owners[held]] = weights[held]
+        self.table[self.row[terms[held]], self.owners[held]] = self.weights[held]
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 score of every document for the terms of one of them."""
@@ -141,12 +189,13 @@ class Bm25Index:
         return np.bincount(self.owners[at], self.weights[at], minlength=self.size) + self.table[rows[rows >= 0]].sum(0)
 
 
-def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE) -> Iterator[tuple[int, int, int, bool]]:
+def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE,
+               corpus: Corpus | None = None) -> Iterator[tuple[int, int, int, bool]]:
     """Pieces (document, start, length, opens a sequence) in order of sequences.
 
     ``room`` is what the sequence left open by the previous shard still takes.
     """
-    index = Bm25Index(docs)
+    index = Bm25Index(docs, corpus)
     waiting = np.array([len(ids) for ids in docs])
     left, doc = int(waiting.sum()), 0
     while left:
@@ -164,22 +213,24 @@ def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE) -> Itera
             doc = int(np.where(waiting > 0, scores, -1.0).argmax())
 
 
-def _shards(batches: Iterator[pd.DataFrame], tokens: WordTokens) -> Iterator[tuple[list, list[np.ndarray]]]:
-    names: list = []
-    docs: list[np.ndarray] = []
+def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:
+    """Names, places and tokens of neighbouring documents, by place."""
+    rows: list[tuple] = []
     size = 0
+
+    def shard() -> tuple[list, list[int], list[np.ndarray]]:
+        names, places, docs = zip(*sorted(rows, key=lambda r: r[1]))
+        return list(names), list(places), list(docs)
+
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            part = batch.iloc[start : start + 256]
-            for name, ids in zip(part["id"], tokens.encode(part["text"].tolist())):
-                names.append(name)
-                docs.append(ids)
-                size += len(ids)
-                if len(docs) >= SHARD_DOCS or size >= SHARD_TOKENS:
-                    yield names, docs
-                    names, docs, size = [], [], 0
-    if docs:
-        yield names, docs
+        for name, place, ids in zip(batch["id"], batch["place"], batch["ids"]):
+            rows.append((name, place, np.frombuffer(ids, kind)))
+            size += len(rows[-1][2])
+            if len(rows) >= SHARD_DOCS or size >= SHARD_TOKENS:
+                yield shard()
+                rows, size = [], 0
+    if rows:
+        yield shard()
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,25 +243,68 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     room left.  Null and empty texts are their end mark alone; repeated rows
     are packed each for itself; an empty table gives no pieces.
 
+    A sequence's number is the place of its first token among those of all
+    documents in the order of ``docs``, so numbers grow but have gaps.
+
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names; it is read on the driver.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text_of_file = file.read()
+    terms = max(Tokenizer.from_str(text_of_file).get_vocab(with_added_tokens=True).values()) + 1
+    kind = "<u2" if terms <= 1 << 16 else "<u4"
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(text_of_file)
+
+    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens, part, before = _word_tokens(definition.value), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                rows = batch.iloc[start : start + 256]
+                found = tokens.encode(rows["text"].tolist())
+                ends = before + np.cumsum([len(ids) for ids in found])
+                yield pd.DataFrame({
+                    "id": rows["id"].array, "part": part, "before": [before, *ends[:-1]], "n": [len(ids) for ids in found],
+                    "ids": [ids.astype(kind).tobytes() for ids in found],
+                })
+                before = int(ends[-1])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = document_counts((np.frombuffer(ids, kind) for batch in batches for ids in batch["ids"]), terms)
+        yield pd.DataFrame({"term": np.flatnonzero(found), "docs": found[found > 0]})
+
+    chosen = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
+    id_type = chosen.schema["id"].dataType.simpleString()
+    tokenised = cut_lineage(chosen.mapInPandas(tokenise, f"id {id_type}, part long, before long, n long, ids binary"))
+    parts = tokenised.groupBy("part").agg(F.sum("n").alias("n"), F.count("*").alias("docs")).orderBy("part").collect()
+    # As many rows as the vocabulary has terms.
+    counts = tokenised.select("ids").mapInPandas(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
+    found = np.zeros(terms, np.int64)
+    found[counts["term"].to_numpy(int)] = counts["docs"]
+    size = sum(r["docs"] for r in parts)
+    corpus = context.broadcast(Corpus.of(found, size, sum(r["n"] for r in parts) / max(size, 1)))
+    starts = dict(zip((r["part"] for r in parts), np.cumsum([0, *(r["n"] for r in parts)]).tolist()))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({
+                    "key": corpus.value.keys([np.frombuffer(ids, kind) for ids in batch["ids"]]),
+                    "place": batch["part"].map(starts) + batch["before"], "id": batch["id"], "ids": batch["ids"],
+                })
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequence = (TaskContext.get().partitionId() << 40) - 1
-        room = 0
-        for names, shard in _shards(batches, _word_tokens(definition.value)):
+        sequence = room = 0
+        for names, places, shard in _shards(batches, kind):
             rows = []
-            for doc, start, length, opens in pack_shard(shard, room):
+            for doc, start, length, opens in pack_shard(shard, room, corpus=corpus.value):
                 if opens:
-                    sequence, room = sequence + 1, SEQUENCE
+                    sequence, room = places[doc] + start, SEQUENCE
                 rows.append((names[doc], start, length, len(shard[doc]), sequence, SEQUENCE - room,
-                             shard[doc][start : start + length].tobytes()))
+                             shard[doc][start : start + length].astype("<u4").tobytes()))
                 room -= length
             yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    chosen = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    return chosen.mapInPandas(pack_partition, SCHEMA.format(id_type=chosen.schema["id"].dataType.simpleString()))
+    placed = tokenised.mapInPandas(place, f"key long, place long, id {id_type}, ids binary").orderBy("key", "place")
+    return placed.select("id", "place", "ids").mapInPandas(pack_partition, SCHEMA.format(id_type=id_type))

@@ -199,6 +199,20 @@ def test_packing_is_an_exact_round_trip(docs):
         assert texts[p["id"]][p["start"] : p["start"] + p["length"]].tobytes() == p["ids"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_close_documents_meet_from_anywhere(spark):
+    rng = random.Random(8)
+    words = [[_word(rng) + _word(rng) for _ in range(60)] for _ in range(40)]
+    # Topic i % 40: documents of a topic are stored far from each other.
+    rows = [(i, " ".join(rng.choices(words[i % 40], k=150)), "", "", "") for i in range(800)]
+    pieces = packing.pack(spark.createDataFrame(rows, SCHEMA).repartition(8)).collect()
+    topics = {}
+    for p in pieces:
+        topics.setdefault(p["sequence_id"], []).append(p["id"] % 40)
+    same = sum(max(Counter(t).values()) for t in topics.values())
+    assert same > 0.6 * len(pieces)
+
+
 def test_index_scores_equal_the_formula():
     rng = np.random.default_rng(0)
     docs = [rng.integers(0, 500, rng.integers(5, 60)) for _ in range(40)]
