@@ -38,8 +38,8 @@ def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of 2048 tokens, with their token ids."""
-    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+    """Pieces of the documents in sequences of 2048 tokens, numbered along the mixture, with their token ids."""
+    return packing.pack(docs, stored=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

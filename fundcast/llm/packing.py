@@ -16,6 +16,7 @@ ones and at last by their place, so a large group spreads over many tasks.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -233,7 +234,13 @@ def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list,
         yield shard()
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def _in_written_order(path: str) -> list[str | int]:
+    """Sorting key of a file: numbers in its name count as numbers."""
+    return [int(x) if i % 2 else x for i, x in enumerate(re.split(r"([0-9]+)", path))]
+
+
+def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text: str = "text",
+         stored: bool = False) -> DataFrame:
     """Pieces of documents and their place in sequences of up to 2048 tokens.
 
     Returns per piece: ``id``; ``start`` and ``length`` in the document's ids;
@@ -244,7 +251,9 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     are packed each for itself; an empty table gives no pieces.
 
     A sequence's number is the place of its first token among those of all
-    documents in the order of ``docs``, so numbers grow but have gaps.
+    documents in the order of ``docs``, so numbers grow but have gaps.  With
+    ``stored``, for ``docs`` read from Parquet files, that is the order in which
+    they were written: by file name and row.  Spark reads large files first.
 
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names; it is read on the driver.
@@ -258,40 +267,49 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     definition = context.broadcast(text_of_file)
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part, before = _word_tokens(definition.value), TaskContext.get().partitionId(), 0
+        tokens, task = _word_tokens(definition.value), TaskContext.get().partitionId()
+        file, first, before = None, 0, 0
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.iloc[start : start + 256]
                 found = tokens.encode(rows["text"].tolist())
-                ends = before + np.cumsum([len(ids) for ids in found])
-                yield pd.DataFrame({
-                    "id": rows["id"].array, "part": part, "before": [before, *ends[:-1]], "n": [len(ids) for ids in found],
-                    "ids": [ids.astype(kind).tobytes() for ids in found],
-                })
-                before = int(ends[-1])
+                at = []
+                for path, row, ids in zip(rows["file"], rows["row"], found):
+                    if path != file:
+                        file, first, before = path, row, 0
+                    at.append((files.get(path, task), first, before, len(ids)))
+                    before += len(ids)
+                out = pd.DataFrame(at, columns=["part", "first", "before", "n"])
+                yield out.assign(id=rows["id"].array, ids=[ids.astype(kind).tobytes() for ids in found])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = document_counts((np.frombuffer(ids, kind) for batch in batches for ids in batch["ids"]), terms)
         yield pd.DataFrame({"term": np.flatnonzero(found), "docs": found[found > 0]})
 
-    chosen = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
+    file, row = (F.col("_metadata.file_path"), F.col("_metadata.row_index")) if stored else (F.lit(""), F.lit(0))
+    paths = [r[0] for r in docs.select(file).distinct().collect()] if stored else []
+    files = {path: i for i, path in enumerate(sorted(paths, key=_in_written_order))}
+    chosen = docs.select(
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"), file.alias("file"), row.alias("row")
+    )
     id_type = chosen.schema["id"].dataType.simpleString()
-    tokenised = cut_lineage(chosen.mapInPandas(tokenise, f"id {id_type}, part long, before long, n long, ids binary"))
-    parts = tokenised.groupBy("part").agg(F.sum("n").alias("n"), F.count("*").alias("docs")).orderBy("part").collect()
+    tokenised = cut_lineage(chosen.mapInPandas(tokenise, f"part long, first long, before long, n long, id {id_type}, ids binary"))
+    # One row for each stretch of a file, or each partition, that a task has read.
+    parts = tokenised.groupBy("part", "first").agg(F.sum("n").alias("n"), F.count("*").alias("docs")).orderBy("part", "first").collect()
     # As many rows as the vocabulary has terms.
     counts = tokenised.select("ids").mapInPandas(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
     found = np.zeros(terms, np.int64)
     found[counts["term"].to_numpy(int)] = counts["docs"]
     size = sum(r["docs"] for r in parts)
     corpus = context.broadcast(Corpus.of(found, size, sum(r["n"] for r in parts) / max(size, 1)))
-    starts = dict(zip((r["part"] for r in parts), np.cumsum([0, *(r["n"] for r in parts)]).tolist()))
+    starts = dict(zip(((r["part"], r["first"]) for r in parts), np.cumsum([0, *(r["n"] for r in parts)]).tolist()))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 yield pd.DataFrame({
                     "key": corpus.value.keys([np.frombuffer(ids, kind) for ids in batch["ids"]]),
-                    "place": batch["part"].map(starts) + batch["before"], "id": batch["id"], "ids": batch["ids"],
+                    "place": [starts[at] for at in zip(batch["part"], batch["first"])] + batch["before"], "id": batch["id"], "ids": batch["ids"],
                 })
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

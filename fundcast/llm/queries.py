@@ -29,7 +29,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, with the CRC-32 of their ids."""
-    pieces = packing.pack(_table(spark, data_dir, "documents"))
+    pieces = packing.pack(_table(spark, data_dir, "documents"), stored=True)
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

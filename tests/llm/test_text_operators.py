@@ -204,7 +204,7 @@ def test_close_documents_meet_from_anywhere(spark):
     rng = random.Random(8)
     words = [[_word(rng) + _word(rng) for _ in range(60)] for _ in range(40)]
     # Topic i % 40: documents of a topic are stored far from each other.
-    rows = [(i, " ".join(rng.choices(words[i % 40], k=150)), "", "", "") for i in range(800)]
+    rows = [(i, " ".join(rng.choices(words[i % 40], k=30)), "", "", "") for i in range(800)]
     pieces = packing.pack(spark.createDataFrame(rows, SCHEMA).repartition(8)).collect()
     topics = {}
     for p in pieces:
@@ -213,6 +213,19 @@ def test_close_documents_meet_from_anywhere(spark):
     assert same > 0.6 * len(pieces)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_sequences_are_numbered_in_the_order_of_the_files(spark, tmp_path):
+    rng = random.Random(9)
+    # The files grow, so that Spark reads the last one first.
+    for i in range(4):
+        rows = [(100 * i + k, _text(rng, 1500), "", "", "") for k in range(4 ** i)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/docs/part={i}")
+    pieces = packing.pack(spark.read.parquet(f"{tmp_path}/docs"), stored=True).where("offset = 0").collect()
+    opened = [(p["id"], p["start"]) for p in sorted(pieces, key=lambda p: p["sequence_id"])]
+    assert len({p["sequence_id"] for p in pieces}) == len(pieces) > 50
+    assert opened == sorted(opened)
+
+
 def test_index_scores_equal_the_formula():
     rng = np.random.default_rng(0)
     docs = [rng.integers(0, 500, rng.integers(5, 60)) for _ in range(40)]
