@@ -5,65 +5,64 @@ block j of a source is released at slot j / w and due by slot (j + 1) / w;
 the released block with the earliest deadline takes the slot.  At any slot
 each source is then less than one block away from its weight.
 
-Weights are whole parts of a period, so the schedule repeats and only one
-period is ever worked out: a short list, whatever the size of the corpus.
-When a source has run out, its slots are passed over and the others keep
-their proportions; no document is dropped or repeated.
+Weights are taken as they are, for every source.  When a source has run out,
+its slots are passed over and the others keep their proportions; no document
+is dropped or repeated.  The schedule has one number for each block, not for
+each document.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-PERIOD = 4096
 BLOCK_CHARS = 65_536
 # A source is ordered in shards of about so many characters.
 SHARD_CHARS = 64_000_000
-# Sources with a weight of their own; smaller ones share one.
-MAX_SOURCES = 1000
+# Blocks of a source in one row of the schedule.
+RUN = 1024
 OTHERS = ""
+# Slots beyond this one are not told apart when they are planned.
+LAST = 2.0**62
 
 
-def parts_of(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: largest remainders, at least one each."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    for source in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: period - sum(parts.values())]:
-        parts[source] += 1
-    return parts
+def slots_of(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, np.ndarray]:
+    """Slots that each source's blocks take, earliest deadline first.
 
-
-def one_period(parts: dict[str, int]) -> dict[str, list[int]]:
-    """Slots that each source's blocks take, earliest deadline first."""
-    period = sum(parts.values())
-    released = sorted((j * period // n, -(-(j + 1) * period // n), s) for s, n in parts.items() for j in range(n))
-    slots: dict[str, list[int]] = {s: [] for s in parts}
-    waiting: list[tuple[int, str]] = []
-    at = 0
-    for slot in range(period):
-        while at < len(released) and released[at][0] <= slot:
-            heapq.heappush(waiting, released[at][1:])
-            at += 1
-        slots[heapq.heappop(waiting)[1]].append(slot)
+    A source without weight takes slots that no other needs.
+    """
+    total = sum(weights[s] for s in blocks)
+    slots = {s: np.zeros(n, np.int64) for s, n in blocks.items()}
+    names, sizes = list(blocks), np.array(list(blocks.values()), np.int64)
+    owner = np.repeat(np.arange(len(names)), sizes)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    weight = np.array([weights[s] for s in names], float)[owner]
+    weighs = weight > 0
+    release, due = np.zeros(len(owner)), np.full(len(owner), LAST)
+    release[weighs] = np.minimum(np.floor(number[weighs] * total / weight[weighs]), LAST)
+    due[weighs] = np.minimum(np.ceil((number[weighs] + 1) * total / weight[weighs]), LAST)
+    order = np.lexsort((due, release))
+    waiting: list[tuple[float, int, int]] = []
+    slot = 0
+    for at, deadline, source, block in zip(*(x[order].tolist() for x in (release, due, owner, number))):
+        while waiting and slot < at:
+            _, first, taken = heapq.heappop(waiting)
+            slots[names[first]][taken] = slot
+            slot += 1
+        slot = max(slot, int(at))
+        heapq.heappush(waiting, (deadline, source, block))
+    while waiting:
+        _, first, taken = heapq.heappop(waiting)
+        slots[names[first]][taken] = slot
+        slot += 1
     return slots
 
 
-def _target(sizes: DataFrame, weights: dict[str, float] | None, power: float) -> dict[str, float]:
-    if weights is not None:
-        return {OTHERS: min(weights.values(), default=1.0)} | weights
-    largest = sizes.orderBy(F.desc("chars"), "source").limit(MAX_SOURCES).collect()
-    rest = sizes.agg(F.sum("chars")).first()[0] or 0
-    target = {r["source"]: r["chars"] ** power for r in largest}
-    return {OTHERS: max(rest - sum(r["chars"] for r in largest), 1) ** power} | target
-
-
 def schedule(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", text: str = "text",
              source: str = "source", power: float = 0.5, keep: list[str] | None = None) -> DataFrame:
     """``row`` (the columns ``keep``, default all) with its ``block``, ``slot`` and ``place`` in the source.
@@ -82,13 +81,20 @@ def schedule(docs: DataFrame, weights: dict[str, float] | None = None, id_col: s
         F.greatest(body, F.lit(1)).cast("long").alias("chars"),
         F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text}`").cast("string")).alias("order"),
     )
-    sizes = rows.groupBy("source").agg(F.sum("chars").alias("chars"))
-    slots = one_period(parts_of(_target(sizes, weights, power)))
-    total = sizes.agg(F.sum("chars")).first()[0] or 0
-    shards = int(total // SHARD_CHARS) + 1
-
-    group: Column = F.when(F.col("source").isin(list(slots)), F.col("source")).otherwise(OTHERS)
-    rows = rows.select("row", "chars", "order", group.alias("source"), F.pmod("order", F.lit(shards)).alias("shard"))
+    group: Column = F.col("source")
+    if weights is not None:
+        group = F.when(F.col("source").isin(list(weights)), F.col("source")).otherwise(OTHERS)
+    rows = rows.withColumn("source", group)
+    # One row per source.
+    sizes = {r["source"]: r["chars"] for r in rows.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
+    if weights is None:
+        target = {s: chars**power for s, chars in sizes.items()}
+    else:
+        target = {OTHERS: min(weights.values(), default=1.0)} | weights
+    slots = slots_of(target, {s: -(-chars // BLOCK_CHARS) for s, chars in sizes.items()})
+    shards = sum(sizes.values()) // SHARD_CHARS + 1
+
+    rows = rows.withColumn("shard", F.pmod("order", F.lit(shards)))
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("source", "shard").agg(F.sum("chars").alias("chars")).select(
         "source", "shard", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("start")
@@ -97,15 +103,15 @@ def schedule(docs: DataFrame, weights: dict[str, float] | None = None, id_col: s
     placed = rows.join(starts, ["source", "shard"]).select(
         "row", "source", (F.col("start") + F.coalesce(F.sum("chars").over(earlier), F.lit(0))).alias("place")
     )
-    # One row per weighted source and PERIOD slots in all.
-    plan = json.dumps([{"source": s, "slots": found} for s, found in slots.items()])
-    table = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(plan), "array<struct<source string, slots array<int>>>")))
-    period, block = sum(map(len, slots.values())), F.floor(F.col("place") / BLOCK_CHARS)
-    own = F.size("slots")
-    return placed.join(F.broadcast(table), "source").select(
-        "row", "source", block.alias("block"),
-        (F.floor(block / own) * period + F.get("slots", (block % own).cast("int"))).alias("slot"),
-        "place",
+    runs = [(s, i // RUN, own[i : i + RUN]) for s, own in slots.items() for i in range(0, len(own), RUN)]
+    plan = pa.table({
+        "source": pa.array([s for s, _, _ in runs], pa.string()), "run": pa.array([i for _, i, _ in runs], pa.int64()),
+        "slots": pa.array([own for _, _, own in runs], pa.list_(pa.int64())),
+    })
+    block = F.floor(F.col("place") / BLOCK_CHARS)
+    placed = placed.withColumn("block", block).withColumn("run", F.floor(block / RUN))
+    return placed.join(F.broadcast(docs.sparkSession.createDataFrame(plan)), ["source", "run"]).select(
+        "row", "source", "block", F.get("slots", (F.col("block") % RUN).cast("int")).alias("slot"), "place"
     )
 
 

@@ -155,12 +155,14 @@ def test_fingerprint_known_cases():
 
 
 def test_mixture_stays_within_a_block_of_its_weights(spark, monkeypatch):
-    parts = source_mixing.parts_of({"a": 5, "b": 3, "c": 0.01}, 64)
-    assert sum(parts.values()) == 64
-    slots = source_mixing.one_period(parts)
-    for source, own in slots.items():
-        for t in range(65):
-            assert abs(sum(s < t for s in own) - t * parts[source] / 64) < 1
+    many = {"half": 1000.0} | {f"host{i}": 1.0 for i in range(1000)}
+    for weights in ({"a": 5, "b": 3, "c": 0.01}, {"half": 19.0} | {f"host{i}": 1.0 for i in range(19)}, many):
+        total = sum(weights.values())
+        slots = source_mixing.slots_of(weights, {s: int(5000 * w / total) + 2 for s, w in weights.items()})
+        assert len(set(np.concatenate(list(slots.values())).tolist())) == sum(map(len, slots.values()))
+        for source, own in slots.items():
+            taken = np.searchsorted(own, np.arange(5000))
+            assert np.abs(taken - np.arange(5000) * weights[source] / total).max() < 1 + 1e-9
     monkeypatch.setattr(source_mixing, "BLOCK_CHARS", 100)
     monkeypatch.setattr(source_mixing, "SHARD_CHARS", 3000)
     rows = [(i, "x" * 100, "", "ab"[i % 4 == 0], "") for i in range(400)] + [(900, None, None, None, None)]
