@@ -11,6 +11,7 @@ documents.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,11 +43,10 @@ def text_features(text: str | None) -> np.ndarray:
     raw = text.encode("utf-8", "replace")
     kinds = np.bincount(_CLASS[np.frombuffer(raw, np.uint8)], minlength=7)
     n, size = len(words), len(raw)
-    distinct = set(words)
-    sample = words[0] if len(distinct) == 1 else max(words[:: max(1, n // 16)], key=words.count)
+    counts = Counter(words)
     return np.array([
         np.log1p(n), np.log(size / n), kinds[1] / size, kinds[2] / size, kinds[4] / n, kinds[6] / n, kinds[5] / n,
-        text.count("\n") / n, len(distinct) / n, words.count(sample) / n, len(zlib.compress(raw, 1)) / size,
+        text.count("\n") / n, len(counts) / n, max(counts.values()) / n, len(zlib.compress(raw, 1)) / size,
         sum(not w[-1].isalpha() for w in words) / n,
     ])
 
@@ -106,7 +106,7 @@ def fit(featurised: DataFrame, labels: DataFrame, id_col: str = "doc_id", label:
     """Learn the ranking from ``labels`` (1 good, 0 bad; others are ignored).
 
     The weights are fitted on at most ``max_rows`` rows of each label, taken
-    by the hash of their id.  The cut is chosen among two hundred quantiles of
+    by the hash of their id.  The cut is chosen among a thousand quantiles of
     the scores of all labelled rows as the one that separates the labels
     best, each label weighing as much as the other.  A document labelled
     twice counts twice.
@@ -121,7 +121,7 @@ def fit(featurised: DataFrame, labels: DataFrame, id_col: str = "doc_id", label:
     if not weights.any():
         return Ranking(tuple(weights.tolist()), 0.0)
     scored = rows.select("good", Ranking(tuple(weights.tolist()), 0.0).raw().alias("raw"))
-    cuts = scored.agg(F.percentile_approx("raw", [i / 200 for i in range(201)], 10_000)).first()[0]
+    cuts = scored.agg(F.percentile_approx("raw", [i / 1000 for i in range(1001)], 10_000)).first()[0]
     cuts = sorted(set(cuts))
     bins = scored.groupBy("good", F.array_size(F.filter(F.lit(cuts), lambda c: c <= F.col("raw"))).alias("bin")).count().collect()
     counts = np.zeros((2, len(cuts) + 1))

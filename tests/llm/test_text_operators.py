@@ -154,6 +154,13 @@ def test_fingerprint_known_cases():
     assert simhash_dedup.fingerprint("É x y") != simhash_dedup.fingerprint("é x y")
 
 
+def test_the_most_frequent_word_is_found_wherever_it_stands():
+    words = [f"w{i}" for i in range(320)]
+    words[1::20] = words[3::20] = ["often"] * 16
+    found = dict(zip(quality_classifier.FEATURES, quality_classifier.text_features(" ".join(words))))
+    assert found["common_word"] == 32 / 320
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark, monkeypatch):
     many = {"half": 1000.0} | {f"host{i}": 1.0 for i in range(1000)}
     for weights in ({"a": 5, "b": 3, "c": 0.01}, {"half": 19.0} | {f"host{i}": 1.0 for i in range(19)}, many):
