@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, less to farther ones.  An element's points are discounted by
 the share of its text that lies in links.  The best container is the article,
-together with those of its siblings that score well or read like text.
+together with what stands beside it, such as its title, a closing paragraph or
+a list, unless that is boilerplate or mostly links.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ class PageTree(HTMLParser):
         if tag in ("html", "body", "main") or not (tag == "header" or UNLIKELY.search(label)) or LIKELY.search(label):
             return False
         # The header of an article holds its title.
-        return not ((tag == "header" or "header" in label) and self._inside("article"))
+        return not ((tag == "header" or "header" in label) and (self._inside("article") or self._inside("main")))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -134,7 +135,7 @@ def _score(elements: list[Element]) -> None:
                     break
 
 
-def _article(elements: list[Element]) -> list[Element]:
+def _article(elements: list[Element]) -> list[Element | str]:
     best = max((e for e in elements if not e.dropped), key=Element.score)
     at = best
     while at is not None:
@@ -144,12 +145,15 @@ def _article(elements: list[Element]) -> list[Element]:
     if best.parent is None:
         return [best]
 
-    def belongs(one: Element) -> bool:
-        if one.score() >= max(10.0, 0.2 * best.score()):
-            return True
-        return one.tag == "p" and one.length > 80 and one.linked < 0.25 * one.length
-
-    return [p for p in best.parent.parts if isinstance(p, Element) and not p.dropped and (p is best or belongs(p))]
+    # Wrappers that hold nothing else have no title beside them.
+    while best.parent.parent is not None and not any(
+        p.strip() if isinstance(p, str) else p is not best and p.length and not p.dropped for p in best.parent.parts
+    ):
+        best = best.parent
+    return [
+        p for p in best.parent.parts
+        if isinstance(p, str) or p is best or not p.dropped and p.linked <= 0.5 * p.length
+    ]
 
 
 def main_text(html: str | None) -> str:

@@ -64,6 +64,17 @@ def test_article_without_its_surroundings():
     ]
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>", "<div><div>{}</div></div>"])
+def test_what_stands_beside_the_text_is_kept(wrapper):
+    body = wrapper.format("<p>A long text, with commas, and words, and more of them, so that it scores.</p>" * 5)
+    page = f"""<body><nav><a href="/">Home</a></nav><main><h1>Title</h1>{body}<p>Short end.</p><ul><li>one<li>two</ul>
+    <section><h2>More</h2><p>A note.</p></section><ul><li><a href="/a">Other page</a><li><a href="/b">Next page</a></ul>
+    <div class="related"><p>Read this too.</p></div></main><footer>nobody</footer></body>"""
+    lines = main_text(page).split("\n")
+    assert [x for x in lines if not x.startswith("A long")][:6] == ["Title", "Short end.", "one", "two", "More", "A note."]
+    assert "Home" not in lines and "Read this too." not in lines and "nobody" not in lines
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<nav>x</nav>") == ""
     assert main_text("just text") == "just text"
