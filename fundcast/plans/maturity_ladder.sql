@@ -1,4 +1,4 @@
--- RUB balance per month by months left to the close month, in the twelve ladder buckets plus one beyond.
+-- Balance per month and currency by months left to the close month, in the twelve ladder buckets plus one beyond.
 WITH raw AS (
     SELECT * FROM deposit_cohorts
     QUALIFY row_number() OVER (PARTITION BY book_id, cohort_name, report_dt ORDER BY loaded_at DESC) = 1
@@ -16,11 +16,11 @@ WITH raw AS (
     )
     FROM raw
 ), left_months AS (
-    SELECT report_dt, balance,
+    SELECT report_dt, currency, balance,
            (year(close_month) * 12 + month(close_month)) - (year(report_dt) * 12 + month(report_dt)) AS l
-    FROM coh WHERE currency = 'RUB'
+    FROM coh
 )
-SELECT report_dt,
+SELECT report_dt, currency,
        CAST(CASE WHEN l < 2 THEN 1 WHEN l < 4 THEN 2 WHEN l < 7 THEN 3 WHEN l < 10 THEN 4 WHEN l < 12 THEN 5
                  WHEN l < 13 THEN 6 WHEN l < 19 THEN 7 WHEN l < 25 THEN 8 WHEN l < 31 THEN 9 WHEN l < 37 THEN 10
                  WHEN l < 43 THEN 11 WHEN l < 61 THEN 12 ELSE 13 END AS INTEGER) AS ladder_bucket,

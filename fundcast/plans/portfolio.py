@@ -280,12 +280,11 @@ def margin_from_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(*keys, "interest", (F.col("interest") * F.abs(ratio - 1.0)).alias("margin"))
 
 
-def maturity_ladder(spark: SparkSession, data_dir: str, currency: str = "RUB") -> DataFrame:
-    """Balance per month by months left to maturity, in buckets with
+def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance per month and currency by months left to maturity, in buckets with
     exclusive upper bounds 2, 4, 7, 10, 12, 13, 19, 25, 31, 37, 43, 61 and a
     last bucket beyond five years."""
-    c = cohorts(spark, data_dir).where(F.col("currency") == currency)
-    return A.maturity_ladder(c, by=("report_dt",))
+    return A.maturity_ladder(cohorts(spark, data_dir), by=("report_dt", "currency"))
 
 
 def flow_totals(spark: SparkSession, data_dir: str, unit: float = 1e9) -> DataFrame:
@@ -294,16 +293,16 @@ def flow_totals(spark: SparkSession, data_dir: str, unit: float = 1e9) -> DataFr
     return A.flow_totals(balance_bridge_report(spark, data_dir), levels=("segment_code",), unit=unit)
 
 
-def vintage_profile(spark: SparkSession, data_dir: str, currency: str = "RUB") -> DataFrame:
-    """By report month and open month: balance, cohort rows, the
+def vintage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By report month, open month and currency: balance, cohort rows, the
     balance-weighted transfer price of the open month, and each tenor's
     share of the vintage's balance."""
-    c = decoded_cohorts(spark, data_dir).where(F.col("currency") == currency)
-    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP", currency).select(
-        F.col("report_dt").alias("open_month"), "tenor_days", F.col("value").alias("ftp")
+    c = decoded_cohorts(spark, data_dir)
+    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP").select(
+        F.col("report_dt").alias("open_month"), "currency", "tenor_days", F.col("value").alias("ftp")
     )
-    priced = c.join(F.broadcast(curve), ["open_month", "tenor_days"], "left")
-    per = priced.groupBy("report_dt", "open_month").agg(
+    priced = c.join(F.broadcast(curve), ["open_month", "currency", "tenor_days"], "left")
+    per = priced.groupBy("report_dt", "open_month", "currency").agg(
         F.sum("balance").alias("balance"),
         F.count(F.lit(1)).alias("rows"),
         F.try_divide(F.sum(F.col("balance") * F.col("ftp")), F.sum(F.when(F.col("ftp").isNotNull(), F.col("balance")))).alias("ftp"),

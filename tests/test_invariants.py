@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fundcast.plans import inflow, ledger, portfolio
+from fundcast.plans import inflow, ledger, models, portfolio
+from fundcast.plans.common import cohorts
 from fundcast.sources.tables import read_table
 
 
@@ -49,3 +50,12 @@ def test_interest_counts_each_live_entry_once(spark, odd_dir):
     out = ledger.savings_interest_by_product(spark, odd_dir).agg(F.sum("entries")).first()[0]
     live = read_table(spark, odd_dir, "ledger_entries").dropDuplicates(["entry_id"]).where(~F.col("deleted")).count()
     assert out == live
+
+
+@pytest.mark.parametrize("job", [
+    portfolio.maturity_ladder, portfolio.vintage_profile, models.runoff_in_sample, models.runoff_vs_contract,
+])
+def test_every_currency_of_the_book_is_reported(spark, sf001, job):
+    wanted = {r[0] for r in cohorts(spark, sf001).select("currency").distinct().collect()}
+    assert len(wanted) > 1
+    assert {r[0] for r in job(spark, sf001).select("currency").distinct().collect()} == wanted
