@@ -24,21 +24,93 @@ SHINGLE = 5
 CONTAINED = 0.8
 MISSED = 1e-3
 
-# Customary licence statements and the opening words of the full notices.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "mit": "Released under the MIT License",
+_GNU = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+_GNU_WARRANTY = (
+    "This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+)
+_GPL, _LGPL, _AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
+
+def _statements(*names: str) -> tuple[str, ...]:
+    """Customary sentences that put a work under a licence."""
+    return tuple(f"{start} {name}" for name in names for start in ("Licensed under", "Released under", "Distributed under", "Available under"))
+
+
+# Customary licence statements and the paragraphs of the full notices; any wording of a licence counts.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    "apache-2.0": _statements("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "apache-2.0-notice": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+        "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License.",
+    ),
+    **{
+        f"{code}-{version}": (
+            *_statements(f"{code.upper().replace('CC-', 'CC ')} {version}"),
+            f"licensed under a Creative Commons {name} {version} {kind} License",
+            f"licensed under the Creative Commons {name} {version} {kind} License",
+        )
+        for code, name in (
+            ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"),
+            ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+            ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version, kind in (("3.0", "Unported"), ("4.0", "International"))
+    },
+    **{
+        f"{code}-{version}": tuple(
+            f"licensed under the {text}"
+            for text in (f"GNU {name}, version {number}", f"GNU {name} v{number}", f"GNU {name} version {version}")
+        )
+        for code, name, number, version in (
+            ("gpl", _GPL, 2, "2.0"), ("gpl", _GPL, 3, "3.0"), ("lgpl", _LGPL, "2.1", "2.1"), ("lgpl", _LGPL, 3, "3.0"),
+            ("agpl", _AGPL, 3, "3.0"),
+        )
+    },
+    **{
+        f"{code}-notice": (_GNU.format(work, name, version), _GNU_WARRANTY.format(work, name))
+        for code, work, name, version in (
+            ("gpl", "program", _GPL, "3"), ("lgpl", "library", _LGPL, "2.1"), ("agpl", "program", _AGPL, "3"),
+        )
+    },
+    "mpl-2.0": (
+        *_statements("the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "mit": _statements("the MIT License"),
     "mit-notice": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction"
     ),
+    "mit-conditions": (
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    ),
+    "bsd": _statements("the BSD License", "the 3-Clause BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License"),
     "bsd-notice": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"
+        "that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.",
     ),
 }
+# Words of which one must be there, else a text is another licence's, however much the rest agrees.
+NAMED = {
+    **{f"{code}-notice": (f"gnu {name}".lower(),) for code, name in (("gpl", _GPL), ("lgpl", _LGPL), ("agpl", _AGPL))},
+    **{
+        name: (f"license version {number}", f"license v{number}")
+        for name, number in (("gpl-2.0", "2"), ("gpl-3.0", "3"), ("lgpl-2.1", "2 1"), ("lgpl-3.0", "3"), ("agpl-3.0", "3"))
+    },
+}
 
 _PLAIN = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256))
 _MULTIPLIERS = np.random.default_rng(0).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,11 +142,12 @@ def bands_needed(contained: float = CONTAINED, missed: float = MISSED) -> int:
 class Templates:
     """Band values and shingles of templates, grouped by the windows they need."""
 
-    def __init__(self, texts: dict[str, str], contained: float = CONTAINED) -> None:
+    def __init__(self, texts: dict[str, str | tuple[str, ...]], contained: float = CONTAINED) -> None:
         self.contained = contained
+        self.named = {name: [w.encode() for w in words] for name, words in NAMED.items() if texts.get(name) == TEMPLATES[name]}
         self.multipliers = _MULTIPLIERS[: bands_needed(contained)]
         self.groups: dict[int, list[tuple[str, np.ndarray, set]]] = {}
-        for name, text in sorted(texts.items()):
+        for name, text in sorted((n, t) for n, found in texts.items() for t in ([found] if isinstance(found, str) else found)):
             words = words_of(text)
             hashes = np.unique(shingle_hashes(words))
             if len(hashes):
@@ -104,6 +177,9 @@ class Templates:
                     first = max(at, begins[doc])
                     part = words[first : min(end, stop)]
                     share = len(wanted & _shingles(part)) / len(wanted)
+                    if share >= self.contained and name in self.named:
+                        joined = b" ".join(part)
+                        share *= any(w in joined for w in self.named[name])
                     if share >= self.contained and share > best.get((doc, name), {"share": 0})["share"]:
                         best[doc, name] = {
                             "license": name, "share": share, "first_word": first - begins[doc], "n_words": len(part)
@@ -132,7 +208,7 @@ def _shingles(words: list[bytes]) -> set:
     return set(zip(*(words[i:] for i in range(SHINGLE))))
 
 
-def scan(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def scan(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per document and template found, with ``row`` (the columns ``keep``, default all).
 
     ``share`` is the part of the template's five-word shingles in the best
@@ -140,7 +216,7 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "
     Null and empty texts and templates of fewer than five words give no rows;
     repeated documents are reported each for itself.
     """
-    # A handful of short texts.
+    # A few dozen short texts.
     known = Templates(templates or TEMPLATES)
 
     @F.pandas_udf("array<struct<license: string, share: double, first_word: long, n_words: long>>")

@@ -261,6 +261,26 @@ def test_copies_and_early_matches_are_neighbours():
     assert [doc for doc, *_ in pieces[:2]] == [0, 31]
 
 
+@pytest.mark.parametrize("text, wanted", [
+    ("Licensed under the MIT License.", {"mit"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by-4.0"}),
+    ("Text available under CC BY-SA 3.0", {"cc-by-sa-3.0"}),
+    ("It is licensed under the GNU General Public License, version 2.", {"gpl-2.0"}),
+    ("It is licensed under the GNU Lesser General Public License, version 3.", {"lgpl-3.0"}),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+     {"gpl-notice"}),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+     "version.", {"lgpl-notice"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", {"mpl-2.0"}),
+])
+def test_common_licences_are_told_apart(text, wanted):
+    found = license_scan.Templates(license_scan.TEMPLATES).find([f"Some words before. {text} And some after it."])
+    assert {hit["license"] for hit in found[0]} == wanted
+
+
 def test_licences_are_found_whole_and_with_small_changes(spark):
     rng = random.Random(6)
     notice = license_scan.TEMPLATES["mit-notice"]
