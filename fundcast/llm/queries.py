@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 from fundcast.llm import (
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     nearest_neighbours,
     packing,
     quality_classifier,
     quality_rules,
     simhash_dedup,
+    source_divergence,
     source_mixing,
+    url_filter,
 )
 from fundcast.session import cut_lineage
 
 
+# Parts of the web that are always taken or always left out.
+URL_RULES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
+}
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -99,3 +108,21 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan(_table(spark, data_dir, "documents"), keep=["doc_id"]).select(
         "row.doc_id", "license", "share", "first_word", "n_words"
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every page is to be crawled, by rule or by the classifier."""
+    model = url_filter.fit(url_filter.labelled_urls(spark))
+    found = url_filter.judge(_table(spark, data_dir, "pages"), model, URL_RULES, keep=["page_id"])
+    return found.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.audit(_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    found = lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
