@@ -20,13 +20,17 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fundcast.session import cut_lineage
@@ -38,21 +42,30 @@ K1, B = 1.2, 0.75
 SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
 # Three values of a vocabulary of up to two million fit in one number.
 KEY_VALUES = 3
-CACHED_WORDS = 1_000_000
-# Marks that never belong to the letters before them.
-MARKS = ".,;:!?)#$%&*"
+# Bytes of words and their ids that a worker remembers.
+REMEMBERED = 64_000_000
+# What Python needs for an entry besides its bytes.
+ENTRY = 170
+# ASCII characters other than letters, digits, white space and the apostrophe,
+# which may belong to what follows it.
+SYMBOLS = r"!-&(-/:-@\[-`{-~\x00-\x08\x0e-\x1f\x7f"
+# A run of them that no apostrophe or character beyond ASCII touches.
+MARKS = re.compile(rf"[{SYMBOLS}](?<![\x80-\xff'{SYMBOLS}].)[{SYMBOLS}]*+(?![\x80-\xff'])".encode("latin-1"), re.DOTALL)
+# Tokens with a meaning of their own are written like this.
+SPECIAL = "<|"
 
 SCHEMA = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class WordTokens:
-    """Token ids of texts, remembering those of words between ASCII white space.
+    """Token ids of UTF-8 texts, remembering those of words.
 
-    The vocabulary drops white space and never joins words across it, so a
-    text's ids are those of its words in a row.
+    The vocabulary drops white space and never joins words, or letters and the
+    marks beside them, so a text's ids are those of its pieces in a row.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, kind: str = "<u4") -> None:
+        self.kind, self.end = kind, np.array([END_ID], kind).tobytes()
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -64,56 +77,62 @@ class WordTokens:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
         self.known: dict[bytes, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-
-    def _learn_runs(self, letters: list[str]) -> None:
-        """Ids of words made of letters only: each is one run up to a word end."""
-        for start in range(0, len(letters), 200):
-            part = letters[start : start + 200]
-            ids = np.array(self.letters.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        self.size = 0
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Ids of new pieces; each run of letters ends where the vocabulary ends a word."""
+        runs, others = [], []
+        for piece in b" ".join(pieces).decode("utf-8").split(" "):
+            (runs if piece.isalpha() else others).append(piece)
+        for start in range(0, len(runs), 500):
+            part = runs[start : start + 500]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, self.kind)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(part):
-                data, begins = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.runs.update(zip(part, (data[i:j] for i, j in zip(begins, begins[1:]))))
+                data, ends = ids.tobytes(), (ids.itemsize * ends).tolist()
+                self.known.update(zip(map(str.encode, part), map(data.__getitem__, map(slice, [0, *ends], ends))))
+                self.size += len(data)
             else:
-                self._learn_others(part, self.runs)
-
-    def _learn_others(self, words: list, into: dict) -> None:
-        texts = [w if isinstance(w, str) else w.decode("utf-8", "replace") for w in words]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            into[word] = np.array(found.ids, "<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Ids of new words; letters and the marks that follow them are apart in the vocabulary."""
-        split, others = [], []
-        for word in words:
-            written = word.decode("utf-8", "replace")
-            text = written.lower()
-            letters = text.rstrip(MARKS)
-            # Python gives a capital sigma another small letter at a word's end.
-            if letters.isalpha() and is_normalized("NFC", letters) and "\u03a3" not in written:
-                split.append((word, letters, text[len(letters) :]))
+                others += part
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece.encode()] = np.array(found.ids, self.kind).tobytes()
+            self.size += 4 * len(found.ids)
+        self.size += sum(map(len, pieces)) + ENTRY * len(pieces)
+
+    def _pieces(self, text: bytes | None) -> list[bytes] | None:
+        """Words and marks of a text; none if only the tokenizer itself can read it."""
+        written = (text or b"").decode("utf-8", "replace")
+        if SPECIAL in written or not is_normalized("NFC", written):
+            return None
+        # Python gives a capital sigma another small letter at a word's end.
+        return MARKS.sub(rb" \g<0> ", written.replace("\u03a3", "\u03c3").lower().encode()).split()
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each text and the end mark, as numbers of ``kind``."""
+        split = [self._pieces(t) for t in texts]
+        pieces = list(chain.from_iterable(p or () for p in split))
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        found = list(map(self.known.get, pieces))
+        absent = [i for i, ids in enumerate(found) if ids is None]
+        if absent:
+            self._learn(list({pieces[i] for i in absent}))
+            for i in absent:
+                found[i] = self.known[pieces[i]]
+        out, at = [], 0
+        for text, own in zip(texts, split):
+            if own is None:
+                ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+                out.append(np.array([*ids, END_ID], self.kind).tobytes())
             else:
-                others.append(word)
-        self._learn_runs([w for w in {letters for _, letters, _ in split} if w not in self.runs])
-        self._learn_others([m for m in {marks for _, _, marks in split} if m not in self.runs], self.runs)
-        self.known.update((word, self.runs[letters] + self.runs[marks]) for word, letters, marks in split)
-        self._learn_others(others, self.known)
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if len(self.runs) > CACHED_WORDS:
-            self.runs.clear()
-        self._learn([w for w in set().union(*split) if w not in self.known])
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4") for words in split]
+                out.append(b"".join([*found[at : at + len(own)], self.end]))
+                at += len(own)
+        return out
 
 
 @lru_cache(maxsize=1)
-def _word_tokens(definition: str) -> WordTokens:
-    return WordTokens(definition)
+def _word_tokens(definition: str, kind: str) -> WordTokens:
+    return WordTokens(definition, kind)
 
 
 @dataclass(frozen=True)
@@ -163,30 +182,35 @@ class Bm25Index:
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None) -> None:
         self.size = len(docs)
+        self.docs = docs
         lengths = np.array([len(d) for d in docs])
-        counted = [np.unique(d, return_counts=True) for d in docs]
-        self.terms = [terms for terms, _ in counted]
-        terms = np.concatenate(self.terms)
-        order = np.argsort(terms, kind="stable")
-        self.owners = np.repeat(np.arange(self.size), [len(t) for t in self.terms])[order]
-        terms, counts = terms[order], np.concatenate([c for _, c in counted])[order]
+        # Sorted by term and document, equal numbers are the occurrences of a term in a document.
+        met = np.concatenate(docs).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
+        if met.max(initial=0) < 1 << 32:
+            met = met.astype(np.uint32)
+        met.sort()
+        starts = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
+        counts = np.diff(starts, append=len(met))
+        terms, owners = np.divmod(met[starts].astype(np.int64), self.size)
         found = np.bincount(terms)
         corpus = corpus or Corpus.of(found, self.size, lengths.mean())
-        relative = lengths[self.owners] / corpus.mean_length
-        self.weights = corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))
-        self.starts = np.cumsum(found) - found
-        common = found * 4 > self.size
-        self.sizes = np.where(common, 0, found)
+        relative = lengths[owners] / corpus.mean_length
+        weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))).astype(np.float32)
+        common = found * 16 > self.size
+        # Lists hold the postings of the other terms only.
+        self.sizes = np.where(common, 0, found).astype(np.int32)
+        self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.table = np.zeros((int(common.sum()), self.size))
+        self.table = np.zeros((int(common.sum()), self.size), np.float32)
         held = common[terms]
-        self.table[self.row[terms[held]], self.owners[held]] = self.weights[held]
+        self.table[self.row[terms[held]], owners[held]] = weights[held]
+        self.owners, self.weights = owners[~held], weights[~held]
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 score of every document for the terms of one of them."""
-        terms = self.terms[doc]
+        terms = np.unique(self.docs[doc])
         starts, sizes, rows = self.starts[terms], self.sizes[terms], self.row[terms]
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        at = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(starts - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
         return np.bincount(self.owners[at], self.weights[at], minlength=self.size) + self.table[rows[rows >= 0]].sum(0)
 
 
@@ -214,8 +238,8 @@ def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE,
             doc = int(np.where(waiting > 0, scores, -1.0).argmax())
 
 
-def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:
-    """Names, places and tokens of neighbouring documents, by place."""
+def _shards(batches: Iterator[pa.RecordBatch], kind: str, stretch: int | None) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:
+    """Names, places and tokens of neighbouring documents of a stretch, by place."""
     rows: list[tuple] = []
     size = 0
 
@@ -224,7 +248,10 @@ def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list,
         return list(names), list(places), list(docs)
 
     for batch in batches:
-        for name, place, ids in zip(batch["id"], batch["place"], batch["ids"]):
+        for name, place, ids in zip(*(batch.column(c).to_pylist() for c in ("id", "place", "ids"))):
+            if stretch and rows and rows[-1][1] // stretch != place // stretch:
+                yield shard()
+                rows, size = [], 0
             rows.append((name, place, np.frombuffer(ids, kind)))
             size += len(rows[-1][2])
             if len(rows) >= SHARD_DOCS or size >= SHARD_TOKENS:
@@ -234,13 +261,13 @@ def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list,
         yield shard()
 
 
-def _in_written_order(path: str) -> list[str | int]:
+def _in_written_order(path: Column) -> Column:
     """Sorting key of a file: numbers in its name count as numbers."""
-    return [int(x) if i % 2 else x for i, x in enumerate(re.split(r"([0-9]+)", path))]
+    return F.regexp_replace(F.regexp_replace(path, "([0-9]+)", "0" * 20 + "$1"), "[0-9]*([0-9]{20})", "$1")
 
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text: str = "text",
-         stored: bool = False) -> DataFrame:
+         stored: bool = False, stretch: int | None = None) -> DataFrame:
     """Pieces of documents and their place in sequences of up to 2048 tokens.
 
     Returns per piece: ``id``; ``start`` and ``length`` in the document's ids;
@@ -255,6 +282,10 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     ``stored``, for ``docs`` read from Parquet files, that is the order in which
     they were written: by file name and row.  Spark reads large files first.
 
+    Neighbours come from the whole table, or, where ``stretch`` is given, from
+    the same stretch of so many tokens: a mixture of sources then holds from
+    stretch to stretch.
+
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names; it is read on the driver.
     """
@@ -266,55 +297,56 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(text_of_file)
 
-    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task = _word_tokens(definition.value), TaskContext.get().partitionId()
-        file, first, before = None, 0, 0
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _word_tokens(definition.value, kind)
+        width, file, last, first, before = np.dtype(kind).itemsize, None, 0, 0, 0
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.iloc[start : start + 256]
-                found = tokens.encode(rows["text"].tolist())
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
+                found = tokens.encode(rows.column("text").to_pylist())
                 at = []
-                for path, row, ids in zip(rows["file"], rows["row"], found):
-                    if path != file:
+                for path, row, ids in zip(rows.column("file").to_pylist(), rows.column("row").to_pylist(), found):
+                    if path != file or row < last:
                         file, first, before = path, row, 0
-                    at.append((files.get(path, task), first, before, len(ids)))
-                    before += len(ids)
-                out = pd.DataFrame(at, columns=["part", "first", "before", "n"])
-                yield out.assign(id=rows["id"].array, ids=[ids.astype(kind).tobytes() for ids in found])
+                    last = row
+                    at.append((first, before, len(ids) // width))
+                    before += at[-1][2]
+                columns = [pa.array(c, pa.int64()) for c in zip(*at)]
+                yield pa.RecordBatch.from_arrays([rows.column("file"), *columns, rows.column("id"), pa.array(found, pa.binary())],
+                                                 ["file", "first", "before", "n", "id", "ids"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = document_counts((np.frombuffer(ids, kind) for batch in batches for ids in batch["ids"]), terms)
         yield pd.DataFrame({"term": np.flatnonzero(found), "docs": found[found > 0]})
 
-    file, row = (F.col("_metadata.file_path"), F.col("_metadata.row_index")) if stored else (F.lit(""), F.lit(0))
-    paths = [r[0] for r in docs.select(file).distinct().collect()] if stored else []
-    files = {path: i for i, path in enumerate(sorted(paths, key=_in_written_order))}
+    place_of = docs.metadataColumn("_metadata") if stored else None
     chosen = docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"), file.alias("file"), row.alias("row")
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").cast("string").cast("binary").alias("text"),
+        (place_of["file_path"] if stored else F.spark_partition_id().cast("string")).alias("file"),
+        (place_of["row_index"] if stored else F.lit(0).cast("long")).alias("row"),
     )
     id_type = chosen.schema["id"].dataType.simpleString()
-    tokenised = cut_lineage(chosen.mapInPandas(tokenise, f"part long, first long, before long, n long, id {id_type}, ids binary"))
+    tokenised = cut_lineage(chosen.mapInArrow(tokenise, f"file string, first long, before long, n long, id {id_type}, ids binary"))
     # One row for each stretch of a file, or each partition, that a task has read.
-    parts = tokenised.groupBy("part", "first").agg(F.sum("n").alias("n"), F.count("*").alias("docs")).orderBy("part", "first").collect()
+    parts = tokenised.groupBy("file", "first").agg(F.sum("n").alias("n"), F.count("*").alias("docs"))
+    size, length = parts.agg(F.sum("docs"), F.sum("n")).first()
+    earlier = Window.orderBy(_in_written_order(F.col("file")), "file", "first").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     # As many rows as the vocabulary has terms.
     counts = tokenised.select("ids").mapInPandas(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
     found = np.zeros(terms, np.int64)
     found[counts["term"].to_numpy(int)] = counts["docs"]
-    size = sum(r["docs"] for r in parts)
-    corpus = context.broadcast(Corpus.of(found, size, sum(r["n"] for r in parts) / max(size, 1)))
-    starts = dict(zip(((r["part"], r["first"]) for r in parts), np.cumsum([0, *(r["n"] for r in parts)]).tolist()))
+    corpus = context.broadcast(Corpus.of(found, size or 0, (length or 0) / max(size or 0, 1)))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                yield pd.DataFrame({
-                    "key": corpus.value.keys([np.frombuffer(ids, kind) for ids in batch["ids"]]),
-                    "place": [starts[at] for at in zip(batch["part"], batch["first"])] + batch["before"], "id": batch["id"], "ids": batch["ids"],
-                })
+            if batch.num_rows:
+                key = corpus.value.keys([np.frombuffer(ids, kind) for ids in batch.column("ids").to_pylist()])
+                yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], ["key", *batch.schema.names])
 
-    def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = room = 0
-        for names, places, shard in _shards(batches, kind):
+        for names, places, shard in _shards(batches, kind, stretch):
             rows = []
             for doc, start, length, opens in pack_shard(shard, room, corpus=corpus.value):
                 if opens:
@@ -322,7 +354,12 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
                 rows.append((names[doc], start, length, len(shard[doc]), sequence, SEQUENCE - room,
                              shard[doc][start : start + length].astype("<u4").tobytes()))
                 room -= length
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-
-    placed = tokenised.mapInPandas(place, f"key long, place long, id {id_type}, ids binary").orderBy("key", "place")
-    return placed.select("id", "place", "ids").mapInPandas(pack_partition, SCHEMA.format(id_type=id_type))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out.types)], schema=out)
+
+    # Parts are as few as the tasks that read the documents.
+    placed = tokenised.join(F.broadcast(parts), ["file", "first"]).select((F.col("start") + F.col("before")).alias("place"), "id", "ids")
+    placed = placed.mapInArrow(keys, f"key long, place long, id {id_type}, ids binary")
+    order = [F.floor(F.col("place") / stretch)] if stretch else []
+    placed = placed.orderBy(*order, "key", "place")
+    out = to_arrow_schema(StructType.fromDDL(SCHEMA.format(id_type=id_type)))
+    return placed.select("id", "place", "ids").mapInArrow(pack_partition, SCHEMA.format(id_type=id_type))

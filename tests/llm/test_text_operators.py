@@ -208,6 +208,44 @@ def test_packing_is_an_exact_round_trip(docs):
         assert texts[p["id"]][p["start"] : p["start"] + p["length"]].tobytes() == p["ids"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_remembered_words_give_the_ids_of_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # Made-up texts with marks, digits, other numbers and letters, and spaces of many kinds.
+    rng = random.Random(3)
+    parts = ["It's", "DON'T", "x", "é", "É!", "\u0130stanbul", "\u039f\u03a3", "1", "\u00bd", "\u2167", "_", "...", "!?", "'", "'s", "$%", "\u2026", "\u3002",
+             "\u65e5\u672c", "e\u0301", " ", "\n", "\t", "\u00a0", "\u0085", "\x1c", "\x00", "<|", "<|endoftext|>", "the", "Of", "ing"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)] + ["word " * 200_000]
+    known, plain = packing.WordTokens(definition), Tokenizer.from_str(definition)
+    wanted = [np.array([*plain.encode(t, add_special_tokens=False).ids, packing.END_ID], "<u4").tobytes() for t in texts]
+    monkeypatch.setattr(packing, "REMEMBERED", 10_000)
+    for start in range(0, len(texts), 100):
+        assert known.encode([t.encode() for t in texts[start : start + 100]]) == wanted[start : start + 100]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_stretches_keep_their_place(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, _text(rng, 300), "", "", "") for i in range(400)], SCHEMA).coalesce(1)
+    pieces = packing.pack(docs, stretch=10_000).collect()
+    lengths = {p["id"]: p["doc_tokens"] for p in pieces}
+    starts = dict(zip(sorted(lengths), np.cumsum([0, *(lengths[i] for i in sorted(lengths))])))
+    # A sequence may take the end of one stretch and the start of the next.
+    assert all(abs((starts[p["id"]] + p["start"]) // 10_000 - p["sequence_id"] // 10_000) <= 1 for p in pieces)
+    assert len({starts[p["id"]] // 10_000 for p in pieces}) > 5
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_packing_of_empty_and_stored_tables(spark, tmp_path):
+    assert packing.pack(spark.createDataFrame([], SCHEMA)).collect() == []
+    # A column may have the name of the file columns.
+    spark.createDataFrame([(1, "one two", 5)], "doc_id long, text string, _metadata int").write.parquet(f"{tmp_path}/named")
+    assert [p["length"] for p in packing.pack(spark.read.parquet(f"{tmp_path}/named"), stored=True).collect()] == [3]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_close_documents_meet_from_anywhere(spark):
     rng = random.Random(8)
