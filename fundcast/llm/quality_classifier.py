@@ -123,7 +123,12 @@ def fit(featurised: DataFrame, labels: DataFrame, id_col: str = "doc_id", label:
     scored = rows.select("good", Ranking(tuple(weights.tolist()), 0.0).raw().alias("raw"))
     cuts = scored.agg(F.percentile_approx("raw", [i / 1000 for i in range(1001)], 10_000)).first()[0]
     cuts = sorted(set(cuts))
-    bins = scored.groupBy("good", F.array_size(F.filter(F.lit(cuts), lambda c: c <= F.col("raw"))).alias("bin")).count().collect()
+
+    @F.pandas_udf("int")
+    def bin_of(raw: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, raw.to_numpy(), side="right"))
+
+    bins = scored.groupBy("good", bin_of("raw").alias("bin")).count().collect()
     counts = np.zeros((2, len(cuts) + 1))
     for row in bins:
         counts[row["good"], row["bin"]] += row["count"]
