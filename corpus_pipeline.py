@@ -15,6 +15,10 @@ from fundcast.llm import packing, quality_classifier, quality_rules, simhash_ded
 from fundcast.session import checkpoint_dir, cut_lineage
 
 
+# Sequences hold documents of the same stretch of the mixture, of so many tokens.
+STRETCH = 1 << 26
+
+
 def rule_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, on hosts that do."""
     return quality_rules.keep_good(docs)
@@ -39,7 +43,7 @@ def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 2048 tokens, numbered along the mixture, with their token ids."""
-    return packing.pack(docs, stored=True).withColumnRenamed("id", "doc_id")
+    return packing.pack(docs, stored=True, stretch=STRETCH).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
