@@ -56,6 +56,13 @@ def decode_cohorts(df: DataFrame) -> DataFrame:
     )
 
 
+def interest_earned() -> F.Column:
+    """What a cohort's balance grew by besides its run-off.  In its close
+    month it earns nothing: what it held has matured."""
+    matured = month_index("close_month").eqNullSafe(month_index("report_dt"))
+    return F.when((F.col("prev_balance") > 0) & ~matured, F.col("balance") - F.col("prev_balance") - F.col("runoff"))
+
+
 def balance_bridge(cohorts: DataFrame, last_month, by=CELL, renewing_col: str = "renewed_amount") -> DataFrame:
     """Per month and cell: balance and the flows that explain its change.
 
@@ -83,10 +90,7 @@ def balance_bridge(cohorts: DataFrame, last_month, by=CELL, renewing_col: str =
         F.when(opened & (F.col("renewal_count") >= 1), F.col("balance")).alias("_ren"),
         F.when(F.col("option_code") == 0, F.col("runoff")).alias("_ew"),
         F.when(F.col("option_code") != 0, F.col("runoff")).alias("_ops"),
-        F.when(
-            (F.col("prev_balance") > 0) & ~month_index("close_month").eqNullSafe(month_index("report_dt")),
-            F.col("balance") - F.col("prev_balance") - F.col("runoff"),
-        ).alias("_int"),
+        interest_earned().alias("_int"),
         none.alias("_closed"),
     )
     closing = F.when(

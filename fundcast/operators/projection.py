@@ -7,13 +7,17 @@ jobs and the number of jobs depends on the number of months only.  Each
 month is one table transform of the state:
 
 * cohorts closing this month leave (``closed``) and the renewing part of
-  them opens a renewed cohort of the same term at the offered rate;
+  those with one segment, option and term opens one renewed cohort of the
+  same term at the offered rate;
 * the other cohorts run off at their fitted piecewise rate and earn
   interest; renewed cohorts do not run off;
-* new business opens cohorts per cell and size bucket at the offered rate;
+* new business opens a cohort per cell at the offered rate;
 * a large outflow is partly recaptured into new business, and the first
   month's new business can be calibrated to a target balance.
 
+What opens in a month is thus a few rows per run, however many cohorts it
+comes from: runs that share a book differ in little but its old cohorts.
+
 The month's rows are written to the reliable checkpoint folder before the
 next month starts, so the plan never grows with the horizon and a lost
 executor costs one month, not the run.  Every parameter table joined in a
@@ -26,6 +30,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +39,7 @@ from fundcast.functions.codes import bucket_tenor, floor_tenor, tenor_days_to_mo
 from fundcast.functions.dates import add_months_py, month_index
 from fundcast.operators import runoff as RO
 from fundcast.session import cut_lineage
+from fundcast.sources.cohorts import last_priced
 
 RUN = ("scenario_id", "currency")
 SEGMENT_NAME = {0: "mass", 1: "priv", 2: "vip"}
@@ -86,7 +92,8 @@ def start_state(cohorts: DataFrame, runs: DataFrame) -> DataFrame:
         "scenario_id", "currency", "origin_dt", "horizon_months",
         F.concat_ws("|", "book_id", "cohort_name").alias("cohort_id"),
         "segment_code", F.coalesce("option_code", F.lit(0)).alias("option_code"), "size_bucket", "period",
-        "open_month", "close_month", "rate", "balance",
+        # the month whose transfer price pays for the cohort
+        last_priced().alias("open_month"), "close_month", "rate", "balance",
         F.coalesce("principal", "balance").alias("principal"),
         F.coalesce("renewal_count", F.lit(0.0)).alias("renewal_count"),
         F.coalesce("renewable_share", F.lit(1.0)).alias("renewable_share"),
@@ -136,21 +143,29 @@ def size_mix(snapshots: DataFrame, origins, window: int = 6) -> DataFrame:
     )
 
 
+def _opened_anew() -> F.Column:
+    """Whether a cohort began with new money and not with a renewal."""
+    return F.coalesce(F.col("renewal_count"), F.lit(0.0)) < 1
+
+
 def reacting_plan(forecast: DataFrame, cells: DataFrame, snapshots: DataFrame, runs: DataFrame, origins,
                   months: int = 12) -> DataFrame:
     """New business per run, month, cell and size bucket from an inflow forecast.
 
     ``forecast``: (scenario_id, currency, report_dt, segment, option_code,
     tenor_days, inflow).  The book holds a part of the business that the
-    inflow describes: what its rouble cohorts opened over all inflow in the
-    ``months`` months up to the origin.
+    inflow describes: the balance of rouble cohorts that opened anew over all
+    inflow in the ``months`` months up to the origin.  Renewed cohorts are no
+    new business; the roll-forward renews them itself.
     """
     def in_time(origin: str) -> F.Column:
         return month_index("report_dt").between(month_index(origin) - months + 1, month_index(origin))
 
     ends = F.explode(F.array(*[F.lit(o) for o in origins])).alias("origin_dt")
     inflow = cells.select("report_dt", "inflow", ends).where(in_time("origin_dt")).groupBy("origin_dt").agg(F.sum("inflow").alias("_inflow"))
-    new = snapshots.where((F.col("currency") == "RUB") & (F.col("balance") > 0) & (F.col("open_month") == F.last_day("report_dt")))
+    new = snapshots.where(_opened_anew()).where(
+        (F.col("currency") == "RUB") & (F.col("balance") > 0) & (F.col("open_month") == F.last_day("report_dt"))
+    )
     opened = new.select("report_dt", "balance", ends).where(in_time("origin_dt")).groupBy("origin_dt").agg(F.sum("balance").alias("_opened"))
     part = inflow.join(opened, ["origin_dt"]).select("origin_dt", F.try_divide("_opened", "_inflow").alias("_part"))
     code = F.create_map(*[x for k, v in SEGMENT_NAME.items() for x in (F.lit(v), F.lit(k))])
@@ -165,8 +180,8 @@ def reacting_plan(forecast: DataFrame, cells: DataFrame, snapshots: DataFrame, r
 def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: int = 3, window: int = 6) -> DataFrame:
     """Monthly new business per origin, currency, cell and size bucket.
 
-    The level is what the book's own cohorts opened a month in each currency,
-    over the ``months`` months up to the origin.  It is divided among cells
+    The level is what the book's own cohorts opened anew a month in each
+    currency, over the ``months`` months up to the origin.  It is divided among cells
     as the inflow of those months was, and over size buckets by the shares
     of initial balance among cohorts opened in the ``window`` months before
     the origin, equal shares where there were none.
@@ -182,7 +197,7 @@ def new_business_plan(cells: DataFrame, snapshots: DataFrame, origins, months: i
     inflow = c.groupBy("origin_dt", "segment_code", "option_code", "tenor_days").agg(
         (F.sum("inflow") / float(months)).alias("inflow")
     )
-    level = snapshots.where(F.col("report_dt").isin(*origins)).where(
+    level = snapshots.where(_opened_anew()).where(F.col("report_dt").isin(*origins)).where(
         month_index("open_month") > month_index("report_dt") - months
     ).groupBy(F.col("report_dt").alias("origin_dt"), "currency").agg((F.sum("initial_balance") / float(months)).alias("_level"))
     total = inflow.groupBy("origin_dt").agg(F.sum("inflow").alias("_inflow"))
@@ -207,6 +222,17 @@ def _flows(rows: DataFrame) -> DataFrame:
     )
 
 
+def priced_balances(rows: DataFrame) -> DataFrame:
+    """Balance and client rate of a month's cohorts by the month and tenor of
+    the transfer price that they were given."""
+    held = rows.where((F.col("kind") != "closing") & (F.col("balance") > 0)).withColumn(
+        "tenor_days", F.coalesce(floor_tenor(F.col("period") - 1), F.lit(90))
+    )
+    return held.groupBy(*RUN, "report_dt", F.last_day("open_month").alias("price_month"), "option_code", "tenor_days").agg(
+        F.sum("balance").alias("balance"), F.sum(F.col("balance") * F.col("rate")).alias("rate_sum")
+    )
+
+
 def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: DataFrame,
          plan: DataFrame, targets: DataFrame | None = None, recapture_limit: float = RECAPTURE_LIMIT) -> DataFrame:
     """All rows of forecast month ``m`` (1-based) for every run.
@@ -239,18 +265,20 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
         F.lit(0.0).alias("runoff"), F.lit(0.0).alias("interest"),
     ).drop("kind").withColumnRenamed("_k", "kind")
     term = F.when(F.col("period").isNull() | (F.col("period") < 2), F.lit(12)).otherwise(F.col("period") - 1)
-    renewed = mature.where(F.col("_renew") > 0).withColumn("_term", term).withColumn(
+    terms = [*RUN, "origin_dt", "horizon_months", "report_dt", "months_ahead", "segment", "segment_code", "option_code"]
+    renewed = mature.where(F.col("_renew") > 0).groupBy(
+        *terms, term.alias("_term"), (F.col("renewable_share") > 0.01).alias("_offered")
+    ).agg(F.sum("_renew").alias("balance")).withColumn(
         "tenor_days", F.coalesce(floor_tenor(F.col("_term")), F.lit(90))
     ).join(F.broadcast(rates), [*keys, "tenor_days"], "left").select(
         *RUN, "origin_dt", "horizon_months",
-        F.concat_ws("|", F.col("cohort_id"), F.lit("r"), F.date_format("report_dt", "yyyy-MM")).alias("cohort_id"),
-        "segment_code", "option_code", "size_bucket", (F.col("_term") + 1).cast("int").alias("period"),
+        F.concat_ws("|", F.lit("renewed"), "segment_code", "option_code", "_term", "_offered",
+                    F.date_format("report_dt", "yyyy-MM")).alias("cohort_id"),
+        "segment_code", "option_code", F.lit(None).cast("int").alias("size_bucket"), (F.col("_term") + 1).cast("int").alias("period"),
         F.col("report_dt").alias("open_month"), _month_end(F.col("report_dt"), F.col("_term")).alias("close_month"),
-        F.when(F.col("renewable_share") > 0.01, F.coalesce(F.col("offered"), F.lit(FALLBACK_RATE))).otherwise(
-            F.lit(FALLBACK_RATE)
-        ).alias("rate"),
-        F.col("_renew").alias("balance"), F.col("_renew").alias("principal"),
-        (F.col("renewal_count") + 1).alias("renewal_count"), "renewable_share",
+        F.when(F.col("_offered"), F.coalesce(F.col("offered"), F.lit(FALLBACK_RATE))).otherwise(F.lit(FALLBACK_RATE)).alias("rate"),
+        "balance", F.col("balance").alias("principal"),
+        F.lit(1.0).alias("renewal_count"), F.col("_offered").cast("double").alias("renewable_share"),
         F.lit(True).alias("irregular"), F.lit(None).cast("double").alias("incentive_lag"), F.lit(1).alias("age"),
         F.lit("renewed").alias("kind"), "report_dt", "months_ahead",
         F.lit(None).cast("double").alias("closed"), F.lit(0.0).alias("runoff"), F.lit(0.0).alias("interest"),
@@ -285,13 +313,15 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
     # new business: the plan at this month's offered rates
     known = [c for c in (*RUN, "origin_dt", "report_dt") if c in plan.columns]
     runs = s.select(*RUN, "origin_dt", "horizon_months", "report_dt", "months_ahead").distinct()
+    # the step treats cohorts of every size alike
+    plan = plan.groupBy(*[c for c in plan.columns if c not in ("size_bucket", "amount")]).agg(F.sum("amount").alias("amount"))
     new = runs.join(plan, known).withColumn("segment", _segment_name(F.col("segment_code"))).join(
         F.broadcast(rates), [*keys, "tenor_days"], "left"
     ).withColumn("_term", tenor_days_to_months(F.col("tenor_days"))).select(
         *RUN, "origin_dt", "horizon_months",
-        F.concat_ws("|", F.lit("new"), "segment_code", "option_code", "tenor_days", "size_bucket",
+        F.concat_ws("|", F.lit("new"), "segment_code", "option_code", "tenor_days",
                     F.date_format("report_dt", "yyyy-MM")).alias("cohort_id"),
-        "segment_code", "option_code", "size_bucket", (F.col("_term") + 1).cast("int").alias("period"),
+        "segment_code", "option_code", F.lit(None).cast("int").alias("size_bucket"), (F.col("_term") + 1).cast("int").alias("period"),
         F.col("report_dt").alias("open_month"), _month_end(F.col("report_dt"), F.col("_term")).alias("close_month"),
         F.coalesce(F.col("offered"), F.lit(FALLBACK_RATE)).alias("rate"),
         F.col("amount").alias("balance"), F.col("amount").alias("principal"),
@@ -333,8 +363,10 @@ def _calibrate(new: DataFrame, others: DataFrame, targets: DataFrame) -> DataFra
 
 
 def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, ratios: DataFrame, plan: DataFrame,
-                      horizon: int, targets: DataFrame | None = None, recapture_limit: float = RECAPTURE_LIMIT) -> DataFrame:
-    """Roll the state forward ``horizon`` months; flows per run, month and cell.
+                      horizon: int, targets: DataFrame | None = None, recapture_limit: float = RECAPTURE_LIMIT,
+                      summary: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Roll the state forward ``horizon`` months; flows per run, month and cell,
+    or what ``summary`` makes of each forecast month's cohorts.
 
     One checkpoint per month: the month's rows are materialised in the
     reliable checkpoint folder, the month's flows are aggregated from them,
@@ -344,7 +376,7 @@ def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, rati
     # a month's rows are the union of four branches of the state; without a
     # bound their partition count would triple every month
     parts = max(state.rdd.getNumPartitions(), state.sparkSession.sparkContext.defaultParallelism)
-    flows = [origin_rows(state).groupBy(*RUN, "origin_dt", "report_dt", "months_ahead", *FLOW_CELL).agg(
+    flows = [] if summary else [origin_rows(state).groupBy(*RUN, "origin_dt", "report_dt", "months_ahead", *FLOW_CELL).agg(
         *[F.sum(c).alias(c) for c in ("balance", "new", "renewal", "closed", "early_withdrawal", "operations", "interest")]
     )]
     origins = origins_of(state)
@@ -359,7 +391,7 @@ def project_portfolio(state: DataFrame, grid: DataFrame, params: DataFrame, rati
         if LOG.isEnabledFor(logging.DEBUG):
             LOG.debug("month %d rows by kind: %s", m, sorted(tuple(r) for r in rows.groupBy("kind").count().collect()))
         LOG.info("projected month %d in %.1fs", m, time.time() - started)
-        flows.append(_flows(rows))
+        flows.append((summary or _flows)(rows))
         # next month every surviving cohort is simply on the book
         state = rows.where((F.col("kind") != "closing") & (F.col("balance") > 0)).withColumn(
             "kind", F.lit("old")

@@ -8,10 +8,13 @@ scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.functions.codes import nan_to_null, normalise_currency
+from fundcast.operators.rates import rate_grid as offered_rates
 from fundcast.sources.accounts import account_panel
 from fundcast.sources.business import dedupe_contracts, inflow_tenor_shares
 from fundcast.sources.cohorts import ingest_cohort_snapshots, select_live_portfolio
@@ -77,6 +80,26 @@ def scenario_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario_origins(read_table(spark, data_dir, "scenario_inputs"))
 
 
+@dataclass(frozen=True)
+class Scenarios:
+    """The scenarios that a forecast runs under."""
+
+    # Origin and horizon of each run: scenario_id, currency, origin_dt, horizon_months.
+    heads: DataFrame
+    # Parameters by month, in long rows.
+    params: DataFrame
+    # Offered client rates by month and cell.
+    grid: DataFrame
+
+    @classmethod
+    def submitted(cls, spark: SparkSession, data_dir: str, ids=None) -> Scenarios:
+        """The submitted scenarios, or those of them named in ``ids``."""
+        heads, params = scenario_heads(spark, data_dir), scenario_params(spark, data_dir)
+        if ids is not None:
+            heads, params = (t.where(F.col("scenario_id").isin(*ids)) for t in (heads, params))
+        return cls(heads, params, offered_rates(params))
+
+
 def panel(spark: SparkSession, data_dir: str, product: str = "CURRENT", currency: str = "RUB") -> DataFrame:
     """Monthly current-account panel per client-flag series."""
     return account_panel(read_table(spark, data_dir, "account_funds"), product, currency)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from fundcast.functions.dates import as_date, shift_month_end
 from fundcast.functions.maths import safe_div
 from fundcast.operators.aggregates import tenor_mix as tenor_mix_of
+from fundcast.operators.projection import origins_of
 from fundcast.operators.rates import MERGED_SEGMENTS
 from fundcast.operators.rates import allocate_inflow as allocate
 from fundcast.operators.series import top_periods
 from fundcast.operators.series import trailing_mean as trailing_mean_of
 from fundcast.operators.shares import recursive_mean
-from fundcast.plans.common import DEFAULT_ORIGIN, inflow_cells
+from fundcast.plans.common import DEFAULT_ORIGIN, Scenarios, inflow_cells
 from fundcast.session import cut_lineage
 
 SERIES = ["book_id", "segment", "option_code"]
@@ -230,14 +231,11 @@ def fit_tenor_shares(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN,
     return _tenor_lines(spark, data_dir, [as_date(origin)], n).drop("origin_dt")
 
 
-def _tenor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tenor_scores(spark: SparkSession, data_dir: str, scenarios: Scenarios) -> DataFrame:
     """Every offered rate with its predicted tenor share and recent weight."""
-    from fundcast.plans.common import scenario_heads
-    from fundcast.plans.scenarios import rate_grid
-
-    lines = _tenor_lines(spark, data_dir, _scenario_origins(spark, data_dir)).drop("rows", "multiplier")
-    heads = scenario_heads(spark, data_dir).select("scenario_id", "currency", "origin_dt")
-    grid = rate_grid(spark, data_dir).join(heads, ["scenario_id", "currency"]).join(
+    lines = _tenor_lines(spark, data_dir, origins_of(scenarios.heads)).drop("rows", "multiplier")
+    heads = scenarios.heads.select("scenario_id", "currency", "origin_dt")
+    grid = scenarios.grid.join(heads, ["scenario_id", "currency"]).join(
         lines, ["origin_dt", "segment", "option_code", "tenor_days"], "left"
     ).withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     cell = ["scenario_id", "currency", "report_dt", "segment", "option_code"]
@@ -259,7 +257,7 @@ def score_tenor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     the scenario's origin, 0 where the rate is missing, normalised over the
     cell's tenors; a cell whose tenors all score 0 keeps zeros.
     """
-    return _tenor_scores(spark, data_dir).drop("weight")
+    return _tenor_scores(spark, data_dir, Scenarios.submitted(spark, data_dir)).drop("weight")
 
 
 INFLOW_SEGMENTS = ("mass", "priv", "svip", "bvip")
@@ -335,15 +333,7 @@ def _history_by_origin(spark: SparkSession, data_dir: str, origins) -> DataFrame
     return _until_origins(hist, origins)
 
 
-def _scenario_origins(spark: SparkSession, data_dir: str) -> list:
-    """Distinct origins of the submitted scenarios (a handful of dates)."""
-    from fundcast.operators.projection import origins_of
-    from fundcast.plans.common import scenario_heads
-
-    return origins_of(scenario_heads(spark, data_dir))
-
-
-def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFrame) -> DataFrame:
+def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFrame, scenarios: Scenarios) -> DataFrame:
     """Inflow-model inputs per scenario, currency, month and inflow segment.
 
     They come from the scenario's offered rates, its one-year ftp and the
@@ -355,12 +345,10 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     """
     from fundcast.functions.dates import month_index
     from fundcast.operators import rates as R
-    from fundcast.plans.common import cohorts, scenario_heads, scenario_params
+    from fundcast.plans.common import cohorts
 
     run = ["scenario_id", "currency"]
-    heads = scenario_heads(spark, data_dir)
-    long = scenario_params(spark, data_dir)
-    grid = R.rate_grid(long)
+    heads, long, grid = scenarios.heads, scenarios.params, scenarios.grid
     cells = inflow_cells(spark, data_dir).groupBy("report_dt", "segment", "option_code", "tenor_days").agg(F.sum("inflow").alias("inflow"))
     blended = R.blend_rates(R.attach_shares(grid, heads, R.inflow_shares(cells))).where(F.col("level") == "option").select(
         *run, "report_dt", F.col("segment").alias("rate_segment"), F.col("rate").alias("blended")
@@ -375,7 +363,8 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     closures = book.where((F.col("currency") == "RUB") & (F.col("close_month") > F.col("report_dt"))).groupBy(
         F.col("report_dt").alias("origin_dt"), F.col("close_month").alias("report_dt"), "segment_code"
     ).agg(F.sum("balance").alias("closures"))
-    opened = book.where(F.col("open_month") == F.last_day("report_dt")).groupBy("report_dt", "currency").agg(
+    anew = F.coalesce(F.col("renewal_count"), F.lit(0.0)) < 1
+    opened = book.where((F.col("open_month") == F.last_day("report_dt")) & anew).groupBy("report_dt", "currency").agg(
         F.sum("balance").alias("opened")
     )
     near = (month_index("report_dt") <= month_index("origin_dt")) & (month_index("report_dt") > month_index("origin_dt") - 12)
@@ -412,10 +401,11 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
 
 
-def _inflow_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inflow_tables(spark: SparkSession, data_dir: str, scenarios: Scenarios | None = None) -> tuple[DataFrame, DataFrame]:
     """Training rows per origin, and the inputs of every scenario month."""
-    hist = _history_by_origin(spark, data_dir, _scenario_origins(spark, data_dir))
-    return hist, _scenario_inflow_inputs(spark, data_dir, hist)
+    scenarios = scenarios or Scenarios.submitted(spark, data_dir)
+    hist = _history_by_origin(spark, data_dir, origins_of(scenarios.heads))
+    return hist, _scenario_inflow_inputs(spark, data_dir, hist, scenarios)
 
 
 def forecast_inflow_ols(spark: SparkSession, data_dir: str, floors=None, tables=None) -> DataFrame:
@@ -488,7 +478,9 @@ def _fit_forests(train: DataFrame, inputs, origins, trees: int, seed: int) -> di
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         RandomForestRegressor(labelCol="share", featuresCol="features", numTrees=trees, seed=seed),
     ])
-    return {o: forest.fit(train.where(F.col("origin_dt") == F.lit(o))) for o in origins if o in known}
+    # A forest draws its rows by their place, which must not depend on the other origins.
+    rows = train.coalesce(1).sortWithinPartitions("report_dt", "option_code")
+    return {o: forest.fit(rows.where(F.col("origin_dt") == F.lit(o))) for o in origins if o in known}
 
 
 def _without_nulls(df: DataFrame, inputs) -> DataFrame:
@@ -503,7 +495,7 @@ def _predict(forests: dict, df: DataFrame, inputs) -> DataFrame:
 
 
 def forest_option_shares(spark: SparkSession, data_dir: str, segment: str = "priv", trees: int = 100,
-                         seed: int = 42) -> DataFrame:
+                         seed: int = 42, scenarios: Scenarios | None = None) -> DataFrame:
     """Option shares of a segment's inflow forecast under each scenario by a
     random forest (MLlib) on the option rates, the top-up spread, rate
     changes and December.
@@ -514,10 +506,8 @@ def forest_option_shares(spark: SparkSession, data_dir: str, segment: str = "pri
     rounded to 4 places, options priced under 0.1 get 0, and the rest are
     normalised to sum to 1.
     """
-    from fundcast.plans.common import scenario_heads
-    from fundcast.plans.scenarios import rate_grid
-
-    origins = _scenario_origins(spark, data_dir)
+    scenarios = scenarios or Scenarios.submitted(spark, data_dir)
+    origins = origins_of(scenarios.heads)
     rates = inflow_cells(spark, data_dir).where((F.col("segment") == segment) & F.col("rate").isNotNull()).groupBy(
         "report_dt", "option_code"
     ).agg(F.max("rate").alias("rate"))
@@ -530,10 +520,10 @@ def forest_option_shares(spark: SparkSession, data_dir: str, segment: str = "pri
                    F.lit(0.0)).otherwise(F.col(f"rate_o{o}")),
         )
     forests = _fit_forests(_until_origins(train, origins), FOREST_INPUTS, origins, trees, seed)
-    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(
+    grid = scenarios.grid.where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(
         "scenario_id", "currency", "report_dt", "option_code"
     ).agg(F.max("rate").alias("rate"))
-    heads = scenario_heads(spark, data_dir).select("scenario_id", "currency", "origin_dt")
+    heads = scenarios.heads.select("scenario_id", "currency", "origin_dt")
     future = _option_rate_features(grid, ["scenario_id", "currency"]).join(heads, ["scenario_id", "currency"]).select(
         "*", F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")
     )
@@ -612,7 +602,7 @@ def _lag_at(k: int) -> F.Column:
 
 
 def recursive_forest_shares(spark: SparkSession, data_dir: str, segment: str = "svip", trees: int = 50,
-                            seed: int = 42) -> DataFrame:
+                            seed: int = 42, scenarios: Scenarios | None = None) -> DataFrame:
     """Option shares of svip inflow forecast month by month by a random
     forest (MLlib) on two rate spreads, a rate ratio and the option's own
     lagged shares (last month, the mean of the last three, three months
@@ -620,11 +610,9 @@ def recursive_forest_shares(spark: SparkSession, data_dir: str, segment: str = "
     A month's normalised predictions become the next month's lags, so all
     scenarios are stepped together, one small checkpointed table per month.
     """
-    from fundcast.plans.common import scenario_heads
-    from fundcast.plans.scenarios import rate_grid
-
+    scenarios = scenarios or Scenarios.submitted(spark, data_dir)
     run = ["scenario_id", "currency"]
-    origins = _scenario_origins(spark, data_dir)
+    origins = origins_of(scenarios.heads)
     best = [F.max(F.when(F.col("option_code") == o, F.col("rate"))).alias(f"rate_o{o}") for o in range(4)]
     wide = inflow_cells(spark, data_dir).where(F.col("segment") == segment).groupBy("report_dt").agg(*best)
     shares = option_share_history(spark, data_dir, segment, max(origins))
@@ -634,8 +622,8 @@ def recursive_forest_shares(spark: SparkSession, data_dir: str, segment: str = "
     )
     train = _until_origins(_recursive_rate_inputs(hist.join(wide, ["report_dt"], "left")), origins)
     forests = _fit_forests(train, RECURSIVE_INPUTS, origins, trees, seed)
-    heads = scenario_heads(spark, data_dir).select(*run, "origin_dt")
-    grid = rate_grid(spark, data_dir).where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(*run, "report_dt").agg(*best)
+    heads = scenarios.heads.select(*run, "origin_dt")
+    grid = scenarios.grid.where(F.col("segment") == RATE_SEGMENT[segment]).groupBy(*run, "report_dt").agg(*best)
     ahead = F.months_between("report_dt", "origin_dt").cast("int")
     future = cut_lineage(_recursive_rate_inputs(grid).join(heads, run).withColumn("months_ahead", ahead).where("months_ahead >= 1"))
     # the last three observed shares of each option seed the scenarios of an origin
@@ -705,8 +693,9 @@ def forecast_inflow_robust(spark: SparkSession, data_dir: str, segment: str = "p
     )
 
 
-def _option_shares(spark: SparkSession, data_dir: str, heads: DataFrame, origins) -> DataFrame:
+def _option_shares(spark: SparkSession, data_dir: str, scenarios: Scenarios) -> DataFrame:
     """Option shares of every inflow segment, each by its own model."""
+    heads, origins = scenarios.heads, origins_of(scenarios.heads)
     horizon = heads.agg(F.max("horizon_months")).first()[0]
     hist = _until_origins(option_share_history(spark, data_dir, "mass", max(origins)), origins)
     mass = recursive_mean(hist, ["origin_dt", "option_code"], "share", horizon).select(
@@ -716,11 +705,13 @@ def _option_shares(spark: SparkSession, data_dir: str, heads: DataFrame, origins
     months = mass.select("origin_dt", "report_dt").distinct()
     bvip = months.select("*", F.lit("bvip").alias("segment"), F.posexplode(F.array(*map(F.lit, BVIP_OPTION_SHARES))).alias("option_code", "share"))
     fixed = mass.unionByName(bvip).join(heads.select("scenario_id", "currency", "origin_dt"), ["origin_dt"]).drop("origin_dt")
-    return fixed.unionByName(forest_option_shares(spark, data_dir)).unionByName(recursive_forest_shares(spark, data_dir))
+    return fixed.unionByName(forest_option_shares(spark, data_dir, scenarios=scenarios)).unionByName(
+        recursive_forest_shares(spark, data_dir, scenarios=scenarios)
+    )
 
 
-def new_business_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly deposit inflow per cell under every scenario.
+def new_business_forecast(spark: SparkSession, data_dir: str, scenarios: Scenarios | None = None) -> DataFrame:
+    """Monthly deposit inflow per cell under every scenario, by default the submitted ones.
 
     Each inflow segment has its own model of the amount (least squares for
     mass and bvip, a robust line for priv, a fed-back one for svip) and of
@@ -732,19 +723,17 @@ def new_business_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     segment always add up to its inflow.  Every scenario month has all 72
     cells, zeros included.
     """
-    from fundcast.plans.common import scenario_heads
-
     month = ["scenario_id", "currency", "report_dt"]
-    heads, origins = scenario_heads(spark, data_dir), _scenario_origins(spark, data_dir)
-    tables = tuple(map(cut_lineage, _inflow_tables(spark, data_dir)))
+    scenarios = scenarios or Scenarios.submitted(spark, data_dir)
+    tables = tuple(map(cut_lineage, _inflow_tables(spark, data_dir, scenarios)))
     totals = forecast_inflow_ols(spark, data_dir, tables=tables).where(F.col("segment").isin("mass", "bvip")).select(*month, "segment", "inflow")
     for job in (forecast_inflow_robust, forecast_inflow_arx):
         totals = totals.unionByName(job(spark, data_dir, tables=tables).select(*month, "segment", "inflow"))
     options = totals.select(
         *month, "segment", F.coalesce("inflow", F.lit(0.0)).alias("total"), F.explode(F.array(*[F.lit(o) for o in range(4)])).alias("option_code")
-    ).join(_option_shares(spark, data_dir, heads, origins), [*month, "segment", "option_code"], "left")
+    ).join(_option_shares(spark, data_dir, scenarios), [*month, "segment", "option_code"], "left")
     shares = _whole_shares(options, [*month, "segment"], ["share"], 4)
-    tenors = _whole_shares(_tenor_scores(spark, data_dir), [*month, "segment", "option_code"], ["share", "weight"], len(TENORS))
+    tenors = _whole_shares(_tenor_scores(spark, data_dir, scenarios), [*month, "segment", "option_code"], ["share", "weight"], len(TENORS))
     cells = allocate(shares, tenors, month)
     return tenors.select(*month, "segment", "option_code", "tenor_days", "rate").join(
         cells, [*month, "segment", "option_code", "tenor_days"], "left"

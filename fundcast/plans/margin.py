@@ -22,7 +22,7 @@ from fundcast.operators.joins import daily_balances, match_tenor_band
 from fundcast.plans.common import cohorts, contracts, ftp_curve
 from fundcast.plans.curves import fill_curve_gaps
 from fundcast.plans.ledger import REPRICING_CLOSE_LIMIT
-from fundcast.sources.cohorts import fill_period
+from fundcast.sources.cohorts import fill_period, last_priced
 from fundcast.sources.tables import read_table
 
 # Deposit insurance (points) and required reserve (%) used in margins.
@@ -30,7 +30,7 @@ INSURANCE_POINTS = 0.48
 RESERVE_PERCENT = 4.5
 
 
-def _option_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly option spread in percent (exact repeats counted once)."""
     return read_table(spark, data_dir, "option_spreads").dropDuplicates(
         ["valid_month", "option_code", "tenor_days"]
@@ -68,7 +68,7 @@ def daily_transfer_rate(spark: SparkSession, data_dir: str, start=None, end=None
         F.date_sub("plan_close_dt", F.col("term_days")),
     ).otherwise(F.col("open_dt"))
     c = match_tenor_band(c.withColumn("repriced_dt", repriced), "term_days")
-    spreads = _option_spreads(spark, data_dir)
+    spreads = option_spreads(spark, data_dir)
     priced = c.join(curve, ["currency", "tenor_days", "repriced_dt"], "left").join(
         F.broadcast(spreads),
         (c["option_code"] == spreads["option_code"]) & (c["tenor_days"] == spreads["tenor_days"])
@@ -98,14 +98,6 @@ def daily_transfer_rate(spark: SparkSession, data_dir: str, start=None, end=None
     )
 
 
-def last_priced() -> F.Column:
-    """Month in which a cohort's rate was last set: a renewed cohort's term
-    before its close month, else the open month."""
-    renewal = F.last_day(F.add_months("close_month", 1 - F.col("period")))
-    renewed = (F.col("quality_flag") % 2 == 1) & (renewal <= F.col("report_dt"))
-    return F.when(renewed, F.greatest(renewal, F.col("open_month"))).otherwise(F.col("open_month"))
-
-
 def deposit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margin of the deposit cohorts against the price of funds when
     their rate was set.
@@ -127,7 +119,7 @@ def deposit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
         "tenor_days", F.coalesce(floor_tenor(F.col("period") - 1), F.lit(90))
     ).withColumn("spread_month", F.trunc(last_priced(), "month")).withColumn("price_month", F.least(last_priced(), F.lit(curve_end)))
     priced = c.join(F.broadcast(curve), ["currency", "price_month", "tenor_days"], "left").join(
-        F.broadcast(_option_spreads(spark, data_dir)), ["spread_month", "option_code", "tenor_days"], "left"
+        F.broadcast(option_spreads(spark, data_dir)), ["spread_month", "option_code", "tenor_days"], "left"
     )
     margin = (
         F.col("ftp") * (1 - RESERVE_PERCENT / 100.0) - INSURANCE_POINTS

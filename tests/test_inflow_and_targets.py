@@ -54,11 +54,12 @@ def test_new_business_of_the_book_follows_the_forecast(spark):
     forecast = spark.createDataFrame(rows, "scenario_id string, currency string, report_dt date, segment string, option_code int, tenor_days int, inflow double")
     cells = spark.createDataFrame([(origin, 1000.0), (date(2023, 6, 30), 9000.0)], "report_dt date, inflow double")
     book = spark.createDataFrame(
-        [(origin, "RUB", 50.0, 50.0, origin, 1, 3, 2)],
-        "report_dt date, currency string, balance double, initial_balance double, open_month date, segment_code int, option_code int, size_bucket int",
+        [(origin, "RUB", 50.0, 50.0, origin, 1, 3, 2, 0.0), (origin, "RUB", 30.0, 30.0, origin, 1, 3, 2, 1.0)],
+        "report_dt date, currency string, balance double, initial_balance double, open_month date, segment_code int, option_code int, size_bucket int, "
+        "renewal_count double",
     )
     plan = reacting_plan(forecast, cells, book, runs, [origin]).toPandas()
-    # the book opened 50 of the year's inflow of 1000, all of it in one size bucket
+    # the book opened 50 of the year's inflow of 1000, all of it in one size bucket; the other 30 were renewed
     assert dict(zip(plan["scenario_id"], plan["amount"])) == {"low": 5.0, "high": 15.0} and set(plan["size_bucket"]) == {2}
 
 
