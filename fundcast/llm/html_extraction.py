@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, less to farther ones.  An element's points are discounted by
-the share of its text that lies in links.  The best container is the article,
-together with what stands beside it, such as its title, a closing paragraph or
-a list, unless that is boilerplate or mostly links.
+the share of its text that lies in links.  The best container is the article.
+Where the page marks an article, nothing outside it is taken; elsewhere titles,
+paragraphs, lists and sections beside the container belong to it, unless they
+are named as boilerplate or are mostly links.
 """
 
 from __future__ import annotations
@@ -28,19 +29,29 @@ INLINE = frozenset(
 )
 CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 HOLDERS = frozenset("ul ol dl table tbody thead article section div main body td th blockquote".split())
+# Words in the class or id of what stands around an article.
 UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
-    r"newsletter|notices?|notification|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|comment(?:er|ers|list|form|area|section)|consent|cookies?|copyright|disclaimer|disqus|footer|"
+    r"gdpr|header|menu|modal|nav\w*|newsletter|notices?|notification|popup|promo\w*|related|replies|responses?|share|sharing|sidebar|social|"
+    r"sponsor\w*|subscribe|toolbar|widget"
 )
-LIKELY = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])")
+# Words that say nothing of their own beside them: "share-buttons" is no more than "share".
+NEUTRAL = frozenset(
+    "area articles bar block bottom box button buttons content container form group icons inner items left link links list main message new "
+    "outer page panel posts right row section signup site slot stories text thread top unit wrap wrapper".split()
+)
+LIKELY = frozenset("article body content entry main post story text".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Elements that hold text of their own, however short.
+TEXTS = HEADINGS | frozenset("p pre blockquote ul ol dl table figure".split())
 ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "length", "linked", "points")
+    __slots__ = ("tag", "parent", "parts", "dropped", "unlikely", "length", "linked", "points")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, unlikely: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.unlikely = tag, parent, dropped, unlikely
         self.parts: list[Element | str] = []
         self.length = self.linked = 0
         self.points = 0.0
@@ -49,6 +60,20 @@ class Element:
         return self.points * (1 - self.linked / max(self.length, 1))
 
 
+def _standing(label: str) -> str:
+    """What the names of an element say of it: around the article, perhaps so, or nothing."""
+    found = "nothing"
+    for name in label.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        around = [w for w in words if UNLIKELY.fullmatch(w)]
+        if words and not around and LIKELY.issuperset(words):
+            return "nothing"
+        if around:
+            plain = all(w in NEUTRAL or w in around for w in words)
+            found = "around" if plain or found == "around" else "perhaps"
+    return found
+
+
 class PageTree(HTMLParser):
     """Elements of a page in the order in which they open; unclosed ones are closed by what follows."""
 
@@ -71,16 +96,18 @@ class PageTree(HTMLParser):
                 return
             at = at.parent
 
-    def _boilerplate(self, tag: str, attributes: dict[str, str | None]) -> bool:
+    def _stands(self, tag: str, attributes: dict[str, str | None]) -> str:
         if tag in DROPPED or attributes.get("role") in ROLES or "hidden" in attributes:
-            return True
+            return "around"
         if attributes.get("aria-hidden") == "true" or "display:none" in (attributes.get("style") or "").replace(" ", ""):
-            return True
+            return "around"
+        if tag in ("html", "body", "main"):
+            return "nothing"
         label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
-        if tag in ("html", "body", "main") or not (tag == "header" or UNLIKELY.search(label)) or LIKELY.search(label):
-            return False
-        # The header of an article holds its title.
-        return not ((tag == "header" or "header" in label) and (self._inside("article") or self._inside("main")))
+        if tag == "header" or "header" in label:
+            # The header of an article holds its title.
+            return "nothing" if self._inside("article") or self._inside("main") else "around"
+        return _standing(label)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -91,7 +118,8 @@ class PageTree(HTMLParser):
             self._close(CLOSED_BY[tag], HOLDERS - {"td", "th"})
         if tag == "body":
             self.open = self.top
-        one = Element(tag, self.open, self.open.dropped or self._boilerplate(tag, dict(attrs)))
+        stands = self._stands(tag, dict(attrs))
+        one = Element(tag, self.open, self.open.dropped or stands == "around", stands == "perhaps")
         self.open.parts.append(one)
         self.elements.append(one)
         if tag not in VOID:
@@ -137,23 +165,26 @@ def _score(elements: list[Element]) -> None:
 
 def _article(elements: list[Element]) -> list[Element | str]:
     best = max((e for e in elements if not e.dropped), key=Element.score)
-    at = best
+    at, article = best, None
     while at is not None:
-        if at.tag == "article":
-            best = at
+        article = at if at.tag == "article" else article
         at = at.parent
-    if best.parent is None:
-        return [best]
+    if article or best.parent is None:
+        return [article or best]
 
     # Wrappers that hold nothing else have no title beside them.
     while best.parent.parent is not None and not any(
         p.strip() if isinstance(p, str) else p is not best and p.length and not p.dropped for p in best.parent.parts
     ):
         best = best.parent
-    return [
-        p for p in best.parent.parts
-        if isinstance(p, str) or p is best or not p.dropped and p.linked <= 0.5 * p.length
-    ]
+    return [p for p in best.parent.parts if isinstance(p, str) or p is best or _belongs(p)]
+
+
+def _belongs(beside: Element) -> bool:
+    """Whether an element beside the container is part of the article: a text, or a section that earned points."""
+    if beside.dropped or beside.tag == "article" or beside.linked > 0.5 * beside.length:
+        return False
+    return beside.tag in TEXTS or beside.tag in INLINE or beside.score() > 0
 
 
 def main_text(html: str | None) -> str:
@@ -183,7 +214,7 @@ def main_text(html: str | None) -> str:
             end_block()
         elif isinstance(part, str):
             words.append(part)
-        elif not part.dropped:
+        elif not part.dropped and not (part.unlikely and part.linked > 0.5 * part.length):
             if part.tag == "br":
                 words.append(" ")
             if part.tag not in INLINE:

@@ -85,3 +85,18 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "<p>x</p>", "b")], "page_id long, html string, text string")
     assert sorted(r["text"] for r in extract(pages).select("text").collect()) == ["", "", "x"]
     assert extract(pages.limit(0)).count() == 0
+
+
+# Made-up pages.
+@pytest.mark.parametrize("page, wanted", [
+    ("<body><article><h1>T</h1>{text}</article><div class=copyright>(c) X</div><div class=gdpr>We use cookies</div><div>Your choice</div></body>", ["T", 0]),
+    ("<body><article>{text}</article><section id=responses><p>I agree, all of it, yes.</p></section><article><p>The next, other, page.</p></article></body>", [0]),
+    ("<main><h1>T</h1><div>{text}</div><ol class=commentlist><li>First, of course!</li></ol><p>End.</p><div>We use cookies</div></main>", ["T", 0, "End."]),
+    ("<main><div>{text}</div><section><h2>More</h2><p>Short.</p></section><ul><li>one</li></ul></main>", [0, "More", "Short.", "one"]),
+    ("<article>{text}<div class=share-price>Up 3 to 12</div><section id=related-work><p>Others did.</p></section></article>", [0, "Up 3 to 12", "Others did."]),
+    ("<article>{text}<div class=share-buttons>Tell all</div><div id=related-reading><a href=x>Next page</a></div></article>", [0]),
+    ("<article>{text}<div class='entry-content share'>Kept</div><div class='comment-content'>Me too</div></article>", [0, "Kept"]),
+])
+def test_what_belongs_to_an_article(page, wanted):
+    text = "Long text, with commas, and more of it, " * 10 + "to its end."
+    assert main_text(page.replace("{text}", f"<p>{text}</p>")).split("\n") == [text if w == 0 else w for w in wanted]
