@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.codes import TENOR_DAYS
+from fundcast.functions.codes import TENOR_DAYS, normalise_currency
 from fundcast.functions.dates import as_date, month_index
 
 
@@ -105,15 +105,48 @@ def daily_balances(accounts: DataFrame, balances: DataFrame, start, end, min_bal
     hi = F.least(F.date_sub(F.to_date(F.col("valid_to") + F.expr("INTERVAL 1 SECOND")), 1), F.lit(end))
     days = accounts.where(lo <= hi).select("*", F.explode(F.sequence(lo, hi)).alias("day"))
     bal = balances.where(~F.col("deleted") & (F.col("balance") > min_balance)).select(
-        "account_id", F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"),
+        F.col("account_id").alias("_account"), F.col("valid_from").alias("b_from"), F.col("valid_to").alias("b_to"),
         F.col("balance").alias("day_balance"),
     )
     cond = (
-        (days["account_id"] == bal["account_id"])
+        (F.col("account_id") == F.col("_account"))
         & (F.col("day") >= F.to_date("b_from"))
         & (F.col("day") < F.to_date(F.col("b_to") + F.expr("INTERVAL 1 SECOND")))
     )
-    return days.join(bal, cond, "left").drop(bal["account_id"]).drop("b_from", "b_to")
+    return days.join(bal, cond, "left").drop("_account", "b_from", "b_to")
+
+
+def monthly_balances(versions: DataFrame, start, end, min_balance: float = 1.0) -> DataFrame:
+    """Lowest and mean day-end balance of each account and month in [start, end].
+
+    A version counts with the days of a month at whose end it was valid, so an
+    account is never spread over days.  Days of the account on which it held no
+    more than ``min_balance``, or had no version, count as 0.
+    """
+    start, end = as_date(start), as_date(end)
+    # The last day whose end the version still covers.
+    until = F.date_sub(F.to_date(F.col("valid_to") + F.expr("INTERVAL 1 SECOND")), 1)
+    own = Window.partitionBy("account_id")
+    spans = versions.where(~F.col("deleted")).select(
+        "account_id", normalise_currency("currency").alias("currency"), "balance",
+        F.greatest(F.to_date("valid_from"), F.lit(start)).alias("_a"), F.least(until, F.lit(end)).alias("_b"),
+    ).where("_a <= _b").select("*", F.min("_a").over(own).alias("_lo"), F.max("_b").over(own).alias("_hi"))
+    months = spans.select("*", F.explode(F.sequence(F.trunc("_a", "month"), F.trunc("_b", "month"), F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+
+    def days(first: str, last: str) -> F.Column:
+        return F.datediff(F.least(last, F.last_day("_m")), F.greatest(first, "_m")) + 1
+
+    held = F.col("balance") > min_balance
+    return months.groupBy("account_id", "currency", F.last_day("_m").alias("report_dt")).agg(
+        F.first(days("_lo", "_hi")).alias("days"),
+        F.coalesce(F.sum(F.when(held, days("_a", "_b"))), F.lit(0)).alias("_held"),
+        F.min(F.when(held, F.col("balance"))).alias("_low"),
+        F.coalesce(F.sum(F.when(held, F.col("balance") * days("_a", "_b"))), F.lit(0.0)).alias("_sum"),
+    ).select(
+        "account_id", "currency", "report_dt", F.col("days").cast("int"),
+        F.when(F.col("_held") < F.col("days"), F.lit(0.0)).otherwise(F.col("_low")).alias("lowest"),
+        (F.col("_sum") / F.col("days")).alias("mean"),
+    )
 
 
 def missing_pairs(wanted: DataFrame, stored: DataFrame, keys) -> DataFrame:

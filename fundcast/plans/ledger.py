@@ -11,6 +11,8 @@ to hold that customer's entries alone.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from fundcast.operators.joins import join_point_in_time, match_tenor_band as mat
 from fundcast.plans.common import contracts
 from fundcast.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
 PARTY_ATTRS = ["segment_code", "salary_flag", "pensioner_flag", "region"]
 
 
@@ -39,6 +42,38 @@ def point_in_time_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("entry_id", "entry_ts", "customer_id", *PARTY_ATTRS)
 
 
+# First match wins, by number: column, beginning of its text, product.
+PRODUCT_RULES = (
+    (1, "product_group", "DEPOSIT", "deposits"),
+    (2, "product_code", "SAV", "savings"),
+    (3, "product_group", "SAVINGS", "savings"),
+)
+UNCOVERED_PRODUCT = "current"
+
+
+def classify_interest_entries(spark: SparkSession, data_dir: str, rules=PRODUCT_RULES) -> DataFrame:
+    """Every live interest posting with its product and the rule that gave it.
+
+    ``rules`` are rows (number, column, prefix, product).  A rule holds where
+    the column's text, trimmed and without regard to case, begins with the
+    prefix; the lowest number that holds decides.  What no rule covers is
+    ``current`` with a null ``rule_no``; its count and sum are logged.
+    """
+    entries = _entries(spark, data_dir).where(~F.col("deleted"))
+    found = F.coalesce(*[
+        F.when(F.startswith(F.upper(F.trim(column)), F.lit(prefix.upper())), F.struct(F.lit(number).alias("rule_no"), F.lit(product).alias("product")))
+        for number, column, prefix, product in sorted(rules)
+    ], F.lit(None).cast("struct<rule_no:int,product:string>"))
+    out = entries.withColumn("_rule", found).select(
+        "entry_id", month_end("entry_ts").alias("report_dt"), normalise_currency("currency", default="RUB").alias("currency"),
+        F.coalesce("_rule.product", F.lit(UNCOVERED_PRODUCT)).alias("product"), "_rule.rule_no",
+        (F.col("sign") * F.col("amount")).alias("interest"),
+    )
+    count, total = out.where("rule_no IS NULL").agg(F.count("*"), F.coalesce(F.sum("interest"), F.lit(0.0))).first()
+    LOG.info("no rule covers %d postings with %.2f of interest", count, total)
+    return out
+
+
 def savings_interest_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly interest expense by product, customer segment and currency.
 

@@ -17,9 +17,9 @@ from pyspark.sql.window import Window
 
 from fundcast.functions.codes import floor_tenor, normalise_currency
 from fundcast.functions.dates import add_months_py, as_date
-from fundcast.operators.aggregates import curve_coverage, minimum_balance
-from fundcast.operators.joins import daily_balances, match_tenor_band
-from fundcast.plans.common import cohorts, contracts, ftp_curve
+from fundcast.operators.aggregates import curve_coverage
+from fundcast.operators.joins import match_tenor_band, monthly_balances
+from fundcast.plans.common import cohorts, contracts, ftp_curve, observed_rate
 from fundcast.plans.curves import fill_curve_gaps
 from fundcast.plans.ledger import REPRICING_CLOSE_LIMIT
 from fundcast.sources.cohorts import fill_period, last_priced
@@ -142,28 +142,18 @@ def _versions_span(versions: DataFrame, start, end) -> tuple:
 
 
 def savings_minimum_balance(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Per month, the sum over savings accounts of each account's lowest
-    daily balance, by default over the whole span of the versions.
-
-    Accounts come from the live balance versions; each account-day inside
-    both its validity range and [start, end] takes the balance version
-    valid that day (balances over 1 only).
+    """Per month and currency, the sum over savings accounts of each account's
+    lowest day-end balance, by default over the whole span of the versions.
+    A balance of 1 or less counts as 0.
     """
     versions = read_table(spark, data_dir, "balance_versions")
-    start, end = _versions_span(versions, start, end)
-    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
-        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
-    )
-    daily = daily_balances(accounts, versions, start, end).withColumn(
-        "report_dt", F.last_day("day")
-    ).withColumn("day_balance", F.coalesce("day_balance", F.lit(0.0)))
-    return minimum_balance(daily, by=("report_dt",))
+    months = monthly_balances(versions, *_versions_span(versions, start, end))
+    return months.groupBy("report_dt", "currency").agg(F.sum("lowest").alias("min_balance"))
 
 
-def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", start=None,
-                   end=None, current_rate: float = 0.0) -> DataFrame:
-    """Monthly margin on current and savings accounts at the current
-    transfer price.
+def account_margin(spark: SparkSession, data_dir: str, start=None, end=None, current_rate: float = 0.0) -> DataFrame:
+    """Monthly margin per currency on current and savings accounts at the
+    current transfer price.
 
     margin = ftp x (1 - reserve/100) - insurance - client rate.  Current
     accounts: month-end balances of the account extract, the one-month
@@ -175,41 +165,30 @@ def account_margin(spark: SparkSession, data_dir: str, currency: str = "RUB", st
     """
     from fundcast.plans.ledger import savings_interest_by_product
 
+    month = ["report_dt", "currency"]
     days = F.dayofmonth(F.last_day("report_dt")).cast("double")
     reserve = 1 - RESERVE_PERCENT / 100.0
-    ftp_cur = ftp_curve(spark, data_dir, "mean", "FTP_CUR", currency).where(F.col("tenor_days") == 30).select(
-        "report_dt", F.col("value").alias("ftp")
+    ftp_cur = ftp_curve(spark, data_dir, "mean", "FTP_CUR").where(F.col("tenor_days") == 30).select(
+        *month, F.col("value").alias("ftp")
     )
     funds = read_table(spark, data_dir, "account_funds").where(
-        (F.upper(F.trim("product")) == "CURRENT") & (normalise_currency("currency") == currency)
+        (F.upper(F.trim("product")) == "CURRENT")
         & (F.lit(start is None) | (F.col("report_dt") >= F.lit(start).cast("date")))
         & (F.lit(end is None) | (F.col("report_dt") <= F.lit(end).cast("date")))
-    ).groupBy("report_dt").agg(F.sum("balance").cast("double").alias("balance"))
-    current = funds.join(F.broadcast(ftp_cur), ["report_dt"], "left").select(
-        "report_dt", F.lit("current_accounts").alias("product"), "balance", "ftp",
+    ).groupBy("report_dt", normalise_currency("currency").alias("currency")).agg(F.sum("balance").cast("double").alias("balance"))
+    current = funds.join(F.broadcast(ftp_cur), month, "left").select(
+        *month, F.lit("current_accounts").alias("product"), "balance", "ftp",
         F.lit(float(current_rate)).alias("client_rate"),
     )
     current = current.withColumn("margin", F.col("ftp") * reserve - INSURANCE_POINTS - F.col("client_rate")).withColumn(
         "income", F.col("balance") * F.col("margin") / 100.0 * days / 365.0
     )
-    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
-    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
-        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
-    )
-    daily = daily_balances(accounts, versions, *_versions_span(versions, start, end)).withColumn(
-        "report_dt", F.last_day("day")
-    )
-    avg_balance = daily.groupBy("report_dt", "account_id").agg(
-        F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b")
-    ).groupBy("report_dt").agg(F.sum("b").alias("balance"))
-    paid = savings_interest_by_product(spark, data_dir).where(
-        (F.col("product") == "SAVINGS") & (F.col("currency") == currency)
-    ).groupBy("report_dt").agg(F.sum("interest").alias("paid"))
-    ftp_dep = ftp_curve(spark, data_dir, "mean", "FTP_DEP", currency).where(F.col("tenor_days") == 90).select(
-        "report_dt", F.col("value").alias("ftp")
-    )
-    savings = avg_balance.join(paid, ["report_dt"], "left").join(F.broadcast(ftp_dep), ["report_dt"], "left").select(
-        "report_dt", F.lit("savings").alias("product"), "balance", "ftp",
+    versions = read_table(spark, data_dir, "balance_versions")
+    held = monthly_balances(versions, *_versions_span(versions, start, end)).groupBy(*month).agg(F.sum("mean").alias("balance"))
+    paid = savings_interest_by_product(spark, data_dir).where(F.col("product") == "SAVINGS").groupBy(*month).agg(F.sum("interest").alias("paid"))
+    ftp_dep = ftp_curve(spark, data_dir, "mean", "FTP_DEP").where(F.col("tenor_days") == 90).select(*month, F.col("value").alias("ftp"))
+    savings = held.join(paid, month, "left").join(F.broadcast(ftp_dep), month, "left").select(
+        *month, F.lit("savings").alias("product"), "balance", "ftp",
         # the paid interest as a yearly rate in percent of the average balance
         (F.try_divide(F.abs(F.col("paid")), F.col("balance")) * 365.0 / days * 100.0).alias("client_rate"),
     )
@@ -282,17 +261,17 @@ def split_by_product(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 SAVINGS_CHANGE_POINTS = ("2023-07-31",)
 
 
-def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", horizon: int = 12,
-                     currency: str = "RUB", ridge: float = 1.0) -> DataFrame:
-    """Savings balance forecast per customer segment.
+def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", horizon: int = 12, ridge: float = 1.0) -> DataFrame:
+    """Savings balance forecast per currency and customer segment.
 
     Accounts take the segment of the customer their interest postings name
     (the latest live customer version; 0 when unknown).  The monthly
     average daily balance per segment is modelled on the log scale with a
-    linear trend, hinges at the change points inside the history and a
-    yearly wave (so the seasonality is multiplicative), fitted per segment
-    by ridge regression on Gram sums; the forecast is exp of the fitted
-    line over the horizon.
+    linear trend, hinges at the change points inside the history, a yearly
+    wave (so the seasonality is multiplicative) and the gap between the own
+    savings rate and the best competitor's, fitted by ridge regression on Gram
+    sums; the forecast is exp of the fitted line over the horizon, with the
+    gap last known at the origin.
     """
     import math
 
@@ -308,17 +287,24 @@ def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", ho
     segment = owner.join(parties, ["customer_id"], "left").select(
         "account_id", F.coalesce("segment_code", F.lit(0)).alias("segment_code")
     )
-    versions = read_table(spark, data_dir, "balance_versions").where(normalise_currency("currency") == currency)
-    accounts = versions.where(~F.col("deleted")).groupBy("account_id").agg(
-        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")
-    )
+    versions = read_table(spark, data_dir, "balance_versions")
     first = versions.agg(F.min("valid_from")).first()[0]
     start = as_date(first) if first else origin
-    daily = daily_balances(accounts, versions, start, origin).withColumn("report_dt", F.last_day("day"))
-    per_account = daily.groupBy("report_dt", "account_id").agg(F.avg(F.coalesce("day_balance", F.lit(0.0))).alias("b"))
-    hist = per_account.join(segment, ["account_id"], "left").withColumn(
+    series = ["currency", "segment_code"]
+    hist = monthly_balances(versions, start, origin).join(segment, ["account_id"], "left").withColumn(
         "segment_code", F.coalesce("segment_code", F.lit(0))
-    ).groupBy("segment_code", "report_dt").agg(F.sum("b").alias("balance")).where(F.col("balance") > 0)
+    ).groupBy(*series, "report_dt").agg(F.sum("mean").alias("balance")).where(F.col("balance") > 0)
+    gaps = observed_rate(spark, data_dir, "savings_rate").join(
+        observed_rate(spark, data_dir, "competitor_rate"), ["report_dt", "currency"]
+    ).select("report_dt", "currency", (F.col("savings_rate") - F.col("competitor_rate")).alias("rate_gap")).where(
+        F.col("rate_gap").isNotNull() & (F.col("report_dt") <= F.lit(origin))
+    )
+    # a month without observed rates keeps those of the month before
+    so_far = Window.partitionBy(*series).orderBy("report_dt")
+    hist = hist.join(F.broadcast(gaps), ["report_dt", "currency"], "left").withColumn(
+        "rate_gap", F.coalesce(F.last("rate_gap", ignorenulls=True).over(so_far), F.lit(0.0))
+    )
+    last_gap = gaps.groupBy("currency").agg(F.max_by("rate_gap", "report_dt").alias("rate_gap"))
     t0 = start.year * 12 + start.month - 1
     points = [as_date(p) for p in SAVINGS_CHANGE_POINTS if start < as_date(p) <= origin]
 
@@ -333,15 +319,15 @@ def forecast_savings(spark: SparkSession, data_dir: str, origin="2024-06-30", ho
         return out
 
     train = design(hist.withColumn("ln", F.log("balance")))
-    inputs = [c for c in train.columns if c not in ("segment_code", "report_dt", "balance", "ln")]
+    inputs = [c for c in train.columns if c not in (*series, "report_dt", "balance", "ln")]
     names = ["intercept", *[f"b_{c}" for c in inputs]]
-    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), ["segment_code"], "ln", inputs, "_w"),
-                         ["segment_code"], len(names), names, ridge=ridge)
-    future = coefs.select("segment_code", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("months_ahead")).withColumn(
+    coefs = solve_groups(gram_sums(train.withColumn("_w", F.lit(1.0)), series, "ln", inputs, "_w"),
+                         series, len(names), names, ridge=ridge)
+    future = coefs.select(*series, F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("months_ahead")).withColumn(
         "report_dt", F.last_day(F.add_months(F.lit(origin), F.col("months_ahead")))
-    )
-    scored = design(future).join(F.broadcast(coefs), ["segment_code"])
+    ).join(F.broadcast(last_gap), ["currency"], "left").fillna(0.0, ["rate_gap"])
+    scored = design(future).join(F.broadcast(coefs), series)
     pred = F.col("intercept")
     for c in inputs:
         pred = pred + F.col(f"b_{c}") * F.col(c)
-    return scored.select("segment_code", "report_dt", F.col("months_ahead").cast("int"), F.exp(pred).alias("forecast"))
+    return scored.select(*series, "report_dt", F.col("months_ahead").cast("int"), F.exp(pred).alias("forecast"))

@@ -12,6 +12,7 @@ from fundcast.operators import aggregates as A
 from fundcast.plans.common import (
     DEFAULT_ORIGIN,
     cohorts,
+    contracts,
     ftp_curve,
     inflow_cells,
     live_portfolio,
@@ -312,6 +313,41 @@ def vintage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per
 
 
+# Upper limits of a contract's balance for size buckets 1 to 4.
+SIZE_LIMITS = (100_000, 400_000, 1_000_000, 2_000_000)
+
+
+def cohorts_from_contracts(spark: SparkSession, data_dir: str, report_dt="2024-12-31") -> DataFrame:
+    """The month-end cohorts that single deposit contracts add up to.
+
+    Contracts live at ``report_dt`` form a cohort when they agree in book,
+    start and close month, size, rounded rate, option, segment, currency and
+    in whether they were renewed.  A contract counts as renewed when that
+    happened more than 10 days after it was opened; it then starts anew.
+    """
+    at = F.lit(as_date(report_dt))
+    live = contracts(spark, data_dir).where(
+        (F.col("open_dt") <= at) & (F.col("close_dt").isNull() | (F.col("close_dt") > at))
+        & (F.col("plan_close_dt") > F.last_day(at)) & (F.col("balance") > 0)
+    )
+    renewed = F.coalesce(F.datediff("last_renewal_dt", "open_dt") > 10, F.lit(False))
+    start = F.when(renewed, F.col("last_renewal_dt")).otherwise(F.col("open_dt"))
+    size = F.lit(1)
+    for limit in SIZE_LIMITS:
+        size = size + (F.col("balance") >= limit).cast("int")
+    name = {
+        "open_month": F.date_format(start, "yyyy-MM"), "close_month": F.date_format("plan_close_dt", "yyyy-MM"), "size_bucket": size,
+        "period": (month_index("plan_close_dt") - month_index(start) + 1).cast("int"),
+        "rate_bucket": F.least(F.greatest(F.ceil("rate"), F.lit(0)), F.lit(100)).cast("int"),
+        "option_code": F.coalesce("option_code", F.lit(0)), "segment_code": F.col("segment_code"), "quality_flag": renewed.cast("int"),
+        "currency": F.col("currency"),
+    }
+    return live.groupBy("book_id", *[c.alias(n) for n, c in name.items()]).agg(
+        F.count("*").alias("contracts"), F.sum("balance").alias("amount"),
+        (F.sum(F.col("rate") * F.col("balance")) / F.sum("balance")).alias("rate"), F.avg(F.dayofmonth("plan_close_dt")).alias("close_day"),
+    ).select(at.alias("report_dt"), "book_id", F.concat_ws("_", *name).alias("cohort_name"), *name, "contracts", "amount", "rate", "close_day")
+
+
 def portfolio_report(spark: SparkSession, data_dir: str, origin="2024-06-30", currency: str = "RUB") -> DataFrame:
     """Decoded cohort rows from the origin on, ordered by month, segment,
     top-up and withdrawal flags, then balance descending (cohort id breaks
