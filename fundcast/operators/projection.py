@@ -309,6 +309,8 @@ def step(state: DataFrame, m: int, grid: DataFrame, params: DataFrame, ratios: D
         F.col("incentive").alias("incentive_lag"),
         "report_dt", "months_ahead", F.lit(None).cast("double").alias("closed"), "runoff", "interest",
     )
+    # the month's rows and the totals that new business depends on all read them
+    aged = cut_lineage(aged)
 
     # new business: the plan at this month's offered rates
     known = [c for c in (*RUN, "origin_dt", "report_dt") if c in plan.columns]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fundcast.functions.codes import nan_to_null, normalise_currency
 from fundcast.operators.rates import rate_grid as offered_rates
+from fundcast.session import cut_lineage
 from fundcast.sources.accounts import account_panel
 from fundcast.sources.business import dedupe_contracts, inflow_tenor_shares
 from fundcast.sources.cohorts import ingest_cohort_snapshots, select_live_portfolio
@@ -99,6 +100,10 @@ class Scenarios:
             heads, params = (t.where(F.col("scenario_id").isin(*ids)) for t in (heads, params))
         return cls(heads, params, offered_rates(params))
 
+    def stored(self) -> Scenarios:
+        """The same tables, written once for a job that reads them many times."""
+        return Scenarios(cut_lineage(self.heads), cut_lineage(self.params), cut_lineage(self.grid))
+
 
 def panel(spark: SparkSession, data_dir: str, product: str = "CURRENT", currency: str = "RUB") -> DataFrame:
     """Monthly current-account panel per client-flag series."""
