@@ -157,7 +157,8 @@ def audit(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     rows = docs.select(filled(lang).alias("lang"), filled(source).alias("source"), filled(text).cast("binary").alias("text"))
     most = HELD_COUNTS
     counted = _collapsed(rows).mapInArrow(lambda batches: _count_terms(batches, most), COUNTED)
-    counted = counted.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    # Sums per source and then per term both find their rows in place.
+    counted = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     kept = cut_lineage(
         counted.groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.sum("count").alias("in_lang"), F.collect_list(F.struct("source", "count")).alias("held"))
