@@ -3,19 +3,21 @@ future grids, level rebuilding and simple forecasts."""
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.dates import add_months_py, as_date
 from fundcast.operators.aggregates import calendar_features as calendar_flags
+from fundcast.operators.growth import fit_growth, growth_sums, own_growth, past_moves, predict_growth
 from fundcast.operators.joins import future_grid as grid_after
 from fundcast.operators.joins import join_keys_null_safe
 from fundcast.operators.series import log_growth, period_end_volumes as end_volumes
 from fundcast.operators.series import rebuild_levels as rebuild
 from fundcast.operators.series import seasonal_profile as seasonal
 from fundcast.plans.common import DEFAULT_ORIGIN, panel
+from fundcast.session import cut_lineage
 from fundcast.sources.tables import read_table
 
 PANEL_KEYS = ["salary_flag", "pensioner_flag", "segment_code"]
@@ -92,11 +94,11 @@ def trailing_mean_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_OR
     return join_keys_null_safe(grid, level, PANEL_KEYS, "left").select(*PANEL_KEYS, "report_dt", "forecast")
 
 
-# Inputs of the pooled account model: lagged log growth, cumulative growth,
-# changes of the 90-day transfer price, a yearly wave and regime flags.
-GROWTH_LAGS = (1, 2, 3)
-CUMULATIVE_SPANS = (3, 6, 12)
 SERIES_KEYS = ["branch_code", "salary_flag", "pensioner_flag", "segment_code"]
+# Rates that move account balances: deposit transfer prices and the key rate.
+ACCOUNT_RATES = ("ftp_90d", "ftp_365d", "ftp_1095d", "key_rate")
+# Correlation with growth below which an input of the account models is left out.
+ACCOUNT_PENALTY = 0.04
 
 
 def branch_panel(spark: SparkSession, data_dir: str, product: str = "CURRENT", currency: str = "RUB") -> DataFrame:
@@ -109,81 +111,97 @@ def branch_panel(spark: SparkSession, data_dir: str, product: str = "CURRENT", c
     return funds.groupBy("report_dt", *SERIES_KEYS).agg(F.sum("balance").cast("double").alias("balance"))
 
 
-def account_features(panel_rows: DataFrame, curve: DataFrame) -> DataFrame:
-    """Model inputs per series and month, all known at that month."""
+def account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed rouble rates per month, in percent."""
+    from fundcast.plans.common import ftp_curve
+
+    curve = ftp_curve(spark, data_dir, "mean", currency="RUB")
+    name = F.when(F.col("rate_code") == "KEYRATE", F.lit("key_rate")).when(
+        F.col("rate_code") == "FTP_DEP", F.concat(F.lit("ftp_"), F.col("tenor_days"), F.lit("d"))
+    )
+    return curve.groupBy("report_dt").agg(*[F.max(F.when(name == r, F.col("value"))).alias(r) for r in ACCOUNT_RATES])
+
+
+def _month_levels(rates: DataFrame) -> DataFrame:
+    """``levels`` per row: its rates, two yearly waves and the regime flags of its month."""
     from fundcast.functions.dates import month_index
 
-    df = panel_rows.withColumn("ln", F.when(F.col("balance") > 0, F.log("balance")))
-    df = df.withColumn("_m", month_index("report_dt"))
-    exact = Window.partitionBy(*SERIES_KEYS).orderBy("_m")
-    for k in GROWTH_LAGS:
-        prev = F.first("ln").over(exact.rangeBetween(-k, -k))
-        prev2 = F.first("ln").over(exact.rangeBetween(-k - 1, -k - 1))
-        df = df.withColumn(f"dln_{k}", prev - prev2)
-    for k in CUMULATIVE_SPANS:
-        df = df.withColumn(f"cum_{k}", F.col("ln") - F.first("ln").over(exact.rangeBetween(-k, -k)))
-    df = df.join(F.broadcast(curve), ["report_dt"], "left")
-    angle = F.col("_m") * (2.0 * 3.141592653589793 / 12.0)
-    df = df.withColumn("sin1", F.sin(angle)).withColumn("cos1", F.cos(angle))
-    return calendar_flags(df, "report_dt", DEFAULT_SINGLE_MONTHS, DEFAULT_RANGES, DEFAULT_STEPS)
+    flagged = calendar_flags(rates, "report_dt", DEFAULT_SINGLE_MONTHS, DEFAULT_RANGES, DEFAULT_STEPS)
+    flags = [F.col(c).cast("double") for c in flagged.columns if c.startswith(("m_", "r_", "s_"))]
+    angle = month_index("report_dt") * (2.0 * math.pi / 12.0)
+    waves = [wave(angle * k) for k in (1, 2) for wave in (F.sin, F.cos)]
+    return flagged.withColumn("m", month_index("report_dt")).withColumn(
+        "levels", F.array(*ACCOUNT_RATES, *waves, *flags)
+    )
+
 
+def forecast_accounts(rows: DataFrame, observed: DataFrame, assumed: DataFrame, run, alpha: float = ACCOUNT_PENALTY) -> DataFrame:
+    """Account balances of every series under assumed rates.
 
-def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12,
-                             alpha: float = 0.04) -> DataFrame:
-    """Current-account balance forecast per branch series.
-
-    One pooled lasso per month ahead h (direct strategy): the log growth
-    from a month to h months later is regressed on inputs known at that
-    month (lagged growth, cumulative growth, ftp changes, a yearly wave,
-    regime flags), standardised with the population deviation.  Training
-    pairs end at the origin, so nothing after it is seen.  The forecast is
-    the origin balance times exp(predicted growth), for the series that have
-    a balance at the origin.
+    ``rows``: report_dt, the series keys and ``balance``.  ``observed``: rates
+    by month.  ``assumed``: the ``run`` columns, origin_dt, report_dt and the
+    rates of each month to forecast; a missing rate stays at the last one
+    assumed, or else at that of the origin.
+
+    For each origin and month ahead, one line for all series gives the log
+    growth since the origin, from the series' own past growth and from the
+    moves of rates, season and regimes.  It is fitted on the months up to the
+    origin.  Series without a positive balance at the origin have no rows.
     """
-    from fundcast.operators.regression import fit_lasso_groups
-    from fundcast.plans.common import ftp_curve
+    from fundcast.functions.dates import month_index
 
-    origin = as_date(origin)
-    curve = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").where(F.col("tenor_days") == 90).select(
-        "tenor_days", "report_dt", F.col("value").alias("ftp_90d")
+    ahead = (month_index("report_dt") - month_index("origin_dt")).cast("int")
+    by_month = Window.partitionBy(*run, "origin_dt").orderBy("report_dt")
+    future = cut_lineage(_month_levels(assumed.where(ahead >= 1).withColumns(
+        {r: F.last(r, ignorenulls=True).over(by_month) for r in ACCOUNT_RATES}
+    )).select(*run, "origin_dt", "report_dt", ahead.alias("h"), "levels"))
+    # the dates that forecasts start from, and the longest of them
+    spans = future.groupBy("origin_dt").agg(F.max("h").alias("h")).collect()
+    panel_rows = own_growth(rows, SERIES_KEYS, "balance")
+    months = past_moves(_month_levels(observed), ACCOUNT_RATES)
+    sums = growth_sums(panel_rows, SERIES_KEYS, months, max((s.h for s in spans), default=1))
+    models = fit_growth(sums, [s.origin_dt for s in spans], alpha)
+    start = panel_rows.select(*SERIES_KEYS, "m", "ln", "own", F.col("balance").alias("origin_balance"))
+    grown = predict_growth(start, months, models, future.select(*run, "origin_dt", "h", "levels"), [*run, "origin_dt"])
+    return grown.select(
+        *run, "origin_dt", *SERIES_KEYS, F.last_day(F.add_months("origin_dt", F.col("h"))).alias("report_dt"),
+        F.col("h").alias("months_ahead"), "origin_balance", "growth", (F.col("origin_balance") * F.exp("growth")).alias("forecast"),
     )
-    cw = Window.partitionBy("tenor_days").orderBy("report_dt")
-    curve = curve.withColumn("ftp_d1", F.col("ftp_90d") - F.lag("ftp_90d", 1).over(cw)).withColumn(
-        "ftp_d3", F.col("ftp_90d") - F.lag("ftp_90d", 3).over(cw)
-    ).drop("ftp_90d", "tenor_days")
-    rows = branch_panel(spark, data_dir).where(F.col("report_dt") <= F.lit(origin))
-    feats = account_features(rows, curve)
-    flags = [c for c in feats.columns if c.startswith(("m_", "r_", "s_"))]
-    scaled = [f"dln_{k}" for k in GROWTH_LAGS] + [f"cum_{k}" for k in CUMULATIVE_SPANS] + ["ftp_d1", "ftp_d3"]
-    inputs = scaled + ["sin1", "cos1"] + flags
-    pairs = feats.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h"))
-    # the outcome h months later is an equi-join on (series, month + h)
-    future = feats.select(*[F.col(k).alias(f"_f_{k}") for k in SERIES_KEYS], F.col("_m").alias("_tm"), F.col("ln").alias("_ln_t"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in SERIES_KEYS] + [(F.col("_m") + F.col("h")) == F.col("_tm")]
-    pairs = pairs.join(future, cond).withColumn("growth", F.col("_ln_t") - F.col("ln"))
-    stats = pairs.groupBy("h").agg(*[F.avg(c).alias(f"mu_{c}") for c in scaled], *[F.stddev_pop(c).alias(f"sd_{c}") for c in scaled])
-    std = pairs.join(F.broadcast(stats), ["h"])
-    for c in scaled:
-        std = std.withColumn(c, F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")))
-    model = fit_lasso_groups(std.select("h", "growth", *inputs), ["h"], "growth", inputs, alpha)
-    last = feats.where((F.col("report_dt") == F.lit(origin)) & (F.col("balance") > 0))
-    score = last.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")).join(F.broadcast(stats), ["h"])
-    for c in scaled:
-        score = score.withColumn(c, F.coalesce(F.try_divide(F.col(c) - F.col(f"mu_{c}"), F.col(f"sd_{c}")), F.lit(0.0)))
-    score = score.join(F.broadcast(model), ["h"])
-    pred = F.col("intercept")
-    for c in inputs:
-        pred = pred + F.col(f"b_{c}") * F.coalesce(F.col(c), F.lit(0.0))
-    return score.select(
-        *SERIES_KEYS,
-        F.last_day(F.add_months(F.lit(origin), F.col("h"))).alias("report_dt"),
-        F.col("h").cast("int").alias("months_ahead"),
-        F.col("balance").alias("origin_balance"),
-        pred.alias("growth"),
-        (F.col("balance") * F.exp(pred)).alias("forecast"),
+
+
+def _months_after(spark: SparkSession, origins, horizon: int) -> DataFrame:
+    days = spark.createDataFrame([(as_date(o),) for o in origins], "origin_dt date")
+    return days.select("origin_dt", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("h")).select(
+        "origin_dt", F.last_day(F.add_months("origin_dt", F.col("h"))).alias("report_dt")
     )
 
 
+def current_account_forecast(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN, horizon: int = 12,
+                             alpha: float = ACCOUNT_PENALTY) -> DataFrame:
+    """Current-account balance forecast per branch series, with rates staying
+    as they are at the origin (see ``forecast_accounts``)."""
+    flat = _months_after(spark, [origin], horizon).withColumns({r: F.lit(None).cast("double") for r in ACCOUNT_RATES})
+    out = forecast_accounts(branch_panel(spark, data_dir), account_rates(spark, data_dir), flat, [], alpha)
+    return out.drop("origin_dt")
+
+
+def accounts_by_scenario(spark: SparkSession, data_dir: str, alpha: float = ACCOUNT_PENALTY) -> DataFrame:
+    """Rouble current-account balances per branch series under every submitted
+    scenario: its transfer prices and its key rate, from its own origin."""
+    from fundcast.functions.codes import normalise_currency
+    from fundcast.operators.rates import scenario_wide
+    from fundcast.plans.common import scenario_heads, scenario_params
+
+    key = ["scenario_id", "report_dt"]
+    prices = scenario_wide(scenario_params(spark, data_dir)).where("currency = 'RUB'")
+    key_rate = read_table(spark, data_dir, "market_rates").where(
+        (F.col("rate_name") == "key_rate") & (normalise_currency("currency") == "RUB")
+    ).groupBy(*key).agg(F.max("value").alias("key_rate"))
+    heads = scenario_heads(spark, data_dir).where("currency = 'RUB'").select("scenario_id", "origin_dt")
+    assumed = prices.join(heads, ["scenario_id"]).join(key_rate, key, "left").select(*key, "origin_dt", *ACCOUNT_RATES)
+    return forecast_accounts(branch_panel(spark, data_dir), account_rates(spark, data_dir), assumed, ["scenario_id"], alpha)
+
+
 BACKTEST_START = "2023-06-30"
 
 
@@ -191,20 +209,16 @@ def backtest_current_accounts(spark: SparkSession, data_dir: str, start=BACKTEST
                               horizon: int = 12) -> DataFrame:
     """Current-account forecasts from past month-ends beside what followed.
 
-    The models are fitted anew at ``start`` and each of the ``steps``
-    month-ends after it, on the months up to it.  ``naive`` holds the
-    balance of the origin; months without a balance give no row.
+    The models are fitted at ``start`` and each of the ``steps`` month-ends
+    after it, on the months up to it, and forecast under the transfer prices
+    and key rate that followed.  ``naive`` holds the balance of the origin;
+    months without a balance give no row.
     """
-    actual = branch_panel(spark, data_dir).select(
-        "report_dt", *SERIES_KEYS, F.col("balance").alias("truth")
-    ).where("truth IS NOT NULL")
-    runs = [
-        current_account_forecast(spark, data_dir, origin, horizon).withColumn("origin", F.lit(origin))
-        for origin in (add_months_py(start, k) for k in range(steps + 1))
-    ]
-    forecasts = reduce(DataFrame.unionByName, runs)
-    return join_keys_null_safe(forecasts, actual, ["report_dt", *SERIES_KEYS], "inner").select(
-        "origin", "report_dt", "months_ahead", *SERIES_KEYS,
+    rows, rates = branch_panel(spark, data_dir), account_rates(spark, data_dir)
+    actual = rows.select("report_dt", *SERIES_KEYS, F.col("balance").alias("truth")).where("truth IS NOT NULL")
+    followed = _months_after(spark, [add_months_py(start, k) for k in range(steps + 1)], horizon).join(rates, ["report_dt"], "left")
+    return join_keys_null_safe(forecast_accounts(rows, rates, followed, []), actual, ["report_dt", *SERIES_KEYS], "inner").select(
+        F.col("origin_dt").alias("origin"), "report_dt", "months_ahead", *SERIES_KEYS,
         F.col("forecast").alias("predicted"), "truth", F.col("origin_balance").alias("naive"),
     )
 
