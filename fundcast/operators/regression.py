@@ -225,36 +225,6 @@ def insensitive_line(x: np.ndarray, y: np.ndarray, c: float, epsilon: float, swe
     return b
 
 
-def fit_lasso_groups(df: DataFrame, group, y: str, xs, alpha: float) -> DataFrame:
-    """Pooled lasso per group on centred data, from Gram sums.
-
-    Returns one row per group with the intercept and a coefficient per
-    input; the rows are only summed, never gathered.
-    """
-    group = list(group)
-    xs = list(xs)
-    df = df.withColumn("_w", F.lit(1.0))
-    c, means = centre(complete_rows(df, [y, *xs], "_w"), group, [y, *xs], "_w")
-    sums = gram_sums(c, group, y, xs, "_w", intercept=False).join(means, group)
-    k = len(xs)
-    types = [(g, df.schema[g].dataType.simpleString()) for g in group]
-    schema = ", ".join(f"{n} {t}" for n, t in types) + ", intercept double, " + ", ".join(f"b_{x} double" for x in xs) + ", rows long"
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0]
-        n = float(row["n"])
-        gm, h, _, _ = unpack(row, k)
-        b = lasso_gram(gm / n, h / n, alpha) if n > 0 else np.zeros(k)
-        rec = {g: row[g] for g, _ in types}
-        rec["intercept"] = float(row[f"m_{y}"] - sum(b[i] * row[f"m_{x}"] for i, x in enumerate(xs)))
-        for i, x in enumerate(xs):
-            rec[f"b_{x}"] = float(b[i])
-        rec["rows"] = int(n)
-        return pd.DataFrame([rec])
-
-    return sums.groupBy(*group).applyInPandas(fit, schema)
-
-
 def absorb_two_way(df: DataFrame, group, unit, time, cols, weight: str, passes: int = 20) -> DataFrame:
     """Remove unit and time fixed effects by alternating weighted demeaning.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.dates import as_date, shift_month_end
-from fundcast.functions.maths import safe_div
+from fundcast.functions.maths import safe_div, sigmoid
 from fundcast.operators.aggregates import tenor_mix as tenor_mix_of
 from fundcast.operators.projection import origins_of
 from fundcast.operators.rates import MERGED_SEGMENTS
@@ -264,37 +264,84 @@ INFLOW_SEGMENTS = ("mass", "priv", "svip", "bvip")
 # Rate segment whose offers each inflow segment takes.
 RATE_SEGMENT = {"mass": "mass", "priv": "priv", "svip": "vip", "bvip": "vip"}
 SEGMENT_CODE = {"mass": 0, "priv": 1, "svip": 2, "bvip": 2}
-INFLOW_INPUTS = ("option_spread", "ftp_spread", "savings_spread", "rate_change", "closures_rate", "december")
+# What the amount of each segment's new deposits is explained by.
+SEGMENT_INPUTS = {
+    "mass": ("option_spread", "ftp_over_plain", "savings_gap", "blended_change", "best_change", "closures_rate", "december", "shock", "new_trend"),
+    "priv": ("blended_over_plain", "ftp_over_plain", "savings_gap", "best_change", "closures_rate", "december", "shock"),
+    "svip": ("blended_over_ftp", "savings_over_plain", "blended_change", "ftp_change", "closures_change", "closures_rate", "shock"),
+    "bvip": ("savings_over_best", "savings_over_plain", "plain_change", "best_change", "closures_rate", "shock"),
+}
+INFLOW_INPUTS = tuple(dict.fromkeys(name for names in SEGMENT_INPUTS.values() for name in names))
+# Months (year * 100 + month) in which depositors behaved unlike before or after, and the first month of a lasting change.
+SHOCK_MONTHS = (202202, 202206)
+NEW_TREND = 202212
+# Months before a scenario that the changes of its first months reach back to.
+CHANGE_SPAN = 6
 # A negligible ridge (relative to the inputs' scale) so that an input that
 # never varies in a segment's history does not void its fit.
 INFLOW_RIDGE = 1e-9
 
 
+INFLOW_BASE = ("blended", "best", "best_r0s0", "best_r1s1", "ftp_180d", "ftp_365d", "savings_rate", "closures")
+
+
 def _map(d) -> F.Column:
     return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
 
 
-def _feature_columns(df: DataFrame) -> DataFrame:
-    """Inflow-model inputs from per-segment monthly rates and closures:
-    top-up over plain offer spread, blended rate over the one-year ftp,
-    savings-account rate over the blended rate, the monthly change of the
-    blended rate, maturing balance times the best rate (in billions), and the
-    December flag."""
-    w = Window.partitionBy("segment").orderBy("report_dt")
-    return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
-        "ftp_spread", F.col("blended") - F.col("ftp_365d")
-    ).withColumn(
-        "savings_spread", F.coalesce(F.last("savings_rate", ignorenulls=True).over(w) - F.col("blended"), F.lit(0.0))
-    ).withColumn("rate_change", F.coalesce(F.col("blended") - F.lag("blended").over(w), F.lit(0.0))).withColumn(
-        "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
-    ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
+def _bent(x: F.Column) -> F.Column:
+    """``x`` where it is positive, its sigmoid below: how far savings pay less hardly matters."""
+    return F.when(x < 0, sigmoid(x)).otherwise(x)
+
+
+def _feature_columns(df: DataFrame, keys) -> DataFrame:
+    """The inputs of the inflow models, from monthly rates and closures per series.
+
+    Rates are in percent and closures in billions.  An input that a segment's
+    model does not take is 0; so is a change with nothing before it.
+    """
+    w = Window.partitionBy(*keys).orderBy("report_dt")
+    month = F.year("report_dt") * 100 + F.month("report_dt")
+    savings, closures = F.col("_savings"), F.coalesce(F.col("closures"), F.lit(0.0)) / 1e9
+
+    def change(rate: str, months: int = 1) -> F.Column:
+        before = F.lag(rate, months).over(w)
+        return F.coalesce(F.try_divide(F.col(rate) - before, before), F.lit(0.0))
+
+    formulas = {
+        "option_spread": F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0)),
+        "ftp_over_plain": F.col("ftp_365d") - F.coalesce("best_r0s0", "blended"),
+        "blended_over_plain": F.coalesce(F.col("blended") - F.col("best_r0s0"), F.lit(0.0)),
+        "blended_over_ftp": F.col("blended") - F.col("ftp_365d"),
+        "savings_gap": F.coalesce(_bent(savings - F.col("blended")), F.lit(0.0)),
+        "savings_over_plain": F.coalesce(_bent(savings - F.coalesce("best_r0s0", "blended")), F.lit(0.0)),
+        "savings_over_best": F.coalesce(savings - F.coalesce("best_r1s1", "best"), F.lit(0.0)),
+        "blended_change": change("blended"),
+        "plain_change": change("best_r0s0"),
+        "best_change": change("best", CHANGE_SPAN),
+        "ftp_change": change("ftp_180d"),
+        "closures_change": F.coalesce(closures - F.lag(closures).over(w), F.lit(0.0)),
+        "closures_rate": closures * F.col("best"),
+        "december": (F.month("report_dt") == 12).cast("double"),
+        "shock": month.between(*SHOCK_MONTHS).cast("double"),
+        "new_trend": (month >= NEW_TREND).cast("double"),
+    }
+    takers = {name: [seg for seg, names in SEGMENT_INPUTS.items() if name in names] for name in formulas}
+    return df.withColumn("_savings", F.last("savings_rate", ignorenulls=True).over(w)).withColumns({
+        name: F.when(F.col("segment").isin(takers[name]), formula).otherwise(F.lit(0.0)) for name, formula in formulas.items()
+    }).drop("_savings")
 
 
 def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -> DataFrame:
-    """Monthly inflow per segment with the inputs of the inflow models, up
-    to the origin: realised offered rates (blended, best, by option), the
-    one-year transfer price, the rate of savings accounts (the last one known
-    where a month has none), and the balance maturing that month."""
+    """Monthly inflow per segment with the inputs of its inflow model, up to
+    the origin.
+
+    They are made from the realised offered rates (blended, best, by option),
+    transfer prices, the rate of savings accounts (the last one known where a
+    month has none) and the balance maturing that month: spreads, changes,
+    maturing balance times the best rate, and flags of December, of the months
+    of shock and of the trend since.  ``SEGMENT_INPUTS`` names those of each
+    segment; the others are 0."""
     from fundcast.plans.common import cohorts, ftp_curve, observed_rate
     from fundcast.functions.dates import month_index
 
@@ -308,8 +355,8 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
         F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
         F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
     )
-    ftp = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").where(F.col("tenor_days") == 365).select(
-        "report_dt", F.col("value").alias("ftp_365d")
+    ftp = ftp_curve(spark, data_dir, "mean", "FTP_DEP", "RUB").groupBy("report_dt").agg(
+        *[F.max(F.when(F.col("tenor_days") == t, F.col("value"))).alias(f"ftp_{t}d") for t in (180, 365)]
     )
     # balance maturing in month t: last month's rows whose close month is t
     c = cohorts(spark, data_dir).where(F.col("currency") == "RUB")
@@ -321,10 +368,7 @@ def inflow_features(spark: SparkSession, data_dir: str, origin=DEFAULT_ORIGIN) -
     ).join(
         F.broadcast(observed_rate(spark, data_dir, "savings_rate").where("currency = 'RUB'").drop("currency")), ["report_dt"], "left"
     ).join(closures, ["report_dt", "segment_code"], "left")
-    return _feature_columns(df).select(
-        "report_dt", "segment", "inflow", "blended", "best", "best_r0s0", "best_r1s1", "ftp_365d", "savings_rate", "closures",
-        *INFLOW_INPUTS,
-    )
+    return _feature_columns(df, ["segment"]).select("report_dt", "segment", "inflow", *INFLOW_BASE, *INFLOW_INPUTS)
 
 
 def _history_by_origin(spark: SparkSession, data_dir: str, origins) -> DataFrame:
@@ -336,9 +380,10 @@ def _history_by_origin(spark: SparkSession, data_dir: str, origins) -> DataFrame
 def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFrame, scenarios: Scenarios) -> DataFrame:
     """Inflow-model inputs per scenario, currency, month and inflow segment.
 
-    They come from the scenario's offered rates, its one-year ftp and the
-    balance that matures of the book at its origin; the first month's rate
-    change is taken from the last month of ``history``.  The competitor rate
+    They come from the scenario's offered rates, its transfer prices and the
+    balance that matures of the book at its origin.  Changes reach back into
+    the last months of ``history``, whose rates are those of roubles; runs in
+    other currencies start without a change.  The competitor rate
     is there for the response curve.  As inflow has no currency, the models
     are those of roubles, and ``currency_share`` scales their result: what
     the currency's cohorts opened in the year to the origin, to roubles.
@@ -358,7 +403,7 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
         F.max(F.when(F.col("option_code") == 0, F.col("rate"))).alias("best_r0s0"),
         F.max(F.when(F.col("option_code") == 3, F.col("rate"))).alias("best_r1s1"),
     )
-    wide = R.scenario_wide(long).select(*run, "report_dt", "ftp_365d", "competitor_rate", "savings_rate")
+    wide = R.scenario_wide(long).select(*run, "report_dt", "ftp_180d", "ftp_365d", "competitor_rate", "savings_rate")
     book = cohorts(spark, data_dir).where(F.col("balance") > 0)
     closures = book.where((F.col("currency") == "RUB") & (F.col("close_month") > F.col("report_dt"))).groupBy(
         F.col("report_dt").alias("origin_dt"), F.col("close_month").alias("report_dt"), "segment_code"
@@ -375,7 +420,6 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     scale = F.when(F.col("currency") == "RUB", F.lit(1.0)).otherwise(F.coalesce(
         F.try_divide(F.when(F.col("currency") == "USD", F.col("_USD")).otherwise(F.col("_EUR")), F.col("_rub")), F.lit(0.0)
     ))
-    last = history.groupBy("origin_dt", "segment").agg(F.max_by("blended", "report_dt").alias("last_blended"))
     segs = wide.join(heads.select(*run, "origin_dt"), run).select(
         "*", F.explode(F.array(*[F.lit(s) for s in INFLOW_SEGMENTS])).alias("segment")
     ).withColumn("rate_segment", F.try_element_at(_map(RATE_SEGMENT), F.col("segment"))).withColumn(
@@ -384,21 +428,16 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
     df = segs.join(blended, [*run, "report_dt", "rate_segment"], "left").join(
         best, [*run, "report_dt", "rate_segment"], "left"
     ).join(closures, ["origin_dt", "report_dt", "segment_code"], "left").join(
-        last, ["origin_dt", "segment"], "left"
-    ).join(year, ["origin_dt"], "left").withColumn("currency_share", scale)
+        year, ["origin_dt"], "left"
+    ).withColumn("currency_share", scale)
+    before = heads.where("currency = 'RUB'").select(*run, "origin_dt").join(history, ["origin_dt"]).where(
+        month_index("report_dt") > month_index("origin_dt") - CHANGE_SPAN
+    ).select(*run, "origin_dt", "report_dt", "segment", *INFLOW_BASE)
     w = Window.partitionBy(*run, "segment").orderBy("report_dt")
     # a month without offered rates keeps those of the month before
-    for rate in ("blended", "best", "best_r0s0", "best_r1s1"):
-        df = df.withColumn(rate, F.coalesce(F.last(rate, ignorenulls=True).over(w), F.col("last_blended")))
-    for rate in ("ftp_365d", "competitor_rate", "savings_rate"):
-        df = df.withColumn(rate, F.last(rate, ignorenulls=True).over(w))
-    before = F.coalesce(F.lag("blended").over(w), F.col("last_blended"))
-    return df.withColumn("option_spread", F.coalesce(F.col("best_r1s1") - F.col("best_r0s0"), F.lit(0.0))).withColumn(
-        "ftp_spread", F.coalesce(F.col("blended") - F.col("ftp_365d"), F.lit(0.0))
-    ).withColumn("savings_spread", F.coalesce(F.col("savings_rate") - F.col("blended"), F.lit(0.0))).withColumn(
-        "rate_change", F.coalesce(F.col("blended") - before, F.lit(0.0))).withColumn(
-        "closures_rate", F.coalesce(F.col("closures"), F.lit(0.0)) * F.col("best") / 1e9
-    ).withColumn("december", (F.month("report_dt") == 12).cast("double"))
+    kept = [c for c in INFLOW_BASE if c != "closures"] + ["competitor_rate"]
+    months = df.unionByName(before, allowMissingColumns=True).withColumns({c: F.last(c, ignorenulls=True).over(w) for c in kept})
+    return _feature_columns(months, [*run, "segment"]).where(F.col("report_dt") > F.col("origin_dt")).fillna(0.0, list(INFLOW_INPUTS))
 
 
 def _inflow_tables(spark: SparkSession, data_dir: str, scenarios: Scenarios | None = None) -> tuple[DataFrame, DataFrame]:
