@@ -443,7 +443,8 @@ def _scenario_inflow_inputs(spark: SparkSession, data_dir: str, history: DataFra
 def _inflow_tables(spark: SparkSession, data_dir: str, scenarios: Scenarios | None = None) -> tuple[DataFrame, DataFrame]:
     """Training rows per origin, and the inputs of every scenario month."""
     scenarios = scenarios or Scenarios.submitted(spark, data_dir)
-    hist = _history_by_origin(spark, data_dir, origins_of(scenarios.heads))
+    # a small table that every scenario reads again
+    hist = cut_lineage(_history_by_origin(spark, data_dir, origins_of(scenarios.heads)))
     return hist, _scenario_inflow_inputs(spark, data_dir, hist, scenarios)
 
 
@@ -764,7 +765,8 @@ def new_business_forecast(spark: SparkSession, data_dir: str, scenarios: Scenari
     """
     month = ["scenario_id", "currency", "report_dt"]
     scenarios = scenarios or Scenarios.submitted(spark, data_dir)
-    tables = tuple(map(cut_lineage, _inflow_tables(spark, data_dir, scenarios)))
+    history, inputs = _inflow_tables(spark, data_dir, scenarios)
+    tables = history, cut_lineage(inputs)
     totals = forecast_inflow_ols(spark, data_dir, tables=tables).where(F.col("segment").isin("mass", "bvip")).select(*month, "segment", "inflow")
     for job in (forecast_inflow_robust, forecast_inflow_arx):
         totals = totals.unionByName(job(spark, data_dir, tables=tables).select(*month, "segment", "inflow"))
