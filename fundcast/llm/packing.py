@@ -46,6 +46,8 @@ KEY_VALUES = 3
 REMEMBERED = 64_000_000
 # What Python needs for an entry besides its bytes.
 ENTRY = 170
+# Rows, and postings of an index, that a worker handles at a time.
+ROWS, POSTINGS = 256, 1 << 17
 # ASCII characters other than letters, digits, white space and the apostrophe,
 # which may belong to what follows it.
 SYMBOLS = r"!-&(-/:-@\[-`{-~\x00-\x08\x0e-\x1f\x7f"
@@ -135,6 +137,18 @@ def _word_tokens(definition: str, kind: str) -> WordTokens:
     return WordTokens(definition, kind)
 
 
+def _forget_words() -> None:
+    """Give back what tokenising has left in a worker: it goes on to the later steps, which need the room."""
+    _word_tokens.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """What is known of all documents: the weight of each term and the mean length."""
@@ -185,26 +199,32 @@ class Bm25Index:
         self.docs = docs
         lengths = np.array([len(d) for d in docs])
         # Sorted by term and document, equal numbers are the occurrences of a term in a document.
-        met = np.concatenate(docs).astype(np.int64) * self.size + np.repeat(np.arange(self.size), lengths)
-        if met.max(initial=0) < 1 << 32:
-            met = met.astype(np.uint32)
+        met = np.concatenate(docs)
+        met = met.astype(np.uint32 if (int(met.max()) + 1) * self.size <= 1 << 32 else np.int64)
+        met *= self.size
+        met += np.repeat(np.arange(self.size, dtype=met.dtype), lengths)
         met.sort()
-        starts = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
-        counts = np.diff(starts, append=len(met))
-        terms, owners = np.divmod(met[starts].astype(np.int64), self.size)
-        found = np.bincount(terms)
+        bounds = np.flatnonzero(np.concatenate([[True], met[1:] != met[:-1], [True]]))
+        met = met[bounds[:-1]]
+        found = np.bincount(met // self.size)
         corpus = corpus or Corpus.of(found, self.size, lengths.mean())
-        relative = lengths[owners] / corpus.mean_length
-        weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))).astype(np.float32)
         common = found * 16 > self.size
         # Lists hold the postings of the other terms only.
         self.sizes = np.where(common, 0, found).astype(np.int32)
         self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
         self.table = np.zeros((int(common.sum()), self.size), np.float32)
-        held = common[terms]
-        self.table[self.row[terms[held]], owners[held]] = weights[held]
-        self.owners, self.weights = owners[~held], weights[~held]
+        listed = []
+        # In parts, as numbers on the way take several times the room of the tokens.
+        for at in range(0, len(met), POSTINGS):
+            terms, owners = np.divmod(met[at : at + POSTINGS].astype(np.int64), self.size)
+            counts = np.diff(bounds[at : at + POSTINGS + 1])
+            relative = lengths[owners] / corpus.mean_length
+            weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))).astype(np.float32)
+            held = common[terms]
+            self.table[self.row[terms[held]], owners[held]] = weights[held]
+            listed.append((owners[~held], weights[~held]))
+        self.owners, self.weights = map(np.concatenate, zip(*listed))
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 score of every document for the terms of one of them."""
@@ -247,7 +267,7 @@ def _shards(batches: Iterator[pa.RecordBatch], kind: str, stretch: int | None) -
         names, places, docs = zip(*sorted(rows, key=lambda r: r[1]))
         return list(names), list(places), list(docs)
 
-    for batch in batches:
+    for batch in _slices(batches):
         for name, place, ids in zip(*(batch.column(c).to_pylist() for c in ("id", "place", "ids"))):
             if stretch and rows and rows[-1][1] // stretch != place // stretch:
                 yield shard()
@@ -300,22 +320,21 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(definition.value, kind)
         width, file, last, first, before = np.dtype(kind).itemsize, None, 0, 0, 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                found = tokens.encode(rows.column("text").to_pylist())
-                at = []
-                for path, row, ids in zip(rows.column("file").to_pylist(), rows.column("row").to_pylist(), found):
-                    if path != file or row < last:
-                        file, first, before = path, row, 0
-                    last = row
-                    at.append((first, before, len(ids) // width))
-                    before += at[-1][2]
-                columns = [pa.array(c, pa.int64()) for c in zip(*at)]
-                yield pa.RecordBatch.from_arrays([rows.column("file"), *columns, rows.column("id"), pa.array(found, pa.binary())],
-                                                 ["file", "first", "before", "n", "id", "ids"])
+        for rows in _slices(batches):
+            found = tokens.encode(rows.column("text").to_pylist())
+            at = []
+            for path, row, ids in zip(rows.column("file").to_pylist(), rows.column("row").to_pylist(), found):
+                if path != file or row < last:
+                    file, first, before = path, row, 0
+                last = row
+                at.append((first, before, len(ids) // width))
+                before += at[-1][2]
+            columns = [pa.array(c, pa.int64()) for c in zip(*at)]
+            yield pa.RecordBatch.from_arrays([rows.column("file"), *columns, rows.column("id"), pa.array(found, pa.binary())],
+                                             ["file", "first", "before", "n", "id", "ids"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _forget_words()
         found = document_counts((np.frombuffer(ids, kind) for batch in batches for ids in batch["ids"]), terms)
         yield pd.DataFrame({"term": np.flatnonzero(found), "docs": found[found > 0]})
 
@@ -339,12 +358,16 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     corpus = context.broadcast(Corpus.of(found, size or 0, (length or 0) / max(size or 0, 1)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                key = corpus.value.keys([np.frombuffer(ids, kind) for ids in batch.column("ids").to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], ["key", *batch.schema.names])
+        _forget_words()
+        for rows in _slices(batches):
+            key = corpus.value.keys([np.frombuffer(ids, kind) for ids in rows.column("ids").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(key), *rows.columns], ["key", *rows.schema.names])
+
+    def written(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out.types)], schema=out)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         sequence = room = 0
         for names, places, shard in _shards(batches, kind, stretch):
             rows = []
@@ -354,7 +377,11 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
                 rows.append((names[doc], start, length, len(shard[doc]), sequence, SEQUENCE - room,
                              shard[doc][start : start + length].astype("<u4").tobytes()))
                 room -= length
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out.types)], schema=out)
+                if len(rows) == ROWS:
+                    yield written(rows)
+                    rows = []
+            if rows:
+                yield written(rows)
 
     # Parts are as few as the tasks that read the documents.
     placed = tokenised.join(F.broadcast(parts), ["file", "first"]).select((F.col("start") + F.col("before")).alias("place"), "id", "ids")

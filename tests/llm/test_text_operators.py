@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -288,6 +289,18 @@ def test_index_scores_equal_the_formula():
             assert index.scores(seed)[i] == pytest.approx(score)
 
 
+def test_index_is_built_in_little_more_than_its_tokens_need():
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(0, 1000, 2000).astype("<u2") for _ in range(500)]
+    tracemalloc.start()
+    try:
+        packing.Bm25Index(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * sum(map(len, docs))
+
+
 def test_copies_and_early_matches_are_neighbours():
     rng = np.random.default_rng(1)
     topic, others = np.arange(1000, 1100), [rng.integers(0, 900, 100) for _ in range(30)]
