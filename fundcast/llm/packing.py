@@ -16,22 +16,21 @@ ones and at last by their place, so a large group spreads over many tasks.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fundcast.session import cut_lineage
 
@@ -43,22 +42,38 @@ SHARD_DOCS, SHARD_TOKENS = 2048, 8_000_000
 # Three values of a vocabulary of up to two million fit in one number.
 KEY_VALUES = 3
 # Bytes of words and their ids that a worker remembers.
-REMEMBERED = 64_000_000
-# What Python needs for an entry besides its bytes.
-ENTRY = 170
+REMEMBERED = 32_000_000
+# Bytes of text that a worker splits at a time.
+BLOCK = 8_000_000
 # Rows, and postings of an index, that a worker handles at a time.
 ROWS, POSTINGS = 256, 1 << 17
-# ASCII characters other than letters, digits, white space and the apostrophe,
-# which may belong to what follows it.
-SYMBOLS = r"!-&(-/:-@\[-`{-~\x00-\x08\x0e-\x1f\x7f"
-# A run of them that no apostrophe or character beyond ASCII touches.
-MARKS = re.compile(rf"[{SYMBOLS}](?<![\x80-\xff'{SYMBOLS}].)[{SYMBOLS}]*+(?![\x80-\xff'])".encode("latin-1"), re.DOTALL)
+# A byte of no UTF-8 text, which stands for the end of one.
+TEXT_END = b"\xff"
+# Kinds of bytes.  Where two kinds meet, a token ends, unless one of them is open: an apostrophe or a part of a character
+# beyond ASCII may belong to what stands beside it.
+SPACE, WORD, SYMBOL, OPEN = 0, 1, 2, 128
+KINDS = bytes(
+    OPEN if c > 127 or chr(c) == "'" else SPACE if chr(c) in " \t\n\v\f\r" else WORD if chr(c).isalnum() else SYMBOL
+    for c in range(256)
+)
 # Tokens with a meaning of their own are written like this.
 SPECIAL = "<|"
 
 SCHEMA = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def _pieces(texts: bytes) -> pa.Array:
+    """Words and marks of lower-case UTF-8 texts, in order."""
+    kinds = np.frombuffer(texts.translate(KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    starts = np.ones(len(kinds), bool)
+    starts[1:] = (before != after) & ((before | after < OPEN) | (before == SPACE))
+    written = kinds != SPACE
+    data = np.frombuffer(texts, np.uint8)[written]
+    offsets = np.append(np.flatnonzero(starts[written]), len(data)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class WordTokens:
     """Token ids of UTF-8 texts, remembering those of words.
 
@@ -67,24 +82,30 @@ class WordTokens:
     """
 
     def __init__(self, definition: str, kind: str = "<u4") -> None:
-        self.kind, self.end = kind, np.array([END_ID], kind).tobytes()
+        self.kind = kind
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         # Runs of lower-case letters need no further splitting.
         self.letters = Tokenizer.from_str(definition)
-        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.normalizer = None
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
-        self.known: dict[bytes, bytes] = {}
-        self.size = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        # The end of a text is the first word.
+        self.words = pa.array([TEXT_END], pa.binary())
+        self.ids = pa.array([np.array([END_ID], self.kind).tobytes()], pa.binary())
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Ids of new pieces; each run of letters ends where the vocabulary ends a word."""
+    def _learn(self, new: pa.Array) -> None:
+        """Add new pieces and their ids; each run of letters ends where the vocabulary ends a word."""
+        pieces = b" ".join(new.to_pylist()).decode("utf-8").split(" ")
+        known: dict[str, bytes] = {}
         runs, others = [], []
-        for piece in b" ".join(pieces).decode("utf-8").split(" "):
+        for piece in pieces:
             (runs if piece.isalpha() else others).append(piece)
         for start in range(0, len(runs), 500):
             part = runs[start : start + 500]
@@ -92,43 +113,48 @@ class WordTokens:
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(part):
                 data, ends = ids.tobytes(), (ids.itemsize * ends).tolist()
-                self.known.update(zip(map(str.encode, part), map(data.__getitem__, map(slice, [0, *ends], ends))))
-                self.size += len(data)
+                known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
             else:
                 others += part
-        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[piece.encode()] = np.array(found.ids, self.kind).tobytes()
-            self.size += 4 * len(found.ids)
-        self.size += sum(map(len, pieces)) + ENTRY * len(pieces)
-
-    def _pieces(self, text: bytes | None) -> list[bytes] | None:
-        """Words and marks of a text; none if only the tokenizer itself can read it."""
+        for start in range(0, len(others), 500):
+            part = others[start : start + 500]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[piece] = np.array(found.ids, self.kind).tobytes()
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array(map(known.__getitem__, pieces), pa.binary())])
+
+    def _prepared(self, text: bytes | None) -> bytes | None:
+        """The text in small letters; none if only the tokenizer itself can read it."""
         written = (text or b"").decode("utf-8", "replace")
         if SPECIAL in written or not is_normalized("NFC", written):
             return None
         # Python gives a capital sigma another small letter at a word's end.
-        return MARKS.sub(rb" \g<0> ", written.replace("\u03a3", "\u03c3").lower().encode()).split()
+        return written.replace("\u03a3", "\u03c3").lower().encode()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text and the end mark, as numbers of ``kind``."""
-        split = [self._pieces(t) for t in texts]
-        pieces = list(chain.from_iterable(p or () for p in split))
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
-        found = list(map(self.known.get, pieces))
-        absent = [i for i, ids in enumerate(found) if ids is None]
-        if absent:
-            self._learn(list({pieces[i] for i in absent}))
-            for i in absent:
-                found[i] = self.known[pieces[i]]
-        out, at = [], 0
-        for text, own in zip(texts, split):
-            if own is None:
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED:
+            self._forget()
+        prepared = [self._prepared(t) for t in texts]
+        split = _pieces(b"".join(b"%b %b " % (t or b"", TEXT_END) for t in prepared)).dictionary_encode()
+        # Of the two lists of words, the short one is made the table to look in.
+        met = pc.index_in(self.words, value_set=split.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(met >= 0)
+        places = np.full(len(split.dictionary), -1)
+        places[met[known]] = known
+        new = places < 0
+        if new.any():
+            places[new] = np.arange(len(self.words), len(self.words) + new.sum())
+            self._learn(split.dictionary.filter(pa.array(new)))
+        ids = self.ids.take(pa.array(places)).take(split.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.flatnonzero(places[split.indices.to_numpy()] == 0) + 1
+        ends = np.frombuffer(offsets, np.int32)[ends].tolist()
+        out = list(map(data.to_pybytes().__getitem__, map(slice, [0, *ends], ends)))
+        for i, text in enumerate(texts):
+            if prepared[i] is None:
                 ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-                out.append(np.array([*ids, END_ID], self.kind).tobytes())
-            else:
-                out.append(b"".join([*found[at : at + len(own)], self.end]))
-                at += len(own)
+                out[i] = np.array([*ids, END_ID], self.kind).tobytes()
         return out
 
 
@@ -149,6 +175,15 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``BLOCK`` bytes of text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff(sizes.cumsum(dtype=np.int64) // BLOCK, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """What is known of all documents: the weight of each term and the mean length."""
@@ -320,7 +355,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(definition.value, kind)
         width, file, last, first, before = np.dtype(kind).itemsize, None, 0, 0, 0
-        for rows in _slices(batches):
+        for rows in _blocks(batches):
             found = tokens.encode(rows.column("text").to_pylist())
             at = []
             for path, row, ids in zip(rows.column("file").to_pylist(), rows.column("row").to_pylist(), found):

@@ -11,6 +11,8 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -227,6 +229,18 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(monkeypatch):
         assert known.encode([t.encode() for t in texts[start : start + 100]]) == wanted[start : start + 100]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_many_words_are_tokenised_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = packing.WordTokens(file.read())
+    # Every word of four letters, 456,976 in all.
+    words = list(map("".join, product(ascii_lowercase, repeat=4)))
+    texts = [" ".join(words[start : start + 50_000]).encode() for start in range(0, len(words), 50_000)]
+    first = [known.encode([t]) for t in texts]
+    monkeypatch.setattr(known, "_learn", lambda pieces: pytest.fail("words were forgotten"))
+    assert [known.encode([t]) for t in texts] == first
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_stretches_keep_their_place(spark):
     rng = random.Random(4)
