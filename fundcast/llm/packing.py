@@ -16,7 +16,8 @@ ones and at last by their place, so a large group spreads over many tasks.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from fundcast.session import cut_lineage
 
@@ -47,6 +48,8 @@ REMEMBERED = 32_000_000
 BLOCK = 8_000_000
 # Rows, and postings of an index, that a worker handles at a time.
 ROWS, POSTINGS = 256, 1 << 17
+# Two sums of the same positive 32-bit numbers, each in an order of its own, differ by less than this for each number.
+ROUNDING = 2.0**-22
 # A byte of no UTF-8 text, which stands for the end of one.
 TEXT_END = b"\xff"
 # Kinds of bytes.  Where two kinds meet, a token ends, unless one of them is open: an apostrophe or a part of a character
@@ -56,8 +59,13 @@ KINDS = bytes(
     OPEN if c > 127 or chr(c) == "'" else SPACE if chr(c) in " \t\n\v\f\r" else WORD if chr(c).isalnum() else SYMBOL
     for c in range(256)
 )
+# The vocabulary writes each byte as a character: those of Latin-1 that can be seen stand for themselves, the others for one of
+# those after Latin-1.  A space is left as it is, since it parts the words.
+SEEN = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+LETTERS = np.where(SEEN, np.arange(256), 255 + np.cumsum(~SEEN)).astype("<u2")
+LETTERS[ord(" ")] = ord(" ")
 # Tokens with a meaning of their own are written like this.
-SPECIAL = "<|"
+SPECIAL = b"<|"
 
 SCHEMA = "id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -84,15 +92,8 @@ class WordTokens:
     def __init__(self, definition: str, kind: str = "<u4") -> None:
         self.kind = kind
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         # Runs of lower-case letters need no further splitting.
-        self.letters = Tokenizer.from_str(definition)
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        self.word = self.tokenizer.model.tokenize
         self._forget()
 
     def _forget(self) -> None:
@@ -100,33 +101,36 @@ class WordTokens:
         self.words = pa.array([TEXT_END], pa.binary())
         self.ids = pa.array([np.array([END_ID], self.kind).tobytes()], pa.binary())
 
+    def _split(self, pieces: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(pieces), 500):
+            for found in self.tokenizer.encode_batch_fast(pieces[start : start + 500], add_special_tokens=False):
+                yield found.ids
+
     def _learn(self, new: pa.Array) -> None:
-        """Add new pieces and their ids; each run of letters ends where the vocabulary ends a word."""
-        pieces = b" ".join(new.to_pylist()).decode("utf-8").split(" ")
-        known: dict[str, bytes] = {}
-        runs, others = [], []
-        for piece in pieces:
-            (runs if piece.isalpha() else others).append(piece)
-        for start in range(0, len(runs), 500):
-            part = runs[start : start + 500]
-            ids = np.array(self.letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(part):
-                data, ends = ids.tobytes(), (ids.itemsize * ends).tolist()
-                known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
-            else:
-                others += part
-        for start in range(0, len(others), 500):
-            part = others[start : start + 500]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.kind).tobytes()
+        """Add new pieces and their ids."""
+        written = b" ".join(new.to_pylist())
+        pieces = written.decode("utf-8").split(" ")
+        letters = LETTERS[np.frombuffer(written, np.uint8)].tobytes().decode("utf-16-le").split(" ")
+        others = self._split([piece for piece in pieces if not piece.isalpha()])
+        ids, ends = array("I"), array("i", [0])
+        for piece, word in zip(pieces, letters):
+            ids.extend([token.id for token in self.word(word)] if piece.isalpha() else next(others))
+            ends.append(len(ids))
+        data = np.array(ids, self.kind)
+        offsets = np.array(ends, np.int32) * data.itemsize
+        found = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, pa.array(map(known.__getitem__, pieces), pa.binary())])
+        self.ids = pa.concat_arrays([self.ids, found])
 
     def _prepared(self, text: bytes | None) -> bytes | None:
         """The text in small letters; none if only the tokenizer itself can read it."""
-        written = (text or b"").decode("utf-8", "replace")
-        if SPECIAL in written or not is_normalized("NFC", written):
+        text = text or b""
+        if SPECIAL in text:
+            return None
+        if text.isascii():
+            return text.lower()
+        written = text.decode("utf-8", "replace")
+        if not is_normalized("NFC", written):
             return None
         # Python gives a capital sigma another small letter at a word's end.
         return written.replace("\u03a3", "\u03c3").lower().encode()
@@ -200,26 +204,30 @@ class Corpus:
         # A term of one document brings it near no other.
         chance = np.where(found > 1, idf, 1e-9)
         drawn = np.random.default_rng(0).exponential(size=(KEY_VALUES, len(found))) / chance
-        return cls(idf, mean_length, drawn.argsort(1).argsort(1))
+        return cls(idf, mean_length, drawn.argsort(1).argsort(1).astype(np.int32))
 
     def keys(self, docs: list[np.ndarray]) -> np.ndarray:
         """Lexical key of each document; none may be without tokens."""
-        ids = np.concatenate(docs)
+        ids = np.concatenate(docs).astype(np.intp)
         starts = np.cumsum([0, *map(len, docs[:-1])])
         key = np.zeros(len(docs), np.int64)
         for ranks in self.ranks:
-            key = key * len(ranks) + np.minimum.reduceat(ranks[ids], starts)
+            key = key * len(ranks) + np.minimum.reduceat(ranks.take(ids), starts)
         return key
 
 
 def document_counts(docs: Iterator[np.ndarray], size: int) -> np.ndarray:
     """In how many documents each of ``size`` terms is."""
-    found, last = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    for ids in docs:
-        at = np.arange(len(ids))
-        last[ids] = at
-        found[ids[last[ids] == at]] += 1
-    return found
+    found, some = np.zeros(size, np.int64), np.zeros(size, np.uint8)
+    for i, ids in enumerate(docs, 1):
+        met = np.zeros(size, np.uint8)
+        met[ids] = 1
+        some += met
+        # As many as a byte can count.
+        if i % 255 == 0:
+            found += some
+            some[:] = 0
+    return found + some
 
 
 class Bm25Index:
@@ -258,15 +266,50 @@ class Bm25Index:
             weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative))).astype(np.float32)
             held = common[terms]
             self.table[self.row[terms[held]], owners[held]] = weights[held]
-            listed.append((owners[~held], weights[~held]))
-        self.owners, self.weights = map(np.concatenate, zip(*listed))
+            listed.append((owners[~held], weights[~held], terms[~held].astype(np.int32)))
+        self.owners, self.weights, terms = map(np.concatenate, zip(*listed))
+        # The terms with lists, by document.
+        self.terms = terms[self.owners.argsort(kind="stable")]
+        self.ends = np.bincount(self.owners, minlength=self.size).cumsum()
+        # What the rows of the table add to each score, for all documents at once, and how much of a score is sure.
+        self.shared = np.empty((self.size, self.size), np.float32)
+        self.sure = np.empty(self.size)
+        for at in range(0, self.size, ROWS):
+            part = slice(at, at + ROWS)
+            held = (self.table[:, part] > 0).astype(np.float32)
+            np.matmul(held.T, self.table, out=self.shared[part])
+            self.sure[part] = 1 - ROUNDING * (held.sum(0) + 2)
+
+    def _listed(self, doc: int) -> np.ndarray:
+        """What the lists add to the scores."""
+        terms = self.terms[self.ends[doc - 1] if doc else 0 : self.ends[doc]]
+        starts, sizes = self.starts[terms], self.sizes[terms]
+        at = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(starts - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
+        return np.bincount(self.owners[at], self.weights[at], minlength=self.size)
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 score of every document for the terms of one of them."""
-        terms = np.unique(self.docs[doc])
-        starts, sizes, rows = self.starts[terms], self.sizes[terms], self.row[terms]
-        at = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(starts - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
-        return np.bincount(self.owners[at], self.weights[at], minlength=self.size) + self.table[rows[rows >= 0]].sum(0)
+        rows = self.row[np.unique(self.docs[doc])]
+        return self._listed(doc) + self.table[rows[rows >= 0]].sum(0)
+
+    def closest(self, doc: int) -> Callable[[np.ndarray], int]:
+        """Finds the document with the highest score for ``doc``, the first of equals, among those still waiting.
+
+        The sums made for all documents at once are rounded in another way than those of ``scores``, which decide where two
+        documents are too close to tell.
+        """
+        scores, exact = self._listed(doc) + self.shared[doc], False
+
+        def find(waiting: np.ndarray) -> int:
+            nonlocal scores, exact
+            left = np.where(waiting, scores, -1.0)
+            best = int(left.argmax())
+            if not exact and np.count_nonzero(left >= left[best] * self.sure[doc]) > 1:
+                scores, exact = self.scores(doc), True
+                best = int(np.where(waiting, scores, -1.0).argmax())
+            return best
+
+        return find
 
 
 def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE,
@@ -281,7 +324,7 @@ def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE,
     while left:
         opens, room = room == 0, room or size
         doc = seed = doc if waiting[doc] else int((waiting > 0).argmax())
-        scores = None
+        closest = None
         while True:
             length = int(min(room, waiting[doc]))
             yield doc, len(docs[doc]) - int(waiting[doc]), length, opens
@@ -289,8 +332,8 @@ def pack_shard(docs: list[np.ndarray], room: int, size: int = SEQUENCE,
             left, room, opens = left - length, room - length, False
             if not room or not left:
                 break
-            scores = index.scores(seed) if scores is None else scores
-            doc = int(np.where(waiting > 0, scores, -1.0).argmax())
+            closest = closest or index.closest(seed)
+            doc = closest(waiting > 0)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], kind: str, stretch: int | None) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:

@@ -303,6 +303,30 @@ def test_index_scores_equal_the_formula():
             assert index.scores(seed)[i] == pytest.approx(score)
 
 
+def test_neighbours_follow_the_scores_but_few_need_them_in_full(monkeypatch):
+    rng = np.random.default_rng(5)
+    # Some documents are copies, so that scores are equal too.
+    docs = [rng.zipf(1.3, rng.integers(20, 400)) % 3000 for _ in range(300)]
+    docs += docs[:10]
+    index = packing.Bm25Index(docs)
+    for seed in range(0, 310, 7):
+        find, waiting = index.closest(seed), np.ones(310, bool)
+        for _ in range(20):
+            found = find(waiting)
+            assert found == np.where(waiting, index.scores(seed), -1.0).argmax()
+            waiting[found] = False
+    scores, calls = packing.Bm25Index.scores, []
+    monkeypatch.setattr(packing.Bm25Index, "scores", lambda index, doc: calls.append(doc) or scores(index, doc))
+    sequences = sum(opens for *_, opens in packing.pack_shard(docs[:300], 0, 512))
+    assert sequences > 100 and len(calls) < sequences / 5
+
+
+def test_documents_of_each_term_are_counted_once():
+    rng = np.random.default_rng(6)
+    docs = [rng.integers(0, 50, rng.integers(1, 80)) for _ in range(600)]
+    assert packing.document_counts(iter(docs), 60).tolist() == [sum(term in d for d in docs) for term in range(60)]
+
+
 def test_index_is_built_in_little_more_than_its_tokens_need():
     rng = np.random.default_rng(2)
     docs = [rng.integers(0, 1000, 2000).astype("<u2") for _ in range(500)]
